@@ -1,0 +1,134 @@
+"""Paths on any Hadoop file system, and the folder that all machines of the cluster share."""
+
+from __future__ import annotations
+
+import json
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+class Location:
+    """A file or folder, with the few operations that DataFrame readers and writers do not offer."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path}/{name}")
+
+    @cached_property
+    def _hadoop_path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _file_system(self):
+        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self._file_system.exists(self._hadoop_path)
+
+    def is_file(self) -> bool:
+        return self._file_system.isFile(self._hadoop_path)
+
+    def has_matches(self) -> bool:
+        """Whether anything matches this path read as a glob."""
+        return bool(self._file_system.globStatus(self._hadoop_path))
+
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
+    def names(self) -> list[str]:
+        """The sorted names in this folder, hidden ones left out; none if it does not exist."""
+        if not self.exists():
+            return []
+        names = (status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def make_folder(self) -> None:
+        self._file_system.mkdirs(self._hadoop_path)
+
+    def move_to(self, target: Location) -> None:
+        """Rename to a path that is not taken yet."""
+        if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"cannot move {self.path} to {target.path}")
+
+    def discard(self) -> None:
+        """Delete this path. Only for paths that the caller itself made in this run."""
+        self._file_system.delete(self._hadoop_path, True)
+
+    @contextmanager
+    def appearing_whole(self) -> Iterator[Location]:
+        """Give a hidden path to write to, and rename it to this one once the writing has succeeded."""
+        hidden = Location(self.spark, f"{self.path.rpartition('/')[0]}/_writing-{uuid.uuid4().hex}")
+        try:
+            yield hidden
+            hidden.move_to(self)
+        except BaseException:
+            hidden.discard()
+            raise
+
+    def write_rows(self, rows: DataFrame) -> None:
+        """Write a new Parquet folder that readers see completely or not at all."""
+        with self.appearing_whole() as hidden:
+            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(hidden.path)
+
+    def read_json(self) -> dict:
+        stream = self._file_system.open(self._hadoop_path)
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def write_json(self, content: dict) -> None:
+        with self.appearing_whole() as hidden:
+            stream = self._file_system.create(hidden._hadoop_path, False)
+            try:
+                stream.write(bytearray(json.dumps(content, indent=2).encode()))
+            finally:
+                stream.close()
+
+
+def shared_folder(spark: SparkSession) -> Location:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
+    context = spark.sparkContext
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
+    if context.getCheckpointDir() is None:
+        if not configured and not context.master.startswith("local"):
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="blotter-"))
+    return Location(spark, configured or context.getCheckpointDir())
+
+
+def new_work_folder(spark: SparkSession) -> Location:
+    """A path below the shared folder that no other run uses."""
+    return shared_folder(spark) / f"blotter-{uuid.uuid4().hex}"
+
+
+def cut_lineage(rows: DataFrame) -> DataFrame:
+    """Compute rows once and keep them in the shared folder, where they outlive any executor."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a block; lost parts are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    return spark.read.schema(schema).parquet().limit(0)
