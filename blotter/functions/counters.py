@@ -28,9 +28,9 @@ def share(index_crimes: str = "index_crimes", total: str = "total") -> Column:
     return F.expr(f"try_divide({index_crimes}, {total}) * 100")
 
 
-def above(threshold: float, index_crimes: str = "index_crimes", total: str = "total") -> Column:
+def above(threshold: float | Column, index_crimes: str = "index_crimes", total: str = "total") -> Column:
     """Whether the share is strictly above the threshold; false without incidents."""
-    return F.coalesce(share(index_crimes, total) > float(threshold), F.lit(False))
+    return F.coalesce(share(index_crimes, total) > threshold, F.lit(False))
 
 
 def check_threshold(threshold: float) -> None:

@@ -1,4 +1,4 @@
-"""Control over how often Spark evaluates an expression."""
+"""Naming SQL expressions, and controlling how often Spark evaluates one."""
 
 from __future__ import annotations
 
@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def named(**sql: str) -> list[Column]:
+    """SQL expressions as columns with the names of their keywords, for ``agg`` and ``select``."""
+    return [F.expr(f"{expression} AS {name}") for name, expression in sql.items()]
+
+
 def once(expression: Column) -> Column:
     """The value of a costly expression, computed once per row.
 

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import re
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,19 +40,5 @@ def matches_pattern(name: str, pattern: str) -> Column:
 
 
 def line_key(line: str) -> Column:
-    """A line's message key: its signed 32-bit base-31 hash over UTF-16 code units, as decimal text."""
-
-    # Nested, so that it is shipped by value and executors need not have this package installed.
-    @F.arrow_udf("int")
-    def utf16_hash(lines: pa.Array) -> pa.Array:
-        encoded = [text.encode("utf-16-le") for text in lines.to_pylist()]
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 2
-        units = np.frombuffer(b"".join(encoded), "<u2")
-        ends = np.cumsum(lengths)
-        powers = np.cumprod(np.r_[1, np.full(lengths.max(initial=0), 31)], dtype=np.uint32)
-        units_after = np.repeat(ends, lengths) - np.arange(1, len(units) + 1)
-        sums = np.zeros(len(units) + 1, np.uint32)
-        np.cumsum(units * powers[units_after], dtype=np.uint32, out=sums[1:])
-        return pa.array((sums[ends] - sums[ends - lengths]).view(np.int32))
-
-    return utf16_hash(line).cast("string")
+    """A line's message key as decimal text: the JVM's string hash, in base 31 over UTF-16 code units."""
+    return F.expr(f"java_method('java.util.Objects', 'hashCode', {line})")

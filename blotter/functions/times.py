@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -120,6 +121,13 @@ class Windows:
         """A window's position counted from 1970, such that neighbours differ by one."""
         return F.expr(f"unix_millis({start}) DIV {self.slide_ms}L")
 
+    def number_of(self, start: datetime) -> int:
+        """The ``number`` of the window that starts at a moment, which must be given with its time zone."""
+        number, rest = divmod(round(start.timestamp() * 1000), self.slide_ms)
+        if rest or start.tzinfo is None:
+            raise ValueError(f"no window of {self.days} days starts at {start.isoformat()}")
+        return number
+
     def last_closed(self, timestamp: str) -> Column:
         """The start of the latest window that is closed once the stream's time reaches a moment."""
         return F.expr(self._start(timestamp, self.length_ms + self.grace_hours * HOUR_MS))

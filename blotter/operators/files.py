@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from blotter.functions.lines import matches_pattern
 from blotter.operators.joins import broadcast_if_few
-from blotter.operators.running import Extent, running
-from blotter.sources.storage import cut_lineage
+from blotter.operators.running import Blocks, running_sums
+from blotter.storage import cut_lineage
+
+# The names that the incident export gives to its files.
+EXPORT_PATTERN = "part-*-*.csv"
 
 
 def check_header_lines(header_lines: int) -> None:
+    """Refuse a header length that is no number of lines."""
     if not isinstance(header_lines, int) or header_lines < 0:
         raise ValueError(f"the header length must be a whole number of lines, not {header_lines!r}")
 
@@ -22,16 +26,15 @@ def without_headers(lines: DataFrame, header_lines: int = 1) -> DataFrame:
     return lines.where(f"line_no > {header_lines}")
 
 
-def sent_lines(lines: DataFrame, pattern: str, header_lines: int = 1) -> DataFrame:
+def sent_lines(lines: DataFrame, pattern: str = EXPORT_PATTERN, header_lines: int = 1) -> DataFrame:
     """The lines after the header of the files whose names match the pattern."""
     return without_headers(lines, header_lines).where(matches_pattern("file_name", pattern))
 
 
 def file_sizes(lines: DataFrame) -> DataFrame:
     """Per file its ``line_count`` and the least and greatest of its line numbers."""
-    return lines.groupBy("file_name").agg(
-        F.expr("count(*) AS line_count"), F.expr("min(line_no) AS first_line_no"), F.expr("max(line_no) AS last_line_no")
-    )
+    measures = ("count(*) AS line_count", "min(line_no) AS first_line_no", "max(line_no) AS last_line_no")
+    return lines.groupBy("file_name").agg(*map(F.expr, measures))
 
 
 def with_rank_in_file(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -40,28 +43,21 @@ def with_rank_in_file(lines: DataFrame, files: DataFrame) -> DataFrame:
     ``files`` is a stored subset of ``file_sizes``. Line numbers without gaps give the rank by a
     subtraction; only if some file has gaps are the lines shuffled and counted.
     """
-    count, gaps, first, last, total = files.selectExpr(
-        "count(*)",
-        "count_if(last_line_no - first_line_no + 1 > line_count)",
-        "coalesce(min(first_line_no), 0)",
-        "coalesce(max(last_line_no), 0)",
-        "coalesce(sum(line_count), 0)",
-    ).first()
+    count, gaps = files.selectExpr("count(*)", "count_if(last_line_no - first_line_no + 1 > line_count)").first()
     chosen = lines.join(broadcast_if_few(files, count), "file_name")
     if not gaps:
         return chosen.withColumn("rank", F.expr("line_no - first_line_no + 1"))
-    counted = chosen.withColumn("rank", F.expr("1L"))
-    return running(counted, ["file_name"], "line_no", {"rank": "sum"}, Extent(first, last, total))
+    return running_sums(chosen.withColumn("rank", F.expr("1L")), ["file_name"], ["rank"], Blocks.of(lines, "line_no"))
 
 
-def with_send_no(lines: DataFrame) -> DataFrame:
-    """Add ``send_no``: 1, 2, 3 in order of file name, then line number.
+def with_send_no(lines: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Add ``send_no``, 1, 2, 3 in order of file name and line number, and the ``sent_before`` a line's file.
 
-    Only the list of files is sorted. Each file's lines then follow on from the count before it.
+    Only ``sizes``, the ``file_sizes`` of the lines, is sorted. Each file's lines then follow on from
+    the count before it.
     """
-    sizes = cut_lineage(file_sizes(lines))
     in_name_order = cut_lineage(sizes.orderBy("file_name").withColumn("position", F.monotonically_increasing_id()))
     counted = in_name_order.withColumn("sent_so_far", F.col("line_count"))
-    files = running(counted, [], "position", {"sent_so_far": "sum"}, Extent.of(in_name_order, "position"))
-    ranked = with_rank_in_file(lines, files)
-    return ranked.select(*lines.columns, F.expr("sent_so_far - line_count + rank AS send_no"))
+    files = running_sums(counted, [], ["sent_so_far"], Blocks.of(in_name_order, "position"))
+    ranked = with_rank_in_file(lines, files).withColumn("sent_before", F.expr("sent_so_far - line_count"))
+    return ranked.selectExpr(*lines.columns, "sent_before", "sent_before + rank AS send_no")

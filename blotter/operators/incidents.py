@@ -25,15 +25,13 @@ HAS_POSITION = "latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 A
 
 def parse_lines(lines: DataFrame, line: str = "msg_value") -> DataFrame:
     """Every line with its incident columns, as written, or with the ``rejection`` that leaves them null."""
+    complete = f"size(fields) >= {INCIDENT_FIELDS}"
 
     def field(position: int) -> str:
-        return f"if(size(fields) >= {INCIDENT_FIELDS}, fields[{position}], NULL)"
+        return f"if({complete}, fields[{position}], NULL)"
 
-    rejection = (
-        f"CASE WHEN fields IS NULL THEN '{NULL_VALUE}' WHEN size(fields) < {INCIDENT_FIELDS} THEN '{TOO_FEW_FIELDS}' END"
-    )
     parsed = {
-        "rejection": F.expr(rejection),
+        "rejection": F.expr(f"if({complete}, NULL, if(fields IS NULL, '{NULL_VALUE}', '{TOO_FEW_FIELDS}'))"),
         "incident_id": F.expr(field(0)),
         "date_text": F.expr(field(1)),
         "offense_code": F.expr(field(2)),
@@ -67,7 +65,13 @@ def with_event_time(incidents: DataFrame) -> DataFrame:
     return timed.withColumn("month", written_month("date_text", "event_ts"))
 
 
+def timed_incidents(lines: DataFrame, line: str = "msg_value") -> DataFrame:
+    """The lines that are incidents, with their columns, time and month."""
+    return with_event_time(parse_incidents(lines, line))
+
+
 def dated(incidents: DataFrame) -> DataFrame:
+    """The incidents whose time is known."""
     return incidents.where("event_ts IS NOT NULL")
 
 
@@ -77,11 +81,7 @@ def with_category(incidents: DataFrame, codes: DataFrame) -> DataFrame:
     return listed.fillna({"category": UNKNOWN, "is_index": False})
 
 
-def with_problem(parsed: DataFrame) -> DataFrame:
-    """Add what is wrong with each parsed and timed line, or null if nothing is."""
-    return parsed.withColumn("problem", F.expr(f"coalesce(rejection, if(event_ts IS NULL, '{BAD_DATE}', NULL))"))
-
-
-def examine_lines(lines: DataFrame, codes: DataFrame, line: str = "msg_value") -> DataFrame:
-    """Every line, rejected or not, parsed, timed and categorized, with its ``problem`` if it has one."""
-    return with_category(with_problem(with_event_time(parse_lines(lines, line))), codes)
+def check_lines(lines: DataFrame, line: str = "msg_value") -> DataFrame:
+    """Every line, rejected or not, parsed and timed, with its ``problem`` or null if it has none."""
+    problem = F.expr(f"coalesce(rejection, if(event_ts IS NULL, '{BAD_DATE}', NULL))")
+    return with_event_time(parse_lines(lines, line)).withColumn("problem", problem)

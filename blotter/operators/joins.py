@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.sources.storage import cut_lineage
+from blotter.storage import cut_lineage
 
 # Narrow rows up to this number are sent to every executor rather than joined by shuffling.
 MAX_BROADCAST_ROWS = 500_000

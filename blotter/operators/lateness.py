@@ -7,52 +7,68 @@ drop depends on how a stream happens to be cut. The rule here is exact for every
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.times import WEEKS, Windows
-from blotter.operators.running import Extent, running
+from blotter.operators.running import Blocks, running
 from blotter.operators.statistics import in_windows
 
-IS_LATE = "coalesce(closed_by < msg_offset, false)"
-
 
-def window_closings(incidents: DataFrame, windows: Windows = WEEKS, time: str = "event_ts") -> DataFrame:
+def window_closings(
+    incidents: DataFrame, windows: Windows = WEEKS, time: str = "event_ts", graces: Mapping[str, int] | None = None
+) -> DataFrame:
     """For each ``window_start`` in use, the offset ``closed_by`` which it is closed, or null while it is open.
 
+    ``graces`` asks for several such columns instead, by their names and hours of grace.
+
     This needs no sorting of incidents: a window is closed by the earliest of all incidents that
-    close it or any later window. The result has at most one row per window of the calendar,
-    however many incidents there are, so it can be ordered in one task and broadcast.
+    close it or any later window. The result has at most one row per window of a calendar with
+    four-digit years, however many incidents there are, so it can be ordered in one task and broadcast.
     """
+    graces = graces or {"closed_by": windows.grace_hours}
+    closes = {f"closes_{name}": replace(windows, grace_hours=hours).last_closed(time) for name, hours in graces.items()}
     earliest = (
         incidents.where(f"{time} IS NOT NULL")
-        .groupBy(windows.start(time).alias("own"), windows.last_closed(time).alias("closes"))
+        .withColumns({"own": windows.start(time), **closes})
+        .groupBy("own", *closes)
         .agg(F.expr("min(msg_offset) AS msg_offset"))
     )
-    starts = F.explode(F.array_append(windows.starts("own"), F.col("closes")))
-    closed_by = "min(if(window_start = closes, msg_offset, NULL)) OVER (ORDER BY window_start DESC) AS closed_by"
-    return earliest.withColumn("window_start", starts).selectExpr("window_start", closed_by).distinct()
+    in_use = earliest.withColumn("window_start", F.explode(F.concat(windows.starts("own"), F.array(*closes))))
+    closed_by = (
+        f"min(if(window_start = closes_{name}, msg_offset, NULL)) OVER (ORDER BY window_start DESC) AS {name}"
+        for name in graces
+    )
+    return in_use.selectExpr("window_start", *closed_by).distinct()
 
 
 def with_closing(windowed: DataFrame, closings: DataFrame) -> DataFrame:
-    """Add ``closed_by`` to rows that have a ``window_start``."""
+    """Add the columns of ``window_closings`` to rows that have a ``window_start``."""
     return windowed.join(F.broadcast(closings), "window_start", "left")
 
 
+def is_late(closed_by: str = "closed_by") -> Column:
+    """Whether an incident ``with_closing`` found its window closed."""
+    return F.expr(f"coalesce({closed_by} < msg_offset, false)")
+
+
 def on_time(
     incidents: DataFrame, windows: Windows = WEEKS, time: str = "event_ts", closings: DataFrame | None = None
 ) -> DataFrame:
     """Each incident once for every one of its windows that is still open when it arrives."""
     if closings is None:
         closings = window_closings(incidents, windows, time)
-    return with_closing(in_windows(incidents, windows, time), closings).where(f"NOT {IS_LATE}").drop("closed_by")
+    return with_closing(in_windows(incidents, windows, time), closings).where(~is_late()).drop("closed_by")
 
 
-def late(incidents: DataFrame, extent: Extent, windows: Windows = WEEKS) -> DataFrame:
+def late(incidents: DataFrame, blocks: Blocks, windows: Windows = WEEKS) -> DataFrame:
     """The incidents whose window had closed, with its ``window_end`` and the ``stream_time`` they met."""
-    windowed = in_windows(incidents, windows).withColumn("stream_time", F.col("event_ts"))
     if windows.overlap > 1:
         raise ValueError("an incident is late or on time as a whole only if windows tumble")
-    timed = running(windowed, [], "msg_offset", {"stream_time": "max"}, extent, include_own=False)
+    windowed = in_windows(incidents, windows).withColumn("stream_time", F.col("event_ts"))
+    timed = running(windowed, [], {"stream_time": "max"}, blocks, include_own=False)
     too_late = timed.where(F.col("window_start") <= windows.last_closed("stream_time"))
     return too_late.withColumn("window_end", windows.end("window_start"))

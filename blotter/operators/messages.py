@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.evaluation import once
-from blotter.functions.messages import MessageFormat, event_time_header
+from blotter.functions.messages import ALERT, MessageFormat, event_time_header
+from blotter.functions.times import Windows
+from blotter.operators.statistics import with_bounds_as_text, with_end_and_share
+
+UNREADABLE = "unreadable"
 
 
 def encode(rows: DataFrame, message_format: MessageFormat) -> DataFrame:
@@ -17,6 +21,11 @@ def encode(rows: DataFrame, message_format: MessageFormat) -> DataFrame:
     return rows.select(columns)
 
 
+def encode_alerts(counts: DataFrame, windows: Windows, message_format: MessageFormat = ALERT) -> DataFrame:
+    """One alert, keyed by district, per row of window counters."""
+    return encode(with_bounds_as_text(with_end_and_share(counts, windows)), message_format)
+
+
 def decode(messages: DataFrame, message_format: MessageFormat) -> DataFrame:
     """Every message with ``readable`` and the format's columns, which are all null if it is not.
 

@@ -1,4 +1,4 @@
-"""Running sums and maxima in a given order, without ever sending all rows of a key to one task.
+"""Running totals in a given order, without ever sending all rows of a key to one task.
 
 A plain window function sorts a whole key in one task. Here the order is cut into blocks instead.
 Each block is folded to one row per key, these few rows give what every block starts from, and
@@ -7,76 +7,97 @@ the window function then works on one block of one key at a time.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The number of rows that a block should hold on average.
+from blotter.storage import cut_lineage
+
+# The number of rows that a block should hold, over all keys.
 BLOCK_ROWS = 250_000
 
-# The widest range of positions in a block, which bounds its rows however unevenly they are spread.
-MAX_BLOCK_WIDTH = 2**25
+# Beyond this number blocks grow instead. It bounds the folded rows of one key, which one task orders.
+MAX_BLOCKS = 50_000
+
+Fold = Literal["sum", "max", "last"]
 
 
 @dataclass(frozen=True)
-class Extent:
-    """The range of the positions that order some rows, and an upper bound on their number."""
+class Blocks:
+    """A numeric column that orders rows, and the values that cut it into blocks of about equal size."""
 
-    first: int
-    last: int
-    rows: int
-    block_rows: int = BLOCK_ROWS
-    max_block_width: int = MAX_BLOCK_WIDTH
+    position: str
+    cuts: tuple[float, ...] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, position: str = "msg_offset", **block_limits: int) -> Extent:
-        """Measure rows, or the cheaper table that they were filtered from."""
-        first, last, count = rows.selectExpr(f"min({position})", f"max({position})", "count(*)").first()
-        return cls(first or 0, last or 0, count, **block_limits)
-
-    @property
-    def fits_one_block(self) -> bool:
-        return min(self.rows, self.last - self.first + 1) <= self.block_rows
+    def of(cls, rows: DataFrame, position: str = "msg_offset", count: int | None = None, at_least: int = 1) -> Blocks:
+        """Measure rows, or the cheaper table that they come from. The cuts affect balance, never results."""
+        count = rows.count() if count is None else count
+        blocks = min(max(math.ceil(count / BLOCK_ROWS), at_least), MAX_BLOCKS)
+        if blocks == 1:
+            return cls(position)
+        cuts = rows.approxQuantile(position, [block / blocks for block in range(1, blocks)], 0.25 / blocks)
+        return cls(position, tuple(sorted(set(cuts))))
 
-    @property
-    def block_width(self) -> int:
-        by_density = (self.last - self.first + 1) * self.block_rows // self.rows
-        return max(2, min(by_density, self.max_block_width))
+    def prepare(self, costly: DataFrame) -> DataFrame:
+        """Store rows that are costly to compute, if ``running`` would otherwise compute them twice."""
+        return cut_lineage(costly) if self.cuts else costly
 
-    def of_blocks(self) -> Extent:
-        """The extent of the block numbers."""
-        first, last = self.first // self.block_width, self.last // self.block_width
-        return replace(self, first=first, last=last, rows=min(self.rows, last - first + 1))
+    def assign(self, rows: DataFrame, column: str) -> DataFrame:
+        """Add the number of each row's block."""
+        cutter = Bucketizer(splits=[-math.inf, *self.cuts, math.inf], inputCol=self.position, outputCol=column)
+        return cutter.transform(rows).withColumn(column, F.col(column).cast("int"))
 
 
 def running(
     rows: DataFrame,
     keys: Sequence[str],
-    position: str,
-    folds: Mapping[str, str],
-    extent: Extent,
+    folds: Mapping[str, Fold],
+    blocks: Blocks,
     start: DataFrame | None = None,
     include_own: bool = True,
 ) -> DataFrame:
-    """Replace each column of ``folds`` by its ``"sum"`` or ``"max"`` over the key's rows so far.
+    """Replace each column of ``folds`` by its sum, maximum or last value over the key's rows so far.
 
-    ``position`` is a whole number that is never null and unique within a key. ``start`` holds, per
-    key, what earlier rows have left behind. Without ``include_own`` a row sees only those before
-    it, and null if there are none.
+    The position is never null and unique within a key. ``start`` holds, per key, what earlier rows
+    have left behind. Without ``include_own`` a row sees only those before it, and null if there
+    are none. ``rows`` is evaluated twice if there is more than one block.
     """
+    position = blocks.position
     carried = None if start is None else start.select(*keys, *folds)
-    if extent.fits_one_block:
-        group = list(keys)
-    else:
-        group = [*keys, "_block"]
-        rows = rows.withColumn("_block", F.expr(f"{position} DIV {extent.block_width}L"))
-        blocks = rows.groupBy(*group).agg(*(F.expr(f"{fold}({name}) AS {name}") for name, fold in folds.items()))
-        blocks = blocks.withColumnRenamed("_block", position)
-        before_block = running(blocks, keys, position, folds, extent.of_blocks(), carried, include_own=False)
-        carried = before_block.withColumnRenamed(position, "_block")
+    if not blocks.cuts:
+        return _fold_in_order(rows, keys, position, folds, carried, include_own)
+
+    in_blocks = blocks.assign(rows, "_block")
+    folded = in_blocks.groupBy(*keys, "_block").agg(*(_aggregate(name, fold, position) for name, fold in folds.items()))
+    before_block = _fold_in_order(folded, keys, "_block", folds, carried, include_own=False)
+    return _fold_in_order(in_blocks, [*keys, "_block"], position, folds, before_block, include_own).drop("_block")
+
+
+def running_sums(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], blocks: Blocks, start: DataFrame | None = None
+) -> DataFrame:
+    """Replace increments by the key's totals up to and including each row."""
+    return running(rows, keys, dict.fromkeys(columns, "sum"), blocks, start)
+
 
+def _aggregate(name: str, fold: Fold, position: str) -> Column:
+    return F.expr(f"max_by({name}, {position})" if fold == "last" else f"{fold}({name})").alias(name)
+
+
+def _fold_in_order(
+    rows: DataFrame,
+    group: Sequence[str],
+    position: str,
+    folds: Mapping[str, Fold],
+    carried: DataFrame | None,
+    include_own: bool,
+) -> DataFrame:
     # What is carried in joins its group as a row without a position, which sorts first.
     if carried is not None:
         rows = rows.unionByName(carried, allowMissingColumns=True)
@@ -84,11 +105,4 @@ def running(
     frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {'CURRENT ROW' if include_own else '1 PRECEDING'}"
     so_far = f"{partition}ORDER BY {position} NULLS FIRST {frame}"
     folded = rows.withColumns({name: F.expr(f"{fold}({name}) OVER ({so_far})") for name, fold in folds.items()})
-    return folded.where(f"{position} IS NOT NULL").drop("_block")
-
-
-def running_sums(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], extent: Extent, start: DataFrame | None = None
-) -> DataFrame:
-    """Replace increments by the key's totals up to and including each message."""
-    return running(rows, keys, "msg_offset", dict.fromkeys(columns, "sum"), extent, start)
+    return folded.where(f"{position} IS NOT NULL")

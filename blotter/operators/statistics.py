@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,10 @@ STATS_KEYS = ("month", "category", "district")
 STATS_SCHEMA = f"month string, category string, district string, {COUNTERS_SCHEMA}"
 
 WINDOW_KEYS = ("district", "window_start")
+ANOMALY_COLUMNS = (*WINDOW_KEYS, "window_end", "total", "index_crimes", "percentage")
+
+# What a key column holds in a subtotal over it.
+ALL = "ALL"
 
 
 def with_counters(incidents: DataFrame) -> DataFrame:
@@ -59,3 +65,8 @@ def anomalies(counts: DataFrame, threshold: float, windows: Windows = WEEKS) ->
 def with_bounds_as_text(counts: DataFrame) -> DataFrame:
     """Write ``window_start`` and ``window_end`` the way alerts do."""
     return counts.withColumns({bound: bound_text(bound) for bound in ("window_start", "window_end")})
+
+
+def subtotal_labels(keys: Sequence[str]) -> dict[str, Column]:
+    """For ``withColumns`` after a cube over keys that are never null: ``ALL`` where one was summed over."""
+    return {key: F.coalesce(key, F.lit(ALL)) for key in keys}

@@ -1,21 +1,55 @@
-"""The Spark session that the command line runs in."""
+"""The Spark session: how the command line builds one, and how jobs use one without changing it."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column costs more than most micro-batches take to plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(name: str, master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(name: str, master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session; without ``master`` the one given to ``spark-submit`` applies.
 
     No result depends on these settings, so the library works as well in a session built elsewhere.
     """
     builder = SparkSession.builder.appName(name).config(map={**SESSION_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """For the length of a block, give these values to the settings that the user has not set."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, str(settings[name]))
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions side by side, so that a small write does not leave the cluster idle.
+
+    All of them have ended when this returns their results or raises the first one's error.
+    """
+    with ThreadPoolExecutor(len(actions)) as threads:
+        outcomes = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [outcome.result() for outcome in outcomes]

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.operators.files import sent_lines
-from blotter.operators.incidents import parse_incidents, with_category, with_event_time
+from blotter.operators.incidents import timed_incidents, with_category
+from blotter.session import together
 from blotter.sources.codes import load_codes
-from blotter.sources.files import EXPORT_PATTERN, LINES_SCHEMA
+from blotter.sources.files import LINES_SCHEMA, restore_files
+from blotter.sources.inputs import Export, Feed
 from blotter.sources.topics import MESSAGE_SCHEMA
+from blotter.storage import scratch_folder
 
 CODE_LINES_SCHEMA = "line_no bigint, line_text string"
 ARCHIVE_SCHEMA = (
@@ -28,7 +35,10 @@ TABLE_SCHEMAS = {
 
 
 class Capture:
-    """The tables of ``TABLE_SCHEMAS``, each at ``<data_dir>/<name>.parquet``, and the usual views of them."""
+    """The tables of ``TABLE_SCHEMAS``, each at ``<data_dir>/<name>.parquet``, and the usual views of them.
+
+    The path of a captured topic serves as a topic's address, and that of a captured code file as a code file.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -49,19 +59,41 @@ class Capture:
 
     def sent_lines(self) -> DataFrame:
         """The lines that a replay of the export folder sends."""
-        return sent_lines(self.table("incident_files"), EXPORT_PATTERN)
+        return sent_lines(self.table("incident_files"))
 
     def archive(self) -> DataFrame:
+        """The typed records of earlier years."""
         return self.table("incident_archive")
 
     def topic_incidents(self) -> DataFrame:
         """The incidents of the input topic, with their time."""
-        return with_event_time(parse_incidents(self.messages()))
+        return timed_incidents(self.messages())
 
     def file_incidents(self) -> DataFrame:
         """The incidents among the sent lines, with their time."""
-        return with_event_time(parse_incidents(self.sent_lines(), "line_text"))
+        return timed_incidents(self.sent_lines(), "line_text")
 
     def categorized(self, incidents: DataFrame) -> DataFrame:
         """Incidents with their category and index flag by the current code list."""
         return with_category(incidents, self.codes())
+
+    def feed(self, codes: str = "code_lines") -> Feed:
+        """The input topic with one edition of the code file, for a stream job."""
+        return Feed(self.path("incident_topic"), self.path(codes))
+
+    def restore_incident_files(self, folder: str) -> str:
+        """Write the exported files out again below a folder, and return the path to read them from."""
+        return restore_files(f"{folder}/incidents", self.table("incident_files"))
+
+    def restore_code_file(self, folder: str) -> str:
+        """Write the code file out again below a folder, and return its path."""
+        return restore_files(f"{folder}/codes", self.table("code_lines").withColumn("file_name", F.lit("codes.csv")))
+
+    @contextmanager
+    def restored_export(self) -> Iterator[Export]:
+        """The exported files and the code file, as files, for the length of a block."""
+        with scratch_folder(self.spark) as scratch:
+            folder, code_file = together(
+                self.spark, lambda: self.restore_incident_files(scratch), lambda: self.restore_code_file(scratch)
+            )
+            yield Export(folder, code_file)

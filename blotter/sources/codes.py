@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.codes import code_list
 from blotter.sources.files import read_small_file
-from blotter.sources.storage import Location, cut_lineage
+from blotter.storage import Location, cut_lineage
 
 # A code file up to this size is sent to every executor; a larger one is joined by shuffling.
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024

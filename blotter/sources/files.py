@@ -8,21 +8,19 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager, nullcontext
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.lines import matches_pattern
+from blotter.operators.files import EXPORT_PATTERN, check_header_lines, file_sizes, sent_lines, without_headers
 from blotter.operators.joins import broadcast_if_few
-from blotter.sources.storage import Location, cached, no_rows
+from blotter.session import defaults
 from blotter.sources.tables import stream_files
+from blotter.storage import Location, cached, no_rows
 
 LINES_SCHEMA = "file_name string, line_no bigint, line_text string"
 
-# The names that the incident export gives to its files.
-EXPORT_PATTERN = "part-*-*.csv"
-
 # A file written by ``write_text_files`` is a folder of pieces of at most this many lines.
 PIECE_LINES = 250_000
 PIECES_PREFIX = "file_name="
@@ -30,17 +28,30 @@ PIECES_PREFIX = "file_name="
 # Names that every file system takes as they are.
 PORTABLE_NAME = r"^[A-Za-z0-9._-]{1,200}\z"
 
+BYTE_ORDER_MARK = "﻿"
+
 SPLIT = ["path", "split_start"]
 
 
+class SentLines(NamedTuple):
+    """The lines after the headers of the chosen files, and their ``file_sizes``."""
+
+    lines: DataFrame
+    sizes: DataFrame
+
+    @classmethod
+    def of(cls, lines: DataFrame) -> SentLines:
+        return cls(lines, file_sizes(lines))
+
+
 class LineSource(Protocol):
-    def lines(self) -> AbstractContextManager[DataFrame]:
+    def read(self) -> AbstractContextManager[SentLines]:
         """The lines of all matching files, for use within the block."""
 
     def stream(self) -> DataFrame:
-        """Whole files as they arrive, each once. Pass each micro-batch to ``batch_lines``."""
+        """Whole files as they arrive, each once. Pass each micro-batch to ``read_batch``."""
 
-    def batch_lines(self, batch: DataFrame) -> AbstractContextManager[DataFrame]:
+    def read_batch(self, batch: DataFrame) -> AbstractContextManager[SentLines]:
         """The lines of one micro-batch of ``stream``, for use within the block."""
 
 
@@ -51,44 +62,61 @@ class TextFolder:
     Files of any size are read in parallel splits, and their lines are numbered without a shuffle.
     """
 
-    def __init__(self, spark: SparkSession, path: str, pattern: str = EXPORT_PATTERN):
+    def __init__(self, spark: SparkSession, path: str, pattern: str = EXPORT_PATTERN, header_lines: int = 1):
         self.spark = spark
         self.location = Location(spark, path)
-        self.pattern = pattern
+        self.header_lines = header_lines
         self._glob = f"{{,{PIECES_PREFIX}}}" + re.sub(r"([\\?\[\]{}])", r"\\\1", pattern)
 
-    def lines(self) -> AbstractContextManager[DataFrame]:
+    @contextmanager
+    def read(self) -> Iterator[SentLines]:
         if not self.location.exists():
             raise FileNotFoundError(f"there is no folder {self.location.path}")
         files = self.location / self._glob
         if not files.has_matches():
-            return nullcontext(no_rows(self.spark, LINES_SCHEMA))
-        return self._numbered(self.spark.read.text(files.path, recursiveFileLookup=True).transform(_with_split))
+            yield SentLines.of(no_rows(self.spark, LINES_SCHEMA))
+            return
+        # Unless this is fixed, each scan cuts its splits by the number of executors that are alive just then.
+        same_splits = {"spark.sql.files.minPartitionNum": self.spark.sparkContext.defaultParallelism}
+        with defaults(self.spark, same_splits | listing_settings(self.spark)):
+            text = _with_split(self.spark.read.text(files.path, recursiveFileLookup=True))
+            with self.read_batch(text) as sent:
+                yield sent
 
     def stream(self) -> DataFrame:
         return _with_split(stream_files(self.location, "text", "value string", self._glob))
 
-    def batch_lines(self, batch: DataFrame) -> AbstractContextManager[DataFrame]:
-        return self._numbered(batch)
-
     @contextmanager
-    def _numbered(self, text: DataFrame) -> Iterator[DataFrame]:
+    def read_batch(self, batch: DataFrame) -> Iterator[SentLines]:
         """Number lines by counting each split and adding up the counts of the splits before it.
 
-        Row ids are consecutive within a split. Caching pins them: a second scan could be cut
-        into other splits if the cluster has changed in between.
+        Row ids are consecutive within a split, and the same in every scan of the same splits.
         """
-        with cached(text.withColumn("row_id", F.monotonically_increasing_id())) as rows:
-            sizes = rows.groupBy(SPLIT).agg(F.expr("count(*) AS lines"), F.expr("min(row_id) AS first_row_id"))
-            up_to_here = Window.partitionBy("file_name").orderBy(SPLIT)
-            shifts = (
-                sizes.withColumn("file_name", _file_name("path"))
-                .withColumn("shift", F.sum("lines").over(up_to_here) - F.expr("lines + first_row_id - 1"))
-                .select(*SPLIT, "file_name", "shift")
-            )
-            with cached(shifts):
-                numbered = rows.join(broadcast_if_few(shifts, shifts.count()), SPLIT)
-                yield numbered.selectExpr("file_name", "row_id + shift AS line_no", "line_text")
+        rows = batch.withColumn("row_id", F.monotonically_increasing_id())
+        counted = rows.groupBy(SPLIT).agg(F.expr("count(*) AS lines"), F.expr("max(row_id) AS last_row_id"))
+        up_to_here = Window.partitionBy("file_name").orderBy(SPLIT)
+        named = counted.withColumn("file_name", _file_name("path"))
+        with cached(named.withColumn("last_line_no", F.sum("lines").over(up_to_here))) as splits:
+            in_split = "last_row_id - row_id BETWEEN 0 AND lines - 1"
+            changed = "raise_error(concat('a file changed while it was being read: ', path))"
+            line_no = f"if({in_split}, last_line_no - (last_row_id - row_id), {changed}) AS line_no"
+            numbered = rows.join(broadcast_if_few(splits, splits.count()), SPLIT, "left")
+            lines = without_headers(numbered.selectExpr("file_name", line_no, "line_text"), self.header_lines)
+            yield SentLines(lines, self._sizes(splits))
+
+    def _sizes(self, splits: DataFrame) -> DataFrame:
+        files = splits.groupBy("file_name").agg(F.expr("max(last_line_no) AS last_line_no"))
+        return files.where(f"last_line_no > {self.header_lines}").selectExpr(
+            "file_name",
+            f"last_line_no - {self.header_lines} AS line_count",
+            f"{self.header_lines + 1}L AS first_line_no",
+            "last_line_no",
+        )
+
+
+def listing_settings(spark: SparkSession) -> dict[str, int]:
+    """List many paths with one task per core; Spark's own default is one task per path."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
 
 
 def _with_split(text: DataFrame) -> DataFrame:
@@ -97,7 +125,7 @@ def _with_split(text: DataFrame) -> DataFrame:
     )
 
 
-def _file_name(path: str):
+def _file_name(path: str) -> Column:
     """The name of the file that a URI-encoded path is, or is a piece of."""
     piece_of = f"regexp_extract({path}, '/{PIECES_PREFIX}([^/]+)/[^/]+/[^/]+$', 1)"
     encoded = f"coalesce(nullif({piece_of}, ''), substring_index({path}, '/', -1))"
@@ -107,29 +135,31 @@ def _file_name(path: str):
 class LineTable:
     """Files that were captured in a Parquet table of ``LINES_SCHEMA``, one row per line."""
 
-    def __init__(self, spark: SparkSession, path: str, pattern: str = EXPORT_PATTERN):
+    def __init__(self, spark: SparkSession, path: str, pattern: str = EXPORT_PATTERN, header_lines: int = 1):
         self.spark = spark
         self.location = Location(spark, path)
         self.pattern = pattern
+        self.header_lines = header_lines
 
-    def lines(self) -> AbstractContextManager[DataFrame]:
+    def read(self) -> AbstractContextManager[SentLines]:
         table = self.spark.read.schema(LINES_SCHEMA).parquet(self.location.path, recursiveFileLookup=True)
-        return self.batch_lines(table)
+        return self.read_batch(table)
 
     def stream(self) -> DataFrame:
         return stream_files(self.location, "parquet", LINES_SCHEMA)
 
-    def batch_lines(self, batch: DataFrame) -> AbstractContextManager[DataFrame]:
-        return nullcontext(batch.where(matches_pattern("file_name", self.pattern)))
+    def read_batch(self, batch: DataFrame) -> AbstractContextManager[SentLines]:
+        return nullcontext(SentLines.of(sent_lines(batch, self.pattern, self.header_lines)))
 
 
 def is_line_table(path: str) -> bool:
     return str(path).rstrip("/").endswith(".parquet")
 
 
-def open_lines(spark: SparkSession, path: str, pattern: str = EXPORT_PATTERN) -> LineSource:
+def open_lines(spark: SparkSession, path: str, pattern: str = EXPORT_PATTERN, header_lines: int = 1) -> LineSource:
     """The line table at a path that ends in ``.parquet``, or else the folder of text files there."""
-    return (LineTable if is_line_table(path) else TextFolder)(spark, path, pattern)
+    check_header_lines(header_lines)
+    return (LineTable if is_line_table(path) else TextFolder)(spark, path, pattern, header_lines)
 
 
 def read_small_file(spark: SparkSession, path: str) -> DataFrame:
@@ -137,18 +167,18 @@ def read_small_file(spark: SparkSession, path: str) -> DataFrame:
     if is_line_table(path):
         return spark.read.schema("line_no bigint, line_text string").parquet(path)
     rows = _with_split(spark.read.text(path, recursiveFileLookup=True))
-    in_order = Window.partitionBy(F.lit(path)).orderBy(*SPLIT, "row_id")
+    in_order = Window.partitionBy(_file_name("path")).orderBy(*SPLIT, "row_id")
     numbered = rows.withColumn("row_id", F.monotonically_increasing_id())
     return numbered.select(F.row_number().over(in_order).cast("bigint").alias("line_no"), "line_text")
 
 
 def fits_text_files(lines: DataFrame) -> bool:
     """Whether text files can hold these lines faithfully: portable names, and numbers 1 to n in each."""
-    files = lines.groupBy("file_name").agg(F.expr("min(line_no) = 1 AND max(line_no) = count(*) AS gapless"))
-    return files.where(f"NOT (gapless AND file_name RLIKE r'{PORTABLE_NAME}')").isEmpty()
+    faithful = f"first_line_no = 1 AND last_line_no = line_count AND file_name RLIKE r'{PORTABLE_NAME}'"
+    return file_sizes(lines).where(f"NOT ({faithful})").isEmpty()
 
 
-def write_text_files(lines: DataFrame, folder: str, piece_lines: int = PIECE_LINES) -> None:
+def write_text_files(lines: DataFrame, folder: str) -> None:
     """Add lines that ``fits_text_files`` to a folder, a large file as many pieces written in parallel.
 
     Text readers drop a byte order mark at the start of a piece, so each piece gets one of its
@@ -156,11 +186,36 @@ def write_text_files(lines: DataFrame, folder: str, piece_lines: int = PIECE_LIN
     """
     pieces = lines.selectExpr(
         "file_name",
-        f"lpad(string((line_no - 1) DIV {piece_lines}), 12, '0') AS piece",
+        f"lpad(string((line_no - 1) DIV {PIECE_LINES}), 12, '0') AS piece",
         "line_no",
-        rf"if((line_no - 1) % {piece_lines} = 0, concat('﻿', line_text), line_text) AS line_text",
+        f"if((line_no - 1) % {PIECE_LINES} = 0, concat('{BYTE_ORDER_MARK}', line_text), line_text) AS line_text",
     )
-    writers = lines.sparkSession.sparkContext.defaultParallelism
-    tasks = max(writers, int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    spark = lines.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     in_order = pieces.repartition(tasks, "file_name", "piece").sortWithinPartitions("file_name", "piece", "line_no")
     in_order.drop("line_no").write.mode("append").partitionBy("file_name", "piece").text(folder)
+
+
+class RestoredFolder:
+    """Captured lines laid out as files again, for jobs that read a folder at ``path``.
+
+    Lines that text files cannot hold faithfully are laid out as a line table, which jobs read alike.
+    """
+
+    def __init__(self, parent: str, all_lines: DataFrame):
+        self._as_text = fits_text_files(all_lines)
+        self.path = f"{parent}/files" if self._as_text else f"{parent}/files.parquet"
+
+    def add(self, lines: DataFrame) -> None:
+        """Let the files arrive that these lines make up."""
+        if self._as_text:
+            write_text_files(lines, self.path)
+        else:
+            lines.write.mode("append").parquet(self.path)
+
+
+def restore_files(parent: str, lines: DataFrame) -> str:
+    """Lay out captured lines as files below a folder, and return the path to read them from."""
+    folder = RestoredFolder(parent, lines)
+    folder.add(lines)
+    return folder.path

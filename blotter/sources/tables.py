@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter.operators.joins import broadcast_if_few, latest_per_key
-from blotter.sources.storage import Location, no_rows
+from blotter.storage import Location, no_rows
 
 # An upsert rewrites the whole table only once this many sets of changes have piled up.
 MAX_CHANGE_SETS = 16
@@ -23,25 +23,28 @@ MAX_CHANGE_SETS = 16
 # Superseded full versions stay for this many rewrites, for retries and for readers under way.
 KEPT_FULL_VERSIONS = 3
 
+DESCRIPTION_FILE = "_table.json"
+
 
 def _in_schema(rows: DataFrame, schema: str) -> DataFrame:
-    return rows.select(StructType.fromDDL(schema).names)
+    return rows.selectExpr(*StructType.fromDDL(schema).names)
 
 
 class AppendLog:
     """Rows that are only ever added, one named segment at a time."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark = spark
-        self.location = Location(spark, path)
+    def __init__(self, location: Location, schema: str):
+        self.spark = location.spark
+        self.location = location
         self.schema = schema
 
-    def has(self, segment: str) -> bool:
-        return (self.location / segment).exists()
-
-    def append(self, rows: DataFrame, segment: str) -> None:
-        if not self.has(segment):
-            (self.location / segment).write_rows(_in_schema(rows, self.schema))
+    def append(self, rows: DataFrame, segment: str) -> bool:
+        """Add a segment, and say whether it was new."""
+        target = self.location / segment
+        if target.exists():
+            return False
+        target.write_rows(_in_schema(rows, self.schema))
+        return True
 
     def read(self) -> DataFrame:
         if not self.location.exists():
@@ -59,12 +62,11 @@ def stream_files(location: Location, file_format: str, schema: str, glob: str |
         location.make_folder()
     if location.is_file():
         # A file source accepts a single file only in the form of a glob.
-        folder, _, name = location.path.rpartition("/")
-        path = f"{folder}/{{{name}}}"
-    else:
-        path = f"{location.path}/{glob}" if glob else location.path
+        location = location.sibling(f"{{{location.name}}}")
+    elif glob:
+        location = location / glob
     reader = location.spark.readStream.format(file_format).schema(schema)
-    return reader.options(recursiveFileLookup=True, maxFileAge="36500d").load(path)
+    return reader.options(recursiveFileLookup=True, maxFileAge="36500d").load(location.path)
 
 
 class Version(NamedTuple):
@@ -86,36 +88,46 @@ class Version(NamedTuple):
 class VersionedTable:
     """A table with one row per key, written as numbered versions of which the newest row wins.
 
-    ``owner`` names the one job that numbers the versions; the table refuses any other.
+    ``owner`` names the one job that numbers the versions; the table refuses any other. A key is
+    deleted by writing a row for it that fails the SQL condition ``alive``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = (), owner: str = "batch"):
-        self.spark = spark
-        self.location = Location(spark, path)
+    def __init__(
+        self, location: Location, schema: str, keys: Sequence[str] = (), owner: str = "batch", alive: str = "true"
+    ):
+        self.spark = location.spark
+        self.location = location
         self.schema = schema
         self.keys = list(keys)
         self.owner = owner
+        self.alive = alive
         self._claimed = False
         self._written: list[Version] = []
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str) -> VersionedTable:
+    def open(cls, location: Location) -> VersionedTable:
         """An existing table, with the schema and keys that it was written with."""
-        return cls(spark, path, **(Location(spark, path) / "_table.json").read_json())
+        if not (location / DESCRIPTION_FILE).exists():
+            raise FileNotFoundError(f"there is no table at {location.path}")
+        return cls(location, **(location / DESCRIPTION_FILE).read_json())
 
     def next_version(self) -> int:
         return max((version.number + 1 for version in self._versions()), default=0)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current before a version was written."""
-        return self._read(self._current_versions(before))
+        versions = self._current_versions(before)
+        if len(versions) <= 1:
+            return self._newest(versions).where(self.alive)
+        return self._overlaid(self._newest(versions[:1]), self._newest(versions[1:]))
 
     def lookup(self, wanted: DataFrame, at_most: int, before: int) -> DataFrame:
         """The stored rows with the keys of ``wanted``, of which there are ``at_most`` so many.
 
         Few keys are sent to the table's scan, so a small batch never shuffles a large table.
         """
-        return self._read(self._current_versions(before), broadcast_if_few(wanted.select(self.keys), at_most))
+        keys = broadcast_if_few(wanted.select(self.keys), at_most)
+        return self._newest(self._current_versions(before), keys).where(self.alive)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make these the table's only rows."""
@@ -129,8 +141,7 @@ class VersionedTable:
         elif len(current) <= MAX_CHANGE_SETS:
             self._write(changes, Version(version, full=False))
         else:
-            untouched = self._read(current).join(changes, self.keys, "left_anti")
-            self.replace(untouched.unionByName(_in_schema(changes, self.schema)), version)
+            self.replace(self._overlaid(self.read(before=version), _in_schema(changes, self.schema)), version)
 
     def merge(self, changes: DataFrame, combine: Sequence[Column], at_most: int, version: int) -> None:
         """Upsert one row per key after combining it with the stored row by the given aggregates."""
@@ -140,7 +151,8 @@ class VersionedTable:
         self.upsert(changes, version)
 
     def _versions(self) -> list[Version]:
-        return [Version.named(name) for name in self.location.names()]
+        is_table = self._claimed or (self.location / DESCRIPTION_FILE).exists()
+        return [Version.named(name) for name in self.location.names()] if is_table else []
 
     def _current_versions(self, before: int | None) -> list[Version]:
         """The newest full version and the changes after it."""
@@ -148,35 +160,40 @@ class VersionedTable:
         newest_full = max((at for at, version in enumerate(versions) if version.full), default=0)
         return versions[newest_full:]
 
-    def _read(self, versions: list[Version], wanted: DataFrame | None = None) -> DataFrame:
+    def _newest(self, versions: list[Version], keys: DataFrame | None = None) -> DataFrame:
+        """The newest row of each key, or of each given key, in these versions."""
         if not versions:
             return no_rows(self.spark, self.schema)
         paths = [(self.location / version.name).path for version in versions]
         rows = self.spark.read.schema(f"{self.schema}, _version bigint").parquet(*paths)
-        if wanted is not None:
-            rows = rows.join(wanted, self.keys, "left_semi")
+        if keys is not None:
+            rows = rows.join(keys, self.keys, "left_semi")
         if len(versions) > 1:
             rows = latest_per_key(rows, self.keys, "_version")
         return _in_schema(rows, self.schema)
 
+    def _overlaid(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        untouched = rows.join(changes, self.keys, "left_anti")
+        return changes.unionByName(untouched).where(self.alive)
+
     def _write(self, rows: DataFrame, version: Version) -> None:
         self._claim()
         target = self.location / version.name
         if target.exists():
             return
-        target.write_rows(_in_schema(rows, self.schema).withColumn("_version", F.lit(version.number).cast("bigint")))
+        target.write_rows(_in_schema(rows, self.schema).withColumn("_version", F.expr(f"{version.number}L")))
         self._written.append(version)
         self._discard_superseded()
 
     def _claim(self) -> None:
         if self._claimed:
             return
-        description = {"schema": self.schema, "keys": self.keys, "owner": self.owner}
-        stored = self.location / "_table.json"
-        if not stored.exists():
+        description = {"schema": self.schema, "keys": self.keys, "owner": self.owner, "alive": self.alive}
+        stored = self.location / DESCRIPTION_FILE
+        if not stored.exists() and not self.location.names():
             stored.write_json(description)
-        elif stored.read_json() != description:
-            raise ValueError(f"{self.location.path} holds the table of another job; reset that job or write elsewhere")
+        elif not stored.exists() or stored.read_json() != description:
+            raise ValueError(f"{self.location.path} holds other files or the table of another job; write elsewhere")
         self._claimed = True
 
     def _discard_superseded(self) -> None:
@@ -184,3 +201,16 @@ class VersionedTable:
         full = [version.number for version in self._written if version.full]
         while len(full) > KEPT_FULL_VERSIONS and self._written[0].number < full[-KEPT_FULL_VERSIONS]:
             (self.location / self._written.pop(0).name).discard()
+
+
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Store rows as the table at a path, in place of any that an earlier run left, and return it as stored."""
+    schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+    table = VersionedTable(Location(rows.sparkSession, path), schema)
+    table.replace(rows)
+    return table.read()
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a table that any job of this library wrote."""
+    return VersionedTable.open(Location(spark, path)).read()

@@ -1,7 +1,7 @@
 """Topics: ordered logs of keyed messages, on a Kafka broker or in a folder standing in for one.
 
-Either kind is read as ``MESSAGE_SCHEMA``. Within a batch, ``msg_offset`` is unique and gives the
-order of the messages; a stream delivers its batches in that order too.
+Either kind is read as ``MESSAGE_SCHEMA``. ``msg_offset`` gives the order of the messages within
+a batch, and a stream delivers its batches in that order too.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.messages import HEADERS_TYPE, headers
 from blotter.sources.tables import AppendLog
+from blotter.storage import Location
 
 MESSAGE_SCHEMA = f"msg_offset bigint, msg_key string, msg_value string, broker_ts timestamp, msg_headers {HEADERS_TYPE}"
 
@@ -31,8 +32,11 @@ class Topic(Protocol):
     def stream(self) -> DataFrame:
         """All messages, from the earliest on, as they arrive."""
 
-    def publish(self, messages: DataFrame, batch_name: str) -> None:
-        """Send ``msg_key``, ``msg_value`` and any ``msg_headers``, in the order of ``msg_offset``."""
+    def publish(self, messages: DataFrame, batch_name: str) -> bool:
+        """Send ``msg_key``, ``msg_value`` and any ``msg_headers``, in the order of ``msg_offset``.
+
+        Returns false, without evaluating the messages, if the topic knows that it has this batch.
+        """
 
     def next_offset(self) -> int:
         """The least ``msg_offset`` that a new publisher may use."""
@@ -42,7 +46,7 @@ class FolderTopic:
     """A topic kept as Parquet files. Publishing a batch name a second time adds nothing."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.log = AppendLog(spark, path, MESSAGE_SCHEMA)
+        self.log = AppendLog(Location(spark, path), MESSAGE_SCHEMA)
 
     def read(self) -> DataFrame:
         return self.log.read()
@@ -50,8 +54,8 @@ class FolderTopic:
     def stream(self) -> DataFrame:
         return self.log.stream()
 
-    def publish(self, messages: DataFrame, batch_name: str) -> None:
-        self.log.append(_with_defaults(messages), batch_name)
+    def publish(self, messages: DataFrame, batch_name: str) -> bool:
+        return self.log.append(_with_defaults(messages), batch_name)
 
     def next_offset(self) -> int:
         last = self.read().agg(F.max("msg_offset")).first()[0] if self.log.location.names() else None
@@ -78,7 +82,7 @@ class KafkaTopic:
     def stream(self) -> DataFrame:
         return self._as_messages(self.spark.readStream.format("kafka").options(**self._reader_options()).load())
 
-    def publish(self, messages: DataFrame, batch_name: str) -> None:
+    def publish(self, messages: DataFrame, batch_name: str) -> bool:
         # A broker partition keeps its order only when one producer fills it, so each gets one task.
         records = (
             _with_defaults(messages)
@@ -94,6 +98,7 @@ class KafkaTopic:
         )
         options = {**PRODUCER_DEFAULTS, "kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
         records.write.format("kafka").options(**options).mode("append").save()
+        return True
 
     def next_offset(self) -> int:
         """The broker numbers messages itself, so any ascending offsets will do."""

@@ -11,6 +11,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.session import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -24,6 +26,14 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    def sibling(self, name: str) -> Location:
+        """Another name in the same folder."""
+        return Location(self.spark, self.path.removesuffix(self.name) + name)
+
     @cached_property
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -68,7 +78,7 @@ class Location:
     @contextmanager
     def appearing_whole(self) -> Iterator[Location]:
         """Give a hidden path to write to, and rename it to this one once the writing has succeeded."""
-        hidden = Location(self.spark, f"{self.path.rpartition('/')[0]}/_writing-{uuid.uuid4().hex}")
+        hidden = self.sibling(f"_writing-{uuid.uuid4().hex}")
         try:
             yield hidden
             hidden.move_to(self)
@@ -102,15 +112,26 @@ def shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+        if not configured and not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="blotter-"))
     return Location(spark, configured or context.getCheckpointDir())
 
 
-def new_work_folder(spark: SparkSession) -> Location:
+def new_work_folder(spark: SparkSession) -> str:
     """A path below the shared folder that no other run uses."""
-    return shared_folder(spark) / f"blotter-{uuid.uuid4().hex}"
+    return (shared_folder(spark) / f"blotter-{uuid.uuid4().hex}").path
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder below the shared one, deleted again at the end of the block."""
+    folder = Location(spark, new_work_folder(spark))
+    folder.make_folder()
+    try:
+        yield folder.path
+    finally:
+        folder.discard()
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
@@ -131,4 +152,4 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.read.schema(schema).parquet().limit(0)
+    return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
