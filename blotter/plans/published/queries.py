@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.functions.counters import COUNTERS
 from blotter.functions.messages import ALERT, STATS
 from blotter.jobs.readback import read_back
 from blotter.operators.messages import readable
 from blotter.operators.published import ALERT_HISTORY, LATEST_STATS
 from blotter.operators.running import Blocks
+from blotter.operators.statistics import STATS_KEYS
 from blotter.reports import published
 from blotter.sources.capture import Capture
 from blotter.storage import new_work_folder
@@ -17,7 +19,8 @@ from blotter.streaming.published import TopicMirror
 
 def stats_readback_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of the statistics topic in typed columns, or marked as not readable."""
-    return read_back(spark, Capture(spark, data_dir).path("stats_topic"), STATS, new_work_folder(spark))
+    messages = read_back(spark, Capture(spark, data_dir).path("stats_topic"), STATS, new_work_folder(spark))
+    return messages.select("msg_offset", "readable", *STATS_KEYS, *COUNTERS, "event_ts")
 
 
 def alerts_readback_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,11 +30,11 @@ incidents AS NOT MATERIALIZED (
         CASE WHEN part.y <> '' AND part.h < '24' AND part.mi < '60' AND part.s < '60'
             AND part.zone_mi < '60' AND part.zone_h || part.zone_mi <= '1800'
         THEN (TRY_CAST(concat_ws('-', part.y, part.mo, part.d) AS DATE) - DATE '1970-01-01') * 86400000
-            + part.h::BIGINT * 3600000 + part.mi::BIGINT * 60000 + ('0' || part.s)::BIGINT * 1000
+            + ('0' || part.h)::BIGINT * 3600000 + ('0' || part.mi)::BIGINT * 60000 + ('0' || part.s)::BIGINT * 1000
             + rpad(part.fraction, 3, '0')::BIGINT
             - if(part.sign = '-', -60000, 60000) * (('0' || part.zone_h)::BIGINT * 60 + ('0' || part.zone_mi)::BIGINT)
         END AS ms,
-        CASE WHEN ms IS NULL THEN 'UNKNOWN' ELSE part.y::INTEGER || '-' || part.mo END AS month,
+        CASE WHEN ms IS NULL THEN 'UNKNOWN' ELSE ('0' || part.y)::INTEGER || '-' || part.mo END AS month,
         floor(ms / 604800000)::BIGINT * 604800000 AS week,
         floor(epoch_us(broker_ts) / 1000)::BIGINT AS broker_ms,
         floor(broker_ms / 604800000)::BIGINT * 604800000 AS broker_week

@@ -21,14 +21,14 @@ from blotter.storage import Location, cached, no_rows
 
 LINES_SCHEMA = "file_name string, line_no bigint, line_text string"
 
-# A file written by ``write_text_files`` is a folder of pieces of at most this many lines.
+# ``write_text_files`` cuts a file into pieces of this many lines, and numbers them with this many digits.
 PIECE_LINES = 250_000
-PIECES_PREFIX = "file_name="
+PIECE_DIGITS = 9
 
 # Names that every file system takes as they are.
 PORTABLE_NAME = r"^[A-Za-z0-9._-]{1,200}\z"
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 SPLIT = ["path", "split_start"]
 
@@ -58,7 +58,7 @@ class LineSource(Protocol):
 class TextFolder:
     """The text files in a folder whose names match a pattern.
 
-    A file may also be a subfolder ``file_name=NAME`` whose pieces, in path order, make up its text.
+    A file may also come in pieces, as subfolders ``piece=NUMBER-NAME`` whose texts follow one another.
     Files of any size are read in parallel splits, and their lines are numbered without a shuffle.
     """
 
@@ -66,7 +66,7 @@ class TextFolder:
         self.spark = spark
         self.location = Location(spark, path)
         self.header_lines = header_lines
-        self._glob = f"{{,{PIECES_PREFIX}}}" + re.sub(r"([\\?\[\]{}])", r"\\\1", pattern)
+        self._glob = f"{{,piece={'?' * PIECE_DIGITS}-}}" + re.sub(r"([\\?\[\]{}])", r"\\\1", pattern)
 
     @contextmanager
     def read(self) -> Iterator[SentLines]:
@@ -127,7 +127,7 @@ def _with_split(text: DataFrame) -> DataFrame:
 
 def _file_name(path: str) -> Column:
     """The name of the file that a URI-encoded path is, or is a piece of."""
-    piece_of = f"regexp_extract({path}, '/{PIECES_PREFIX}([^/]+)/[^/]+/[^/]+$', 1)"
+    piece_of = f"regexp_extract({path}, '/piece=[0-9]+-([^/]+)/[^/]+$', 1)"
     encoded = f"coalesce(nullif({piece_of}, ''), substring_index({path}, '/', -1))"
     return F.expr(f"url_decode(replace({encoded}, '+', '%2B'))")
 
@@ -185,15 +185,14 @@ def write_text_files(lines: DataFrame, folder: str) -> None:
     own, and a line that begins with the mark keeps it.
     """
     pieces = lines.selectExpr(
-        "file_name",
-        f"lpad(string((line_no - 1) DIV {PIECE_LINES}), 12, '0') AS piece",
+        f"concat(lpad(string((line_no - 1) DIV {PIECE_LINES}), {PIECE_DIGITS}, '0'), '-', file_name) AS piece",
         "line_no",
         f"if((line_no - 1) % {PIECE_LINES} = 0, concat('{BYTE_ORDER_MARK}', line_text), line_text) AS line_text",
     )
     spark = lines.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    in_order = pieces.repartition(tasks, "file_name", "piece").sortWithinPartitions("file_name", "piece", "line_no")
-    in_order.drop("line_no").write.mode("append").partitionBy("file_name", "piece").text(folder)
+    in_order = pieces.repartition(tasks, "piece").sortWithinPartitions("piece", "line_no")
+    in_order.drop("line_no").write.mode("append").partitionBy("piece").text(folder)
 
 
 class RestoredFolder:
