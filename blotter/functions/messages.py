@@ -15,6 +15,13 @@ EVENT_TIME_HEADER = "record-timestamp"
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Values in their plainest JSON spelling: no escapes, no sign or exponent, and certain to fit their type.
+PLAIN_VALUES = {
+    "string": r'"[^"\\\x00-\x1f]*+"',
+    "bigint": r"(?:0|[1-9][0-9]{0,17}+)",
+    "double": r"(?:0|[1-9][0-9]{0,17}+)\.[0-9]{1,20}+",
+}
+
 
 class Field(NamedTuple):
     """A JSON field, the column that it stands for, and that column's type."""
@@ -44,8 +51,28 @@ class MessageFormat:
         members = ", ".join(f"'{field.name}', {field.column}" for field in self.fields)
         return F.to_json(F.expr(f"named_struct({members})"), {"ignoreNullFields": "false"})
 
+    def cut(self, text: str) -> Column:
+        """A text cut at its quotes if it is written the way ``encode`` writes plain values, else null.
+
+        Nearly all messages are, and cutting one costs a fraction of parsing it.
+        """
+        members = ",".join(f'"{name}":{PLAIN_VALUES[kind]}' for name, _, kind in self.fields)
+        return F.expr(rf"""CASE WHEN {text} RLIKE r'^\{{{members}\}}\z' THEN split({text}, '"') END""")
+
+    def cut_values(self, pieces: str) -> dict[str, Column]:
+        """The typed columns among the pieces of a ``cut`` text."""
+        values, after_name = {}, 2
+        for _, column, kind in self.fields:
+            if kind == "string":
+                values[column] = F.expr(f"{pieces}[{after_name + 1}]")
+                after_name += 4
+            else:
+                values[column] = F.expr(f"CAST(trim(BOTH ':,}}' FROM {pieces}[{after_name}]) AS {kind})")
+                after_name += 2
+        return values
+
     def parse(self, text: str) -> Column:
-        """Parse a text for ``members``.
+        """Parse any text for ``members``.
 
         Spark's JSON reader ignores whatever follows the first value, and turns any value into a
         string on request. So the text is read as the head of an array that must end right after

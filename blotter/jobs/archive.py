@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.evaluation import named
 from blotter.operators.incidents import parse_lines, timed_incidents
 from blotter.session import together
 from blotter.sources.tables import VersionedTable, write_table
@@ -34,18 +35,18 @@ class IncidentRegister:
 
     def load(self, archive: DataFrame) -> None:
         """Build the table anew from the latest archive record of each id."""
-        named = archive.where("incident_id <> ''").withColumn("msg_offset", F.expr("CAST(NULL AS bigint)"))
+        identified = archive.where("incident_id <> ''").withColumn("msg_offset", F.expr("CAST(NULL AS bigint)"))
         nameless = archive.where("coalesce(incident_id, '') = ''").withColumn("reason", F.lit(NO_ID))
         together(
             self.spark,
-            lambda: self.table.replace(_latest(named)),
+            lambda: self.table.replace(_latest(_versions(identified))),
             lambda: write_table(nameless, (self.location / "quarantined_records").path),
         )
 
     def merge(self, messages: DataFrame) -> None:
         """Insert the new incidents among a topic's messages and overwrite the corrected ones."""
-        named = timed_incidents(messages).where("incident_id <> ''")
-        changes = _latest(named.withColumn("record_no", F.expr("CAST(NULL AS bigint)")))
+        identified = timed_incidents(messages).where("incident_id <> ''")
+        versions = _versions(identified.withColumn("record_no", F.expr("CAST(NULL AS bigint)")))
         refused = (
             parse_lines(messages)
             .where("rejection IS NOT NULL OR incident_id = ''")
@@ -53,7 +54,7 @@ class IncidentRegister:
         )
         together(
             self.spark,
-            lambda: self.table.merge(changes, _combine(), messages.count(), self.table.next_version()),
+            lambda: self.table.replace(_latest(self.table.read().unionByName(versions))),
             lambda: write_table(refused, (self.location / "quarantined_messages").path),
         )
 
@@ -63,10 +64,11 @@ class IncidentRegister:
         return self.table.read().selectExpr("incident_id", "version.*", f"{action} AS action")
 
 
-def _combine() -> list[Column]:
-    newest = "max_by(version, struct(msg_offset, record_no)) AS version"
-    return [F.expr("max(record_no) AS record_no"), F.expr("max(msg_offset) AS msg_offset"), F.expr(newest)]
+def _versions(incidents: DataFrame) -> DataFrame:
+    return incidents.select("incident_id", "record_no", "msg_offset", F.struct(*FIELDS).alias("version"))
 
 
-def _latest(incidents: DataFrame) -> DataFrame:
-    return incidents.withColumn("version", F.struct(*FIELDS)).groupBy("incident_id").agg(*_combine())
+def _latest(versions: DataFrame) -> DataFrame:
+    newest = "max_by(version, struct(msg_offset, record_no))"
+    by_id = versions.groupBy("incident_id")
+    return by_id.agg(*named(record_no="max(record_no)", msg_offset="max(msg_offset)", version=newest))

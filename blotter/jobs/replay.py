@@ -64,7 +64,7 @@ def _publish_file_by_file(messages: DataFrame, topic: Topic, name: str, pause_se
     """Prepare all messages in one pass, so that sending a file reads that file's messages only."""
     spark = messages.sparkSession
     with scratch_folder(spark) as scratch:
-        prepared = Location(spark, scratch) / "messages"
+        prepared = scratch / "messages"
         messages.withColumn("file", F.format_string("%020d", "sent_before")).write.parquet(
             prepared.path, partitionBy="file"
         )

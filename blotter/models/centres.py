@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.evaluation import named
-from blotter.operators.joins import as_lookup, broadcast_if_few
+from blotter.operators.joins import join_lookup
 from blotter.reports.places import address_counts
 from blotter.storage import cut_lineage
 
@@ -39,16 +39,14 @@ def place_centres(incidents: DataFrame, per_district: int = 4) -> DataFrame:
     A district with fewer distinct positions gets one centre for each of them.
     """
     positions = cut_lineage(address_counts(incidents))
-    centres = as_lookup(_first_centres(_grid(positions), per_district))
+    centres = cut_lineage(_first_centres(_grid(positions), per_district))
     settled = []
     for _ in range(MAX_STEPS):
         districts = cut_lineage(_assess(_clusters(positions, centres, per_district), per_district))
         settled.append(districts.where("settled"))
-        moving = districts.where("NOT settled").selectExpr("district", "next_centres AS centres")
-        unsettled = moving.count()
-        if not unsettled:
+        centres = districts.where("NOT settled").selectExpr("district", "next_centres AS centres")
+        if centres.isEmpty():
             return _one_row_per_centre(reduce(DataFrame.union, settled))
-        centres = broadcast_if_few(moving, unsettled)
     raise RuntimeError(f"the centres have not settled after {MAX_STEPS} steps")
 
 
@@ -61,7 +59,7 @@ def _grid(positions: DataFrame) -> DataFrame:
         f"cell_{axis}": f"floor({GRID_RESOLUTION} * asinh(try_divide({axis} - mean_{axis}, spread_{axis})))"
         for axis in AXES
     }
-    cells = positions.join(as_lookup(shapes), "district").groupBy("district", *named(**cell))
+    cells = join_lookup(positions, cut_lineage(shapes), ["district"]).groupBy("district", *named(**cell))
     means = {axis: f"sum({axis} * incidents) / sum(incidents)" for axis in AXES}
     return cells.agg(*named(**means, weight="double(sum(incidents))"))
 
@@ -100,7 +98,7 @@ def _clusters(positions: DataFrame, centres: DataFrame, count: int) -> DataFrame
 
     distances = ", ".join(map(distance_to, range(count)))
     assigned = (
-        positions.join(centres, "district")
+        join_lookup(positions, centres, ["district"])
         .withColumn("distances", F.expr(f"array({distances})"))
         .withColumn("distance", F.array_min("distances"))
         .withColumn("centre", F.expr("element_at(centres, int(array_position(distances, distance)))"))

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.evaluation import named
-from blotter.operators.joins import as_lookup
+from blotter.operators.joins import join_lookup
+from blotter.storage import cut_lineage
 
 # The finest cells are about 140 metres high. A cell of level n is 2**n of them high and wide.
 FINEST_PER_DEGREE = 800
@@ -40,9 +41,9 @@ def train(records: DataFrame) -> DataFrame:
 def predict(district_map: DataFrame, records: DataFrame) -> DataFrame:
     """Add ``predicted_district`` to records with a position. Each cell is looked up once, however busy it is."""
     placed = _with_finest_cell(records)
-    verdicts = _in_all_cells(placed.select(FINEST).distinct()).join(as_lookup(district_map), CELL)
+    verdicts = join_lookup(_in_all_cells(placed.select(FINEST).distinct()), district_map, CELL)
     predictions = verdicts.groupBy(FINEST).agg(*named(predicted_district="min_by(verdict, level)"))
-    return placed.join(as_lookup(predictions), FINEST, "left").select(*records.columns, "predicted_district")
+    return join_lookup(placed, cut_lineage(predictions), FINEST, "left").select(*records.columns, "predicted_district")
 
 
 def accuracy(predicted: DataFrame) -> DataFrame:

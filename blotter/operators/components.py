@@ -13,10 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.operators.joins import join_lookup
 from blotter.storage import cut_lineage
 
 # Once the graph has shrunk to this many edges, a single task finishes it.
-MAX_TASK_EDGES = 1_000_000
+MAX_TASK_EDGES = 100_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -49,8 +50,8 @@ def _first_neighbours(edges: DataFrame, step: int) -> DataFrame:
 
 
 def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
-    """Give the nodes in a column their new names. Both sides are stored, so a hub's partition can be split."""
-    joined = rows.join(names.selectExpr(f"node AS {column}", "component AS new_name"), column, "left")
+    """Give the nodes in a column their new names, if they have one."""
+    joined = join_lookup(rows, names.selectExpr(f"node AS {column}", "component AS new_name"), [column], "left")
     return joined.withColumn(column, F.coalesce("new_name", column)).select(rows.columns)
 
 

@@ -4,41 +4,55 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.storage import cut_lineage
+# Rows of up to this measured size are sent to every executor rather than joined by shuffling.
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
-# Narrow rows up to this number are sent to every executor rather than joined by shuffling.
-MAX_BROADCAST_ROWS = 500_000
+# What a field, or an element of an array, is taken to occupy besides its text.
+FIELD_BYTES = 24
 
+# A key is hot if it has at least this share of the rows, so there are at most a thousand hot keys.
+HOT_SHARE = 0.001
 
-def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
-    """Mark rows for a broadcast join if their known upper bound allows it."""
-    return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows
 
+def is_small(rows: DataFrame) -> bool:
+    """Measure whether rows may be broadcast. This reads them, so they should be cached or stored."""
+    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
+    arrays = [f"coalesce(size({name}), 0) * {FIELD_BYTES}" for name, kind in rows.dtypes if kind.startswith("array")]
+    row_bytes = " + ".join([f"{FIELD_BYTES * len(rows.columns)}L", *texts, *arrays])
+    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= MAX_BROADCAST_BYTES
 
-def as_lookup(summary: DataFrame) -> DataFrame:
-    """Prepare a per-key summary for being joined back to the rows that it was made from.
 
-    It is stored and counted, then broadcast if it is small. If it is not, storing it still helps:
-    adaptive execution splits a hot key's partition only when no aggregation shares the join's shuffle.
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark rows for a broadcast join if their measured size allows it. For joins without hot keys."""
+    return F.broadcast(rows) if is_small(rows) else rows
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to a cached or stored table of one row per key, however many of the rows share a key.
+
+    A small lookup is broadcast whole. Of a large one only the hot keys are: their rows stay where
+    they are, and the shuffle sees just the keys that spread evenly.
     """
-    stored = cut_lineage(summary)
-    return broadcast_if_few(stored, stored.count())
+    keys = list(keys)
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
+    is_hot = _is_hot(rows, keys)
+    hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
+    return hot.union(rows.where(~is_hot).join(lookup.hint("merge"), keys, how))
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """For each key its row with the greatest ``order``; a partial aggregate thins out hot keys first."""
-    return _pick_per_key(rows, keys, order, "max_by")
-
-
-def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """For each key its row with the least ``order``."""
-    return _pick_per_key(rows, keys, order, "min_by")
+    others = ", ".join(column for column in rows.columns if column not in keys)
+    latest = rows.groupBy(*keys).agg(F.expr(f"max_by(struct({others}), {order}) AS latest"))
+    return latest.select(*keys, "latest.*")
 
 
-def _pick_per_key(rows: DataFrame, keys: Sequence[str], order: str, pick: str) -> DataFrame:
-    others = ", ".join(column for column in rows.columns if column not in keys)
-    picked = rows.groupBy(*keys).agg(F.expr(f"{pick}(struct({others}), {order}) AS picked"))
-    return picked.select(*keys, "picked.*")
+def _is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A condition that holds for every hot key of the rows, and harmlessly for a few others."""
+    digest = f"xxhash64({', '.join(keys)})"
+    frequent = rows.selectExpr(f"{digest} AS digest").freqItems(["digest"], HOT_SHARE).first()[0]
+    return F.expr(f"{digest} IN ({', '.join(map(str, frequent))})" if frequent else "false")

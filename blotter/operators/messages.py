@@ -31,9 +31,18 @@ def decode(messages: DataFrame, message_format: MessageFormat) -> DataFrame:
 
     A message is readable if its value is one JSON object holding every field with the right type.
     """
-    parsed = messages.withColumn("parsed", once(message_format.parse("msg_value")))
-    checked = parsed.withColumn("members", once(message_format.members("parsed", "msg_value")))
-    return checked.selectExpr(*messages.columns, "members IS NOT NULL AS readable", "members.*")
+    examined = (
+        messages.withColumn("pieces", once(message_format.cut("msg_value")))
+        .withColumn("uncut", F.expr("if(pieces IS NULL, msg_value, NULL)"))
+        .withColumn("parsed", once(message_format.parse("uncut")))
+        .withColumn("members", once(message_format.members("parsed", "uncut")))
+    )
+    cut_values = message_format.cut_values("pieces")
+    return examined.select(
+        *messages.columns,
+        F.expr("pieces IS NOT NULL OR members IS NOT NULL AS readable"),
+        *(F.coalesce(value, f"members.{column}").alias(column) for column, value in cut_values.items()),
+    )
 
 
 def readable(messages: DataFrame, message_format: MessageFormat) -> DataFrame:

@@ -70,20 +70,18 @@ ALERT_HISTORY = Summary(
 class Summarized(NamedTuple):
     summary: DataFrame
     unreadable: DataFrame
-    at_most: int
 
 
 @contextmanager
 def summarize(messages: DataFrame, summary: Summary) -> Iterator[Summarized]:
-    """The summary of the readable messages, ``at_most`` so many rows, and the unreadable ones.
+    """The summary of the readable messages, and the unreadable ones.
 
     An unreadable message makes a group of its own, so the messages are decoded once for both results.
     """
     evidence = [F.expr(f"if(readable, NULL, {column}) AS {column}") for column in ("msg_offset", "msg_value")]
-    with cached(summary.of(decode(messages, summary.message_format), *evidence)) as groups:
+    with cached(summary.of(decode(messages, summary.message_format), *evidence), eager=True) as groups:
         unreadable = groups.where("msg_offset IS NOT NULL")
         yield Summarized(
             summary=groups.where("msg_offset IS NULL").drop("msg_offset", "msg_value"),
             unreadable=unreadable.selectExpr("msg_offset", f"'{UNREADABLE}' AS problem", "msg_value"),
-            at_most=groups.count(),
         )

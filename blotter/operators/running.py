@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from blotter.storage import cut_lineage
 
 # The number of rows that a block should hold, over all keys.
-BLOCK_ROWS = 250_000
+BLOCK_ROWS = 100_000
 
 # Beyond this number blocks grow instead. It bounds the folded rows of one key, which one task orders.
 MAX_BLOCKS = 50_000
@@ -35,10 +35,9 @@ class Blocks:
     cuts: tuple[float, ...] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, position: str = "msg_offset", count: int | None = None, at_least: int = 1) -> Blocks:
+    def of(cls, rows: DataFrame, position: str = "msg_offset", at_least: int = 1) -> Blocks:
         """Measure rows, or the cheaper table that they come from. The cuts affect balance, never results."""
-        count = rows.count() if count is None else count
-        blocks = min(max(math.ceil(count / BLOCK_ROWS), at_least), MAX_BLOCKS)
+        blocks = min(max(math.ceil(rows.count() / BLOCK_ROWS), at_least), MAX_BLOCKS)
         if blocks == 1:
             return cls(position)
         cuts = rows.approxQuantile(position, [block / blocks for block in range(1, blocks)], 0.25 / blocks)

@@ -22,21 +22,19 @@ EVIDENCE = ("file_name", "line_no", "problem", "line_text")
 class Tally(NamedTuple):
     counts: DataFrame
     problems: DataFrame
-    at_most: int
 
 
 @contextmanager
 def tally(checked: DataFrame, keys: Sequence[str]) -> Iterator[Tally]:
-    """The counters of ``at_most`` so many groups, and the faulty ones among checked and categorized lines.
+    """The counters per group, and the faulty ones among checked and categorized lines.
 
     A faulty line makes a group of its own, so one aggregate holds both results. Only that aggregate
     is kept for the length of the block: the lines are neither cached nor parsed a second time.
     """
     evidence = [F.expr(f"if(problem IS NULL, NULL, {column}) AS faulty_{column}") for column in EVIDENCE]
-    with cached(count_by(checked, *keys, "rejection", *evidence)) as groups:
+    with cached(count_by(checked, *keys, "rejection", *evidence), eager=True) as groups:
         faulty = groups.where("faulty_problem IS NOT NULL")
         yield Tally(
             counts=accepted(groups).groupBy(*keys).agg(*sums()),
             problems=faulty.selectExpr(*(f"faulty_{column} AS {column}" for column in EVIDENCE)),
-            at_most=groups.count(),
         )

@@ -88,7 +88,7 @@ def reset_and_reprocess_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anomalies after the alert stream is reset and run again: 30 days, 35 percent, the revised code file."""
     capture, work = Capture(spark, data_dir), new_work_folder(spark)
     _watch(spark, capture.feed(), AlertRule(notify=Notify.BATCH), work)
-    reset(spark, f"{work}/state", [f"{work}/alerts"])
+    reset(spark, f"{work}/state")
     alerts = _watch(spark, capture.feed("code_lines_revised"), AlertRule(Windows(30), 35, notify=Notify.BATCH), work)
     return alerts.anomalies().select(*ANOMALY_COLUMNS)
 

@@ -11,18 +11,18 @@ from blotter.sources.capture import Capture
 from blotter.sources.codes import load_codes
 from blotter.sources.files import read_small_file
 from blotter.sources.tables import write_table
-from blotter.storage import new_work_folder
+from blotter.storage import Location, new_work_folder
 
 
 def code_list_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The code list as the jobs load it from the text file, by cutting lines at every comma."""
-    return load_codes(spark, Capture(spark, data_dir).restore_code_file(new_work_folder(spark)))
+    return load_codes(spark, Capture(spark, data_dir).restore_code_file(Location(spark, new_work_folder(spark))))
 
 
 def code_list_load_quoted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The code list read as proper CSV, marking the codes ``recovered`` that way; unusable lines are reported."""
     work = new_work_folder(spark)
-    code_file = Capture(spark, data_dir).restore_code_file(work)
+    code_file = Capture(spark, data_dir).restore_code_file(Location(spark, work))
     write_table(unusable_code_lines(read_small_file(spark, code_file), quoted=True), f"{work}/left_out")
     plain = load_codes(spark, code_file).select("offense_code", F.lit(False).alias("recovered"))
     return load_codes(spark, code_file, quoted=True).join(plain, "offense_code", "left").fillna({"recovered": True})

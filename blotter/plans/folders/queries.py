@@ -9,14 +9,14 @@ from blotter.functions.evaluation import named
 from blotter.functions.messages import ALERT, STATS
 from blotter.jobs.backfill import backfill_anomalies, backfill_stats
 from blotter.jobs.replay import replay_folder, with_origin
-from blotter.operators.joins import as_lookup
+from blotter.operators.joins import broadcast_if_small
 from blotter.operators.messages import readable
 from blotter.operators.statistics import ANOMALY_COLUMNS, STATS_KEYS, WINDOW_KEYS
 from blotter.sources.capture import Capture
-from blotter.sources.files import RestoredFolder
 from blotter.sources.inputs import Export, Feed
-from blotter.sources.topics import KAFKA_SCHEME, open_topic
-from blotter.storage import new_work_folder, scratch_folder
+from blotter.sources.restore import RestoredFolder
+from blotter.sources.topics import KAFKA_SCHEME, create_topic, open_topic
+from blotter.storage import cut_lineage, new_work_folder, scratch_folder
 from blotter.streaming.alerts import AlertStream
 from blotter.streaming.application import Application
 from blotter.streaming.ingest import FolderIngest
@@ -54,8 +54,8 @@ def replay_to_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     last = {counter: f"max_by({counter}, msg_offset)" for counter in ("total", "index_crimes")}
     alerts = readable(job.alerts.output.read(), ALERT).groupBy(*WINDOW_KEYS)
-    weeks = as_lookup(alerts.agg(*named(alerts="count(*)", **last, msg_offset="min(msg_offset)")))
-    first_lines = with_origin(open_topic(spark, feed.topic).read().join(weeks, "msg_offset"))
+    weeks = cut_lineage(alerts.agg(*named(alerts="count(*)", **last, msg_offset="min(msg_offset)")))
+    first_lines = with_origin(open_topic(spark, feed.topic).read().join(broadcast_if_small(weeks), "msg_offset"))
     return first_lines.selectExpr(*WINDOW_KEYS, "alerts", "file_name AS first_file", "line_no AS first_line_no", *last)
 
 
@@ -92,5 +92,6 @@ def live_broker_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay(capture: Capture, topic: str) -> None:
+    create_topic(capture.spark, topic)
     with scratch_folder(capture.spark) as scratch:
         replay_folder(capture.spark, capture.restore_incident_files(scratch), topic)

@@ -12,7 +12,7 @@ from blotter.functions.evaluation import named
 from blotter.operators.components import connected_components
 from blotter.operators.files import file_sizes, with_rank_in_file
 from blotter.operators.incidents import HAS_POSITION, check_lines, timed_incidents, with_category
-from blotter.operators.joins import as_lookup
+from blotter.operators.joins import join_lookup
 from blotter.operators.statistics import STATS_KEYS, subtotal_labels, with_counters
 from blotter.storage import cut_lineage
 
@@ -60,8 +60,9 @@ def copied_files(sent: DataFrame) -> DataFrame:
     """
     ranked = with_rank_in_file(sent, cut_lineage(file_sizes(sent)))
     for seed in itertools.count():
-        alike = as_lookup(_alike_files(ranked, seed))
-        variants = ranked.join(alike.drop("line_count"), "file_name").select("original", "rank", "line_text").distinct()
+        alike = cut_lineage(_alike_files(ranked, seed))
+        suspects = join_lookup(ranked, alike.drop("line_count"), ["file_name"])
+        variants = suspects.select("original", "rank", "line_text").distinct()
         if variants.groupBy("original", "rank").count().where("count > 1").isEmpty():
             return alike.where("file_name <> original")
 
@@ -72,7 +73,7 @@ def _alike_files(ranked: DataFrame, seed: int) -> DataFrame:
     fingerprint = named(fingerprint=f"bit_xor(xxhash64({seed}, rank, line_text))")
     files = cut_lineage(ranked.groupBy("file_name", "line_count").agg(*fingerprint))
     groups = files.groupBy(content).agg(*named(original="min(file_name)", files="count(*)")).where("files > 1")
-    return files.join(as_lookup(groups), content).select("file_name", "original", "line_count")
+    return join_lookup(files, cut_lineage(groups), content).select("file_name", "original", "line_count")
 
 
 def id_sketches(incidents: DataFrame) -> DataFrame:
@@ -103,7 +104,7 @@ def linked_records(archive: DataFrame) -> DataFrame:
     links = _links(archive.where("incident_id <> ''"), "incident_id").union(_links(described, *EVENT_COLUMNS))
     members = connected_components(links)
     cases = members.groupBy("component").agg(*named(case_no="min(node)", case_size="count(*)", last="max(node)"))
-    linked = members.join(as_lookup(cases), "component").withColumnRenamed("node", "record_no")
+    linked = join_lookup(members, cut_lineage(cases), ["component"]).withColumnRenamed("node", "record_no")
     return (
         archive.select("record_no")
         .distinct()
@@ -122,4 +123,4 @@ def linked_records(archive: DataFrame) -> DataFrame:
 def _links(records: DataFrame, *shared: str) -> DataFrame:
     """Link records that agree in the shared columns to the first of them: one edge each, not one per pair."""
     groups = records.groupBy(*shared).agg(*named(a="min(record_no)", last="max(record_no)")).where("a < last")
-    return records.join(as_lookup(groups), list(shared)).selectExpr("a", "record_no AS b")
+    return join_lookup(records, cut_lineage(groups), shared).selectExpr("a", "record_no AS b")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from blotter.functions.evaluation import named
 from blotter.operators.components import connected_components
 from blotter.operators.incidents import HAS_POSITION
-from blotter.operators.joins import as_lookup
+from blotter.operators.joins import join_lookup
 from blotter.storage import cut_lineage
 
 # The distance between the ids of two cells above one another. No row of cells is that long.
@@ -28,7 +28,7 @@ def frequent_addresses(incidents: DataFrame, percent: float = 1) -> DataFrame:
     """The addresses with at least this percentage of their district's incidents, counted exactly."""
     addresses = cut_lineage(address_counts(incidents))
     totals = addresses.groupBy("district").agg(*named(district_total="sum(incidents)"))
-    weighed = addresses.join(as_lookup(totals), "district")
+    weighed = join_lookup(addresses, cut_lineage(totals), ["district"])
     return weighed.where(F.col("incidents") * 100 >= F.col("district_total") * percent)
 
 
@@ -58,4 +58,4 @@ def dense_regions(incidents: DataFrame, cells_per_degree: int = 500, times_mean:
             region_incidents="sum(incidents)",
         )
     )
-    return members.join(as_lookup(regions), "component").drop("component", "node")
+    return join_lookup(members, cut_lineage(regions), ["component"]).drop("component", "node")

@@ -6,16 +6,16 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from blotter.operators.files import sent_lines
 from blotter.operators.incidents import timed_incidents, with_category
 from blotter.session import together
 from blotter.sources.codes import load_codes
-from blotter.sources.files import LINES_SCHEMA, restore_files
+from blotter.sources.files import LINES_SCHEMA
 from blotter.sources.inputs import Export, Feed
+from blotter.sources.restore import restore_files, restore_small_file
 from blotter.sources.topics import MESSAGE_SCHEMA
-from blotter.storage import scratch_folder
+from blotter.storage import Location, scratch_folder
 
 CODE_LINES_SCHEMA = "line_no bigint, line_text string"
 ARCHIVE_SCHEMA = (
@@ -81,13 +81,13 @@ class Capture:
         """The input topic with one edition of the code file, for a stream job."""
         return Feed(self.path("incident_topic"), self.path(codes))
 
-    def restore_incident_files(self, folder: str) -> str:
+    def restore_incident_files(self, folder: Location) -> str:
         """Write the exported files out again below a folder, and return the path to read them from."""
-        return restore_files(f"{folder}/incidents", self.table("incident_files"))
+        return restore_files(folder / "incidents", self.table("incident_files"))
 
-    def restore_code_file(self, folder: str) -> str:
+    def restore_code_file(self, folder: Location) -> str:
         """Write the code file out again below a folder, and return its path."""
-        return restore_files(f"{folder}/codes", self.table("code_lines").withColumn("file_name", F.lit("codes.csv")))
+        return restore_small_file(folder / "codes", self.table("code_lines"), "codes.csv")
 
     @contextmanager
     def restored_export(self) -> Iterator[Export]:

@@ -10,7 +10,7 @@ from blotter.sources.files import read_small_file
 from blotter.storage import Location, cut_lineage
 
 # A code file up to this size is sent to every executor; a larger one is joined by shuffling.
-MAX_BROADCAST_BYTES = 8 * 1024 * 1024
+SMALL_FILE_BYTES = 4 * 1024 * 1024
 
 
 def load_codes(spark: SparkSession, code_file: str, quoted: bool = False, pinned: bool = False) -> DataFrame:
@@ -19,11 +19,9 @@ def load_codes(spark: SparkSession, code_file: str, quoted: bool = False, pinned
     ``quoted`` reads the file as proper CSV. ``pinned`` reads it now and never again, so that a
     running stream keeps the edition that it started with.
     """
-    location = Location(spark, code_file)
-    if not location.exists():
-        raise FileNotFoundError(f"there is no code file {code_file}")
-    small = location.size() <= MAX_BROADCAST_BYTES
-    lines = read_small_file(spark, code_file)
+    location = Location(spark, code_file).existing()
+    small = location.size() <= SMALL_FILE_BYTES
+    lines = read_small_file(spark, location.path)
     codes = code_list(lines.coalesce(1) if small else lines, quoted)
     if pinned:
         codes = cut_lineage(codes)

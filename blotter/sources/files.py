@@ -14,22 +14,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.files import EXPORT_PATTERN, check_header_lines, file_sizes, sent_lines, without_headers
-from blotter.operators.joins import broadcast_if_few
+from blotter.operators.joins import broadcast_if_small
 from blotter.session import defaults
-from blotter.sources.tables import stream_files
-from blotter.storage import Location, cached, no_rows
+from blotter.sources.tables import ANY_AGE, stream_parquet
+from blotter.storage import Location, cached
 
 LINES_SCHEMA = "file_name string, line_no bigint, line_text string"
 
-# ``write_text_files`` cuts a file into pieces of this many lines, and numbers them with this many digits.
-PIECE_LINES = 250_000
+# A file ``NAME`` may go on in ``NAME.piece-000000001`` and so forth, which lets many tasks write it.
+PIECE_MARK = ".piece-"
 PIECE_DIGITS = 9
 
-# Names that every file system takes as they are.
-PORTABLE_NAME = r"^[A-Za-z0-9._-]{1,200}\z"
-
-BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-
 SPLIT = ["path", "split_start"]
 
 
@@ -39,10 +34,6 @@ class SentLines(NamedTuple):
     lines: DataFrame
     sizes: DataFrame
 
-    @classmethod
-    def of(cls, lines: DataFrame) -> SentLines:
-        return cls(lines, file_sizes(lines))
-
 
 class LineSource(Protocol):
     def read(self) -> AbstractContextManager[SentLines]:
@@ -58,33 +49,25 @@ class LineSource(Protocol):
 class TextFolder:
     """The text files in a folder whose names match a pattern.
 
-    A file may also come in pieces, as subfolders ``piece=NUMBER-NAME`` whose texts follow one another.
     Files of any size are read in parallel splits, and their lines are numbered without a shuffle.
+    Spark's CSV reader would not do: it drops blank lines and can skip only a one-line header.
     """
 
     def __init__(self, spark: SparkSession, path: str, pattern: str = EXPORT_PATTERN, header_lines: int = 1):
         self.spark = spark
         self.location = Location(spark, path)
         self.header_lines = header_lines
-        self._glob = f"{{,piece={'?' * PIECE_DIGITS}-}}" + re.sub(r"([\\?\[\]{}])", r"\\\1", pattern)
+        self._glob = re.sub(r"([\\?\[\]{}])", r"\\\1", pattern) + f"{{,{PIECE_MARK}{'[0-9]' * PIECE_DIGITS}}}"
 
     @contextmanager
     def read(self) -> Iterator[SentLines]:
-        if not self.location.exists():
-            raise FileNotFoundError(f"there is no folder {self.location.path}")
-        files = self.location / self._glob
-        if not files.has_matches():
-            yield SentLines.of(no_rows(self.spark, LINES_SCHEMA))
-            return
-        # Unless this is fixed, each scan cuts its splits by the number of executors that are alive just then.
-        same_splits = {"spark.sql.files.minPartitionNum": self.spark.sparkContext.defaultParallelism}
-        with defaults(self.spark, same_splits | listing_settings(self.spark)):
-            text = _with_split(self.spark.read.text(files.path, recursiveFileLookup=True))
-            with self.read_batch(text) as sent:
-                yield sent
+        text = self.spark.read.text(self.location.existing().path, pathGlobFilter=self._glob)
+        with defaults(self.spark, steady_splits(self.spark)), self.read_batch(_with_split(text)) as sent:
+            yield sent
 
     def stream(self) -> DataFrame:
-        return _with_split(stream_files(self.location, "text", "value string", self._glob))
+        reader = self.spark.readStream.option("maxFileAge", ANY_AGE)
+        return _with_split(reader.text(self.location.existing().path, pathGlobFilter=self._glob))
 
     @contextmanager
     def read_batch(self, batch: DataFrame) -> Iterator[SentLines]:
@@ -100,7 +83,7 @@ class TextFolder:
             in_split = "last_row_id - row_id BETWEEN 0 AND lines - 1"
             changed = "raise_error(concat('a file changed while it was being read: ', path))"
             line_no = f"if({in_split}, last_line_no - (last_row_id - row_id), {changed}) AS line_no"
-            numbered = rows.join(broadcast_if_few(splits, splits.count()), SPLIT, "left")
+            numbered = rows.join(broadcast_if_small(splits), SPLIT, "left")
             lines = without_headers(numbered.selectExpr("file_name", line_no, "line_text"), self.header_lines)
             yield SentLines(lines, self._sizes(splits))
 
@@ -114,24 +97,6 @@ class TextFolder:
         )
 
 
-def listing_settings(spark: SparkSession) -> dict[str, int]:
-    """List many paths with one task per core; Spark's own default is one task per path."""
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
-
-
-def _with_split(text: DataFrame) -> DataFrame:
-    return text.selectExpr(
-        "value AS line_text", "_metadata.file_path AS path", "_metadata.file_block_start AS split_start"
-    )
-
-
-def _file_name(path: str) -> Column:
-    """The name of the file that a URI-encoded path is, or is a piece of."""
-    piece_of = f"regexp_extract({path}, '/piece=[0-9]+-([^/]+)/[^/]+$', 1)"
-    encoded = f"coalesce(nullif({piece_of}, ''), substring_index({path}, '/', -1))"
-    return F.expr(f"url_decode(replace({encoded}, '+', '%2B'))")
-
-
 class LineTable:
     """Files that were captured in a Parquet table of ``LINES_SCHEMA``, one row per line."""
 
@@ -142,79 +107,47 @@ class LineTable:
         self.header_lines = header_lines
 
     def read(self) -> AbstractContextManager[SentLines]:
-        table = self.spark.read.schema(LINES_SCHEMA).parquet(self.location.path, recursiveFileLookup=True)
-        return self.read_batch(table)
+        return self.read_batch(self.spark.read.schema(LINES_SCHEMA).parquet(self.location.existing().path))
 
     def stream(self) -> DataFrame:
-        return stream_files(self.location, "parquet", LINES_SCHEMA)
+        return stream_parquet(self.location, LINES_SCHEMA)
 
     def read_batch(self, batch: DataFrame) -> AbstractContextManager[SentLines]:
-        return nullcontext(SentLines.of(sent_lines(batch, self.pattern, self.header_lines)))
-
-
-def is_line_table(path: str) -> bool:
-    return str(path).rstrip("/").endswith(".parquet")
+        lines = sent_lines(batch, self.pattern, self.header_lines)
+        return nullcontext(SentLines(lines, file_sizes(lines)))
 
 
 def open_lines(spark: SparkSession, path: str, pattern: str = EXPORT_PATTERN, header_lines: int = 1) -> LineSource:
     """The line table at a path that ends in ``.parquet``, or else the folder of text files there."""
     check_header_lines(header_lines)
-    return (LineTable if is_line_table(path) else TextFolder)(spark, path, pattern, header_lines)
+    return (LineTable if _is_line_table(path) else TextFolder)(spark, path, pattern, header_lines)
 
 
 def read_small_file(spark: SparkSession, path: str) -> DataFrame:
     """``line_no`` and ``line_text`` of one short file such as the code file, numbered by a single sort."""
-    if is_line_table(path):
+    if _is_line_table(path):
         return spark.read.schema("line_no bigint, line_text string").parquet(path)
-    rows = _with_split(spark.read.text(path, recursiveFileLookup=True))
-    in_order = Window.partitionBy(_file_name("path")).orderBy(*SPLIT, "row_id")
-    numbered = rows.withColumn("row_id", F.monotonically_increasing_id())
-    return numbered.select(F.row_number().over(in_order).cast("bigint").alias("line_no"), "line_text")
-
-
-def fits_text_files(lines: DataFrame) -> bool:
-    """Whether text files can hold these lines faithfully: portable names, and numbers 1 to n in each."""
-    faithful = f"first_line_no = 1 AND last_line_no = line_count AND file_name RLIKE r'{PORTABLE_NAME}'"
-    return file_sizes(lines).where(f"NOT ({faithful})").isEmpty()
+    rows = _with_split(spark.read.text(path)).withColumn("row_id", F.monotonically_increasing_id())
+    in_order = Window.partitionBy("path").orderBy("split_start", "row_id")
+    return rows.select(F.row_number().over(in_order).cast("bigint").alias("line_no"), "line_text")
 
 
-def write_text_files(lines: DataFrame, folder: str) -> None:
-    """Add lines that ``fits_text_files`` to a folder, a large file as many pieces written in parallel.
-
-    Text readers drop a byte order mark at the start of a piece, so each piece gets one of its
-    own, and a line that begins with the mark keeps it.
-    """
-    pieces = lines.selectExpr(
-        f"concat(lpad(string((line_no - 1) DIV {PIECE_LINES}), {PIECE_DIGITS}, '0'), '-', file_name) AS piece",
-        "line_no",
-        f"if((line_no - 1) % {PIECE_LINES} = 0, concat('{BYTE_ORDER_MARK}', line_text), line_text) AS line_text",
-    )
-    spark = lines.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    in_order = pieces.repartition(tasks, "piece").sortWithinPartitions("piece", "line_no")
-    in_order.drop("line_no").write.mode("append").partitionBy("piece").text(folder)
-
+def steady_splits(spark: SparkSession) -> dict[str, int]:
+    """The setting without which each scan cuts its splits by the number of executors alive just then."""
+    return {"spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism}
 
-class RestoredFolder:
-    """Captured lines laid out as files again, for jobs that read a folder at ``path``.
 
-    Lines that text files cannot hold faithfully are laid out as a line table, which jobs read alike.
-    """
+def _is_line_table(path: str) -> bool:
+    return str(path).rstrip("/").endswith(".parquet")
 
-    def __init__(self, parent: str, all_lines: DataFrame):
-        self._as_text = fits_text_files(all_lines)
-        self.path = f"{parent}/files" if self._as_text else f"{parent}/files.parquet"
 
-    def add(self, lines: DataFrame) -> None:
-        """Let the files arrive that these lines make up."""
-        if self._as_text:
-            write_text_files(lines, self.path)
-        else:
-            lines.write.mode("append").parquet(self.path)
+def _with_split(text: DataFrame) -> DataFrame:
+    return text.selectExpr(
+        "value AS line_text", "_metadata.file_name AS path", "_metadata.file_block_start AS split_start"
+    )
 
 
-def restore_files(parent: str, lines: DataFrame) -> str:
-    """Lay out captured lines as files below a folder, and return the path to read them from."""
-    folder = RestoredFolder(parent, lines)
-    folder.add(lines)
-    return folder.path
+def _file_name(path: str) -> Column:
+    """The name of the file that a URI-encoded name stands for, or is a piece of."""
+    whole = rf"regexp_replace({path}, r'{re.escape(PIECE_MARK)}[0-9]{{{PIECE_DIGITS}}}\z', '')"
+    return F.expr(f"url_decode(replace({whole}, '+', '%2B'))")

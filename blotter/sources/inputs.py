@@ -16,13 +16,12 @@ from blotter.sources.files import LineSource, open_lines
 from blotter.sources.topics import open_topic
 
 
-def require(**addresses: str) -> None:
+def require_distinct(what: str, *addresses: str) -> None:
     """Refuse paths and topic addresses that are missing, or that name the same place twice."""
-    missing = [name for name, address in addresses.items() if not address]
-    if missing:
-        raise ValueError(f"{' and '.join(missing)} must be given")
-    if len({str(address).rstrip("/") for address in addresses.values()}) < len(addresses):
-        raise ValueError(f"{', '.join(addresses)} must all differ")
+    if not all(addresses):
+        raise ValueError(f"{what} must be given")
+    if len({str(address).rstrip("/") for address in addresses}) < len(addresses):
+        raise ValueError(f"{what} must differ")
 
 
 @dataclass(frozen=True)
@@ -34,7 +33,7 @@ class Feed:
     quoted: bool = False
 
     def __post_init__(self) -> None:
-        require(topic=self.topic, code_file=self.code_file)
+        require_distinct("the topic and the code file", self.topic, self.code_file)
 
     def checked_lines(self, spark: SparkSession) -> DataFrame:
         """A stream of every line from the earliest on, parsed and timed, with its ``problem`` if it has one."""
@@ -57,7 +56,7 @@ class Export:
     quoted: bool = False
 
     def __post_init__(self) -> None:
-        require(folder=self.folder, code_file=self.code_file)
+        require_distinct("the folder and the code file", self.folder, self.code_file)
         check_header_lines(self.header_lines)
 
     def open(self, spark: SparkSession) -> LineSource:

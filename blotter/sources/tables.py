@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from blotter.operators.joins import broadcast_if_few, latest_per_key
-from blotter.storage import Location, no_rows
+from blotter.operators.joins import broadcast_if_small, latest_per_key
+from blotter.storage import Location, cached, no_rows
 
 # An upsert rewrites the whole table only once this many sets of changes have piled up.
 MAX_CHANGE_SETS = 16
@@ -25,6 +25,9 @@ KEPT_FULL_VERSIONS = 3
 
 DESCRIPTION_FILE = "_table.json"
 
+# By default a file stream ignores what is a week older than its newest file.
+ANY_AGE = "36500d"
+
 
 def _in_schema(rows: DataFrame, schema: str) -> DataFrame:
     return rows.selectExpr(*StructType.fromDDL(schema).names)
@@ -53,20 +56,16 @@ class AppendLog:
 
     def stream(self) -> DataFrame:
         """All rows from the start. A micro-batch takes every segment that has appeared, so none is cut."""
-        return stream_files(self.location, "parquet", self.schema)
+        return stream_parquet(self.location, self.schema)
 
 
-def stream_files(location: Location, file_format: str, schema: str, glob: str | None = None) -> DataFrame:
+def stream_parquet(location: Location, schema: str) -> DataFrame:
     """Stream each file at or below a location once, however old it is when it shows up."""
-    if not location.exists():
-        location.make_folder()
-    if location.is_file():
+    if location.existing().is_file():
         # A file source accepts a single file only in the form of a glob.
         location = location.sibling(f"{{{location.name}}}")
-    elif glob:
-        location = location / glob
-    reader = location.spark.readStream.format(file_format).schema(schema)
-    return reader.options(recursiveFileLookup=True, maxFileAge="36500d").load(location.path)
+    reader = location.spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
+    return reader.parquet(location.path, recursiveFileLookup=True)
 
 
 class Version(NamedTuple):
@@ -107,12 +106,7 @@ class VersionedTable:
     @classmethod
     def open(cls, location: Location) -> VersionedTable:
         """An existing table, with the schema and keys that it was written with."""
-        if not (location / DESCRIPTION_FILE).exists():
-            raise FileNotFoundError(f"there is no table at {location.path}")
-        return cls(location, **(location / DESCRIPTION_FILE).read_json())
-
-    def next_version(self) -> int:
-        return max((version.number + 1 for version in self._versions()), default=0)
+        return cls(location, **(location / DESCRIPTION_FILE).existing().read_json())
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current before a version was written."""
@@ -121,17 +115,20 @@ class VersionedTable:
             return self._newest(versions).where(self.alive)
         return self._overlaid(self._newest(versions[:1]), self._newest(versions[1:]))
 
-    def lookup(self, wanted: DataFrame, at_most: int, before: int) -> DataFrame:
-        """The stored rows with the keys of ``wanted``, of which there are ``at_most`` so many.
+    def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
+        """The stored rows with the keys of ``wanted``, which should be cached and have one row per key.
 
         Few keys are sent to the table's scan, so a small batch never shuffles a large table.
         """
-        keys = broadcast_if_few(wanted.select(self.keys), at_most)
-        return self._newest(self._current_versions(before), keys).where(self.alive)
+        versions = self._current_versions(before)
+        keys = broadcast_if_small(wanted.select(self.keys)) if versions else None
+        return self._newest(versions, keys).where(self.alive)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        """Make these the table's only rows."""
-        self._write(rows, Version(self.next_version() if version is None else version, full=True))
+        """Make these the table's only rows, as the given version or else as the next one."""
+        if version is None:
+            version = max((known.number + 1 for known in self._versions()), default=0)
+        self._write(rows, Version(version, full=True))
 
     def upsert(self, changes: DataFrame, version: int) -> None:
         """Insert rows, or overwrite those that have their keys."""
@@ -143,12 +140,13 @@ class VersionedTable:
         else:
             self.replace(self._overlaid(self.read(before=version), _in_schema(changes, self.schema)), version)
 
-    def merge(self, changes: DataFrame, combine: Sequence[Column], at_most: int, version: int) -> None:
+    def merge(self, changes: DataFrame, combine: Sequence[Column], version: int) -> None:
         """Upsert one row per key after combining it with the stored row by the given aggregates."""
-        if self._current_versions(version):
-            stored = self.lookup(changes, at_most, version)
-            changes = stored.unionByName(_in_schema(changes, self.schema)).groupBy(self.keys).agg(*combine)
-        self.upsert(changes, version)
+        if not self._current_versions(version):
+            self.replace(changes, version)
+            return
+        with cached(_in_schema(changes, self.schema)) as new:
+            self.upsert(new.union(self.lookup(new, version)).groupBy(self.keys).agg(*combine), version)
 
     def _versions(self) -> list[Version]:
         is_table = self._claimed or (self.location / DESCRIPTION_FILE).exists()

@@ -21,6 +21,9 @@ MESSAGE_SCHEMA = f"msg_offset bigint, msg_key string, msg_value string, broker_t
 
 KAFKA_SCHEME = "kafka://"
 
+# The name under which Spark knows its Kafka connector.
+CONNECTOR = "kafka"
+
 # Wait for all replicas, and let the producer retry without reordering or doubling a message.
 PRODUCER_DEFAULTS = {"kafka.acks": "all", "kafka.enable.idempotence": "true"}
 
@@ -49,6 +52,7 @@ class FolderTopic:
         self.log = AppendLog(Location(spark, path), MESSAGE_SCHEMA)
 
     def read(self) -> DataFrame:
+        self.log.location.existing()
         return self.log.read()
 
     def stream(self) -> DataFrame:
@@ -77,10 +81,10 @@ class KafkaTopic:
     options: dict[str, str] = field(default_factory=dict)
 
     def read(self) -> DataFrame:
-        return self._as_messages(self.spark.read.format("kafka").options(**self._reader_options()).load())
+        return self._as_messages(self.spark.read.format(CONNECTOR).options(**self._reader_options()).load())
 
     def stream(self) -> DataFrame:
-        return self._as_messages(self.spark.readStream.format("kafka").options(**self._reader_options()).load())
+        return self._as_messages(self.spark.readStream.format(CONNECTOR).options(**self._reader_options()).load())
 
     def publish(self, messages: DataFrame, batch_name: str) -> bool:
         # A broker partition keeps its order only when one producer fills it, so each gets one task.
@@ -97,7 +101,7 @@ class KafkaTopic:
             )
         )
         options = {**PRODUCER_DEFAULTS, "kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
-        records.write.format("kafka").options(**options).mode("append").save()
+        records.write.format(CONNECTOR).options(**options).mode("append").save()
         return True
 
     def next_offset(self) -> int:
@@ -125,7 +129,19 @@ def _with_defaults(messages: DataFrame) -> DataFrame:
 
 
 def is_broker_address(address: str) -> bool:
-    return address.startswith(KAFKA_SCHEME)
+    return str(address).startswith(KAFKA_SCHEME)
+
+
+def place_of(spark: SparkSession, address: str) -> str:
+    """What stays the same about an address from run to run: a broker's hosts and options may change."""
+    return f"{KAFKA_SCHEME}{urlsplit(address).path}" if is_broker_address(address) else Location(spark, address).uri()
+
+
+def create_topic(spark: SparkSession, address: str) -> Topic:
+    """The topic at an address, whose folder is made if need be. A broker's topics are its operator's to create."""
+    if not is_broker_address(address):
+        Location(spark, address).make_folder()
+    return open_topic(spark, address)
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:

@@ -48,9 +48,20 @@ class Location:
     def is_file(self) -> bool:
         return self._file_system.isFile(self._hadoop_path)
 
-    def has_matches(self) -> bool:
-        """Whether anything matches this path read as a glob."""
-        return bool(self._file_system.globStatus(self._hadoop_path))
+    def existing(self) -> Location:
+        """This location, after making sure that there is something at it."""
+        if not self.exists():
+            raise FileNotFoundError(f"there is nothing at {self.path}")
+        return self
+
+    def uri(self) -> str:
+        """The absolute path, with its file system."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
+    def mounted_path(self) -> str | None:
+        """The path for the operating system, or none if only Hadoop can reach this file system."""
+        scheme, _, path = self.uri().partition(":")
+        return path if scheme == "file" else None
 
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
@@ -124,12 +135,12 @@ def new_work_folder(spark: SparkSession) -> str:
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession) -> Iterator[str]:
+def scratch_folder(spark: SparkSession) -> Iterator[Location]:
     """A new folder below the shared one, deleted again at the end of the block."""
     folder = Location(spark, new_work_folder(spark))
     folder.make_folder()
     try:
-        yield folder.path
+        yield folder
     finally:
         folder.discard()
 
@@ -141,10 +152,15 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for the length of a block; lost parts are recomputed."""
+def cached(rows: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a block; lost parts are recomputed.
+
+    ``eager`` computes them at once, lest several actions that start together each do so.
+    """
     rows.persist()
     try:
+        if eager:
+            rows.count()
         yield rows
     finally:
         rows.unpersist()

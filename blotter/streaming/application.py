@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from blotter.session import together
-from blotter.sources.inputs import Feed, require
+from blotter.sources.inputs import Feed
 from blotter.streaming.alerts import AlertRule, Clock, WindowAlerts
 from blotter.streaming.incidents import IncidentBatch, IncidentStream
 from blotter.streaming.statistics import StatsUpdates
@@ -27,9 +27,8 @@ class Application(IncidentStream):
         state_dir: str,
         rule: AlertRule = AlertRule(clock=Clock.BROKER),
     ):
-        require(topic=feed.topic, stats_output=stats_output, alert_output=alert_output, state_dir=state_dir)
+        super().__init__(spark, feed, [stats_output, alert_output], state_dir, **rule.state_settings)
         self.columns = tuple(dict.fromkeys(StatsUpdates.columns + rule.columns))
-        super().__init__(spark, feed, state_dir, **rule.state_settings)
         self.stats = StatsUpdates(self, stats_output)
         self.alerts = WindowAlerts(self, alert_output, rule)
 

@@ -9,7 +9,7 @@ from blotter.functions.counters import COUNTERS, sums
 from blotter.operators.joins import latest_per_key
 from blotter.operators.statistics import STATS_KEYS, STATS_SCHEMA, with_counters
 from blotter.session import together
-from blotter.sources.inputs import Feed, require
+from blotter.sources.inputs import Feed
 from blotter.storage import Location, cached
 from blotter.streaming.incidents import IncidentBatch, IncidentStream
 
@@ -29,8 +29,7 @@ class CorrectedStatsStream(IncidentStream):
     columns = ("incident_id", *STATS_KEYS, "arrest", "domestic", "is_index")
 
     def __init__(self, spark: SparkSession, feed: Feed, table: str, state_dir: str):
-        require(topic=feed.topic, table=table, state_dir=state_dir)
-        super().__init__(spark, feed, state_dir)
+        super().__init__(spark, feed, [table], state_dir)
         self.versions = self.table(self.state / "versions", VERSIONS_SCHEMA, ["incident_id"])
         self.counters = self.table(Location(spark, table), STATS_SCHEMA, STATS_KEYS, alive="total > 0")
 
@@ -40,14 +39,14 @@ class CorrectedStatsStream(IncidentStream):
 
     def process(self, batch: IncidentBatch) -> None:
         named, nameless = batch.incidents.where("incident_id <> ''"), batch.incidents.where("incident_id = ''")
-        with cached(latest_per_key(named, ["incident_id"], "msg_offset")) as latest:
-            replaced = self.versions.lookup(latest, batch.at_most, before=batch.number)
+        with cached(latest_per_key(named, ["incident_id"], "msg_offset"), eager=True) as latest:
+            replaced = self.versions.lookup(latest, before=batch.number)
             steps = _increments(nameless).union(_increments(latest)).union(_increments(replaced, sign=-1))
             differences = steps.groupBy(*STATS_KEYS).agg(*sums())
             together(
                 self.spark,
                 lambda: self.versions.upsert(latest, batch.number),
-                lambda: self.counters.merge(differences, sums(), 2 * batch.at_most, batch.number),
+                lambda: self.counters.merge(differences, sums(), batch.number),
             )
 
 

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from abc import abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from blotter.functions.messages import STATS
 from blotter.operators.incidents import accepted
 from blotter.operators.running import Blocks
 from blotter.session import together
-from blotter.sources.inputs import Feed, require
-from blotter.storage import Location, cached, no_rows
+from blotter.sources.inputs import Feed
+from blotter.storage import Location, cached
 from blotter.streaming.job import StreamJob
 
 ENRICHED_SCHEMA = (
@@ -25,16 +27,15 @@ ENRICHED_SCHEMA = (
 
 @dataclass(frozen=True)
 class IncidentBatch:
-    """The cached incidents of one micro-batch, of which there are ``at_most`` so many."""
+    """The cached incidents of one micro-batch."""
 
     number: int
     name: str
     incidents: DataFrame
-    at_most: int
 
     @cached_property
     def blocks(self) -> Blocks:
-        return Blocks.of(self.incidents, count=self.at_most)
+        return Blocks.of(self.incidents)
 
 
 class IncidentStream(StreamJob):
@@ -47,8 +48,8 @@ class IncidentStream(StreamJob):
     # The incident columns that ``process`` needs besides ``msg_offset``. Only these are cached.
     columns: tuple[str, ...]
 
-    def __init__(self, spark: SparkSession, feed: Feed, state_dir: str, **settings: object):
-        super().__init__(spark, state_dir, **settings)
+    def __init__(self, spark: SparkSession, feed: Feed, outputs: Sequence[str], state_dir: str, **settings: object):
+        super().__init__(spark, feed.topic, outputs, state_dir, **settings)
         self.feed = feed
 
     @abstractmethod
@@ -56,14 +57,13 @@ class IncidentStream(StreamJob):
         """Write one micro-batch's output and state. It may be called again for the same batch."""
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        faulty_line = "if(problem IS NULL, NULL, msg_value) AS msg_value"
-        lines = self.feed.stream(self.spark).selectExpr("msg_offset", *self.columns, "rejection", "problem", faulty_line)
+        faults = ("rejection", "problem", "if(problem IS NULL, NULL, msg_value) AS msg_value")
+        lines = self.feed.stream(self.spark).selectExpr("msg_offset", *self.columns, *faults)
         return {"incidents": lines.writeStream.foreachBatch(self._take)}
 
     def _take(self, lines: DataFrame, number: int) -> None:
-        with cached(lines):
-            incidents = accepted(lines).drop("problem", "msg_value")
-            batch = IncidentBatch(number, self.batch_name(number), incidents, lines.count())
+        with cached(lines, eager=True):
+            batch = IncidentBatch(number, self.batch_name(number), accepted(lines).drop("problem", "msg_value"))
             together(self.spark, lambda: self.process(batch), lambda: self.report(lines, number))
 
 
@@ -71,14 +71,13 @@ class EnrichStream(StreamJob):
     """Append every incident, typed and with its category, index flag and month, to a Parquet folder."""
 
     def __init__(self, spark: SparkSession, feed: Feed, output: str, state_dir: str):
-        require(topic=feed.topic, output=output, state_dir=state_dir)
-        super().__init__(spark, state_dir)
+        super().__init__(spark, feed.topic, [output], state_dir)
         self.feed = feed
         self.output = Location(spark, output)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         incidents = accepted(self.feed.stream(self.spark)).withColumn("stats_key", STATS.key())
-        enriched = incidents.select(no_rows(self.spark, ENRICHED_SCHEMA).columns)
+        enriched = incidents.select(StructType.fromDDL(ENRICHED_SCHEMA).names)
         return {
             "enriched": enriched.writeStream.format("parquet").option("path", self.output.path),
             "problems": self.feed.checked_lines(self.spark).writeStream.foreachBatch(self.report),

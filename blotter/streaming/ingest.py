@@ -14,10 +14,12 @@ from blotter.operators.statistics import STATS_KEYS, STATS_SCHEMA
 from blotter.operators.tally import FILE_PROBLEMS_SCHEMA, tally
 from blotter.session import together
 from blotter.sources.codes import load_codes
-from blotter.sources.inputs import Export, require
+from blotter.sources.inputs import Export
 from blotter.storage import Location
 from blotter.streaming.job import StreamJob
 
+INGEST_SCHEMA = f"{STATS_SCHEMA}, files bigint, last_file string"
+
 
 class FolderIngest(StreamJob):
     """Merge each file of a folder into the statistics table exactly once, whenever it arrives.
@@ -29,11 +31,10 @@ class FolderIngest(StreamJob):
     problems_schema = FILE_PROBLEMS_SCHEMA
 
     def __init__(self, spark: SparkSession, export: Export, table: str, state_dir: str):
-        require(folder=export.folder, table=table, state_dir=state_dir)
+        super().__init__(spark, export.folder, [table], state_dir)
         self.export = export
         self.files = export.open(spark)
-        super().__init__(spark, state_dir)
-        self.counters = self.table(Location(spark, table), f"{STATS_SCHEMA}, files bigint, last_file string", STATS_KEYS)
+        self.counters = self.table(Location(spark, table), INGEST_SCHEMA, STATS_KEYS)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         codes = load_codes(self.spark, self.export.code_file, self.export.quoted, pinned=True)
@@ -52,6 +53,6 @@ class FolderIngest(StreamJob):
                 added = per_file.groupBy(*STATS_KEYS).agg(*combine)
                 together(
                     self.spark,
-                    lambda: self.counters.merge(added, combine, found.at_most, number),
+                    lambda: self.counters.merge(added, combine, number),
                     lambda: self.report(found.problems, number),
                 )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
@@ -11,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from blotter.session import defaults, is_local
-from blotter.sources.files import listing_settings
-from blotter.sources.inputs import require
+from blotter.sources.files import steady_splits
+from blotter.sources.inputs import require_distinct
 from blotter.sources.tables import AppendLog, VersionedTable
-from blotter.sources.topics import is_broker_address
+from blotter.sources.topics import is_broker_address, place_of
 from blotter.storage import Location
 
+log = logging.getLogger(__name__)
+
 PROBLEMS_SCHEMA = "msg_offset bigint, problem string, msg_value string"
 
 JOB_FILE = "_job.json"
@@ -34,18 +37,22 @@ STREAM_DEFAULTS = {
 
 
 class StreamJob(ABC):
-    """One or more streaming queries that keep their read position and their state below ``state_dir``.
+    """Streaming queries from one source to some outputs, with read position and state below ``state_dir``.
 
-    ``settings`` are those that give the state its meaning. A later run with other ones is refused.
+    ``settings`` are those that give the state its meaning. A later run with other ones, or with
+    another source or other outputs, is refused until the job is ``reset``.
     """
 
     problems_schema = PROBLEMS_SCHEMA
 
-    def __init__(self, spark: SparkSession, state_dir: str, **settings: object):
-        require(state_dir=state_dir)
+    def __init__(self, spark: SparkSession, source: str, outputs: Sequence[str], state_dir: str, **settings: object):
+        require_distinct("the input, the outputs and the state folder", source, *outputs, state_dir)
         self.spark = spark
         self.state = Location(spark, state_dir)
-        self.id = self._identify({"job": type(self).__name__, **settings})
+        if not is_broker_address(source):
+            Location(spark, source).existing()
+        places = {"source": place_of(spark, source), "outputs": [place_of(spark, output) for output in outputs]}
+        self.id = self._identify({"job": type(self).__name__, **places, **settings})
         self.problem_log = AppendLog(self.state / "problems", self.problems_schema)
 
     @abstractmethod
@@ -100,15 +107,17 @@ class StreamJob(ABC):
             job_file.write_json({"id": uuid.uuid4().hex[:12], "settings": settings})
         stored = job_file.read_json()
         if stored["settings"] != settings:
-            raise ValueError(f"the state in {self.state.path} was made with {stored['settings']}; reset it first")
+            others = {name: value for name, value in stored["settings"].items() if settings.get(name) != value}
+            raise ValueError(f"the state in {self.state.path} was made with {others}; reset it first")
         return stored["id"]
 
     def _session_defaults(self) -> dict[str, object]:
-        settings = STREAM_DEFAULTS | listing_settings(self.spark)
-        if is_local(self.spark):
-            # Every shuffle partition gets a state store of its own, and 200 are too many for one machine.
-            settings["spark.sql.shuffle.partitions"] = self.spark.sparkContext.defaultParallelism
-        return settings
+        cores = self.spark.sparkContext.defaultParallelism
+        # List a batch's files with one task per core; Spark's own default is one task per file.
+        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+        # Every shuffle partition gets a state store of its own, and 200 are too many for one machine.
+        stores = {"spark.sql.shuffle.partitions": cores} if is_local(self.spark) else {}
+        return STREAM_DEFAULTS | steady_splits(self.spark) | listing | stores
 
 
 def stop_all(queries: Iterable[StreamingQuery]) -> None:
@@ -116,24 +125,22 @@ def stop_all(queries: Iterable[StreamingQuery]) -> None:
         query.stop()
 
 
-def reset(spark: SparkSession, state_dir: str, outputs: Sequence[str] = ()) -> list[str]:
+def reset(spark: SparkSession, state_dir: str) -> list[str]:
     """Set aside a stopped job's state, read position and output folders, and return where they now lie.
 
     The next run starts from the earliest message, with whatever settings it likes. Nothing is
     deleted and the input is not touched. The state goes last, so an interrupted reset can be repeated.
     """
     state = Location(spark, state_dir)
-    if not (state / JOB_FILE).exists():
-        raise FileNotFoundError(f"{state_dir} is not the state folder of a stream job")
-    if any(is_broker_address(output) for output in outputs):
-        raise ValueError("a topic on a broker cannot be set aside; publish to a new one")
-    job_id = (state / JOB_FILE).read_json()["id"]
-    if any((query.name or "").endswith(job_id) for query in spark.streams.active):
-        raise RuntimeError("stop the job before resetting it")
+    job = (state / JOB_FILE).existing().read_json()
+    if any((query.name or "").endswith(job["id"]) for query in spark.streams.active):
+        raise ValueError(f"the job in {state_dir} is running; stop it before resetting it")
 
     set_aside = []
-    for folder in (*(Location(spark, output) for output in outputs), state):
-        if folder.exists():
-            set_aside.append(folder.sibling(f"{folder.name}.before-reset-{job_id}"))
+    for address in (*job["settings"]["outputs"], state_dir):
+        if is_broker_address(address):
+            log.warning("%s keeps its messages; let the next run publish to a new topic", address)
+        elif (folder := Location(spark, address)).exists():
+            set_aside.append(folder.sibling(f"{folder.name}.before-reset-{job['id']}"))
             folder.move_to(set_aside[-1])
     return [folder.path for folder in set_aside]

@@ -7,7 +7,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from blotter.operators.published import Summary, summarize
 from blotter.session import together
-from blotter.sources.inputs import require
 from blotter.sources.topics import open_topic
 from blotter.storage import Location
 from blotter.streaming.job import StreamJob
@@ -17,8 +16,7 @@ class TopicMirror(StreamJob):
     """Upsert a topic's messages into a table by a summary such as ``LATEST_STATS`` or ``ALERT_HISTORY``."""
 
     def __init__(self, spark: SparkSession, topic: str, summary: Summary, table: str, state_dir: str):
-        require(topic=topic, table=table, state_dir=state_dir)
-        super().__init__(spark, state_dir, schema=summary.schema)
+        super().__init__(spark, topic, [table], state_dir, schema=summary.schema)
         self.topic = open_topic(spark, topic)
         self.summary = summary
         self.mirror = self.table(Location(spark, table), summary.schema, summary.keys)
@@ -34,6 +32,6 @@ class TopicMirror(StreamJob):
         with summarize(messages, self.summary) as batch:
             together(
                 self.spark,
-                lambda: self.mirror.merge(batch.summary, self.summary.combine(), batch.at_most, number),
+                lambda: self.mirror.merge(batch.summary, self.summary.combine(), number),
                 lambda: self.report(batch.unreadable, number),
             )

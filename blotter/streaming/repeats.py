@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from blotter.sources.inputs import require
-from blotter.sources.topics import open_topic
+from blotter.sources.topics import create_topic, open_topic
 from blotter.streaming.job import StreamJob
 
 
@@ -20,10 +19,9 @@ class RepeatFilter(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, topic: str, output: str, state_dir: str):
-        require(topic=topic, output=output, state_dir=state_dir)
-        super().__init__(spark, state_dir)
+        super().__init__(spark, topic, [output], state_dir)
         self.topic = open_topic(spark, topic)
-        self.output = open_topic(spark, output)
+        self.output = create_topic(spark, output)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         # In a stream the current time is that of the micro-batch, and stays the same on a retry.

@@ -14,9 +14,9 @@ from blotter.operators.published import LATEST_STATS, summarize
 from blotter.operators.running import running_sums
 from blotter.operators.statistics import STATS_KEYS, STATS_SCHEMA, monthly_stats, with_counters
 from blotter.session import together
-from blotter.sources.inputs import Feed, require
+from blotter.sources.inputs import Feed
 from blotter.sources.tables import AppendLog
-from blotter.sources.topics import open_topic
+from blotter.sources.topics import create_topic, open_topic
 from blotter.storage import Location, cached
 from blotter.streaming.incidents import IncidentBatch, IncidentStream
 from blotter.streaming.job import StreamJob
@@ -31,10 +31,9 @@ class StatsStream(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, feed: Feed, output: str, state_dir: str, table: str | None = None):
-        require(topic=feed.topic, output=output, state_dir=state_dir)
-        super().__init__(spark, state_dir)
+        super().__init__(spark, feed.topic, [output, table] if table else [output], state_dir)
         self.feed = feed
-        self.output = open_topic(spark, output)
+        self.output = create_topic(spark, output)
         self.counters = self.table(Location(spark, table) if table else self.state / "stats", STATS_SCHEMA, STATS_KEYS)
         self.restored = AppendLog(self.state / "restored", STATS_SCHEMA)
 
@@ -62,9 +61,8 @@ class StatsStream(StreamJob):
         return self.counters.read()
 
     def _store_and_publish(self, changed: DataFrame, number: int) -> None:
-        with cached(changed):
-            # The state store commits only when the batch is evaluated, also on a retry that writes nothing.
-            changed.count()
+        # Eager also because the state store commits only if the batch is evaluated, and a retry may write nothing.
+        with cached(changed, eager=True):
             messages = encode(changed.where("msg_offset IS NOT NULL"), STATS)
             together(
                 self.spark,
@@ -80,18 +78,18 @@ class StatsUpdates:
 
     def __init__(self, job: StreamJob, output: str):
         self.spark = job.spark
-        self.output = open_topic(job.spark, output)
+        self.output = create_topic(job.spark, output)
         self.counters = job.table(job.state / "stats", STATS_SCHEMA, STATS_KEYS)
 
     def process(self, batch: IncidentBatch) -> None:
         with cached(monthly_stats(batch.incidents)) as added:
-            before = self.counters.lookup(added, batch.at_most, batch.number)
+            before = self.counters.lookup(added, batch.number)
             increments = with_counters(batch.incidents).select("msg_offset", "event_ts", *STATS_KEYS, *COUNTERS)
             so_far = running_sums(increments, STATS_KEYS, COUNTERS, batch.blocks, start=before)
             together(
                 self.spark,
                 lambda: self.output.publish(encode(so_far, STATS), batch.name),
-                lambda: self.counters.merge(added, sums(), batch.at_most, batch.number),
+                lambda: self.counters.merge(added, sums(), batch.number),
             )
 
 
@@ -101,8 +99,7 @@ class StatsUpdateStream(IncidentStream):
     columns = StatsUpdates.columns
 
     def __init__(self, spark: SparkSession, feed: Feed, output: str, state_dir: str):
-        require(topic=feed.topic, output=output, state_dir=state_dir)
-        super().__init__(spark, feed, state_dir)
+        super().__init__(spark, feed, [output], state_dir)
         self.stats = StatsUpdates(self, output)
 
     def process(self, batch: IncidentBatch) -> None:
