@@ -11,6 +11,11 @@ def named(**sql: str) -> list[Column]:
     return [F.expr(f"{expression} AS {name}") for name, expression in sql.items()]
 
 
+def latest(*columns: str) -> list[Column]:
+    """Aggregates that take each column from the message with the highest offset."""
+    return named(**{column: f"max_by({column}, msg_offset)" for column in columns})
+
+
 def once(expression: Column) -> Column:
     """The value of a costly expression, computed once per row.
 

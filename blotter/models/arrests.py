@@ -36,8 +36,9 @@ CATEGORY_EMPHASIS = 4
 
 MAX_ITERATIONS = 20
 
-# No probability comes closer than this to 0 or 1.
-MARGIN = 1e-6
+# Further digits of a probability would depend on the order in which tasks finish. None is 0 or 1.
+DIGITS = 6
+MARGIN = 10**-DIGITS
 
 
 def train(incidents: DataFrame) -> PipelineModel:
@@ -62,7 +63,7 @@ def train(incidents: DataFrame) -> PipelineModel:
 def score(model: PipelineModel, incidents: DataFrame) -> DataFrame:
     """Add the ``probability`` of an arrest to categorized incidents; any trait may be null or new."""
     described = incidents.withColumns({name: F.expr(sql) for name, sql in TRAITS.items()})
-    chance = vector_to_array(F.col("chances"))[1]
+    chance = F.round(vector_to_array(F.col("chances"))[1], DIGITS)
     probability = F.greatest(F.least(chance, F.lit(1 - MARGIN)), F.lit(MARGIN))
     scored = model.transform(described.withColumn("tokens", _tokens()))
     return scored.select(*incidents.columns, probability.alias("probability"))

@@ -33,6 +33,9 @@ ORDINARY_FACTOR = 2.5
 
 HALF_LIVES_IN_WEEKS = (64, 32, 16, 8, 4, 2)
 
+# Further digits of a forecast would depend on the order in which rows are added up.
+DIGITS = 6
+
 
 @dataclass(frozen=True)
 class City:
@@ -83,7 +86,7 @@ def forecast_volume(incidents: DataFrame, first_week: datetime, weeks: int = 8)
     level = city.level(_best_half_life(history, city, weeks), HISTORY_WEEKS)
     districts = counts.groupBy("district").agg(*named(level=level, first="min(week)", coming=f"array({coming})"))
     known = districts.where(f"first < {HISTORY_WEEKS}").selectExpr("district", "level", "inline(coming)")
-    return known.selectExpr("district", "window_start", "level * season AS forecast", "actual")
+    return known.selectExpr("district", "window_start", f"round(level * season, {DIGITS}) AS forecast", "actual")
 
 
 def _best_half_life(history: DataFrame, city: City, weeks: int) -> float:

@@ -16,7 +16,7 @@ from blotter.plans.restart import InterruptedTopic
 from blotter.sources.capture import Capture
 from blotter.sources.inputs import Feed
 from blotter.storage import new_work_folder
-from blotter.streaming.alerts import AlertRule, AlertStream, Notify, WindowAlerts
+from blotter.streaming.alerts import AlertRule, AlertStream, Clock, Notify, WindowAlerts
 from blotter.streaming.job import reset
 
 
@@ -61,6 +61,13 @@ def closed_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return closed.select(*WINDOW_KEYS, "closed_by", *COUNTERS, above(rule.threshold).alias("anomalous"))
 
 
+def broker_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counters behind the whole application's alerts: every district week by broker time, quiet ones too."""
+    rule = AlertRule(clock=Clock.BROKER, notify=Notify.BATCH)
+    weeks = _watch(spark, Capture(spark, data_dir).feed(), rule, new_work_folder(spark)).all_windows()
+    return weeks.withColumn("anomalous", above(rule.threshold))
+
+
 def alert_raise_clear_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages sent only when a district's week crosses the threshold, upwards or back down."""
     alerts = _watch(spark, Capture(spark, data_dir).feed(), AlertRule(notify=Notify.CROSSING), new_work_folder(spark))

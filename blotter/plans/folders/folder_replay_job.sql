@@ -1,10 +1,2 @@
-WITH units AS (
-    SELECT *, flatten(list_transform(
-        list_transform(regexp_extract_all(line_text, '(?s).'), lambda letter: unicode(letter)::BIGINT),
-        lambda point: if(point < 65536, [point], [55296 + (point - 65536) // 1024, 56320 + point % 1024])
-    )) AS utf16
-    FROM sent_lines
-),
-hashed AS (SELECT *, list_reduce(utf16, lambda h, unit: (31 * h + unit) % 4294967296, 0::BIGINT) AS h FROM units)
-SELECT file_name, line_no, send_no, if(h < 2147483648, h, h - 4294967296)::VARCHAR AS msg_key, line_text AS msg_value
-FROM hashed
+SELECT file_name, line_no, send_no, line_key AS msg_key, line_text AS msg_value
+FROM sent_lines JOIN keyed_lines USING (file_name, line_no)

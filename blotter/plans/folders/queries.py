@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.functions.counters import COUNTERS
-from blotter.functions.evaluation import named
+from blotter.functions.evaluation import latest, named
 from blotter.functions.messages import ALERT, STATS
 from blotter.jobs.backfill import backfill_anomalies, backfill_stats
 from blotter.jobs.replay import replay_folder, with_origin
@@ -52,9 +52,9 @@ def replay_to_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     _replay(capture, feed.topic)
     job = AlertStream(spark, feed, f"{work}/alerts", f"{work}/state").run()
 
-    last = {counter: f"max_by({counter}, msg_offset)" for counter in ("total", "index_crimes")}
+    last = ("total", "index_crimes")
     alerts = readable(job.alerts.output.read(), ALERT).groupBy(*WINDOW_KEYS)
-    weeks = cut_lineage(alerts.agg(*named(alerts="count(*)", **last, msg_offset="min(msg_offset)")))
+    weeks = cut_lineage(alerts.agg(*named(alerts="count(*)", msg_offset="min(msg_offset)"), *latest(*last)))
     first_lines = with_origin(open_topic(spark, feed.topic).read().join(broadcast_if_small(weeks), "msg_offset"))
     return first_lines.selectExpr(*WINDOW_KEYS, "alerts", "file_name AS first_file", "line_no AS first_line_no", *last)
 

@@ -47,6 +47,11 @@ def feed_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.daily_quality(capture.messages(), capture.codes())
 
 
+def message_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day of arrival, how many messages lack the key that a replay would have given their line."""
+    return feed.key_audit(Capture(spark, data_dir).messages())
+
+
 def district_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The times when a district sent nothing for more than a day, and its alerts cannot be trusted."""
     return feed.feed_gaps(parse_incidents(Capture(spark, data_dir).messages()))

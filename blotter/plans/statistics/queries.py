@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.functions.counters import COUNTERS
-from blotter.functions.evaluation import named
+from blotter.functions.evaluation import latest, named
 from blotter.functions.messages import ALERT, STATS
 from blotter.operators.messages import decode, readable
 from blotter.operators.statistics import STATS_KEYS
@@ -24,10 +24,10 @@ def incident_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     job = Application(spark, Capture(spark, data_dir).feed(), f"{work}/stats", f"{work}/alerts", f"{work}/state").run()
 
     shared = ("district", "msg_offset", "total", "index_crimes")
-    stats = readable(job.stats.output.read(), STATS).selectExpr("'stats' AS feed", "month AS period", "category", *shared)
+    stats = readable(job.stats.output.read(), STATS).selectExpr("'stats' feed", "month period", "category", *shared)
     alerts = readable(job.alerts.output.read(), ALERT).selectExpr("'alerts'", "window_start", "''", *shared)
-    last = {counter: f"max_by({counter}, msg_offset)" for counter in ("total", "index_crimes")}
-    return stats.union(alerts).groupBy("feed", "period", "category", "district").agg(*named(messages="count(*)", **last))
+    groups = stats.union(alerts).groupBy("feed", "period", "category", "district")
+    return groups.agg(*named(messages="count(*)"), *latest("total", "index_crimes"))
 
 
 def monthly_stats_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,8 @@ def stats_restore_and_continue(spark: SparkSession, data_dir: str) -> DataFrame:
 def corrected_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live statistics that count every incident id once, by its latest version."""
     work = new_work_folder(spark)
-    return CorrectedStatsStream(spark, Capture(spark, data_dir).feed(), f"{work}/stats", f"{work}/state").run().current()
+    job = CorrectedStatsStream(spark, Capture(spark, data_dir).feed(), f"{work}/stats", f"{work}/state").run()
+    return job.current()
 
 
 def _beside_total(stats: DataFrame, earlier: DataFrame, name: str) -> DataFrame:

@@ -10,6 +10,16 @@ all_lines AS NOT MATERIALIZED (
     UNION ALL BY NAME
     SELECT 'files' AS source, file_name, line_no, line_text AS line FROM incident_files
 ),
+keyed_lines AS NOT MATERIALIZED (
+    SELECT *, if(h < 2147483648, h, h - 4294967296)::VARCHAR AS line_key
+    FROM (
+        SELECT *, flatten(list_transform(
+            list_transform(regexp_extract_all(line, '(?s).'), lambda letter: unicode(letter)::BIGINT),
+            lambda point: if(point < 65536, [point], [55296 + (point - 65536) // 1024, 56320 + point % 1024])
+        )) AS utf16, list_reduce(utf16, lambda so_far, unit: (31 * so_far + unit) % 4294967296, 0::BIGINT) AS h
+        FROM all_lines
+    )
+),
 split_lines AS NOT MATERIALIZED (
     SELECT *, CASE WHEN rtrim(line, ',') = '' THEN [] ELSE string_split(rtrim(line, ','), ',') END AS fields
     FROM all_lines

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.evaluation import named
-from blotter.functions.lines import matches_pattern
+from blotter.functions.lines import line_key, matches_pattern
 from blotter.functions.times import HOUR_MS, WEEKS, Windows, utc_date
 from blotter.operators.files import EXPORT_PATTERN
 from blotter.operators.incidents import check_lines, dated, parse_incidents
@@ -69,6 +69,24 @@ def daily_quality(messages: DataFrame, codes: DataFrame, windows: Windows = WEEK
     return days.join(new_lines, "day", "left").select(*days.columns, *repeated)
 
 
+def key_audit(messages: DataFrame) -> DataFrame:
+    """Per UTC day of arrival, the messages whose key is the hash of their line, and those whose key is not.
+
+    A replay keys every line by its hash. So a ``keyless`` message came from another sender, and a
+    ``mismatched`` one did too or was altered on its way.
+    """
+    is_intact = F.isnotnull("msg_value") & F.col("msg_key").eqNullSafe(line_key("msg_value"))
+    days = messages.withColumns({"day": utc_date("broker_ts"), "is_intact": is_intact}).groupBy("day")
+    return days.agg(
+        *named(
+            messages="count(*)",
+            intact="count_if(is_intact)",
+            keyless="count_if(msg_key IS NULL)",
+            mismatched="count_if(msg_key IS NOT NULL AND NOT is_intact)",
+        )
+    )
+
+
 def feed_gaps(incidents: DataFrame, hours: int = 24) -> DataFrame:
     """The times for which a district sent nothing for more than so many hours; the last may still go on.
 

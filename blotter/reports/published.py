@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.counters import sums
-from blotter.functions.evaluation import named
+from blotter.functions.evaluation import latest, named
 from blotter.functions.times import month_number
 from blotter.operators.running import Blocks, running, running_sums
 from blotter.operators.statistics import STATS_KEYS
@@ -69,8 +69,7 @@ def first_alerts_in_context(alerts: DataFrame, stats: DataFrame) -> DataFrame:
 
 def _latest(stats: DataFrame, time: str) -> DataFrame:
     """The latest message of each group for each value of a time column."""
-    latest = {name: f"max_by({name}, msg_offset)" for name in ("total", "index_crimes")}
-    return stats.groupBy(*STATS_KEYS, time).agg(*named(**latest, msg_offset="max(msg_offset)"))
+    return stats.groupBy(*STATS_KEYS, time).agg(*latest("total", "index_crimes", "msg_offset"))
 
 
 def _with_next_moment(stats: DataFrame, moments: DataFrame) -> DataFrame:
