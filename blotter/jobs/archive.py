@@ -19,6 +19,7 @@ REGISTER_SCHEMA = (
     "incident_id string, record_no bigint, msg_offset bigint, version "
     "struct<event_ts: timestamp, offense_code: string, arrest: boolean, domestic: boolean, district: string>"
 )
+QUARANTINE_SCHEMA = "msg_offset bigint, msg_value string, reason string"
 
 
 class IncidentRegister:
@@ -32,6 +33,7 @@ class IncidentRegister:
         self.spark = spark
         self.location = Location(spark, path)
         self.table = VersionedTable(self.location / "incidents", REGISTER_SCHEMA, ["incident_id"])
+        self._quarantine = VersionedTable(self.location / "quarantined_messages", QUARANTINE_SCHEMA)
 
     def load(self, archive: DataFrame) -> None:
         """Build the table anew from the latest archive record of each id."""
@@ -55,9 +57,13 @@ class IncidentRegister:
         together(
             self.spark,
             lambda: self.table.replace(_latest(self.table.read().unionByName(versions))),
-            lambda: write_table(refused, (self.location / "quarantined_messages").path),
+            lambda: self._quarantine.replace(self._quarantine.read().union(refused).distinct()),
         )
 
+    def quarantined_messages(self) -> DataFrame:
+        """The messages of all merges that were rejected or had no id, with the ``reason``."""
+        return self._quarantine.read()
+
     def current(self) -> DataFrame:
         """Every incident, with the ``action`` that says whether the topic ``inserted``, ``updated`` or ``kept`` it."""
         action = "CASE WHEN msg_offset IS NULL THEN 'kept' WHEN record_no IS NULL THEN 'inserted' ELSE 'updated' END"

@@ -50,6 +50,11 @@ def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
 
     All of them have ended when this returns their results or raises the first one's error.
     """
+
+    def in_session(action: Callable[[], object]) -> object:
+        spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+        return action()
+
     with ThreadPoolExecutor(len(actions)) as threads:
-        outcomes = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        outcomes = [threads.submit(inheritable_thread_target(spark)(in_session), action) for action in actions]
     return [outcome.result() for outcome in outcomes]

@@ -61,6 +61,8 @@ class StreamJob(ABC):
 
     def start(self, interval_seconds: float | None = None) -> list[StreamingQuery]:
         """Take what has arrived and stop, or, given an interval, keep looking for more that often."""
+        if interval_seconds is not None and not interval_seconds >= 0:
+            raise ValueError(f"the interval must be 0 or more seconds, not {interval_seconds!r}")
         follow = {"processingTime": f"{interval_seconds} seconds"}
         trigger = {"availableNow": True} if interval_seconds is None else follow
         queries: list[StreamingQuery] = []

@@ -38,7 +38,12 @@ class StatsStream(StreamJob):
         self.restored = AppendLog(self.state / "restored", STATS_SCHEMA)
 
     def restore(self, published: str) -> None:
-        """Before the first run, take over each group's latest counters from a topic of published statistics."""
+        """Before the first run, take over each group's latest counters from a topic of published statistics.
+
+        A job that was restored once ignores further calls, so every start can use the same command.
+        """
+        if self.restored.location.names():
+            return
         if (self.state / "checkpoints").exists():
             raise ValueError(f"the job in {self.state.path} has counted already; reset it before restoring")
         with summarize(open_topic(self.spark, published).read(), LATEST_STATS) as topic:
@@ -47,7 +52,7 @@ class StatsStream(StreamJob):
 
     def writers(self) -> dict[str, DataStreamWriter]:
         increments = with_counters(accepted(self.feed.stream(self.spark))).select(*STATS_KEYS, *COUNTERS, "msg_offset")
-        if self.restored.location.exists():
+        if self.restored.location.names():
             # Restored counters enter the state like any other increment, but at no offset.
             increments = increments.unionByName(self.restored.stream(), allowMissingColumns=True)
         counters = increments.groupBy(*STATS_KEYS).agg(*sums(), F.expr("max(msg_offset) AS msg_offset"))
