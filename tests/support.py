@@ -103,14 +103,15 @@ def run_sql(capture, sql):
 
 def assert_matches_definition(result, query, capture):
     found, expected = result.toArrow(), run_sql(capture, definition(query))
-    assert found.column_names == expected.column_names
-    assert _comparable(found) == _comparable(expected)
+    assert found.column_names == expected.column_names, found.column_names
+    found, expected = _comparable(found), _comparable(expected)
+    assert found == expected, f"extra: {list(found - expected)[:3]}, missing: {list(expected - found)[:3]}"
 
 
 def _comparable(table):
     def values(column):
         if pa.types.is_timestamp(column.type):
             return column.cast(LONG).to_pylist()
-        return [f"{value:.10g}" if isinstance(value, float) else value for value in column.to_pylist()]
+        return [float(f"{value:.10g}") if isinstance(value, float) else value for value in column.to_pylist()]
 
     return Counter(zip(*map(values, table.columns)))
