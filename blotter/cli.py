@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.functions.counters import DEFAULT_THRESHOLD
 from blotter.functions.times import WEEKS, Windows
+from blotter.jobs.archive import IncidentRegister
 from blotter.jobs.backfill import backfill_anomalies, backfill_stats
 from blotter.jobs.readback import read_back
 from blotter.jobs.replay import replay_folder
@@ -22,11 +23,12 @@ from blotter.plans.catalog import all_queries
 from blotter.session import build_session
 from blotter.sources.inputs import Export, Feed
 from blotter.sources.tables import read_table, write_table
+from blotter.sources.topics import open_topic
 from blotter.streaming.alerts import AlertRule, AlertStream, Clock, Notify
 from blotter.streaming.application import Application
 from blotter.streaming.corrections import CorrectedStatsStream
 from blotter.streaming.ingest import FolderIngest
-from blotter.streaming.job import reset
+from blotter.streaming.job import read_problems, reset
 from blotter.streaming.published import TopicMirror
 from blotter.streaming.repeats import RepeatFilter
 from blotter.streaming.statistics import StatsStream
@@ -58,6 +60,7 @@ OPTIONS = {
     "--state": dict(required=True, metavar="PATH", help="the folder for the job's state and read position"),
     "--follow": dict(type=float, metavar="SECONDS", help="keep looking for input this often (stop at its end)"),
     "--restore": dict(metavar="TOPIC", help="begin with the latest counters that were published there"),
+    "--archive": dict(metavar="PATH", help="first build the table anew from these Parquet records"),
     "--kind": dict(required=True, choices=PUBLISHED_KINDS, help="what the topic holds"),
     "--capture": dict(required=True, metavar="PATH", help="the folder of captured Parquet tables"),
     "--save": dict(metavar="PATH", help="store the whole result as a table"),
@@ -91,9 +94,11 @@ def build_parser() -> ArgumentParser:
     add("drop-repeats", _drop_repeats, "--input", "--output", *STREAM)
     add("ingest", _ingest, *FILES, *CODES, "--table", *STREAM)
     add("mirror", _mirror, "--input", "--kind", "--table", *STREAM)
+    add("problems", _problems, "--state", "--rows")
     add("reset", _reset, "--state")
     add("backfill-stats", _backfill_stats, *FILES, *CODES, "--results")
     add("backfill-alerts", _backfill_alerts, *FILES, *CODES, "--results", "--days", "--threshold")
+    add("merge", _merge, "--archive", "--input", "--results")
     add("read-back", _read_back, "--input", "--kind", "--results", "--rows")
     add("query", _query, "name", "--capture", "--save", "--rows")
     add("show", _show, "--table", "--rows")
@@ -155,6 +160,11 @@ def _mirror(spark: SparkSession, args: Namespace) -> None:
     TopicMirror(spark, args.input, PUBLISHED_KINDS[args.kind], args.table, args.state).run(args.follow)
 
 
+def _problems(spark: SparkSession, args: Namespace) -> None:
+    """Print the rejected lines, bad dates and unreadable messages that a stream has met."""
+    _print(read_problems(spark, args.state), args)
+
+
 def _reset(spark: SparkSession, args: Namespace) -> None:
     """Set aside a stopped stream's state and output, so that it starts afresh."""
     for path in reset(spark, args.state):
@@ -171,6 +181,15 @@ def _backfill_alerts(spark: SparkSession, args: Namespace) -> None:
     backfill_anomalies(spark, _export(args), args.results, args.days, args.threshold)
 
 
+def _merge(spark: SparkSession, args: Namespace) -> None:
+    """Merge a topic's new and corrected incidents into a table of every incident's current version."""
+    messages = open_topic(spark, args.input).read()
+    register = IncidentRegister(spark, args.results)
+    if args.archive:
+        register.load(spark.read.parquet(args.archive))
+    register.merge(messages)
+
+
 def _read_back(spark: SparkSession, args: Namespace) -> None:
     """Decode every message of a published topic into a table."""
     _print(read_back(spark, args.input, PUBLISHED_KINDS[args.kind].message_format, args.results), args)

@@ -1 +1 @@
-"""Batch jobs: each takes the paths of its inputs and outputs, and can be run again safely."""
+"""Batch jobs: each reads its whole input and stores or publishes a result."""

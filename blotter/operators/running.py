@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from blotter.storage import cut_lineage
 
-# The number of rows that a block should hold, over all keys.
-BLOCK_ROWS = 100_000
+# There is a block for each core, unless blocks would then hold fewer or more rows than this.
+MIN_BLOCK_ROWS = 10_000
+MAX_BLOCK_ROWS = 2_000_000
 
 # Beyond this number blocks grow instead. It bounds the folded rows of one key, which one task orders.
 MAX_BLOCKS = 50_000
@@ -37,10 +38,12 @@ class Blocks:
     @classmethod
     def of(cls, rows: DataFrame, position: str = "msg_offset", at_least: int = 1) -> Blocks:
         """Measure rows, or the cheaper table that they come from. The cuts affect balance, never results."""
-        blocks = min(max(math.ceil(rows.count() / BLOCK_ROWS), at_least), MAX_BLOCKS)
+        count = rows.count()
+        one_per_core = min(rows.sparkSession.sparkContext.defaultParallelism, count // MIN_BLOCK_ROWS)
+        blocks = min(max(one_per_core, math.ceil(count / MAX_BLOCK_ROWS), at_least), MAX_BLOCKS)
         if blocks == 1:
             return cls(position)
-        cuts = rows.approxQuantile(position, [block / blocks for block in range(1, blocks)], 0.25 / blocks)
+        cuts = rows.approxQuantile(position, [block / blocks for block in range(1, blocks)], 0.1 / blocks)
         return cls(position, tuple(sorted(set(cuts))))
 
     def prepare(self, costly: DataFrame) -> DataFrame:
@@ -70,12 +73,18 @@ def running(
     position = blocks.position
     carried = None if start is None else start.select(*keys, *folds)
     if not blocks.cuts:
-        return _fold_in_order(rows, keys, position, folds, carried, include_own)
+        return _fold_in_order(_after(carried, rows), keys, position, folds, include_own)
 
     in_blocks = blocks.assign(rows, "_block")
     folded = in_blocks.groupBy(*keys, "_block").agg(*(_aggregate(name, fold, position) for name, fold in folds.items()))
-    before_block = _fold_in_order(folded, keys, "_block", folds, carried, include_own=False)
-    return _fold_in_order(in_blocks, [*keys, "_block"], position, folds, before_block, include_own).drop("_block")
+    before_block = _fold_in_order(_after(carried, folded), keys, "_block", folds, include_own=False)
+
+    # A key's blocks are dealt out to consecutive tasks. Hashing them would let two of a hot key collide.
+    tasks = len(blocks.cuts) + 1
+    first_task = F.pmod(F.hash(*keys), tasks) if keys else 0
+    dealt = _after(before_block, in_blocks).withColumn("_task", F.col("_block") + first_task)
+    so_far = _fold_in_order(dealt.repartitionById(tasks, "_task"), ["_task", *keys], position, folds, include_own)
+    return so_far.drop("_block", "_task")
 
 
 def running_sums(
@@ -89,18 +98,16 @@ def _aggregate(name: str, fold: Fold, position: str) -> Column:
     return F.expr(f"max_by({name}, {position})" if fold == "last" else f"{fold}({name})").alias(name)
 
 
+def _after(carried: DataFrame | None, rows: DataFrame) -> DataFrame:
+    """Let what is carried in join its group as a row without a position, which sorts first."""
+    return rows if carried is None else rows.unionByName(carried, allowMissingColumns=True)
+
+
 def _fold_in_order(
-    rows: DataFrame,
-    group: Sequence[str],
-    position: str,
-    folds: Mapping[str, Fold],
-    carried: DataFrame | None,
-    include_own: bool,
+    rows: DataFrame, group: Sequence[str], position: str, folds: Mapping[str, Fold], include_own: bool
 ) -> DataFrame:
-    # What is carried in joins its group as a row without a position, which sorts first.
-    if carried is not None:
-        rows = rows.unionByName(carried, allowMissingColumns=True)
-    partition = f"PARTITION BY {', '.join(group)} " if group else ""
+    # Spark sorts by a prefix of the first column alone. A hash there spares it most comparisons of text.
+    partition = f"PARTITION BY xxhash64({', '.join(group)}), {', '.join(group)} " if group else ""
     frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {'CURRENT ROW' if include_own else '1 PRECEDING'}"
     so_far = f"{partition}ORDER BY {position} NULLS FIRST {frame}"
     folded = rows.withColumns({name: F.expr(f"{fold}({name}) OVER ({so_far})") for name, fold in folds.items()})

@@ -22,6 +22,7 @@ from blotter.storage import Location, cached
 LINES_SCHEMA = "file_name string, line_no bigint, line_text string"
 
 # A file ``NAME`` may go on in ``NAME.piece-000000001`` and so forth, which lets many tasks write it.
+# All its pieces must be there before a job looks at the folder.
 PIECE_MARK = ".piece-"
 PIECE_DIGITS = 9
 
@@ -59,11 +60,9 @@ class TextFolder:
         self.header_lines = header_lines
         self._glob = re.sub(r"([\\?\[\]{}])", r"\\\1", pattern) + f"{{,{PIECE_MARK}{'[0-9]' * PIECE_DIGITS}}}"
 
-    @contextmanager
-    def read(self) -> Iterator[SentLines]:
+    def read(self) -> AbstractContextManager[SentLines]:
         text = self.spark.read.text(self.location.existing().path, pathGlobFilter=self._glob)
-        with defaults(self.spark, steady_splits(self.spark)), self.read_batch(_with_split(text)) as sent:
-            yield sent
+        return self.read_batch(_with_split(text))
 
     def stream(self) -> DataFrame:
         reader = self.spark.readStream.option("maxFileAge", ANY_AGE)
@@ -79,7 +78,10 @@ class TextFolder:
         counted = rows.groupBy(SPLIT).agg(F.expr("count(*) AS lines"), F.expr("max(row_id) AS last_row_id"))
         up_to_here = Window.partitionBy("file_name").orderBy(SPLIT)
         named = counted.withColumn("file_name", _file_name("path"))
-        with cached(named.withColumn("last_line_no", F.sum("lines").over(up_to_here))) as splits:
+        splits = named.withColumn("last_line_no", F.sum("lines").over(up_to_here))
+        # Unless this is fixed, each scan cuts its splits by the number of executors that are alive just then.
+        same_splits = {"spark.sql.files.minPartitionNum": self.spark.sparkContext.defaultParallelism}
+        with defaults(self.spark, same_splits), cached(splits):
             in_split = "last_row_id - row_id BETWEEN 0 AND lines - 1"
             changed = "raise_error(concat('a file changed while it was being read: ', path))"
             line_no = f"if({in_split}, last_line_no - (last_row_id - row_id), {changed}) AS line_no"
@@ -132,11 +134,6 @@ def read_small_file(spark: SparkSession, path: str) -> DataFrame:
     return rows.select(F.row_number().over(in_order).cast("bigint").alias("line_no"), "line_text")
 
 
-def steady_splits(spark: SparkSession) -> dict[str, int]:
-    """The setting without which each scan cuts its splits by the number of executors alive just then."""
-    return {"spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism}
-
-
 def _is_line_table(path: str) -> bool:
     return str(path).rstrip("/").endswith(".parquet")
 

@@ -49,10 +49,12 @@ class AppendLog:
         target.write_rows(_in_schema(rows, self.schema))
         return True
 
-    def read(self) -> DataFrame:
-        if not self.location.exists():
+    def read(self, segment: str | None = None) -> DataFrame:
+        """The rows of all segments, or of one."""
+        location = self.location / segment if segment else self.location
+        if not location.exists():
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.location.path, recursiveFileLookup=True)
+        return self.spark.read.schema(self.schema).parquet(location.path, recursiveFileLookup=True)
 
     def stream(self) -> DataFrame:
         """All rows from the start. A micro-batch takes every segment that has appeared, so none is cut."""

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from blotter.session import defaults, is_local
-from blotter.sources.files import steady_splits
 from blotter.sources.inputs import require_distinct
 from blotter.sources.tables import AppendLog, VersionedTable
 from blotter.sources.topics import is_broker_address, place_of
@@ -23,6 +22,7 @@ log = logging.getLogger(__name__)
 PROBLEMS_SCHEMA = "msg_offset bigint, problem string, msg_value string"
 
 JOB_FILE = "_job.json"
+PROBLEMS_FOLDER = "problems"
 
 STREAM_DEFAULTS = {
     # Lets a cached per-batch summary have as few partitions as its size needs.
@@ -53,7 +53,7 @@ class StreamJob(ABC):
             Location(spark, source).existing()
         places = {"source": place_of(spark, source), "outputs": [place_of(spark, output) for output in outputs]}
         self.id = self._identify({"job": type(self).__name__, **places, **settings})
-        self.problem_log = AppendLog(self.state / "problems", self.problems_schema)
+        self.problem_log = AppendLog(self.state / PROBLEMS_FOLDER, self.problems_schema)
 
     @abstractmethod
     def writers(self) -> dict[str, DataStreamWriter]:
@@ -78,13 +78,14 @@ class StreamJob(ABC):
 
     def run(self, interval_seconds: float | None = None) -> Self:
         """Start, and wait until all queries have ended. If one fails, stop the others and raise its error."""
-        queries = self.start(interval_seconds)
-        try:
-            running = queries
-            while running:
-                running = [query for query in running if not query.awaitTermination(timeout=1)]
-        finally:
-            stop_all(queries)
+        # A query copies the session's settings when it starts, but its file source keeps reading the originals.
+        with defaults(self.spark, self._session_defaults()):
+            running = queries = self.start(interval_seconds)
+            try:
+                while running:
+                    running = [query for query in running if not query.awaitTermination(timeout=1)]
+            finally:
+                stop_all(queries)
         return self
 
     def problems(self) -> DataFrame:
@@ -100,8 +101,12 @@ class StreamJob(ABC):
         return VersionedTable(location, schema, keys, self.id, alive)
 
     def report(self, checked: DataFrame, number: int) -> None:
-        """Log those rows of a micro-batch that have a ``problem``."""
-        self.problem_log.append(checked.where("problem IS NOT NULL"), self.batch_name(number))
+        """Store those rows of a micro-batch that have a ``problem``, and log how many there are of each kind."""
+        segment = self.batch_name(number)
+        self.problem_log.append(checked.where("problem IS NOT NULL"), segment)
+        if log.isEnabledFor(logging.INFO):
+            kinds = dict(self.problem_log.read(segment).groupBy("problem").count().collect())
+            log.info("faulty input in batch %d of %s: %s", number, self.state.path, kinds or "none")
 
     def _identify(self, settings: dict) -> str:
         job_file = self.state / JOB_FILE
@@ -119,7 +124,7 @@ class StreamJob(ABC):
         listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
         # Every shuffle partition gets a state store of its own, and 200 are too many for one machine.
         stores = {"spark.sql.shuffle.partitions": cores} if is_local(self.spark) else {}
-        return STREAM_DEFAULTS | steady_splits(self.spark) | listing | stores
+        return STREAM_DEFAULTS | listing | stores
 
 
 def stop_all(queries: Iterable[StreamingQuery]) -> None:
@@ -127,6 +132,12 @@ def stop_all(queries: Iterable[StreamingQuery]) -> None:
         query.stop()
 
 
+def read_problems(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The ``problems`` of whichever job has run with this state folder."""
+    problems = (Location(spark, state_dir) / PROBLEMS_FOLDER).existing()
+    return spark.read.parquet(problems.path, recursiveFileLookup=True)
+
+
 def reset(spark: SparkSession, state_dir: str) -> list[str]:
     """Set aside a stopped job's state, read position and output folders, and return where they now lie.
 

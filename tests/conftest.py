@@ -47,7 +47,7 @@ def code_file(tmp_path):
 @pytest.fixture
 def tiny_limits(monkeypatch):
     """Make a few hundred rows take the paths that are meant for billions."""
-    monkeypatch.setattr(running, "BLOCK_ROWS", 40)
+    monkeypatch.setattr(running, "MAX_BLOCK_ROWS", 40)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "HOT_SHARE", 0.2)
     monkeypatch.setattr(codes, "SMALL_FILE_BYTES", 0)

@@ -1,20 +1,21 @@
 import pytest
 
 from blotter.cli import main
+from blotter.jobs.archive import IncidentRegister
 from blotter.sources.tables import read_table
-from tests.support import MINOR, line, rows
+from tests.support import MINOR, line, rows, write_rows
 
 
 @pytest.fixture
 def blotter(spark, tmp_path, code_file):
     """Runs a command line in which ``@`` stands for a folder with an export and a code file."""
     (tmp_path / "export").mkdir()
-    lines = ["header", line("2024-01-04"), line("2024-01-04"), line("2024-01-05", MINOR, incident_id="2")]
+    lines = ["header", line("2024-01-04"), line("2024-01-04"), line("2024-01-05", MINOR, incident_id="2"), "cut,short"]
     (tmp_path / "export" / "part-1-a.csv").write_text("\n".join(lines))
     return lambda command: main([word.replace("@", f"{tmp_path}/") for word in command.split()])
 
 
-def test_replay_application_and_read_back(spark, tmp_path, blotter, capsys):
+def test_replay_application_and_read_back(spark, tmp_path, blotter, capsys, caplog):
     blotter("replay --folder @export --output @lines")
     blotter(
         "run --input @lines --stats-output @stats --alert-output @alerts --codes @codes.csv --state @state"
@@ -23,12 +24,14 @@ def test_replay_application_and_read_back(spark, tmp_path, blotter, capsys):
     blotter("read-back --input @alerts --kind alerts --results @read")
     blotter("mirror --input @stats --kind stats --table @latest --state @mirror-state")
     blotter("show --table @latest")
+    blotter("problems --state @state")
     blotter("reset --state @state")
 
     alerts = rows(read_table(spark, f"{tmp_path}/read/messages"), "window_end", "total")
     assert alerts == [("2024-01-06T00:00:00Z", 1), ("2024-01-06T00:00:00Z", 2)]
     printed = capsys.readouterr().out
-    assert "ROBBERY" in printed and printed.count("set aside") == 3
+    assert "ROBBERY" in printed and "cut,short" in printed and printed.count("set aside") == 3
+    assert "{'too_few_fields': 1}" in caplog.text
 
 
 def test_every_way_of_counting(spark, tmp_path, blotter):
@@ -48,6 +51,14 @@ def test_every_way_of_counting(spark, tmp_path, blotter):
     assert rows(read_table(spark, f"{tmp_path}/backfill/alerts"), "msg_key", "total") == [("7", 3)]
 
 
+def test_merging_a_topic_into_an_archive(spark, tmp_path, blotter):
+    write_rows(tmp_path / "archive.parquet", "incident_archive", [(1, "2"), (2, "3")])
+    blotter("replay --folder @export --output @lines")
+    blotter("merge --archive @archive.parquet --input @lines --results @register")
+    actions = rows(IncidentRegister(spark, f"{tmp_path}/register").current(), "incident_id", "action")
+    assert actions == [("1", "inserted"), ("2", "updated"), ("3", "kept")]
+
+
 def test_a_query_can_be_saved(spark, tmp_path, blotter, dirty_capture):
     blotter(f"query threshold_sweep --capture {dirty_capture} --save @sweep")
     assert read_table(spark, f"{tmp_path}/sweep").count() == 16

@@ -1,4 +1,4 @@
-"""Stream results depend neither on how the input is cut into batches nor on a crash within one."""
+"""Results depend neither on how a stream is cut into batches, nor on a crash, nor on what stays cached."""
 
 import itertools
 from pathlib import Path
@@ -63,3 +63,10 @@ def test_three_runs_and_a_crash_give_the_result_of_one_batch(
     monkeypatch.setattr(tables, "MAX_CHANGE_SETS", 1)
     query = all_queries()[name]
     assert_matches_definition(query(spark, str(tmp_path)), query, dirty_capture)
+
+
+@pytest.mark.parametrize("name", ["incident_stream_job", "monthly_stats_stream_job", "incremental_folder_ingest"])
+def test_losing_every_cached_partition_changes_nothing(spark, dirty_capture, monkeypatch, name):
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda rows: rows)
+    query = all_queries()[name]
+    assert_matches_definition(query(spark, dirty_capture), query, dirty_capture)
