@@ -51,23 +51,25 @@ class MessageFormat:
         members = ", ".join(f"'{field.name}', {field.column}" for field in self.fields)
         return F.to_json(F.expr(f"named_struct({members})"), {"ignoreNullFields": "false"})
 
-    def cut(self, text: str) -> Column:
-        """A text cut at its quotes if it is written the way ``encode`` writes plain values, else null.
+    def is_plain(self, text: str) -> Column:
+        """Whether a text is written exactly the way ``encode`` writes plain values.
 
-        Nearly all messages are, and cutting one costs a fraction of parsing it.
+        Nearly all messages are, and cutting one at its quotes costs a fraction of parsing it.
         """
         members = ",".join(f'"{name}":{PLAIN_VALUES[kind]}' for name, _, kind in self.fields)
-        return F.expr(rf"""CASE WHEN {text} RLIKE r'^\{{{members}\}}\z' THEN split({text}, '"') END""")
+        return F.expr(rf"coalesce({text} RLIKE r'^\{{{members}\}}\z', false)")
 
-    def cut_values(self, pieces: str) -> dict[str, Column]:
-        """The typed columns among the pieces of a ``cut`` text."""
+    def plain_values(self, pieces: str) -> dict[str, Column]:
+        """The typed columns among the pieces of a plain text that was cut at its quotes."""
         values, after_name = {}, 2
         for _, column, kind in self.fields:
             if kind == "string":
                 values[column] = F.expr(f"{pieces}[{after_name + 1}]")
                 after_name += 4
             else:
-                values[column] = F.expr(f"CAST(trim(BOTH ':,}}' FROM {pieces}[{after_name}]) AS {kind})")
+                # A number stands between a colon and a comma or brace.
+                piece = f"{pieces}[{after_name}]"
+                values[column] = F.expr(f"CAST(substr({piece}, 2, length({piece}) - 2) AS {kind})")
                 after_name += 2
         return values
 
@@ -141,7 +143,8 @@ def event_time_header(event_ts: str = "event_ts") -> Column:
 
 def header_value(key: str, record_headers: str = "msg_headers") -> Column:
     """The value of the last header with this key, or null."""
-    return F.expr(f"try_element_at(filter({record_headers}, header -> header.header_key = '{key}'), -1).header_value")
+    keys, values = (F.reverse(f"{record_headers}.{part}") for part in ("header_key", "header_value"))
+    return F.get(values, F.array_position(keys, key).cast("int") - 1)
 
 
 def header_event_time(record_headers: str = "msg_headers") -> Column:

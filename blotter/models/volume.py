@@ -12,7 +12,6 @@ from datetime import datetime
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from blotter.functions.evaluation import named
 from blotter.functions.times import WEEKS

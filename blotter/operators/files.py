@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.lines import matches_pattern
-from blotter.operators.joins import join_lookup
+from blotter.operators.joins import PER_FILE_ALLOWANCE, join_lookup
 from blotter.operators.running import Blocks, running_sums
 from blotter.storage import cut_lineage
 
@@ -43,7 +43,7 @@ def with_rank_in_file(lines: DataFrame, files: DataFrame) -> DataFrame:
     ``files`` is a stored subset of ``file_sizes``. Line numbers without gaps give the rank by a
     subtraction; only if some file has gaps are the lines shuffled and counted.
     """
-    chosen = join_lookup(lines, files, ["file_name"])
+    chosen = join_lookup(lines, files, ["file_name"], allowance=PER_FILE_ALLOWANCE)
     if files.where("last_line_no - line_count >= first_line_no").isEmpty():
         return chosen.withColumn("rank", F.expr("line_no - first_line_no + 1"))
     return running_sums(chosen.withColumn("rank", F.expr("1L")), ["file_name"], ["rank"], Blocks.of(lines, "line_no"))

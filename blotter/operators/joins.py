@@ -10,34 +10,39 @@ from pyspark.sql import functions as F
 # Rows of up to this measured size are sent to every executor rather than joined by shuffling.
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
+# A table with a row per file or split may be this many times larger: it spares shuffling all their lines.
+PER_FILE_ALLOWANCE = 16
+
 # What a field, or an element of an array, is taken to occupy besides its text.
 FIELD_BYTES = 24
 
-# A key is hot if it has at least this share of the rows, so there are at most a thousand hot keys.
-HOT_SHARE = 0.001
+# So many of the most frequent keys count as hot. No other can then have more than a thousandth of the rows.
+HOT_KEYS = 1000
 
 
-def is_small(rows: DataFrame) -> bool:
+def is_small(rows: DataFrame, allowance: int = 1) -> bool:
     """Measure whether rows may be broadcast. This reads them, so they should be cached or stored."""
     texts = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
     arrays = [f"coalesce(size({name}), 0) * {FIELD_BYTES}" for name, kind in rows.dtypes if kind.startswith("array")]
     row_bytes = " + ".join([f"{FIELD_BYTES * len(rows.columns)}L", *texts, *arrays])
-    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= MAX_BROADCAST_BYTES
+    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= MAX_BROADCAST_BYTES * allowance
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, allowance: int = 1) -> DataFrame:
     """Mark rows for a broadcast join if their measured size allows it. For joins without hot keys."""
-    return F.broadcast(rows) if is_small(rows) else rows
+    return F.broadcast(rows) if is_small(rows, allowance) else rows
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", allowance: int = 1
+) -> DataFrame:
     """Join rows to a cached or stored table of one row per key, however many of the rows share a key.
 
     A small lookup is broadcast whole. Of a large one only the hot keys are: their rows stay where
     they are, and the shuffle sees just the keys that spread evenly.
     """
     keys = list(keys)
-    if is_small(lookup):
+    if is_small(lookup, allowance):
         return rows.join(F.broadcast(lookup), keys, how)
     is_hot = _is_hot(rows, keys)
     hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
@@ -52,7 +57,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFram
 
 
 def _is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A condition that holds for every hot key of the rows, and harmlessly for a few others."""
+    """A condition that holds for the most frequent keys of the rows."""
     digest = f"xxhash64({', '.join(keys)})"
-    frequent = rows.selectExpr(f"{digest} AS digest").freqItems(["digest"], HOT_SHARE).first()[0]
-    return F.expr(f"{digest} IN ({', '.join(map(str, frequent))})" if frequent else "false")
+    hottest = rows.groupBy(F.expr(f"{digest} AS digest")).count().orderBy(F.desc("count")).take(HOT_KEYS)
+    return F.expr(f"{digest} IN ({', '.join(str(key.digest) for key in hottest)})" if hottest else "false")

@@ -32,16 +32,17 @@ def decode(messages: DataFrame, message_format: MessageFormat) -> DataFrame:
     A message is readable if its value is one JSON object holding every field with the right type.
     """
     examined = (
-        messages.withColumn("pieces", once(message_format.cut("msg_value")))
-        .withColumn("uncut", F.expr("if(pieces IS NULL, msg_value, NULL)"))
-        .withColumn("parsed", once(message_format.parse("uncut")))
-        .withColumn("members", once(message_format.members("parsed", "uncut")))
+        messages.withColumn("is_plain", once(message_format.is_plain("msg_value")))
+        .withColumn("unusual", F.expr("if(is_plain, NULL, msg_value)"))
+        .withColumn("parsed", once(message_format.parse("unusual")))
+        .withColumn("members", once(message_format.members("parsed", "unusual")))
+        .withColumn("pieces", once(F.when(F.col("is_plain"), F.split("msg_value", '"'))))
     )
-    cut_values = message_format.cut_values("pieces")
+    plain_values = message_format.plain_values("pieces")
     return examined.select(
         *messages.columns,
-        F.expr("pieces IS NOT NULL OR members IS NOT NULL AS readable"),
-        *(F.coalesce(value, f"members.{column}").alias(column) for column, value in cut_values.items()),
+        F.expr("is_plain OR members IS NOT NULL AS readable"),
+        *(F.coalesce(value, f"members.{column}").alias(column) for column, value in plain_values.items()),
     )
 
 

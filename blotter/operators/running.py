@@ -25,6 +25,9 @@ MAX_BLOCK_ROWS = 2_000_000
 # Beyond this number blocks grow instead. It bounds the folded rows of one key, which one task orders.
 MAX_BLOCKS = 50_000
 
+# The cuts are placed by so many positions per block, which evens the blocks out to about a tenth.
+PROBES_PER_BLOCK = 200
+
 Fold = Literal["sum", "max", "last"]
 
 
@@ -43,7 +46,8 @@ class Blocks:
         blocks = min(max(one_per_core, math.ceil(count / MAX_BLOCK_ROWS), at_least), MAX_BLOCKS)
         if blocks == 1:
             return cls(position)
-        cuts = rows.approxQuantile(position, [block / blocks for block in range(1, blocks)], 0.1 / blocks)
+        probes = rows.select(position).sample(min(1.0, PROBES_PER_BLOCK * blocks / max(count, 1)), seed=0)
+        cuts = probes.approxQuantile(position, [block / blocks for block in range(1, blocks)], 0.02 / blocks)
         return cls(position, tuple(sorted(set(cuts))))
 
     def prepare(self, costly: DataFrame) -> DataFrame:

@@ -16,13 +16,14 @@ from blotter.sources.capture import Capture
 from blotter.sources.inputs import Export, Feed
 from blotter.sources.restore import RestoredFolder
 from blotter.sources.topics import KAFKA_SCHEME, create_topic, open_topic
-from blotter.storage import cut_lineage, new_work_folder, scratch_folder
+from blotter.storage import Location, cut_lineage, new_work_folder, scratch_folder
 from blotter.streaming.alerts import AlertStream
 from blotter.streaming.application import Application
 from blotter.streaming.ingest import FolderIngest
 
-# The session setting that names a Kafka broker, as host:port, for ``live_broker_job``.
+# The session settings for ``live_broker_job``: a Kafka broker as host:port, and the partitions of its new topics.
 BROKER_SETTING = "spark.blotter.broker"
+PARTITIONS_SETTING = "spark.blotter.broker.partitions"
 
 
 def folder_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,17 +81,22 @@ def live_broker_job(spark: SparkSession, data_dir: str) -> DataFrame:
     a failure: ``redelivered`` counts those, and the greatest counters are the current ones.
     """
     capture, work = Capture(spark, data_dir), new_work_folder(spark)
-    broker = spark.conf.get(BROKER_SETTING, None)
-    prefix = f"{KAFKA_SCHEME}{broker}/{work.rpartition('/')[2]}-" if broker else f"{work}/"
-    feed = Feed(f"{prefix}lines", capture.path("code_lines"))
-    _replay(capture, feed.topic)
-    job = Application(spark, feed, f"{prefix}stats", f"{prefix}alerts", f"{work}/state").run()
+    lines, stats, alerts = (_new_topic(Location(spark, work), name) for name in ("lines", "stats", "alerts"))
+    _replay(capture, lines)
+    job = Application(spark, Feed(lines, capture.path("code_lines")), stats, alerts, f"{work}/state").run()
 
     greatest = {counter: f"max({counter})" for counter in COUNTERS}
     delivered = readable(job.stats.output.read(), STATS).groupBy(*STATS_KEYS)
     return delivered.agg(*named(**greatest, redelivered="count(*) - max(total)"))
 
 
+def _new_topic(work: Location, name: str) -> str:
+    settings = work.spark.conf
+    if broker := settings.get(BROKER_SETTING, None):
+        return f"{KAFKA_SCHEME}{broker}/{work.name}-{name}?partitions={settings.get(PARTITIONS_SETTING, '1')}"
+    return (work / name).path
+
+
 def _replay(capture: Capture, topic: str) -> None:
     create_topic(capture.spark, topic)
     with scratch_folder(capture.spark) as scratch:

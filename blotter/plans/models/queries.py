@@ -1,4 +1,4 @@
-"""Queries that learn from the capture up to a date and are judged by what came after it."""
+"""Queries that learn from the capture up to a date and are measured against what came after it."""
 
 from __future__ import annotations
 

@@ -5,14 +5,13 @@ from __future__ import annotations
 import itertools
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from blotter.functions.counters import sums
 from blotter.functions.evaluation import named
 from blotter.operators.components import connected_components
 from blotter.operators.files import file_sizes, with_rank_in_file
 from blotter.operators.incidents import HAS_POSITION, check_lines, timed_incidents, with_category
-from blotter.operators.joins import join_lookup
+from blotter.operators.joins import PER_FILE_ALLOWANCE, join_lookup
 from blotter.operators.statistics import STATS_KEYS, subtotal_labels, with_counters
 from blotter.storage import cut_lineage
 
@@ -61,7 +60,7 @@ def copied_files(sent: DataFrame) -> DataFrame:
     ranked = with_rank_in_file(sent, cut_lineage(file_sizes(sent)))
     for seed in itertools.count():
         alike = cut_lineage(_alike_files(ranked, seed))
-        suspects = join_lookup(ranked, alike.drop("line_count"), ["file_name"])
+        suspects = join_lookup(ranked, alike.drop("line_count"), ["file_name"], allowance=PER_FILE_ALLOWANCE)
         variants = suspects.select("original", "rank", "line_text").distinct()
         if variants.groupBy("original", "rank").count().where("count > 1").isEmpty():
             return alike.where("file_name <> original")

@@ -14,7 +14,7 @@ from blotter.operators.lateness import is_late, window_closings, with_closing
 from blotter.storage import cut_lineage
 
 # A delay quantile is off by at most one in this many positions.
-QUANTILE_ACCURACY = 2_000
+QUANTILE_ACCURACY = 1_000
 
 
 def file_manifest(lines: DataFrame, pattern: str = EXPORT_PATTERN) -> DataFrame:

@@ -42,8 +42,8 @@ def false_alerts(
     outcomes = so_far.groupBy(*WINDOW_KEYS).agg(
         *named(last_alert="max(if(alerting, total, 0))", total="max(total)", index_crimes="max(index_crimes)")
     )
-    judged = outcomes.withColumn("anomalous", above(threshold)).withColumn("min_total", _each(min_totals))
-    return judged.groupBy("min_total", "district").agg(
+    rated = outcomes.withColumn("anomalous", above(threshold)).withColumn("min_total", _each(min_totals))
+    return rated.groupBy("min_total", "district").agg(
         *named(
             windows="count(*)",
             alerted="count_if(last_alert >= min_total)",
@@ -70,8 +70,8 @@ def threshold_sweep(
         .groupBy("window_days", *WINDOW_KEYS)
         .agg(*sums(["total", "index_crimes"]))
     )
-    judged = counts.withColumn("threshold", _each(thresholds)).withColumn("anomalous", above(F.col("threshold")))
-    districts = judged.groupBy("window_days", "threshold", "district").agg(
+    rated = counts.withColumn("threshold", _each(thresholds)).withColumn("anomalous", above(F.col("threshold")))
+    districts = rated.groupBy("window_days", "threshold", "district").agg(
         *named(
             windows="count(*)",
             anomalies="count_if(anomalous)",
@@ -88,7 +88,7 @@ def grace_sweep(
     windows: Windows = WEEKS,
     threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
-    """For every grace period, the incidents dropped as late and the windows judged wrongly for it."""
+    """For every grace period, the incidents dropped as late and the windows rated wrongly for it."""
     graces = {f"closed_after_{hours}": hours for hours in grace_hours}
     timed = with_closing(in_windows(incidents, windows), window_closings(incidents, windows, graces=graces))
     outcomes = (
@@ -102,8 +102,8 @@ def grace_sweep(
     counts = timed.groupBy(*WINDOW_KEYS).agg(
         *named(total="count(*)", index_crimes="count_if(is_index)"), F.array(*outcomes).alias("outcomes")
     )
-    judged = counts.select("total", above(threshold).alias("anomalous"), F.inline("outcomes"))
-    figures = judged.withColumn("raised", above(threshold, "kept_index", "kept")).select(
+    rated = counts.select("total", above(threshold).alias("anomalous"), F.inline("outcomes"))
+    figures = rated.withColumn("raised", above(threshold, "kept_index", "kept")).select(
         "grace_hours",
         "kept",
         *named(

@@ -13,6 +13,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One micro-batch generates more than the 100 classes that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column costs more than most micro-batches take to plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

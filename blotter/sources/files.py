@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.files import EXPORT_PATTERN, check_header_lines, file_sizes, sent_lines, without_headers
-from blotter.operators.joins import broadcast_if_small
+from blotter.operators.joins import PER_FILE_ALLOWANCE, broadcast_if_small
 from blotter.session import defaults
 from blotter.sources.tables import ANY_AGE, stream_parquet
 from blotter.storage import Location, cached
@@ -85,7 +85,7 @@ class TextFolder:
             in_split = "last_row_id - row_id BETWEEN 0 AND lines - 1"
             changed = "raise_error(concat('a file changed while it was being read: ', path))"
             line_no = f"if({in_split}, last_line_no - (last_row_id - row_id), {changed}) AS line_no"
-            numbered = rows.join(broadcast_if_small(splits), SPLIT, "left")
+            numbered = rows.join(broadcast_if_small(splits, PER_FILE_ALLOWANCE), SPLIT, "left")
             lines = without_headers(numbered.selectExpr("file_name", line_no, "line_text"), self.header_lines)
             yield SentLines(lines, self._sizes(splits))
 

@@ -110,7 +110,9 @@ class KafkaTopic:
 
     def _reader_options(self) -> dict[str, str]:
         source = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name}
-        return {**source, "startingOffsets": "earliest", "includeHeaders": "true", **self.options}
+        # Offsets carry the order, so even a topic of one partition can be read by all cores.
+        tasks = {"minPartitions": str(self.spark.sparkContext.defaultParallelism)}
+        return {**source, **tasks, "startingOffsets": "earliest", "includeHeaders": "true", **self.options}
 
     def _as_messages(self, records: DataFrame) -> DataFrame:
         too_many = f"raise_error('the topic has more than the {self.partitions} partitions given in its address')"

@@ -20,6 +20,8 @@ class Location:
     """A file or folder, with the few operations that DataFrame readers and writers do not offer."""
 
     def __init__(self, spark: SparkSession, path: str):
+        if not path:
+            raise ValueError("every path must be given")
         self.spark = spark
         self.path = str(path).rstrip("/")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import logging
 import uuid
 from abc import ABC, abstractmethod
@@ -12,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from blotter.session import defaults, is_local
-from blotter.sources.inputs import require_distinct
 from blotter.sources.tables import AppendLog, VersionedTable
 from blotter.sources.topics import is_broker_address, place_of
 from blotter.storage import Location
@@ -46,13 +46,13 @@ class StreamJob(ABC):
     problems_schema = PROBLEMS_SCHEMA
 
     def __init__(self, spark: SparkSession, source: str, outputs: Sequence[str], state_dir: str, **settings: object):
-        require_distinct("the input, the outputs and the state folder", source, *outputs, state_dir)
         self.spark = spark
         self.state = Location(spark, state_dir)
         if not is_broker_address(source):
             Location(spark, source).existing()
-        places = {"source": place_of(spark, source), "outputs": [place_of(spark, output) for output in outputs]}
-        self.id = self._identify({"job": type(self).__name__, **places, **settings})
+        source, *outputs = (place_of(spark, address) for address in (source, *outputs))
+        _require_apart([source, *outputs, self.state.uri()])
+        self.id = self._identify({"job": type(self).__name__, "source": source, "outputs": outputs, **settings})
         self.problem_log = AppendLog(self.state / PROBLEMS_FOLDER, self.problems_schema)
 
     @abstractmethod
@@ -157,3 +157,10 @@ def reset(spark: SparkSession, state_dir: str) -> list[str]:
             set_aside.append(folder.sibling(f"{folder.name}.before-reset-{job['id']}"))
             folder.move_to(set_aside[-1])
     return [folder.path for folder in set_aside]
+
+
+def _require_apart(places: Sequence[str]) -> None:
+    """Refuse places that overlap: a job would read its own output, or a reset take the input along."""
+    for outer, inner in itertools.permutations(places, 2):
+        if f"{inner}/".startswith(f"{outer}/"):
+            raise ValueError(f"the input, the outputs and the state folder must lie apart, but {inner} is in {outer}")

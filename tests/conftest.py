@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        # Lets the many short streams share their generated code.
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     session = build_session("tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -49,7 +51,7 @@ def tiny_limits(monkeypatch):
     """Make a few hundred rows take the paths that are meant for billions."""
     monkeypatch.setattr(running, "MAX_BLOCK_ROWS", 40)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
-    monkeypatch.setattr(joins, "HOT_SHARE", 0.2)
+    monkeypatch.setattr(joins, "HOT_KEYS", 2)
     monkeypatch.setattr(codes, "SMALL_FILE_BYTES", 0)
     monkeypatch.setattr(components, "MAX_TASK_EDGES", 20)
     monkeypatch.setattr(restore, "PIECE_LINES", 30)

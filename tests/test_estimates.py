@@ -149,8 +149,9 @@ def test_the_forecast_beats_the_mean_of_the_last_two_weeks(spark, history):
 
 def test_the_forecast_does_not_see_its_own_weeks(spark, dirty_capture):
     archive = Capture(spark, dirty_capture).archive().where("district IS NOT NULL")
-    past = archive.where(F.col("event_ts") < models.FIRST_FORECAST_WEEK)
-    whole, blind = (rows(forecast_volume(known, models.FIRST_FORECAST_WEEK).drop("actual")) for known in (archive, past))
+    first_week = models.FIRST_FORECAST_WEEK
+    past = archive.where(F.col("event_ts") < first_week)
+    whole, blind = (rows(forecast_volume(known, first_week).drop("actual")) for known in (archive, past))
     assert whole == blind and all(np.isfinite(forecast) for *_, forecast in whole)
 
 

@@ -30,13 +30,14 @@ def test_a_flag_is_true_only_when_spelled_out(spark):
 
 
 def test_a_pattern_matches_the_whole_name(spark):
-    names = ["part-1-a.csv", "part--.csv", "part-1.csv", "PART-1-a.csv", "part-1-a.csv.tmp", "xpart-1-a.csv", "part--xcsv"]
-    matched = evaluate(spark, matches_pattern("text", "part-*-*.csv"), names)
-    assert [name for name in names if matched[name]] == names[:2]
+    others = ["part-1.csv", "PART-1-a.csv", "part-1-a.csv.tmp", "xpart-1-a.csv", "part--xcsv"]
+    expected = {"part-1-a.csv": True, "part--.csv": True, **dict.fromkeys(others, False)}
+    assert evaluate(spark, matches_pattern("text", "part-*-*.csv"), expected) == expected
 
 
 def test_the_key_wraps_around_and_counts_utf16_units(spark):
-    expected = {"": "0", "Aa": "2112", "BB": "2112", "polygenelubricants": "-2147483648", "🚓": str(31 * 0xD83D + 0xDE93)}
+    expected = {"": "0", "Aa": "2112", "BB": "2112", "polygenelubricants": "-2147483648"}
+    expected["🚓"] = str(31 * 0xD83D + 0xDE93)
     assert evaluate(spark, line_key("text"), expected) == expected
 
 

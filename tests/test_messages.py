@@ -49,9 +49,8 @@ def test_anything_but_one_complete_typed_object_is_unreadable(spark):
 
 def test_statistics_survive_a_round_trip_whatever_their_text(spark):
     districts = ["", "7.0", '""', "back\\slash/", "\t\x1f\x7f", "🚓é\u2028"]
-    stats = frame_of(spark, district=districts).selectExpr(
-        "0L msg_offset", "'m' month", "district", "'c' category", "4L total", "3L arrests", "2L domestic", "1L index_crimes"
-    )
+    counters = ("4L total", "3L arrests", "2L domestic", "1L index_crimes")
+    stats = frame_of(spark, district=districts).selectExpr("*", "0L msg_offset", "'m' month", "'c' category", *counters)
     messages = encode(stats, STATS)
     assert rows(decode(messages, STATS), *STATS.columns) == rows(stats, *STATS.columns)
     assert '"District":"\\t\\u001F\x7f"' in dict(rows(messages, "msg_key", "msg_value"))["m_c_\t\x1f\x7f"]

@@ -8,13 +8,14 @@ import pytest
 
 from blotter.functions.messages import ALERT, STATS
 from blotter.functions.times import Windows
+from blotter.jobs.replay import replay_folder
 from blotter.operators.messages import readable
 from blotter.sources.inputs import Export, Feed
 from blotter.streaming.alerts import AlertRule, AlertStream, Notify
 from blotter.streaming.ingest import FolderIngest
 from blotter.streaming.job import reset, stop_all
 from blotter.streaming.statistics import StatsStream
-from tests.support import MINOR, line, rows, send, utc
+from tests.support import MINOR, SERIOUS, line, rows, send, utc
 
 
 @pytest.fixture
@@ -49,6 +50,18 @@ def test_when_alerts_go_out(spark, feed, places, notify, expected):
     assert rows(alerts.closed.read(), "window_start", "total") == [(utc("2024-01-04"), 6)]
 
 
+def test_replayed_files_alert_in_name_order(spark, tmp_path, feed, places):
+    """One incident a day over three weeks, in a file without a header. The next file comes too late."""
+    days = [line(f"2001-01-{day:02d}", "unlisted" if day in (8, 9, 13) else SERIOUS) for day in range(1, 16)]
+    (tmp_path / "part-2-a.csv").write_text("\n".join(days[:10]))
+    (tmp_path / "part-1-a.csv").write_text("\n".join(days))
+    replay_folder(spark, str(tmp_path), feed.topic, header_lines=0)
+    alerts = AlertStream(spark, feed, *places).run().alerts
+
+    shares = [100] * 7 + [80, 66.66666666666666, 71.42857142857143, 100, 100, 66.66666666666666, 75, 80]
+    assert rows(readable(alerts.output.read(), ALERT), "msg_offset", "percentage") == list(enumerate(shares, 1))
+
+
 def test_a_following_stream_publishes_changes_and_keeps_its_code_list(spark, feed, places):
     job = StatsStream(spark, feed, *places)
     queries = job.start(interval_seconds=0.1)
@@ -94,8 +107,9 @@ def test_other_windows_need_a_reset_which_deletes_nothing(spark, feed, places):
 
 
 def test_unusable_places_are_refused_before_anything_is_written(spark, tmp_path, feed, places):
-    with pytest.raises(ValueError, match="must differ"):
-        StatsStream(spark, feed, f"{feed.topic}/", places[1])
+    for output in (f"file:{feed.topic}/", f"{feed.topic}/below", str(tmp_path)):
+        with pytest.raises(ValueError, match="must lie apart"):
+            StatsStream(spark, feed, output, places[1])
     with pytest.raises(ValueError, match="must be given"):
         StatsStream(spark, feed, "", places[1])
     with pytest.raises(FileNotFoundError):
