@@ -11,10 +11,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.session import is_local
+from blotter.session import defaults, is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Lets a cached summary have as few partitions as its size needs, and so be written as few files.
+COMPACT_CACHES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 class Location:
     """A file or folder, with the few operations that DataFrame readers and writers do not offer."""
@@ -159,7 +162,8 @@ def cached(rows: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
 
     ``eager`` computes them at once, lest several actions that start together each do so.
     """
-    rows.persist()
+    with defaults(rows.sparkSession, COMPACT_CACHES):
+        rows.persist()
     try:
         if eager:
             rows.count()

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from blotter.session import defaults, is_local
 from blotter.sources.tables import AppendLog, VersionedTable
 from blotter.sources.topics import is_broker_address, place_of
-from blotter.storage import Location
+from blotter.storage import COMPACT_CACHES, Location
 
 log = logging.getLogger(__name__)
 
@@ -25,8 +25,7 @@ JOB_FILE = "_job.json"
 PROBLEMS_FOLDER = "problems"
 
 STREAM_DEFAULTS = {
-    # Lets a cached per-batch summary have as few partitions as its size needs.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    **COMPACT_CACHES,
     # State that never expires must be able to outgrow the executors' memory.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
