@@ -7,7 +7,7 @@ drop depends on how a stream happens to be cut. The rule here is exact for every
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -19,35 +19,35 @@ from blotter.operators.statistics import in_windows
 
 
 def window_closings(
-    incidents: DataFrame, windows: Windows = WEEKS, time: str = "event_ts", graces: Mapping[str, int] | None = None
+    incidents: DataFrame, windows: Windows = WEEKS, time: str = "event_ts", grace_hours: Iterable[int] = ()
 ) -> DataFrame:
     """For each ``window_start`` in use, the offset ``closed_by`` which it is closed, or null while it is open.
 
-    ``graces`` asks for several such columns instead, by their names and hours of grace.
+    There is one such row for each of the ``grace_hours``, by default only for those of the windows.
 
     This needs no sorting of incidents: a window is closed by the earliest of all incidents that
-    close it or any later window. The result has at most one row per window of a calendar with
-    four-digit years, however many incidents there are, so it can be ordered in one task and broadcast.
+    close it or any later window. The result is bounded by a calendar with four-digit years, however
+    many incidents and districts there are, so one task can order a grace's rows and all can be broadcast.
     """
-    graces = graces or {"closed_by": windows.grace_hours}
-    closes = {f"closes_{name}": replace(windows, grace_hours=hours).last_closed(time) for name, hours in graces.items()}
+    graces = set(grace_hours) or {windows.grace_hours}
+    closes = {f"closes_{hours}": replace(windows, grace_hours=hours).last_closed(time) for hours in graces}
     earliest = (
         incidents.where(f"{time} IS NOT NULL")
         .withColumns({"own": windows.start(time), **closes})
         .groupBy("own", *closes)
         .agg(F.expr("min(msg_offset) AS msg_offset"))
     )
-    in_use = earliest.withColumn("window_start", F.explode(F.concat(windows.starts("own"), F.array(*closes))))
-    closed_by = (
-        f"min(if(window_start = closes_{name}, msg_offset, NULL)) OVER (ORDER BY window_start DESC) AS {name}"
-        for name in graces
-    )
-    return in_use.selectExpr("window_start", *closed_by).distinct()
+    pairs = ", ".join(f"{hours}, closes_{hours}" for hours in graces)
+    per_grace = earliest.selectExpr("own", "msg_offset", f"stack({len(graces)}, {pairs}) AS (grace_hours, closes)")
+    in_use = per_grace.withColumn("window_start", F.explode(F.concat(windows.starts("own"), F.array("closes"))))
+    from_here_on = "PARTITION BY grace_hours ORDER BY window_start DESC"
+    closed_by = f"min(if(window_start = closes, msg_offset, NULL)) OVER ({from_here_on}) AS closed_by"
+    return in_use.selectExpr("grace_hours", "window_start", closed_by).distinct()
 
 
 def with_closing(windowed: DataFrame, closings: DataFrame) -> DataFrame:
-    """Add the columns of ``window_closings`` to rows that have a ``window_start``."""
-    return windowed.join(F.broadcast(closings), "window_start", "left")
+    """Add the columns of ``window_closings``, one row per window, to rows that have a ``window_start``."""
+    return windowed.join(F.broadcast(closings.drop("grace_hours")), "window_start", "left")
 
 
 def is_late(closed_by: str = "closed_by") -> Column:

@@ -90,7 +90,9 @@ def grace_sweep(
 ) -> DataFrame:
     """For every grace period, the incidents dropped as late and the windows rated wrongly for it."""
     graces = {f"closed_after_{hours}": hours for hours in grace_hours}
-    timed = with_closing(in_windows(incidents, windows), window_closings(incidents, windows, graces=graces))
+    side_by_side = {name: f"min(closed_by) FILTER (WHERE grace_hours = {hours})" for name, hours in graces.items()}
+    closings = window_closings(incidents, windows, grace_hours=grace_hours).groupBy("window_start")
+    timed = with_closing(in_windows(incidents, windows), closings.agg(*named(**side_by_side)))
     outcomes = (
         F.struct(
             F.lit(hours).alias("grace_hours"),
