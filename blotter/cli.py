@@ -49,6 +49,7 @@ OPTIONS = {
     "--header-lines": dict(type=int, default=1, metavar="N", help="lines to skip in each file (%(default)s)"),
     "--pattern": dict(default=EXPORT_PATTERN, help="the names of the files to take (%(default)s)"),
     "--pause": dict(type=float, default=0, metavar="SECONDS", help="wait this long between files (%(default)s)"),
+    "--files-per-batch": dict(type=int, metavar="N", help="take a backlog in steps of so many files (all at once)"),
     "--codes": dict(required=True, metavar="PATH", help="the offense code file"),
     "--quoted-codes": dict(action="store_true", help="read the code file as proper CSV"),
     "--days": dict(type=int, default=WEEKS.days, help="the length of a window (%(default)s)"),
@@ -92,7 +93,7 @@ def build_parser() -> ArgumentParser:
     add("alerts", _alerts, *FEED, "--output", *RULE, *STREAM, clock="event")
     add("corrected-stats", _corrected_stats, *FEED, "--table", *STREAM)
     add("drop-repeats", _drop_repeats, "--input", "--output", *STREAM)
-    add("ingest", _ingest, *FILES, *CODES, "--table", *STREAM)
+    add("ingest", _ingest, *FILES, *CODES, "--table", "--files-per-batch", *STREAM)
     add("mirror", _mirror, "--input", "--kind", "--table", *STREAM)
     add("problems", _problems, "--state", "--rows")
     add("reset", _reset, "--state")
@@ -152,7 +153,7 @@ def _drop_repeats(spark: SparkSession, args: Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Merge each file that arrives in a folder into a statistics table, exactly once."""
-    FolderIngest(spark, _export(args), args.table, args.state).run(args.follow)
+    FolderIngest(spark, _export(args), args.table, args.state, args.files_per_batch).run(args.follow)
 
 
 def _mirror(spark: SparkSession, args: Namespace) -> None:

@@ -22,9 +22,10 @@ from blotter.storage import Location, cached
 LINES_SCHEMA = "file_name string, line_no bigint, line_text string"
 
 # A file ``NAME`` may go on in ``NAME.piece-000000001`` and so forth, which lets many tasks write it.
-# All its pieces must be there before a job looks at the folder.
+# All its pieces must be read in the same batch.
 PIECE_MARK = ".piece-"
 PIECE_DIGITS = 9
+PIECE_SUFFIX = rf"{re.escape(PIECE_MARK)}[0-9]{{{PIECE_DIGITS}}}\z"
 
 SPLIT = ["path", "split_start"]
 
@@ -40,7 +41,7 @@ class LineSource(Protocol):
     def read(self) -> AbstractContextManager[SentLines]:
         """The lines of all matching files, for use within the block."""
 
-    def stream(self) -> DataFrame:
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """Whole files as they arrive, each once. Pass each micro-batch to ``read_batch``."""
 
     def read_batch(self, batch: DataFrame) -> AbstractContextManager[SentLines]:
@@ -64,8 +65,10 @@ class TextFolder:
         text = self.spark.read.text(self.location.existing().path, pathGlobFilter=self._glob)
         return self.read_batch(_with_split(text))
 
-    def stream(self) -> DataFrame:
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
         reader = self.spark.readStream.option("maxFileAge", ANY_AGE)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return _with_split(reader.text(self.location.existing().path, pathGlobFilter=self._glob))
 
     @contextmanager
@@ -78,7 +81,9 @@ class TextFolder:
         counted = rows.groupBy(SPLIT).agg(F.expr("count(*) AS lines"), F.expr("max(row_id) AS last_row_id"))
         up_to_here = Window.partitionBy("file_name").orderBy(SPLIT)
         named = counted.withColumn("file_name", _file_name("path"))
-        splits = named.withColumn("last_line_no", F.sum("lines").over(up_to_here))
+        has_start = ~F.first("path").over(up_to_here).rlike(PIECE_SUFFIX)
+        torn = F.raise_error(F.concat(F.lit("a piece came without the start of its file: "), "path"))
+        splits = named.withColumn("last_line_no", F.when(has_start, F.sum("lines").over(up_to_here)).otherwise(torn))
         # Unless this is fixed, each scan cuts its splits by the number of executors that are alive just then.
         same_splits = {"spark.sql.files.minPartitionNum": self.spark.sparkContext.defaultParallelism}
         with defaults(self.spark, same_splits), cached(splits):
@@ -111,7 +116,9 @@ class LineTable:
     def read(self) -> AbstractContextManager[SentLines]:
         return self.read_batch(self.spark.read.schema(LINES_SCHEMA).parquet(self.location.existing().path))
 
-    def stream(self) -> DataFrame:
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        if files_per_batch:
+            raise ValueError("a line table cannot be cut into batches of whole files")
         return stream_parquet(self.location, LINES_SCHEMA)
 
     def read_batch(self, batch: DataFrame) -> AbstractContextManager[SentLines]:
@@ -146,5 +153,5 @@ def _with_split(text: DataFrame) -> DataFrame:
 
 def _file_name(path: str) -> Column:
     """The name of the file that a URI-encoded name stands for, or is a piece of."""
-    whole = rf"regexp_replace({path}, r'{re.escape(PIECE_MARK)}[0-9]{{{PIECE_DIGITS}}}\z', '')"
+    whole = f"regexp_replace({path}, r'{PIECE_SUFFIX}', '')"
     return F.expr(f"url_decode(replace({whole}, '+', '%2B'))")

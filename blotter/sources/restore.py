@@ -9,12 +9,16 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from blotter.operators.files import file_sizes
+from blotter.session import defaults
 from blotter.sources.files import PIECE_DIGITS, PIECE_MARK
 from blotter.storage import Location
 
 # One task writes at most this many lines of a file; a longer file is written in pieces.
 PIECE_LINES = 50_000
 
+# Pieces under construction cannot spill, so a task holds only a few and sorts the lines of the others.
+FEW_OPEN_PIECES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 2}
+
 # Names that every file system takes as they are, and that lead nowhere outside the folder.
 PORTABLE_NAME = r"^(?!\.+\z)[A-Za-z0-9._-]{1,200}\z"
 
@@ -83,4 +87,5 @@ def _write_text_files(lines: DataFrame, folder: str) -> None:
 
     in_order = "sort_array(collect_list(struct(line_no, line_text))).line_text"
     pieces = lines.withColumn("number", F.expr(f"(line_no - 1) DIV {PIECE_LINES}")).groupBy("file_name", "number")
-    pieces.agg(F.array_join(F.expr(in_order), "\n").alias("text")).foreach(write)
+    with defaults(lines.sparkSession, FEW_OPEN_PIECES):
+        pieces.agg(F.array_join(F.expr(in_order), "\n").alias("text")).foreach(write)

@@ -25,20 +25,27 @@ class FolderIngest(StreamJob):
     """Merge each file of a folder into the statistics table exactly once, whenever it arrives.
 
     A file is known by its name, so it must appear whole, as by a rename. The table also says how
-    many ``files`` fed each group, and the greatest of their names.
+    many ``files`` fed each group, and the greatest of their names. With ``files_per_batch`` a large
+    backlog is taken in steps, and a stop loses only the step under way.
     """
 
     problems_schema = FILE_PROBLEMS_SCHEMA
 
-    def __init__(self, spark: SparkSession, export: Export, table: str, state_dir: str):
+    def __init__(
+        self, spark: SparkSession, export: Export, table: str, state_dir: str, files_per_batch: int | None = None
+    ):
+        if files_per_batch is not None and files_per_batch < 1:
+            raise ValueError(f"a batch must take at least one file, not {files_per_batch}")
         super().__init__(spark, export.folder, [table], state_dir)
         self.export = export
+        self.files_per_batch = files_per_batch
         self.files = export.open(spark)
         self.counters = self.table(Location(spark, table), INGEST_SCHEMA, STATS_KEYS)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         codes = load_codes(self.spark, self.export.code_file, self.export.quoted, pinned=True)
-        return {"files": self.files.stream().writeStream.foreachBatch(partial(self._merge, codes))}
+        arriving = self.files.stream(self.files_per_batch)
+        return {"files": arriving.writeStream.foreachBatch(partial(self._merge, codes))}
 
     def current(self) -> DataFrame:
         """One row per month, category and district."""

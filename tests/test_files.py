@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.errors import PySparkException
 
 from blotter.operators.files import with_send_no
 from blotter.session import defaults
@@ -53,6 +54,19 @@ def test_a_long_file_is_restored_in_pieces_and_read_back_whole(spark, tmp_path,
     assert read(spark, folder, header_lines=0) == lines
 
 
+def test_a_piece_without_the_start_of_its_file_is_refused(spark, tmp_path):
+    (tmp_path / "part-1-a.csv.piece-000000001").write_text("not a header\n")
+    with pytest.raises(PySparkException, match="without the start"):
+        read(spark, tmp_path)
+
+
+def test_a_file_that_changes_between_the_two_scans_is_refused(spark, tmp_path):
+    (tmp_path / "part-1-a.csv").write_text("abc\ndef\n")
+    with open_lines(spark, str(tmp_path)).read() as sent, pytest.raises(PySparkException, match="changed"):
+        (tmp_path / "part-1-a.csv").write_text("a\nb\nc\nd\n")
+        sent.lines.collect()
+
+
 @pytest.mark.parametrize("name, numbers", [("part-1-a.csv", [2, 5, 2**62]), ("part-/../-.csv", [1, 2, 3, 4])])
 def test_lines_that_no_text_file_can_hold_are_restored_as_a_table(spark, tmp_path, name, numbers):
     lines = spark.createDataFrame([(name, at, "text") for at in numbers] + [("part-9-z.csv", 2, "")], LINES_SCHEMA)

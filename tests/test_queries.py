@@ -3,7 +3,7 @@
 import pytest
 
 from blotter.plans.catalog import all_queries, definition
-from tests.support import assert_matches_definition
+from tests.support import assert_matches_definition, write_capture
 
 EXACT = [pytest.param(query, id=name) for name, query in all_queries().items() if definition(query)]
 
@@ -19,5 +19,23 @@ def test_on_dirty_data_by_the_paths_for_large_inputs(spark, dirty_capture, tiny_
     assert_matches_definition(query(spark, dirty_capture), query, dirty_capture)
 
 
+@pytest.mark.parametrize(
+    "name, count",
+    [
+        ("replay_to_alerts_job", 0),
+        ("incremental_folder_ingest", 0),
+        ("late_incidents", 0),
+        ("hotspot_regions", 0),
+        ("incident_centres", 0),
+        ("weekly_volume_forecast", 0),
+        ("late_report_nowcast", 0),
+        ("threshold_sweep", 16),
+        ("grace_period_sweep", 7),
+    ],
+)
+def test_on_empty_tables(spark, tmp_path, name, count):
+    assert len(all_queries()[name](spark, write_capture(tmp_path)).collect()) == count
+
+
 def test_every_query_says_what_it_is_for():
     assert [name for name, query in all_queries().items() if not query.__doc__] == []

@@ -132,3 +132,12 @@ def test_a_watched_folder_counts_each_file_once_however_old_it_is(spark, tmp_pat
     (folder / "part-1-a.csv").write_text(f"header\n{line('2024-01-04')}\n")
     os.utime(folder / "part-1-a.csv", (1, 1))
     assert ingest() == [(2, 2, "part-2-a.csv")]
+
+
+def test_a_backlog_of_files_can_be_taken_in_steps(spark, tmp_path, code_file, places):
+    folder = tmp_path / "export"
+    folder.mkdir()
+    for number in range(3):
+        (folder / f"part-{number}-a.csv").write_text(f"header\n{line('2024-01-04')}\n")
+    job = FolderIngest(spark, Export(str(folder), code_file), *places, files_per_batch=2).run()
+    assert [rows(job.counters.read(before=step), "files") for step in (1, 2)] == [[(2,)], [(3,)]]
