@@ -16,8 +16,12 @@ PER_FILE_ALLOWANCE = 16
 # What a field, or an element of an array, is taken to occupy besides its text.
 FIELD_BYTES = 24
 
-# So many of the most frequent keys count as hot. No other can then have more than a thousandth of the rows.
-HOT_KEYS = 1000
+# A key is hot from about this many rows on. Random probes find it, and decide only which way rows are joined.
+HOT_ROWS = 10_000
+PROBES_PER_HOT_KEY = 50
+
+# Only so many of the hottest keys are set apart. No other can have much over a thousandth of the rows.
+MAX_HOT_KEYS = 1000
 
 
 def is_small(rows: DataFrame, allowance: int = 1) -> bool:
@@ -44,7 +48,11 @@ def join_lookup(
     keys = list(keys)
     if is_small(lookup, allowance):
         return rows.join(F.broadcast(lookup), keys, how)
-    is_hot = _is_hot(rows, keys)
+    digest = f"xxhash64({', '.join(keys)})"
+    hot_digests = _hot_values(rows, digest)
+    if not hot_digests:
+        return rows.join(lookup.hint("merge"), keys, how)
+    is_hot = F.expr(f"{digest} IN ({', '.join(map(str, hot_digests))})")
     hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
     return hot.union(rows.where(~is_hot).join(lookup.hint("merge"), keys, how))
 
@@ -56,8 +64,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFram
     return latest.select(*keys, "latest.*")
 
 
-def _is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A condition that holds for the most frequent keys of the rows."""
-    digest = f"xxhash64({', '.join(keys)})"
-    hottest = rows.groupBy(F.expr(f"{digest} AS digest")).count().orderBy(F.desc("count")).take(HOT_KEYS)
-    return F.expr(f"{digest} IN ({', '.join(str(key.digest) for key in hottest)})" if hottest else "false")
+def _hot_values(rows: DataFrame, expression: str) -> list[int]:
+    probes = rows.selectExpr(f"{expression} AS value").sample(min(1.0, PROBES_PER_HOT_KEY / HOT_ROWS), seed=0)
+    frequent = probes.groupBy("value").count().where(F.col("count") >= min(PROBES_PER_HOT_KEY, HOT_ROWS))
+    return [row.value for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]

@@ -51,7 +51,7 @@ def tiny_limits(monkeypatch):
     """Make a few hundred rows take the paths that are meant for billions."""
     monkeypatch.setattr(running, "MAX_BLOCK_ROWS", 40)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
-    monkeypatch.setattr(joins, "HOT_KEYS", 2)
+    monkeypatch.setattr(joins, "HOT_ROWS", 10)
     monkeypatch.setattr(codes, "SMALL_FILE_BYTES", 0)
     monkeypatch.setattr(components, "MAX_TASK_EDGES", 20)
     monkeypatch.setattr(restore, "PIECE_LINES", 30)
