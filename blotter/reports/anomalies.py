@@ -1,6 +1,6 @@
 """A closer look at anomalous windows: how long they last, what drives them, and how unusual they are.
 
-Incidents are counted first. Window functions then see at most a calendar of rows per district.
+Incidents are counted first. Window functions then see at most a calendar of rows per district and category.
 """
 
 from __future__ import annotations
@@ -35,7 +35,8 @@ def category_drilldown(
     incidents: DataFrame, places: int = 3, windows: Windows = WEEKS, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """For each anomalous window, the categories whose index crimes rose most since the window before."""
-    counts = count_by(in_windows(incidents, windows), *WINDOW_KEYS, "category")
+    # One shuffle by district serves the window functions over its categories and over its weeks.
+    counts = count_by(in_windows(incidents, windows), *WINDOW_KEYS, "category").repartition("district")
     window_before = Window.partitionBy("district", "category").orderBy(windows.number("window_start"))
     previous = F.sum("index_crimes").over(window_before.rangeBetween(-1, -1))
     risen = counts.withColumn("previous_index_crimes", F.coalesce(previous, F.lit(0))).withColumn(

@@ -7,22 +7,37 @@ from pyspark.sql import functions as F
 
 from blotter.operators.codes import code_list
 from blotter.sources.files import read_small_file
-from blotter.storage import Location, cut_lineage
+from blotter.storage import Location
 
 # A code file up to this size is sent to every executor; a larger one is joined by shuffling.
 SMALL_FILE_BYTES = 4 * 1024 * 1024
 
 
-def load_codes(spark: SparkSession, code_file: str, quoted: bool = False, pinned: bool = False) -> DataFrame:
-    """The code list in a file, ready to be joined to incidents.
-
-    ``quoted`` reads the file as proper CSV. ``pinned`` reads it now and never again, so that a
-    running stream keeps the edition that it started with.
-    """
+def load_codes(spark: SparkSession, code_file: str, quoted: bool = False) -> DataFrame:
+    """The code list in a file, ready to be joined to incidents. ``quoted`` reads the file as proper CSV."""
     location = Location(spark, code_file).existing()
-    small = location.size() <= SMALL_FILE_BYTES
     lines = read_small_file(spark, location.path)
-    codes = code_list(lines.coalesce(1) if small else lines, quoted)
-    if pinned:
-        codes = cut_lineage(codes)
-    return F.broadcast(codes) if small else codes
+    if location.size() > SMALL_FILE_BYTES:
+        return code_list(lines, quoted)
+    return F.broadcast(code_list(lines.coalesce(1), quoted))
+
+
+class CodeEditions:
+    """Numbered copies of a code file, so that editing the original never affects a stream under way."""
+
+    def __init__(self, folder: Location, code_file: str, quoted: bool = False):
+        self.folder = folder
+        self.original = Location(folder.spark, code_file)
+        self.quoted = quoted
+
+    def install(self) -> None:
+        """Copy the file as it is now."""
+        name = f"{len(self.folder.names()):09d}-{'quoted' if self.quoted else 'plain'}"
+        with (self.folder / name).appearing_whole() as hidden:
+            self.original.existing().copy_to(hidden / self.original.name)
+
+    def installed(self) -> DataFrame:
+        """The code list in the latest copy."""
+        edition = self.folder / self.folder.names()[-1]
+        (file,) = edition.names()
+        return load_codes(self.folder.spark, (edition / file).path, quoted=edition.name.endswith("quoted"))

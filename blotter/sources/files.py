@@ -27,6 +27,8 @@ PIECE_MARK = ".piece-"
 PIECE_DIGITS = 9
 PIECE_SUFFIX = rf"{re.escape(PIECE_MARK)}[0-9]{{{PIECE_DIGITS}}}\z"
 
+LINE_BREAK = r"\r\n|\n|\r"
+
 SPLIT = ["path", "split_start"]
 
 
@@ -133,12 +135,12 @@ def open_lines(spark: SparkSession, path: str, pattern: str = EXPORT_PATTERN, he
 
 
 def read_small_file(spark: SparkSession, path: str) -> DataFrame:
-    """``line_no`` and ``line_text`` of one short file such as the code file, numbered by a single sort."""
+    """``line_no`` and ``line_text`` of one short file such as the code file, which one task reads whole."""
     if _is_line_table(path):
         return spark.read.schema("line_no bigint, line_text string").parquet(path)
-    rows = _with_split(spark.read.text(path)).withColumn("row_id", F.monotonically_increasing_id())
-    in_order = Window.partitionBy("path").orderBy("split_start", "row_id")
-    return rows.select(F.row_number().over(in_order).cast("bigint").alias("line_no"), "line_text")
+    lines = F.split(F.regexp_replace("value", rf"(?:{LINE_BREAK})\z", ""), LINE_BREAK)
+    numbered = spark.read.text(path, wholetext=True).select(F.posexplode(lines).alias("before", "line_text"))
+    return numbered.selectExpr("before + 1L AS line_no", "line_text")
 
 
 def _is_line_table(path: str) -> bool:

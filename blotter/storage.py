@@ -82,6 +82,12 @@ class Location:
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 
+    def copy_to(self, target: Location) -> None:
+        """Copy a small file or folder, also from one file system to another."""
+        ends = (self._file_system, self._hadoop_path, target._file_system, target._hadoop_path)
+        delete_source, settings = False, self.spark._jsc.hadoopConfiguration()
+        getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").copy(*ends, delete_source, settings)
+
     def move_to(self, target: Location) -> None:
         """Rename to a path that is not taken yet."""
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):

@@ -12,10 +12,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from blotter.functions.messages import STATS
-from blotter.operators.incidents import accepted
+from blotter.operators.incidents import accepted, check_lines, with_category
 from blotter.operators.running import Blocks
 from blotter.session import together
+from blotter.sources.codes import CodeEditions
 from blotter.sources.inputs import Feed
+from blotter.sources.topics import open_topic
 from blotter.storage import Location, cached
 from blotter.streaming.job import StreamJob
 
@@ -38,7 +40,27 @@ class IncidentBatch:
         return Blocks.of(self.incidents)
 
 
-class IncidentStream(StreamJob):
+class FeedJob(StreamJob):
+    """A job that reads a topic of raw lines from its earliest message, by the code file as it is at each start."""
+
+    def __init__(self, spark: SparkSession, feed: Feed, outputs: Sequence[str], state_dir: str, **settings: object):
+        super().__init__(spark, feed.topic, outputs, state_dir, **settings)
+        self.topic = open_topic(spark, feed.topic)
+        self.codes = CodeEditions(self.state / "codes", feed.code_file, feed.quoted)
+
+    def prepare(self) -> None:
+        self.codes.install()
+
+    def lines(self) -> DataFrame:
+        """A stream of every line, parsed, timed and categorized, with its ``problem`` if it has one."""
+        return with_category(check_lines(self.topic.stream()), self.codes.installed())
+
+    def problem_writer(self) -> DataStreamWriter:
+        """A query of its own that reports the faulty lines, for jobs whose main query never sees them singly."""
+        return check_lines(self.topic.stream()).writeStream.foreachBatch(self.report)
+
+
+class IncidentStream(FeedJob):
     """A job whose results depend on the order of single incidents.
 
     Spark's stateful operators would take each key's incidents through one task, and know nothing of
@@ -48,17 +70,13 @@ class IncidentStream(StreamJob):
     # The incident columns that ``process`` needs besides ``msg_offset``. Only these are cached.
     columns: tuple[str, ...]
 
-    def __init__(self, spark: SparkSession, feed: Feed, outputs: Sequence[str], state_dir: str, **settings: object):
-        super().__init__(spark, feed.topic, outputs, state_dir, **settings)
-        self.feed = feed
-
     @abstractmethod
     def process(self, batch: IncidentBatch) -> None:
         """Write one micro-batch's output and state. It may be called again for the same batch."""
 
     def writers(self) -> dict[str, DataStreamWriter]:
         faults = ("rejection", "problem", "if(problem IS NULL, NULL, msg_value) AS msg_value")
-        lines = self.feed.stream(self.spark).selectExpr("msg_offset", *self.columns, *faults)
+        lines = self.lines().selectExpr("msg_offset", *self.columns, *faults)
         return {"incidents": lines.writeStream.foreachBatch(self._take)}
 
     def _take(self, lines: DataFrame, number: int) -> None:
@@ -67,20 +85,19 @@ class IncidentStream(StreamJob):
             together(self.spark, lambda: self.process(batch), lambda: self.report(lines, number))
 
 
-class EnrichStream(StreamJob):
+class EnrichStream(FeedJob):
     """Append every incident, typed and with its category, index flag and month, to a Parquet folder."""
 
     def __init__(self, spark: SparkSession, feed: Feed, output: str, state_dir: str):
-        super().__init__(spark, feed.topic, [output], state_dir)
-        self.feed = feed
+        super().__init__(spark, feed, [output], state_dir)
         self.output = Location(spark, output)
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        incidents = accepted(self.feed.stream(self.spark)).withColumn("stats_key", STATS.key())
+        incidents = accepted(self.lines()).withColumn("stats_key", STATS.key())
         enriched = incidents.select(StructType.fromDDL(ENRICHED_SCHEMA).names)
         return {
             "enriched": enriched.writeStream.format("parquet").option("path", self.output.path),
-            "problems": self.feed.checked_lines(self.spark).writeStream.foreachBatch(self.report),
+            "problems": self.problem_writer(),
         }
 
     def enriched(self) -> DataFrame:

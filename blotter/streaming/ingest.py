@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,7 +11,7 @@ from blotter.operators.incidents import check_lines, with_category
 from blotter.operators.statistics import STATS_KEYS, STATS_SCHEMA
 from blotter.operators.tally import FILE_PROBLEMS_SCHEMA, tally
 from blotter.session import together
-from blotter.sources.codes import load_codes
+from blotter.sources.codes import CodeEditions
 from blotter.sources.inputs import Export
 from blotter.storage import Location
 from blotter.streaming.job import StreamJob
@@ -37,24 +35,25 @@ class FolderIngest(StreamJob):
         if files_per_batch is not None and files_per_batch < 1:
             raise ValueError(f"a batch must take at least one file, not {files_per_batch}")
         super().__init__(spark, export.folder, [table], state_dir)
-        self.export = export
+        self.codes = CodeEditions(self.state / "codes", export.code_file, export.quoted)
         self.files_per_batch = files_per_batch
         self.files = export.open(spark)
         self.counters = self.table(Location(spark, table), INGEST_SCHEMA, STATS_KEYS)
 
+    def prepare(self) -> None:
+        self.codes.install()
+
     def writers(self) -> dict[str, DataStreamWriter]:
-        codes = load_codes(self.spark, self.export.code_file, self.export.quoted, pinned=True)
-        arriving = self.files.stream(self.files_per_batch)
-        return {"files": arriving.writeStream.foreachBatch(partial(self._merge, codes))}
+        return {"files": self.files.stream(self.files_per_batch).writeStream.foreachBatch(self._merge)}
 
     def current(self) -> DataFrame:
         """One row per month, category and district."""
         return self.counters.read()
 
-    def _merge(self, codes: DataFrame, files: DataFrame, number: int) -> None:
+    def _merge(self, files: DataFrame, number: int) -> None:
         combine = [*sums([*COUNTERS, "files"]), F.expr("max(last_file) AS last_file")]
         with self.files.read_batch(files) as sent:
-            checked = with_category(check_lines(sent.lines, "line_text"), codes)
+            checked = with_category(check_lines(sent.lines, "line_text"), self.codes.installed())
             with tally(checked, [*STATS_KEYS, "file_name"]) as found:
                 per_file = found.counts.withColumns({"files": F.expr("1L"), "last_file": F.col("file_name")})
                 added = per_file.groupBy(*STATS_KEYS).agg(*combine)

@@ -47,6 +47,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, source: str, outputs: Sequence[str], state_dir: str, **settings: object):
         self.spark = spark
         self.state = Location(spark, state_dir)
+        self.checkpoints = self.state / "checkpoints"
         if not is_broker_address(source):
             Location(spark, source).existing()
         source, *outputs = (place_of(spark, address) for address in (source, *outputs))
@@ -58,33 +59,29 @@ class StreamJob(ABC):
     def writers(self) -> dict[str, DataStreamWriter]:
         """The job's queries by name, complete but for trigger and checkpoint."""
 
+    def prepare(self) -> None:
+        """Take in whatever may change from one run to the next, such as the code file."""
+
     def start(self, interval_seconds: float | None = None) -> list[StreamingQuery]:
-        """Take what has arrived and stop, or, given an interval, keep looking for more that often."""
+        """Take what has arrived and stop, or, given an interval, keep looking for more that often.
+
+        A batch that the last run left half written is finished first, with what that run had prepared.
+        """
         if interval_seconds is not None and not interval_seconds >= 0:
             raise ValueError(f"the interval must be 0 or more seconds, not {interval_seconds!r}")
         follow = {"processingTime": f"{interval_seconds} seconds"}
-        trigger = {"availableNow": True} if interval_seconds is None else follow
-        queries: list[StreamingQuery] = []
         with defaults(self.spark, self._session_defaults()):
-            try:
-                for name, writer in self.writers().items():
-                    named = writer.queryName(f"{name}-{self.id}").trigger(**trigger)
-                    queries.append(named.start(checkpointLocation=(self.state / "checkpoints" / name).path))
-            except BaseException:
-                stop_all(queries)
-                raise
-        return queries
+            if interrupted := [name for name in self.checkpoints.names() if self._is_in_mid_batch(name)]:
+                writers = self.writers()
+                _await_all(self._start({name: writers[name] for name in interrupted}, {"once": True}))
+            self.prepare()
+            return self._start(self.writers(), {"availableNow": True} if interval_seconds is None else follow)
 
     def run(self, interval_seconds: float | None = None) -> Self:
         """Start, and wait until all queries have ended. If one fails, stop the others and raise its error."""
         # A query copies the session's settings when it starts, but its file source keeps reading the originals.
         with defaults(self.spark, self._session_defaults()):
-            running = queries = self.start(interval_seconds)
-            try:
-                while running:
-                    running = [query for query in running if not query.awaitTermination(timeout=1)]
-            finally:
-                stop_all(queries)
+            _await_all(self.start(interval_seconds))
         return self
 
     def problems(self) -> DataFrame:
@@ -107,6 +104,23 @@ class StreamJob(ABC):
             kinds = dict(self.problem_log.read(segment).groupBy("problem").count().collect())
             log.info("faulty input in batch %d of %s: %s", number, self.state.path, kinds or "none")
 
+    def _start(self, writers: dict[str, DataStreamWriter], trigger: dict) -> list[StreamingQuery]:
+        queries: list[StreamingQuery] = []
+        try:
+            for name, writer in writers.items():
+                named = writer.queryName(f"{name}-{self.id}").trigger(**trigger)
+                queries.append(named.start(checkpointLocation=(self.checkpoints / name).path))
+        except BaseException:
+            stop_all(queries)
+            raise
+        return queries
+
+    def _is_in_mid_batch(self, query_name: str) -> bool:
+        begun, committed = (
+            max(map(int, (self.checkpoints / query_name / kind).names()), default=-1) for kind in ("offsets", "commits")
+        )
+        return begun > committed
+
     def _identify(self, settings: dict) -> str:
         job_file = self.state / JOB_FILE
         if not job_file.exists():
@@ -158,6 +172,15 @@ def reset(spark: SparkSession, state_dir: str) -> list[str]:
     return [folder.path for folder in set_aside]
 
 
+def _await_all(queries: Sequence[StreamingQuery]) -> None:
+    running = queries
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        stop_all(queries)
+
+
 def _require_apart(places: Sequence[str]) -> None:
     """Refuse places that overlap: a job would read its own output, or a reset take the input along."""
     for outer, inner in itertools.permutations(places, 2):

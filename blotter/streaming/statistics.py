@@ -18,11 +18,11 @@ from blotter.sources.inputs import Feed
 from blotter.sources.tables import AppendLog
 from blotter.sources.topics import create_topic, open_topic
 from blotter.storage import Location, cached
-from blotter.streaming.incidents import IncidentBatch, IncidentStream
+from blotter.streaming.incidents import FeedJob, IncidentBatch, IncidentStream
 from blotter.streaming.job import StreamJob
 
 
-class StatsStream(StreamJob):
+class StatsStream(FeedJob):
     """Keep the four counters of every group, and publish the groups that each micro-batch changed.
 
     This is a plain streaming aggregate: incidents are added up before they are shuffled, and the
@@ -31,8 +31,7 @@ class StatsStream(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, feed: Feed, output: str, state_dir: str, table: str | None = None):
-        super().__init__(spark, feed.topic, [output, table] if table else [output], state_dir)
-        self.feed = feed
+        super().__init__(spark, feed, [output, table] if table else [output], state_dir)
         self.output = create_topic(spark, output)
         self.counters = self.table(Location(spark, table) if table else self.state / "stats", STATS_SCHEMA, STATS_KEYS)
         self.restored = AppendLog(self.state / "restored", STATS_SCHEMA)
@@ -44,21 +43,21 @@ class StatsStream(StreamJob):
         """
         if self.restored.location.names():
             return
-        if (self.state / "checkpoints").exists():
+        if self.checkpoints.exists():
             raise ValueError(f"the job in {self.state.path} has counted already; reset it before restoring")
         with summarize(open_topic(self.spark, published).read(), LATEST_STATS) as topic:
             self.problem_log.append(topic.unreadable, "restore")
             self.restored.append(topic.summary, "restore")
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        increments = with_counters(accepted(self.feed.stream(self.spark))).select(*STATS_KEYS, *COUNTERS, "msg_offset")
+        increments = with_counters(accepted(self.lines())).select(*STATS_KEYS, *COUNTERS, "msg_offset")
         if self.restored.location.names():
             # Restored counters enter the state like any other increment, but at no offset.
             increments = increments.unionByName(self.restored.stream(), allowMissingColumns=True)
         counters = increments.groupBy(*STATS_KEYS).agg(*sums(), F.expr("max(msg_offset) AS msg_offset"))
         return {
             "stats": counters.writeStream.outputMode("update").foreachBatch(self._store_and_publish),
-            "problems": self.feed.checked_lines(self.spark).writeStream.foreachBatch(self.report),
+            "problems": self.problem_writer(),
         }
 
     def current(self) -> DataFrame:

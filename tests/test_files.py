@@ -78,7 +78,7 @@ def test_lines_that_no_text_file_can_hold_are_restored_as_a_table(spark, tmp_pat
 
 def test_the_last_line_that_lists_a_code_wins(spark, tmp_path):
     path = tmp_path / "codes.csv"
-    path.write_text('0001,HEADER,x,I\n0915,OLD,x,I\n915,NEW,x,N\n7,SHORT,x,I\n0330,THEFT,"CAR, PARKED",I\n')
+    path.write_text('0001,HEADER,x,I\n0915,OLD,x,I\r915,NEW,x,N\n7,SHORT,x,I\r\n0330,THEFT,"CAR, PARKED",I\n')
     plain = [("07", "SHORT", True, 4), ("0915", "NEW", False, 3)]
     columns = ("offense_code", "category", "is_index", "line_no")
     assert rows(load_codes(spark, str(path)), *columns) == plain

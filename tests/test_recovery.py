@@ -1,6 +1,7 @@
 """Results depend neither on how a stream is cut into batches, nor on a crash, nor on what stays cached."""
 
 import itertools
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -8,10 +9,12 @@ from pyspark.errors import StreamingQueryException
 
 from blotter.plans.catalog import all_queries
 from blotter.sources import tables
+from blotter.sources.inputs import Feed
 from blotter.storage import Location
 from blotter.streaming.job import StreamJob
+from blotter.streaming.statistics import StatsStream
 from tests.dirty_capture import dirty_tables
-from tests.support import assert_matches_definition, write_rows
+from tests.support import assert_matches_definition, line, rows, send, write_rows
 
 # Each query, the topic that it streams, and the output whose write fails once while the others succeed.
 CASES = [
@@ -33,6 +36,21 @@ CASES = [
 CUTS = (0, 83, 171, None)
 
 
+@contextmanager
+def crashing(failing):
+    """Expect a stream to die because writes to paths with this part fail, while its other writes succeed."""
+    write = Location.write_rows
+
+    def write_or_fail(location, frame):
+        if failing in location.path:
+            raise OSError("the disk is gone")
+        write(location, frame)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="the disk is gone"):
+        patch.setattr(Location, "write_rows", write_or_fail)
+        yield
+
+
 @pytest.mark.parametrize("name, topic, failing", CASES)
 def test_three_runs_and_a_crash_give_the_result_of_one_batch(
     spark, dirty_capture, tmp_path, monkeypatch, name, topic, failing
@@ -42,19 +60,13 @@ def test_three_runs_and_a_crash_give_the_result_of_one_batch(
     for table, tuples in others.items():
         write_rows(tmp_path / f"{table}.parquet", table, tuples)
     Path(tmp_path, f"{topic}.parquet").mkdir()
-    run, write = StreamJob.run, Location.write_rows
-
-    def write_or_fail(location, rows):
-        if failing in location.path:
-            raise OSError("the disk is gone")
-        write(location, rows)
+    run = StreamJob.run
 
     def run_in_parts(job):
         for part, (start, end) in enumerate(itertools.pairwise(CUTS)):
             write_rows(tmp_path / f"{topic}.parquet" / f"{part}.parquet", topic, messages[start:end])
             if part == 1:
-                with monkeypatch.context() as crash, pytest.raises(StreamingQueryException, match="the disk is gone"):
-                    crash.setattr(Location, "write_rows", write_or_fail)
+                with crashing(failing):
                     run(job)
             run(job)
         return job
@@ -65,6 +77,16 @@ def test_three_runs_and_a_crash_give_the_result_of_one_batch(
     assert_matches_definition(query(spark, str(tmp_path)), query, dirty_capture)
 
 
+def test_a_half_written_batch_is_finished_by_its_own_edition_of_the_code_file(spark, tmp_path, code_file):
+    feed = Feed(send(tmp_path / "lines", line("2024-01-04")), code_file)
+    job = StatsStream(spark, feed, f"{tmp_path}/published", f"{tmp_path}/state")
+    with crashing("/published/"):
+        job.run()
+    Path(code_file).write_text("header\n110,MUGGING,ARMED,I")
+    send(feed.topic, line("2024-01-05"))
+    assert rows(job.run().current(), "category", "total") == [("MUGGING", 1), ("ROBBERY", 1)]
+
+
 @pytest.mark.parametrize("name", ["incident_stream_job", "monthly_stats_stream_job", "incremental_folder_ingest"])
 def test_losing_every_cached_partition_changes_nothing(spark, dirty_capture, monkeypatch, name):
     monkeypatch.setattr(type(spark.range(0)), "persist", lambda rows: rows)
