@@ -21,6 +21,7 @@ from blotter.operators.files import EXPORT_PATTERN
 from blotter.operators.published import ALERT_HISTORY, LATEST_STATS
 from blotter.plans.catalog import all_queries
 from blotter.session import build_session
+from blotter.sources.codes import lines_left_out
 from blotter.sources.inputs import Export, Feed
 from blotter.sources.tables import read_table, write_table
 from blotter.sources.topics import open_topic
@@ -101,6 +102,7 @@ def build_parser() -> ArgumentParser:
     add("backfill-alerts", _backfill_alerts, *FILES, *CODES, "--results", "--days", "--threshold")
     add("merge", _merge, "--archive", "--input", "--results")
     add("read-back", _read_back, "--input", "--kind", "--results", "--rows")
+    add("check-codes", _check_codes, *CODES, "--rows")
     add("query", _query, "name", "--capture", "--save", "--rows")
     add("show", _show, "--table", "--rows")
     return parser
@@ -196,6 +198,11 @@ def _read_back(spark: SparkSession, args: Namespace) -> None:
     _print(read_back(spark, args.input, PUBLISHED_KINDS[args.kind].message_format, args.results), args)
 
 
+def _check_codes(spark: SparkSession, args: Namespace) -> None:
+    """Print the lines of a code file that give no entry, so that their codes would count as unlisted."""
+    _print(lines_left_out(spark, args.codes, args.quoted_codes), args)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made job or report on a capture of the feed."""
     result = all_queries()[args.name](spark, args.capture)

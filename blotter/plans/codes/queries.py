@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.codes import unusable_code_lines
 from blotter.reports import codes
 from blotter.sources.capture import Capture
-from blotter.sources.codes import load_codes
-from blotter.sources.files import read_small_file
+from blotter.sources.codes import lines_left_out, load_codes
 from blotter.sources.tables import write_table
 from blotter.storage import Location, new_work_folder
 
@@ -23,7 +21,7 @@ def code_list_load_quoted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The code list read as proper CSV, marking the codes ``recovered`` that way; unusable lines are reported."""
     work = new_work_folder(spark)
     code_file = Capture(spark, data_dir).restore_code_file(Location(spark, work))
-    write_table(unusable_code_lines(read_small_file(spark, code_file), quoted=True), f"{work}/left_out")
+    write_table(lines_left_out(spark, code_file, quoted=True), f"{work}/left_out")
     plain = load_codes(spark, code_file).select("offense_code", F.lit(False).alias("recovered"))
     return load_codes(spark, code_file, quoted=True).join(plain, "offense_code", "left").fillna({"recovered": True})
 

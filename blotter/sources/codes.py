@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.codes import code_list
+from blotter.operators.codes import code_list, unusable_code_lines
 from blotter.sources.files import read_small_file
 from blotter.storage import Location
 
@@ -22,6 +22,11 @@ def load_codes(spark: SparkSession, code_file: str, quoted: bool = False) -> Dat
     return F.broadcast(code_list(lines.coalesce(1), quoted))
 
 
+def lines_left_out(spark: SparkSession, code_file: str, quoted: bool = False) -> DataFrame:
+    """The lines of a code file from which ``load_codes`` gets no entry."""
+    return unusable_code_lines(read_small_file(spark, Location(spark, code_file).existing().path), quoted)
+
+
 class CodeEditions:
     """Numbered copies of a code file, so that editing the original never affects a stream under way."""
 

@@ -116,10 +116,13 @@ class StreamJob(ABC):
         return queries
 
     def _is_in_mid_batch(self, query_name: str) -> bool:
-        begun, committed = (
-            max(map(int, (self.checkpoints / query_name / kind).names()), default=-1) for kind in ("offsets", "commits")
-        )
-        return begun > committed
+        """Spark logs a batch's number under ``offsets`` when it begins, and under ``commits`` when it is done."""
+
+        def last_batch(kind: str) -> int:
+            names = (self.checkpoints / query_name / kind).names()
+            return max((int(name) for name in names if name.isdigit()), default=-1)
+
+        return last_batch("offsets") > last_batch("commits")
 
     def _identify(self, settings: dict) -> str:
         job_file = self.state / JOB_FILE

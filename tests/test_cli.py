@@ -59,6 +59,12 @@ def test_merging_a_topic_into_an_archive(spark, tmp_path, blotter):
     assert actions == [("1", "inserted"), ("2", "updated"), ("3", "kept")]
 
 
+def test_checking_a_code_file(blotter, dirty_capture, capsys):
+    blotter(f"check-codes --codes {dirty_capture}/code_lines.parquet --quoted-codes")
+    printed = capsys.readouterr().out
+    assert "OPEN QUOTE" in printed and "CAR, PARKED" not in printed
+
+
 def test_a_query_can_be_saved(spark, tmp_path, blotter, dirty_capture):
     blotter(f"query threshold_sweep --capture {dirty_capture} --save @sweep")
     assert read_table(spark, f"{tmp_path}/sweep").count() == 16

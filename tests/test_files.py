@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 
 from blotter.operators.files import with_send_no
 from blotter.session import defaults
-from blotter.sources.codes import load_codes
+from blotter.sources.codes import lines_left_out, load_codes
 from blotter.sources.files import LINES_SCHEMA, open_lines
 from blotter.sources.restore import restore_files
 from blotter.storage import Location
@@ -83,3 +83,4 @@ def test_the_last_line_that_lists_a_code_wins(spark, tmp_path):
     columns = ("offense_code", "category", "is_index", "line_no")
     assert rows(load_codes(spark, str(path)), *columns) == plain
     assert rows(load_codes(spark, str(path), quoted=True), *columns) == [("0330", "THEFT", True, 5), *plain]
+    assert [rows(lines_left_out(spark, str(path), quoted), "line_no") for quoted in (False, True)] == [[(5,)], []]
