@@ -38,12 +38,17 @@ def broadcast_if_small(rows: DataFrame, allowance: int = 1) -> DataFrame:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", allowance: int = 1
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    allowance: int = 1,
+    strategy: str = "merge",
 ) -> DataFrame:
     """Join rows to a cached or stored table of one row per key, however many of the rows share a key.
 
     A small lookup is broadcast whole. Of a large one only the hot keys are: their rows stay where
-    they are, and the shuffle sees just the keys that spread evenly.
+    they are, and the shuffle sees just the keys that spread evenly. ``strategy`` is its join hint.
     """
     keys = list(keys)
     if is_small(lookup, allowance):
@@ -51,10 +56,10 @@ def join_lookup(
     digest = f"xxhash64({', '.join(keys)})"
     hot_digests = _hot_values(rows, digest)
     if not hot_digests:
-        return rows.join(lookup.hint("merge"), keys, how)
+        return rows.join(lookup.hint(strategy), keys, how)
     is_hot = F.expr(f"{digest} IN ({', '.join(map(str, hot_digests))})")
     hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
-    return hot.union(rows.where(~is_hot).join(lookup.hint("merge"), keys, how))
+    return hot.union(rows.where(~is_hot).join(lookup.hint(strategy), keys, how))
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:

@@ -121,10 +121,13 @@ class Location:
             stream.close()
 
     def write_json(self, content: dict) -> None:
+        self.write_bytes(json.dumps(content, indent=2).encode())
+
+    def write_bytes(self, content: bytes) -> None:
         with self.appearing_whole() as hidden:
             stream = self._file_system.create(hidden._hadoop_path, False)
             try:
-                stream.write(bytearray(json.dumps(content, indent=2).encode()))
+                stream.write(bytearray(content))
             finally:
                 stream.close()
 
