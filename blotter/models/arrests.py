@@ -34,7 +34,9 @@ PRIOR_SPREAD = 0.5
 # The category counts this many times, which lets it move the log-odds that many times further.
 CATEGORY_EMPHASIS = 4
 
-MAX_ITERATIONS = 20
+# The fit ends once its loss improves by less than this share. It fails if that takes too many steps.
+TOLERANCE = 1e-4
+STEP_LIMIT = 2_000
 
 # Further digits of a probability would depend on the order in which tasks finish. None is 0 or 1.
 DIGITS = 6
@@ -55,9 +57,13 @@ def train(incidents: DataFrame) -> PipelineModel:
         probabilityCol="chances",
         regParam=1 / (PRIOR_SPREAD**2 * examples.selectExpr("sum(weight)").first()[0]),
         standardization=False,
-        maxIter=MAX_ITERATIONS,
+        tol=TOLERANCE,
+        maxIter=STEP_LIMIT,
     )
-    return PipelineModel([hasher, regression.fit(hasher.transform(examples))])
+    fitted = regression.fit(hasher.transform(examples))
+    if fitted.summary.totalIterations >= STEP_LIMIT:
+        raise RuntimeError(f"the arrest model has not settled after {STEP_LIMIT} steps")
+    return PipelineModel([hasher, fitted])
 
 
 def score(model: PipelineModel, incidents: DataFrame) -> DataFrame:

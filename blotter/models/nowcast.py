@@ -13,14 +13,14 @@ from blotter.operators.statistics import in_windows
 from blotter.storage import cut_lineage
 
 
-def nowcast(incidents: DataFrame, week_end: datetime, history_weeks: int = 26) -> DataFrame:
+def nowcast(incidents: DataFrame, week_end: datetime, half_life_weeks: float = 26) -> DataFrame:
     """Per district, the week's incidents known ``so_far`` at its end, their ``estimate`` and the ``actual`` count.
 
-    The estimate adds late reports at the rate seen in the weeks before. It draws only on what had
-    reached the broker by ``week_end``.
+    The estimate adds late reports at the rate seen in all weeks before, the older the less weighted.
+    It draws only on what had reached the broker by ``week_end``.
     """
     next_week = WEEKS.number_of(week_end)
-    recent = in_windows(incidents).withColumns(
+    aged = in_windows(incidents).withColumns(
         {
             "age": next_week - 1 - WEEKS.number("window_start"),
             "prompt": F.col("broker_ts") < WEEKS.end("window_start"),
@@ -30,10 +30,12 @@ def nowcast(incidents: DataFrame, week_end: datetime, history_weeks: int = 26) -
     counts = named(
         so_far="count_if(age = 0 AND known)",
         actual="count_if(age = 0)",
-        on_time="double(count_if(age > 0 AND prompt))",
-        late="double(count_if(age > 0 AND known AND NOT prompt))",
+        on_time="sum(if(age > 0 AND prompt, weight, 0))",
+        late="sum(if(age > 0 AND known AND NOT prompt, weight, 0))",
+        exposure="sum(if(age > 0 AND prompt, weight * weight, 0))",
     )
-    districts = cut_lineage(recent.where(f"age BETWEEN 0 AND {history_weeks}").groupBy("district").agg(*counts))
+    weighted = aged.where("age >= 0").withColumn("weight", F.pow(0.5, F.col("age") / half_life_weeks))
+    districts = cut_lineage(weighted.groupBy("district").agg(*counts))
     estimate = f"so_far * (1 + {_late_rate(districts)}) AS estimate"
     return districts.where("so_far > 0").selectExpr("district", "so_far", "actual", estimate)
 
@@ -44,14 +46,14 @@ def _late_rate(districts: DataFrame) -> str:
     A district's own rate counts only as far as the districts differ by more than chance would make
     them. Otherwise, and for small districts, the rate of the whole city applies.
     """
-    moments = ("on_time", "late", "late * late", "late * on_time", "on_time * on_time")
-    on_time, late, late_squares, products, on_time_squares = districts.selectExpr(
+    moments = ("on_time", "late", "exposure", "late * late", "late * on_time", "on_time * on_time")
+    on_time, late, exposure, late_squares, products, on_time_squares = districts.selectExpr(
         *(f"sum({moment})" for moment in moments)
     ).first()
-    if not on_time or not late:
+    if not on_time_squares or not late:
         return "0D"
     pooled = late / on_time
     chance = pooled * (1 + pooled)
     residuals = late_squares - 2 * pooled * products + pooled**2 * on_time_squares
-    between = max(0.0, (residuals - chance * on_time) / on_time_squares)
+    between = max(0.0, (residuals - chance * exposure) / on_time_squares)
     return f"(late * {between}D + {pooled * chance}D) / (on_time * {between}D + {chance}D)"

@@ -1,103 +1,134 @@
 """How many incidents each district will have in the coming weeks: its own level times the city's season.
 
 One district's weeks are too noisy to show a season, so that is fitted to the weekly totals of all
-districts. A district's level is a weighted mean of its weeks with the season taken out. How fast
-old weeks are forgotten is chosen by forecasting the last known weeks from the ones before them.
+districts. A district's level is a weighted mean of all its weeks with the season taken out. How fast old
+weeks fade, and whether the season helps at all, is chosen by forecasting the last known weeks.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from datetime import datetime
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from blotter.functions.evaluation import named
 from blotter.functions.times import WEEKS
 from blotter.operators.statistics import in_windows
 from blotter.storage import cut_lineage
 
-WEEKS_PER_YEAR = 365.2425 / 7
+# The season is the first two harmonics of the year, given here in radians per week.
+HARMONICS = 2 * math.pi * 7 / 365.2425 * np.array([1, 2])
 
-# Older weeks say nothing more about the present; they only show that a district exists.
-HISTORY_WEEKS = 156
+# How far a harmonic is expected to move the logarithm of a total. It holds the season flat while evidence is thin.
+SEASON_SPREAD = 0.1
+REWEIGHTINGS = 10
 
-# A season is fitted, as this many harmonics of the year, only to at least so many ordinary weeks.
-HARMONICS = 2
-MIN_SEASON_WEEKS = 60
+# No half-life stands for the plain mean of the last two weeks.
+HALF_LIVES_IN_WEEKS = (32, 16, 8, 4, 2, 1, None)
 
-# A week whose total is off the median by more than this factor is an outage or a bulk load.
-ORDINARY_FACTOR = 2.5
-
-HALF_LIVES_IN_WEEKS = (64, 32, 16, 8, 4, 2)
+# A week counts no higher than this many standard deviations above the higher of its two neighbours.
+SPIKE_DEVIATIONS = 4
 
 # Further digits of a forecast would depend on the order in which rows are added up.
 DIGITS = 6
 
 
 @dataclass(frozen=True)
-class City:
-    """What the weekly totals of all districts show. Weeks count from the start of the history."""
+class Method:
+    """A way to forecast. A week's ``age`` is 0 for the last known one, and negative for those to come."""
 
-    season: np.ndarray  # a factor for every past and coming week
-    trusted: np.ndarray  # for every past week, whether the feed had begun and was not flooded
+    half_life: float | None
+    waves: tuple[float, ...] = ()
 
-    @classmethod
-    def fit(cls, totals: np.ndarray, weeks_ahead: int) -> City:
-        typical = np.median(totals[totals > 0]) if totals.any() else 1
-        flooded = totals > typical * ORDINARY_FACTOR
-        ordinary = (totals >= typical / ORDINARY_FACTOR) & ~flooded
-        trusted = np.maximum.accumulate(ordinary) & ~flooded
+    def season(self, ages: np.ndarray) -> np.ndarray:
+        return np.exp(_waves(ages) @ self.waves) if self.waves else np.ones(len(ages))
 
-        years = np.arange(len(totals) + weeks_ahead) / WEEKS_PER_YEAR
-        if ordinary.sum() < MIN_SEASON_WEEKS:
-            return cls(np.ones_like(years), trusted)
-        angles = 2 * np.pi * np.outer(years, np.arange(1, HARMONICS + 1))
-        terms = np.column_stack([np.ones_like(years), years, np.sin(angles), np.cos(angles)])
-        fitted = np.linalg.lstsq(terms[: len(totals)][ordinary], np.log(totals[ordinary]), rcond=None)[0]
-        return cls(np.exp(terms @ fitted), trusted)
+    def weighted_sum(self, age: str) -> str:
+        """SQL for the aggregate of a district's incidents, each weighted by the given age of its week."""
+        if self.half_life is None:
+            return f"double(sum(if({age} BETWEEN 0 AND 1, incidents, 0)))"
+        return f"sum(if({age} >= 0, damped * pow(0.5, ({age}) / {self.half_life}), 0))"
 
-    def level(self, half_life: float, before_week: int) -> str:
-        """SQL for the aggregate that gives a district's level. A week without a row counts as 0."""
-        weights = self.trusted[:before_week] * 0.5 ** (np.arange(before_week)[::-1] / half_life)
-        return _weighted_sum(weights / (weights @ self.season[:before_week] or 1))
+    def factors(self, origin: int, oldest: int, ages: np.ndarray) -> np.ndarray:
+        """What turns the weighted sum as of age ``origin`` into forecasts for ``ages``. Empty weeks count as 0."""
+        back = np.arange(2 if self.half_life is None else max(oldest - origin + 1, 1))
+        weights = 1 if self.half_life is None else 0.5 ** (back / self.half_life)
+        return self.season(ages) / (weights * self.season(origin + back)).sum()
 
 
 def forecast_volume(incidents: DataFrame, first_week: datetime, weeks: int = 8) -> DataFrame:
     """A ``forecast`` per district and week from ``first_week`` on, beside the ``actual`` count so far.
 
-    Only incidents before ``first_week``, which must be the start of a week, shape the forecast.
+    All incidents before ``first_week``, which must be the start of a week, shape the forecast, and no others.
     """
-    origin = WEEKS.number_of(first_week) - HISTORY_WEEKS
-    numbered = in_windows(incidents).withColumn("week", (WEEKS.number("window_start") - origin).cast("int"))
-    counts = cut_lineage(numbered.groupBy("district", "week").agg(*named(incidents="count(*)")))
+    last_known = WEEKS.number_of(first_week) - 1
+    aged = in_windows(incidents).withColumn("age", last_known - WEEKS.number("window_start"))
+    counts = cut_lineage(_with_damping(aged.groupBy("district", "age").agg(*named(incidents="count(*)"))))
 
-    history = counts.where(f"week BETWEEN 0 AND {HISTORY_WEEKS - 1}")
-    totals = dict(history.groupBy("week").sum("incidents").collect())
-    city = City.fit(np.array([totals.get(week, 0) for week in range(HISTORY_WEEKS)]), weeks)
+    # One row per week of the calendar, however many incidents and districts there are.
+    totals = dict(counts.where("age >= 0").groupBy("age").sum("incidents").collect())
+    oldest, waves = max(totals, default=0), _fit_season(totals)
+    methods = [Method(half_life, season) for season in ((), waves) for half_life in HALF_LIVES_IN_WEEKS]
+    best = methods[np.argmin(_backtest(counts, methods, oldest, weeks))]
 
+    ages = -1 - np.arange(weeks)
     coming = ", ".join(
-        f"struct(timestamp_millis({(origin + week) * WEEKS.length_ms}L) AS window_start, "
-        f"{city.season[week]}D AS season, sum(if(week = {week}, incidents, 0)) AS actual)"
-        for week in range(HISTORY_WEEKS, HISTORY_WEEKS + weeks)
+        f"struct(timestamp_millis({(last_known - age) * WEEKS.length_ms}L) AS window_start, "
+        f"{factor}D AS factor, sum(if(age = {age}, incidents, 0)) AS actual)"
+        for age, factor in zip(ages, best.factors(0, oldest, ages))
     )
-    level = city.level(_best_half_life(history, city, weeks), HISTORY_WEEKS)
-    districts = counts.groupBy("district").agg(*named(level=level, first="min(week)", coming=f"array({coming})"))
-    known = districts.where(f"first < {HISTORY_WEEKS}").selectExpr("district", "level", "inline(coming)")
-    return known.selectExpr("district", "window_start", f"round(level * season, {DIGITS}) AS forecast", "actual")
+    measures = named(level=best.weighted_sum("age"), oldest="max(age)", coming=f"array({coming})")
+    known = counts.groupBy("district").agg(*measures).where("oldest >= 0").selectExpr("*", "inline(coming)")
+    return known.selectExpr("district", "window_start", f"round(level * factor, {DIGITS}) AS forecast", "actual")
 
 
-def _best_half_life(history: DataFrame, city: City, weeks: int) -> float:
-    """The half-life with the least squared error over the last weeks, leaving out the term that all share."""
-    trial = max(HISTORY_WEEKS - weeks, HISTORY_WEEKS // 2)
-    season = np.where(np.arange(HISTORY_WEEKS) >= trial, city.season[:HISTORY_WEEKS] * city.trusted, 0)
-    levels = {f"level_{half_life}": city.level(half_life, trial) for half_life in HALF_LIVES_IN_WEEKS}
-    districts = history.groupBy("district").agg(*named(**levels, outcome=_weighted_sum(season)))
-    errors = (f"coalesce(sum({level} * ({level} * {season @ season}D - 2 * outcome)), 0)" for level in levels)
-    return HALF_LIVES_IN_WEEKS[np.argmin(list(districts.selectExpr(*errors).first()))]
+def _waves(ages: np.ndarray) -> np.ndarray:
+    angles = np.outer(ages, HARMONICS)
+    return np.hstack([np.sin(angles), np.cos(angles)])
 
 
-def _weighted_sum(weights: np.ndarray) -> str:
-    by_week = ", ".join(f"{weight}D" for weight in weights)
-    return f"coalesce(sum(incidents * get(array({by_week}), week)), 0D)"
+def _with_damping(counts: DataFrame) -> DataFrame:
+    """Add the ``damped`` count, which evens out a lone spike such as a bulk load but no rise of two weeks or more."""
+    newer, older = (
+        f"max(incidents) OVER (PARTITION BY district ORDER BY age RANGE BETWEEN 1 {side} AND 1 {side})"
+        for side in ("PRECEDING", "FOLLOWING")
+    )
+    damped = f"if(age > 0, least(incidents, neighbour + {SPIKE_DEVIATIONS} * sqrt(neighbour + 1)), incidents)"
+    return counts.withColumn("neighbour", F.expr(f"greatest({newer}, {older}, 0)")).withColumn("damped", F.expr(damped))
+
+
+def _fit_season(totals: dict[int, int]) -> tuple[float, ...]:
+    """A ridge regression on the changes from week to week, where a lasting shift is a single outlier to weigh down."""
+    ages = np.array(sorted(age for age in totals if age + 1 in totals))
+    newer, older = (np.array([totals[age + step] for age in ages]) for step in (0, 1))
+    terms, changes = _waves(ages) - _waves(ages + 1), np.log(newer / older)
+    chance, waves = 1 / newer + 1 / older, np.zeros(terms.shape[1])
+    for _ in range(REWEIGHTINGS if len(ages) else 0):
+        surprises = (changes - terms @ waves) ** 2 / chance
+        dispersion = max(2 * np.median(surprises), 1)
+        weights = 1 / (chance * np.maximum(dispersion, surprises**2 / (81 * dispersion)))
+        # Differencing shrinks the noise at a harmonic just as it shrinks the harmonic, and so must the penalty.
+        ridge = np.diag(np.tile(HARMONICS / SEASON_SPREAD, 2) ** 2)
+        waves = np.linalg.solve(terms.T * weights @ terms + ridge, terms.T @ (weights * changes))
+    return tuple(waves)
+
+
+def _backtest(counts: DataFrame, methods: list[Method], oldest: int, weeks: int) -> np.ndarray:
+    """Each method's squared error, less a term that all share, in forecasting from each of the last weeks on."""
+    levels = {f"level_{half_life}": Method(half_life).weighted_sum("age - origin") for half_life in HALF_LIVES_IN_WEEKS}
+    outcomes = {f"week_{age}": f"sum(if(age = {age}, damped, 0))" for age in range(weeks)}
+    trials = counts.where("age >= 0").withColumn("origin", F.explode(F.sequence(F.lit(1), F.lit(weeks))))
+    districts = trials.where(f"origin <= {oldest}").groupBy("origin", "district").agg(*named(**levels, **outcomes))
+    products = {level: f"array({', '.join(f'sum({level} * {x})' for x in (level, *outcomes))})" for level in levels}
+
+    errors = np.zeros(len(methods))
+    for trial in sorted(districts.groupBy("origin").agg(*named(**products)).collect()):
+        for number, method in enumerate(methods):
+            square, *with_outcomes = trial[f"level_{method.half_life}"]
+            factors = method.factors(trial.origin, oldest, np.arange(trial.origin))
+            errors[number] += square * factors @ factors - 2 * factors @ with_outcomes[: trial.origin]
+    return errors

@@ -16,7 +16,7 @@ from blotter.plans.models import queries as models
 from blotter.plans.quality import queries as quality
 from blotter.sources.capture import Capture
 from blotter.sources.tables import read_table
-from tests.support import rows, run_sql
+from tests.support import frame_of, rows, run_sql
 
 
 @pytest.fixture(params=["generated", "dirty"])
@@ -147,6 +147,35 @@ def test_the_forecast_beats_the_mean_of_the_last_two_weeks(spark, history):
     assert error <= naive_error
 
 
+@pytest.mark.parametrize(
+    "history, level",
+    [
+        pytest.param(200, lambda age: 60 if age < 30 else 20, id="lasting rise"),
+        pytest.param(200, lambda age: 60 if age < 4 else 20, id="recent rise"),
+        pytest.param(200, lambda age: 15 if age < 20 else 60, id="lasting fall"),
+        pytest.param(30, lambda age: 40, id="thirty weeks"),
+        pytest.param(100, lambda age: 900 if age == 5 else 30, id="bulk load"),
+        pytest.param(520, lambda age: 40 + 15 * np.sin(2 * np.pi * age / 52.18), id="ten seasonal years"),
+    ],
+)
+def test_the_forecast_follows_any_history(spark, history, level):
+    ages = np.arange(-8, history)
+    counts = np.random.default_rng(0).poisson([level(age) for age in ages], (20, len(ages)))
+    weekly = frame_of(spark, district=np.repeat(range(20), len(ages)), age=np.tile(ages, 20), count=counts.ravel())
+    noon = f"timestamp_seconds({models.FIRST_FORECAST_WEEK.timestamp()} - age * 604800 - 43200) AS event_ts"
+    incidents = weekly.selectExpr("district", noon, "explode(array_repeat(0, int(count)))")
+    forecasts = rows(forecast_volume(incidents, models.FIRST_FORECAST_WEEK), "forecast", "actual")
+    naive_error = ((counts[:, 8:10].mean(axis=1, keepdims=True) - counts[:, :8]) ** 2).sum()
+    assert sum((forecast - actual) ** 2 for forecast, actual in forecasts) <= naive_error
+
+
+def test_an_arrest_model_that_has_not_settled_is_refused(spark, dirty_capture, monkeypatch):
+    monkeypatch.setattr(arrests, "STEP_LIMIT", 2)
+    capture = Capture(spark, dirty_capture)
+    with pytest.raises(RuntimeError, match="not settled"):
+        arrests.train(capture.categorized(capture.archive()))
+
+
 def test_the_forecast_does_not_see_its_own_weeks(spark, dirty_capture):
     archive = Capture(spark, dirty_capture).archive().where("district IS NOT NULL")
     first_week = models.FIRST_FORECAST_WEEK

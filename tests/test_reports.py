@@ -54,3 +54,9 @@ def test_a_district_that_clearly_reports_later_gets_its_own_rate(spark):
     incidents = spark.createDataFrame(reports, "district string, event_ts timestamp, broker_ts timestamp")
     estimates = dict(rows(nowcast(incidents, utc("2024-01-11")), "district", "estimate"))
     assert estimates == pytest.approx({"quick": 200, "slow": 400}, rel=0.02)
+
+
+def test_the_nowcast_learns_from_weeks_of_any_age(spark):
+    old, now = utc("2019-01-01"), utc("2024-01-08")
+    incidents = frame_of(spark, district=["7"] * 3, event_ts=[old, old, now], broker_ts=[old, now, now])
+    assert rows(nowcast(incidents, utc("2024-01-11")), "so_far", "estimate") == [(1, pytest.approx(2))]
