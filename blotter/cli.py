@@ -1,6 +1,6 @@
 """Statistics and alerts over a feed of police incident lines.
 
-A TOPIC is kafka://host:port/name[?partitions=N&option=value], or a folder standing in for one.
+A TOPIC is kafka://host:port/name?partitions=N[&option=value], or a folder[?partitions=N] standing in for one.
 """
 
 from __future__ import annotations
@@ -15,20 +15,26 @@ from blotter.functions.counters import DEFAULT_THRESHOLD
 from blotter.functions.times import WEEKS, Windows
 from blotter.jobs.archive import IncidentRegister
 from blotter.jobs.backfill import backfill_anomalies, backfill_stats
+from blotter.jobs.export import export_archive
 from blotter.jobs.readback import read_back
-from blotter.jobs.replay import replay_folder
+from blotter.jobs.repair import RepairableStats
+from blotter.jobs.replay import FolderReplay, replay_folder
 from blotter.operators.files import EXPORT_PATTERN
 from blotter.operators.published import ALERT_HISTORY, LATEST_STATS
 from blotter.plans.catalog import all_queries
 from blotter.session import build_session
-from blotter.sources.codes import lines_left_out
+from blotter.sources.capture import ARCHIVE_SCHEMA
+from blotter.sources.codes import lines_left_out, load_codes
+from blotter.sources.files import TextFolder
 from blotter.sources.inputs import Export, Feed
 from blotter.sources.tables import read_table, write_table
 from blotter.sources.topics import open_topic
 from blotter.streaming.alerts import AlertRule, AlertStream, Clock, Notify
 from blotter.streaming.application import Application
 from blotter.streaming.corrections import CorrectedStatsStream
-from blotter.streaming.ingest import FolderIngest
+from blotter.streaming.follow import TopicLog
+from blotter.streaming.history import CorrectionHistory
+from blotter.streaming.ingest import FILES_PER_BATCH, FolderIngest
 from blotter.streaming.job import read_problems, reset
 from blotter.streaming.published import TopicMirror
 from blotter.streaming.repeats import RepeatFilter
@@ -50,7 +56,11 @@ OPTIONS = {
     "--header-lines": dict(type=int, default=1, metavar="N", help="lines to skip in each file (%(default)s)"),
     "--pattern": dict(default=EXPORT_PATTERN, help="the names of the files to take (%(default)s)"),
     "--pause": dict(type=float, default=0, metavar="SECONDS", help="wait this long between files (%(default)s)"),
-    "--files-per-batch": dict(type=int, metavar="N", help="take a backlog in steps of so many files (all at once)"),
+    "--record": dict(metavar="PATH", help="note the files taken in this folder, and skip those noted there"),
+    "--max-files": dict(type=int, metavar="N", help="stop after so many files; needs --record"),
+    "--files-per-batch": dict(type=int, default=FILES_PER_BATCH, metavar="N", help="files at a time (%(default)s)"),
+    "--until": dict(type=int, metavar="OFFSET", help="take only the messages before this offset"),
+    "--step-messages": dict(type=int, metavar="N", help="work off a backlog so many at a time (a million a core)"),
     "--codes": dict(required=True, metavar="PATH", help="the offense code file"),
     "--quoted-codes": dict(action="store_true", help="read the code file as proper CSV"),
     "--days": dict(type=int, default=WEEKS.days, help="the length of a window (%(default)s)"),
@@ -63,6 +73,7 @@ OPTIONS = {
     "--follow": dict(type=float, metavar="SECONDS", help="keep looking for input this often (stop at its end)"),
     "--restore": dict(metavar="TOPIC", help="begin with the latest counters that were published there"),
     "--archive": dict(metavar="PATH", help="first build the table anew from these Parquet records"),
+    "--records": dict(required=True, metavar="PATH", help="the archive's Parquet records"),
     "--kind": dict(required=True, choices=PUBLISHED_KINDS, help="what the topic holds"),
     "--capture": dict(required=True, metavar="PATH", help="the folder of captured Parquet tables"),
     "--save": dict(metavar="PATH", help="store the whole result as a table"),
@@ -71,7 +82,7 @@ OPTIONS = {
 }
 
 CODES = ("--codes", "--quoted-codes")
-FEED = ("--input", *CODES)
+FEED = ("--input", *CODES, "--until", "--step-messages")
 FILES = ("--folder", "--header-lines", "--pattern")
 STREAM = ("--state", "--follow")
 RULE = ("--days", "--threshold", "--slide-days", "--grace-hours", "--clock", "--notify")
@@ -88,11 +99,13 @@ def build_parser() -> ArgumentParser:
             command.add_argument(option, **OPTIONS[option])
         command.set_defaults(handler=handler, **defaults)
 
-    add("replay", _replay, *FILES, "--output", "--pause")
+    add("replay", _replay, *FILES, "--output", "--pause", "--record", "--max-files")
     add("run", _run, *FEED, "--stats-output", "--alert-output", *RULE, *STREAM, clock="broker")
     add("stats", _stats, *FEED, "--output", "--table", "--restore", *STREAM)
     add("alerts", _alerts, *FEED, "--output", *RULE, *STREAM, clock="event")
     add("corrected-stats", _corrected_stats, *FEED, "--table", *STREAM)
+    add("history", _history, *FEED, "--results", *STREAM)
+    add("log", _log, "--input", "--results", *STREAM)
     add("drop-repeats", _drop_repeats, "--input", "--output", *STREAM)
     add("ingest", _ingest, *FILES, *CODES, "--table", "--files-per-batch", *STREAM)
     add("mirror", _mirror, "--input", "--kind", "--table", *STREAM)
@@ -101,6 +114,8 @@ def build_parser() -> ArgumentParser:
     add("backfill-stats", _backfill_stats, *FILES, *CODES, "--results")
     add("backfill-alerts", _backfill_alerts, *FILES, *CODES, "--results", "--days", "--threshold")
     add("merge", _merge, "--archive", "--input", "--results")
+    add("repair", _repair, "--input", *CODES, "--results")
+    add("export", _export_archive, "--records", "--results")
     add("read-back", _read_back, "--input", "--kind", "--results", "--rows")
     add("check-codes", _check_codes, *CODES, "--rows")
     add("query", _query, "name", "--capture", "--save", "--rows")
@@ -122,7 +137,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _replay(spark: SparkSession, args: Namespace) -> None:
     """Publish the lines of a folder of files, in name order and without their headers."""
-    replay_folder(spark, args.folder, args.output, args.header_lines, args.pause, args.pattern)
+    if args.record:
+        FolderReplay(spark, _folder(args), args.output, args.record).run(args.pause, args.max_files)
+    elif args.max_files is None:
+        replay_folder(spark, _folder(args), args.output, args.pause)
+    else:
+        raise ValueError("a replay that stops early needs --record to go on from")
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:
@@ -148,6 +168,16 @@ def _corrected_stats(spark: SparkSession, args: Namespace) -> None:
     CorrectedStatsStream(spark, _feed(args), args.table, args.state).run(args.follow)
 
 
+def _history(spark: SparkSession, args: Namespace) -> None:
+    """Keep every version of each incident, with the offsets between which it held."""
+    CorrectionHistory(spark, _feed(args), args.results, args.state).run(args.follow)
+
+
+def _log(spark: SparkSession, args: Namespace) -> None:
+    """Follow a topic from its beginning, and keep its raw messages, numbered and dated."""
+    TopicLog(spark, args.input, args.results, args.state).run(args.follow)
+
+
 def _drop_repeats(spark: SparkSession, args: Namespace) -> None:
     """Pass each line of a topic on only the first time that it comes."""
     RepeatFilter(spark, args.input, args.output, args.state).run(args.follow)
@@ -193,6 +223,18 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     register.merge(messages)
 
 
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Count a topic's monthly statistics, mending the lines with wrong separators or date formats."""
+    job, codes = RepairableStats(spark, args.results), load_codes(spark, args.codes, args.quoted_codes)
+    job.count(open_topic(spark, args.input).read(), codes)
+    job.repair(codes)
+
+
+def _export_archive(spark: SparkSession, args: Namespace) -> None:
+    """Write archive records as feed files in time order, ready to be replayed."""
+    print(f"exported to {export_archive(spark.read.schema(ARCHIVE_SCHEMA).parquet(args.records), args.results).path}")
+
+
 def _read_back(spark: SparkSession, args: Namespace) -> None:
     """Decode every message of a published topic into a table."""
     _print(read_back(spark, args.input, PUBLISHED_KINDS[args.kind].message_format, args.results), args)
@@ -215,11 +257,15 @@ def _show(spark: SparkSession, args: Namespace) -> None:
 
 
 def _feed(args: Namespace) -> Feed:
-    return Feed(args.input, args.codes, args.quoted_codes)
+    return Feed(args.input, args.codes, args.quoted_codes, args.until, args.step_messages)
+
+
+def _folder(args: Namespace) -> TextFolder:
+    return TextFolder(args.folder, args.pattern, args.header_lines)
 
 
 def _export(args: Namespace) -> Export:
-    return Export(args.folder, args.codes, args.header_lines, args.pattern, args.quoted_codes)
+    return Export(_folder(args), args.codes, args.quoted_codes)
 
 
 def _rule(args: Namespace) -> AlertRule:

@@ -64,6 +64,13 @@ def bound_text(bound: str) -> Column:
     return F.expr(f"concat(string({_utc_date(bound)}), 'T00:00:00Z')")
 
 
+def instant_text(timestamp: str) -> Column:
+    """A moment of the years 1 to 9999, cut to milliseconds, as text such as ``2021-03-04T05:06:07.000Z``."""
+    ms = f"pmod(unix_millis({timestamp}), {DAY_MS})"
+    parts = f"string({_utc_date(timestamp)}), {ms} DIV {HOUR_MS}, {ms} DIV 60000 % 60, {ms} DIV 1000 % 60, {ms} % 1000"
+    return F.expr(f"format_string('%sT%02d:%02d:%02d.%03dZ', {parts})")
+
+
 def _is_whole(number: object, least: int) -> bool:
     return isinstance(number, int) and not isinstance(number, bool) and number >= least
 

@@ -2,24 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.evaluation import named
-from blotter.operators.incidents import parse_lines, timed_incidents
+from blotter.operators.incidents import FACTS, FACTS_SCHEMA, NO_ID, parse_lines, timed_incidents
 from blotter.session import together
 from blotter.sources.tables import VersionedTable, write_table
 from blotter.storage import Location
 
-# The reason for quarantining a row that cannot be told from others.
-NO_ID = "no_id"
-
-FIELDS = ("event_ts", "offense_code", "arrest", "domestic", "district")
-REGISTER_SCHEMA = (
-    "incident_id string, record_no bigint, msg_offset bigint, version "
-    "struct<event_ts: timestamp, offense_code: string, arrest: boolean, domestic: boolean, district: string>"
-)
-QUARANTINE_SCHEMA = "msg_offset bigint, msg_value string, reason string"
+REGISTER_SCHEMA = f"incident_id string, record_no bigint, msg_offset bigint, version struct<{FACTS_SCHEMA}>"
+QUARANTINE_SCHEMA = "msg_offset bigint, digest bigint, msg_value string, reason string"
+QUARANTINE_KEYS = ("msg_offset", "digest")
 
 
 class IncidentRegister:
@@ -33,7 +27,7 @@ class IncidentRegister:
         self.spark = spark
         self.location = Location(spark, path)
         self.table = VersionedTable(self.location / "incidents", REGISTER_SCHEMA, ["incident_id"])
-        self._quarantine = VersionedTable(self.location / "quarantined_messages", QUARANTINE_SCHEMA)
+        self._quarantine = VersionedTable(self.location / "quarantined_messages", QUARANTINE_SCHEMA, QUARANTINE_KEYS)
 
     def load(self, archive: DataFrame) -> None:
         """Build the table anew from the latest archive record of each id."""
@@ -46,23 +40,24 @@ class IncidentRegister:
         )
 
     def merge(self, messages: DataFrame) -> None:
-        """Insert the new incidents among a topic's messages and overwrite the corrected ones."""
+        """Insert the new incidents among a topic's messages and overwrite the corrected ones; no others are written."""
         identified = timed_incidents(messages).where("incident_id <> ''")
         versions = _versions(identified.withColumn("record_no", F.expr("CAST(NULL AS bigint)")))
         refused = (
             parse_lines(messages)
             .where("rejection IS NOT NULL OR incident_id = ''")
             .selectExpr("msg_offset", "msg_value", f"coalesce(rejection, '{NO_ID}') AS reason")
+            .withColumn("digest", F.xxhash64("msg_value"))
         )
         together(
             self.spark,
-            lambda: self.table.replace(_latest(self.table.read().unionByName(versions))),
-            lambda: self._quarantine.replace(self._quarantine.read().union(refused).distinct()),
+            lambda: self.table.merge(_latest(versions), _newest(), self.table.next_version()),
+            lambda: self._quarantine.upsert(refused.distinct(), self._quarantine.next_version()),
         )
 
     def quarantined_messages(self) -> DataFrame:
         """The messages of all merges that were rejected or had no id, with the ``reason``."""
-        return self._quarantine.read()
+        return self._quarantine.read().drop("digest")
 
     def current(self) -> DataFrame:
         """Every incident, with the ``action`` that says whether the topic ``inserted``, ``updated`` or ``kept`` it."""
@@ -71,10 +66,13 @@ class IncidentRegister:
 
 
 def _versions(incidents: DataFrame) -> DataFrame:
-    return incidents.select("incident_id", "record_no", "msg_offset", F.struct(*FIELDS).alias("version"))
+    return incidents.select("incident_id", "record_no", "msg_offset", F.struct(*FACTS).alias("version"))
+
+
+def _newest() -> list[Column]:
+    version = "max_by(version, struct(msg_offset, record_no))"
+    return named(record_no="max(record_no)", msg_offset="max(msg_offset)", version=version)
 
 
 def _latest(versions: DataFrame) -> DataFrame:
-    newest = "max_by(version, struct(msg_offset, record_no))"
-    by_id = versions.groupBy("incident_id")
-    return by_id.agg(*named(record_no="max(record_no)", msg_offset="max(msg_offset)", version=newest))
+    return versions.groupBy("incident_id").agg(*_newest())

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +12,7 @@ from blotter.functions.times import WEEKS, Windows
 from blotter.operators.incidents import check_lines, with_category
 from blotter.operators.statistics import STATS_KEYS, WINDOW_KEYS, anomalies, with_bounds_as_text
 from blotter.operators.tally import tally
+from blotter.session import together
 from blotter.sources.codes import load_codes
 from blotter.sources.inputs import Export
 from blotter.sources.tables import write_table
@@ -23,8 +23,7 @@ def backfill_stats(spark: SparkSession, export: Export, output: str) -> DataFram
 
     Rejected lines and bad dates go to ``<output>/quarantine``. A second run replaces both tables.
     """
-    with _counted(spark, export, STATS_KEYS, output) as counts:
-        return write_table(counts, f"{output}/stats")
+    return _count(spark, export, STATS_KEYS, output, lambda counts: write_table(counts, f"{output}/stats"))
 
 
 def backfill_anomalies(
@@ -36,20 +35,29 @@ def backfill_anomalies(
     """
     check_threshold(threshold)
     windows = Windows(window_days)
-    with _counted(spark, export, WINDOW_KEYS, output, windows) as counts:
+
+    def store(counts: DataFrame) -> DataFrame:
         found = with_bounds_as_text(anomalies(counts.where("window_start IS NOT NULL"), threshold, windows))
         alerts = found.select(ALERT.key().alias("msg_key"), ALERT.encode().alias("msg_value"), *ALERT.columns)
         return write_table(alerts, f"{output}/alerts")
 
+    return _count(spark, export, WINDOW_KEYS, output, store, windows)
+
 
-@contextmanager
-def _counted(
-    spark: SparkSession, export: Export, keys: Sequence[str], output: str, windows: Windows = WEEKS
-) -> Iterator[DataFrame]:
-    """The counters per group, after the faulty lines have been quarantined."""
+def _count(
+    spark: SparkSession,
+    export: Export,
+    keys: Sequence[str],
+    output: str,
+    store: Callable[[DataFrame], DataFrame],
+    windows: Windows = WEEKS,
+) -> DataFrame:
+    """Store the counters per group and quarantine the faulty lines, reading the files once."""
     codes = load_codes(spark, export.code_file, export.quoted)
-    with export.open(spark).read() as sent:
-        checked = with_category(check_lines(sent.lines, "line_text"), codes)
-        with tally(checked.withColumn("window_start", windows.start("event_ts")), keys) as found:
-            write_table(found.problems, f"{output}/quarantine")
-            yield found.counts
+    with export.folder.scan(spark) as lines:
+        checked = with_category(check_lines(lines, "line_text"), codes)
+        windowed = checked.withColumn("window_start", windows.start("event_ts"))
+        found = tally(windowed, keys, export.folder.header_lines)
+    faulty = found.problems.select(export.folder.file_name().alias("file_name"), "*").drop("file")
+    stored, _ = together(spark, lambda: store(found.counts), lambda: write_table(faulty, f"{output}/quarantine"))
+    return stored

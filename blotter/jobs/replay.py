@@ -2,56 +2,133 @@
 
 from __future__ import annotations
 
+import logging
+import math
 import time
 import uuid
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import replace
+from itertools import batched, islice
+from threading import Event
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.lines import line_key
 from blotter.functions.messages import header_value, headers
-from blotter.operators.files import EXPORT_PATTERN, with_send_no
-from blotter.sources.files import open_lines
-from blotter.sources.topics import Topic, open_topic
-from blotter.storage import scratch_folder
+from blotter.operators.files import with_send_no
+from blotter.session import together
+from blotter.sources.files import TextFolder
+from blotter.sources.topics import open_topic
+from blotter.storage import Location, no_rows, scratch_folder
+from blotter.streaming.journal import PLAN_FILE, Entry, Journal
+
+log = logging.getLogger(__name__)
 
 # The record headers that say where a replayed line came from.
 FILE_HEADER = "source-file"
 LINE_HEADER = "source-line"
 
+# Without a pause, up to so many files go out in one parallel write.
+FILES_PER_TURN = 10_000
+
+# A paced replay looks this often per pause whether the next file is due.
+TICKS_PER_PAUSE = 10
+
+
+class ReplayReport(NamedTuple):
+    """How many files a run took, skipped as taken before, and left alone for their names."""
+
+    run_no: int
+    taken: int
+    taken_before: int
+    unmatched: int
+
 
-def replay_folder(
-    spark: SparkSession,
-    folder: str,
-    target: str,
-    header_lines: int = 1,
-    pause_seconds: float = 0,
-    pattern: str = EXPORT_PATTERN,
-) -> None:
-    """Publish the lines after each file's header, in order of file name and line, keyed by their hash.
+class FolderReplay:
+    """Publishes the lines after each file's header, in order of file name and line, keyed by their hash.
 
-    Blank, broken and repeated lines are sent like any other. Without a pause all files go out in
-    one parallel write. If there is nothing to send, the target is not touched.
+    Blank, broken and repeated lines are sent like any other. The state folder records the files taken, so a
+    later run goes on with the others, and first finishes what an interrupted one was sending.
     """
-    if not pause_seconds >= 0:
-        raise ValueError(f"the pause must be 0 or more seconds, not {pause_seconds!r}")
-    topic = open_topic(spark, target)
-    with open_lines(spark, folder, pattern, header_lines).read() as sent:
-        if sent.sizes.isEmpty():
-            return
-        first_offset = topic.next_offset()
-        messages = with_send_no(sent.lines, sent.sizes).select(
-            (F.col("send_no") + (first_offset - 1)).alias("msg_offset"),
-            line_key("line_text").alias("msg_key"),
-            F.col("line_text").alias("msg_value"),
-            headers({FILE_HEADER: "file_name", LINE_HEADER: "line_no"}).alias("msg_headers"),
-            "sent_before",
-        )
-        name = f"replay-{first_offset:020d}-{uuid.uuid4().hex[:12]}"
+
+    def __init__(self, spark: SparkSession, folder: TextFolder, target: str, state_dir: str):
+        self.spark = spark
+        self.folder = folder
+        self.topic = open_topic(spark, target)
+        self.journal = Journal(Location(spark, state_dir) / "turns")
+
+    def run(self, pause_seconds: float = 0, max_files: int | None = None) -> ReplayReport:
+        """Send the files not taken yet, or the first ``max_files`` of them, with a pause after each but the last.
+
+        If there is nothing to send, the target is not touched.
+        """
+        if not pause_seconds >= 0 or (max_files or 0) < 0:
+            raise ValueError("the pause and the number of files must be 0 or more")
+        last = self.journal.last()
+        if last and not last.is_done():
+            self._send(last)
+        run_no = last.plan["run_no"] + 1 if last else 1
+
+        # Spark keeps a folder's listing in this process anyway, so the names may be collected too.
+        matching = self.folder.files(self.spark).join(self._turns(), "file", "left").select("file_name", "file", "run_no")
+        listed, everything = together(self.spark, matching.collect, replace(self.folder, pattern="*").files(self.spark).count)
+        new = [file for _, file, taken_in in sorted(listed) if taken_in is None]
+        chosen, sent = list(islice(new, max_files)), []
+
+        def take(files: Sequence[str]) -> None:
+            sent.append(self._send(self._begin(files, run_no)))
+
         if pause_seconds:
-            _publish_file_by_file(messages, topic, name, pause_seconds)
+            _at_intervals(self.spark, batched(chosen, 1), take, pause_seconds)
         else:
-            topic.publish(messages, name)
+            for files in batched(chosen, FILES_PER_TURN):
+                take(files)
+
+        report = ReplayReport(run_no, len(chosen), len(listed) - len(new), everything - len(listed))
+        log.info("run %d took %d files, skipped %d as taken before and %d for their names", *report)
+        if not any(sent):
+            log.warning("nothing was sent from %s%s", self.folder.path, "" if everything else ", which is empty")
+        return report
+
+    def taken(self) -> DataFrame:
+        """The ``file_name`` of every file taken, and the ``run_no`` that took it. Idle runs are not counted."""
+        return self._turns().select(self.folder.file_name().alias("file_name"), "run_no")
+
+    def _turns(self) -> DataFrame:
+        if not self.journal.location.names():
+            return no_rows(self.spark, "file string, run_no int")
+        reader = self.spark.read.schema("run_no int, files array<string>")
+        turns = reader.json(self.journal.location.path, multiLine=True, recursiveFileLookup=True, pathGlobFilter=PLAN_FILE)
+        return turns.selectExpr("explode(files) AS file", "run_no")
+
+    def _begin(self, files: Sequence[str], run_no: int) -> Entry:
+        first_offset = self.topic.next_offset()
+        name = f"replay-{first_offset:020d}-{uuid.uuid4().hex[:12]}"
+        plan = {"run_no": run_no, "files": files, "first_offset": first_offset, "name": name}
+        return self.journal.entry(f"{len(self.journal.location.names()):012d}", lambda: plan)
+
+    def _send(self, turn: Entry) -> bool:
+        """Publish a turn's files, and say whether they had any line to send."""
+        with self.folder.numbered(self.spark, turn.plan["files"]) as sent:
+            has_lines = not sent.sizes.isEmpty()
+            if has_lines:
+                messages = with_send_no(sent.lines, sent.sizes).select(
+                    (F.col("send_no") + (turn.plan["first_offset"] - 1)).alias("msg_offset"),
+                    line_key("line_text").alias("msg_key"),
+                    F.col("line_text").alias("msg_value"),
+                    headers({FILE_HEADER: "file_name", LINE_HEADER: "line_no"}).alias("msg_headers"),
+                )
+                self.topic.publish(messages, turn.plan["name"])
+        turn.mark_done()
+        return has_lines
+
+
+def replay_folder(spark: SparkSession, folder: TextFolder, target: str, pause_seconds: float = 0) -> ReplayReport:
+    """Replay all of a folder, whatever was sent from it before, and keep no record."""
+    with scratch_folder(spark) as state:
+        return FolderReplay(spark, folder, target, state.path).run(pause_seconds)
 
 
 def with_origin(replayed: DataFrame) -> DataFrame:
@@ -60,15 +137,24 @@ def with_origin(replayed: DataFrame) -> DataFrame:
     return replayed.withColumns(origin)
 
 
-def _publish_file_by_file(messages: DataFrame, topic: Topic, name: str, pause_seconds: float) -> None:
-    """Prepare all messages in one pass, so that sending a file reads that file's messages only."""
-    spark = messages.sparkSession
+def _at_intervals(spark: SparkSession, turns: Iterator[tuple], take: Callable[[tuple], None], pause: float) -> None:
+    """Take each turn at least a pause after the end of the one before, on the trigger of a stream."""
+    upcoming, due, finished = next(turns, None), -math.inf, Event()
+
+    def tick(_: DataFrame, __: int) -> None:
+        nonlocal upcoming, due
+        if upcoming and time.monotonic() >= due:
+            take(upcoming)
+            upcoming, due = next(turns, None), time.monotonic() + pause
+        if not upcoming:
+            finished.set()
+
+    clock = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load().writeStream
     with scratch_folder(spark) as scratch:
-        prepared = scratch / "messages"
-        messages.withColumn("file", F.format_string("%020d", "sent_before")).write.parquet(
-            prepared.path, partitionBy="file"
-        )
-        for turn, file in enumerate(prepared.names()):
-            if turn:
-                time.sleep(pause_seconds)
-            topic.publish(spark.read.schema(messages.schema).parquet((prepared / file).path), f"{name}-{turn:012d}")
+        ticking = clock.foreachBatch(tick).trigger(processingTime=f"{pause / TICKS_PER_PAUSE:.3f} seconds")
+        query = ticking.start(checkpointLocation=scratch.path)
+        try:
+            while not finished.is_set() and not query.awaitTermination(timeout=1):
+                continue
+        finally:
+            query.stop()

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.lines import matches_pattern
-from blotter.operators.joins import PER_FILE_ALLOWANCE, join_lookup
+from blotter.operators.joins import PER_FILE_ALLOWANCE, broadcast_if_small, join_lookup
 from blotter.operators.running import Blocks, running_sums
 from blotter.storage import cut_lineage
 
 # The names that the incident export gives to its files.
 EXPORT_PATTERN = "part-*-*.csv"
 
+# The columns that name the part of a text file that one task reads.
+SPLIT = ["file", "split_start"]
+
 
 def check_header_lines(header_lines: int) -> None:
     """Refuse a header length that is no number of lines."""
@@ -31,6 +34,21 @@ def sent_lines(lines: DataFrame, pattern: str = EXPORT_PATTERN, header_lines: in
     return without_headers(lines, header_lines).where(matches_pattern("file_name", pattern))
 
 
+def with_lines_before(splits: DataFrame) -> DataFrame:
+    """Add to splits, which have their number of ``lines`` and ``last_place``, their file's ``lines_before`` them."""
+    before = F.sum("lines").over(Window.partitionBy("file").orderBy("split_start")) - F.col("lines")
+    crowded = F.raise_error("a task read several splits; unset spark.sql.files.maxPartitionNum")
+    counted = splits.withColumn("lines_before", F.when(F.expr("last_place = lines"), before).otherwise(crowded))
+    return counted.drop("last_place")
+
+
+def with_line_no(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """Add ``line_no`` and the other columns of ``with_lines_before`` to lines that have their ``place`` in a split."""
+    changed = "raise_error(concat('a file changed while it was being read: ', file))"
+    placed = lines.join(broadcast_if_small(splits, PER_FILE_ALLOWANCE), SPLIT, "left")
+    return placed.withColumn("line_no", F.expr(f"if(place <= lines, lines_before + place, {changed})"))
+
+
 def file_sizes(lines: DataFrame) -> DataFrame:
     """Per file its ``line_count`` and the least and greatest of its line numbers."""
     measures = ("count(*) AS line_count", "min(line_no) AS first_line_no", "max(line_no) AS last_line_no")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from blotter.functions.evaluation import once
 from blotter.functions.lines import is_true, split_fields
 from blotter.functions.times import UNKNOWN, instant, written_month
+from blotter.operators.joins import join_lookup
 
 INCIDENT_FIELDS = 6
 
@@ -19,6 +20,16 @@ NULL_VALUE = "null_value"
 TOO_FEW_FIELDS = "too_few_fields"
 BAD_DATE = "bad_date"
 
+# Why the jobs that go by id quarantine an incident that cannot be told from others.
+NO_ID = "no_id"
+
+# What a correction of an incident may change.
+FACTS = ("event_ts", "offense_code", "arrest", "domestic", "district")
+FACTS_SCHEMA = "event_ts: timestamp, offense_code: string, arrest: boolean, domestic: boolean, district: string"
+
+# The metadata on the codes of a stored list that is too large to broadcast unmeasured. Its common codes are hot keys.
+LARGE_LIST = {"large": True}
+
 # Rows of an archive whose coordinates are usable; 0/0 is how a missing position gets exported.
 HAS_POSITION = "latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND (latitude <> 0 OR longitude <> 0)"
 
@@ -77,7 +88,8 @@ def dated(incidents: DataFrame) -> DataFrame:
 
 def with_category(incidents: DataFrame, codes: DataFrame) -> DataFrame:
     """Add ``category`` and ``is_index`` by the exact code; an unlisted one is ``UNKNOWN`` and no index crime."""
-    listed = incidents.join(codes.select("offense_code", "category", "is_index"), "offense_code", "left")
+    join = join_lookup if codes.schema["offense_code"].metadata == LARGE_LIST else type(incidents).join
+    listed = join(incidents, codes.select("offense_code", "category", "is_index"), ["offense_code"], "left")
     return listed.fillna({"category": UNKNOWN, "is_index": False})
 
 

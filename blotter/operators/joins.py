@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 # A table with a row per file or split may be this many times larger: it spares shuffling all their lines.
-PER_FILE_ALLOWANCE = 16
+PER_FILE_ALLOWANCE = 4
 
 # What a field, or an element of an array, is taken to occupy besides its text.
 FIELD_BYTES = 24

@@ -10,12 +10,14 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.times import WEEKS, Windows
+from blotter.operators.joins import join_lookup
 from blotter.operators.running import Blocks, running
 from blotter.operators.statistics import in_windows
+from blotter.storage import cut_lineage
 
 
 def window_closings(
@@ -27,27 +29,32 @@ def window_closings(
 
     This needs no sorting of incidents: a window is closed by the earliest of all incidents that
     close it or any later window. The result is bounded by a calendar with four-digit years, however
-    many incidents and districts there are, so one task can order a grace's rows and all can be broadcast.
+    many incidents and districts there are, so one task can order a grace's rows.
     """
-    graces = set(grace_hours) or {windows.grace_hours}
-    closes = {f"closes_{hours}": replace(windows, grace_hours=hours).last_closed(time) for hours in graces}
-    earliest = (
-        incidents.where(f"{time} IS NOT NULL")
-        .withColumns({"own": windows.start(time), **closes})
-        .groupBy("own", *closes)
-        .agg(F.expr("min(msg_offset) AS msg_offset"))
-    )
-    pairs = ", ".join(f"{hours}, closes_{hours}" for hours in graces)
-    per_grace = earliest.selectExpr("own", "msg_offset", f"stack({len(graces)}, {pairs}) AS (grace_hours, closes)")
-    in_use = per_grace.withColumn("window_start", F.explode(F.concat(windows.starts("own"), F.array("closes"))))
-    from_here_on = "PARTITION BY grace_hours ORDER BY window_start DESC"
-    closed_by = f"min(if(window_start = closes, msg_offset, NULL)) OVER ({from_here_on}) AS closed_by"
-    return in_use.selectExpr("grace_hours", "window_start", closed_by).distinct()
+    in_use = _windows_in_use(incidents.withColumn("partition", F.lit(0)), windows, time, grace_hours)
+    return _closed_by(in_use).drop("partition")
+
+
+def partition_closings(incidents: DataFrame, partitions: int, windows: Windows, time: str) -> DataFrame:
+    """``window_closings`` for each ``partition`` of a topic, all of which have a stream time of their own.
+
+    A window has ended only when every partition has closed it; ``ended_by`` is then the last offset to do so.
+    """
+    in_use = _windows_in_use(incidents, windows, time)
+    if partitions == 1:
+        return _closed_by(in_use).withColumn("ended_by", F.col("closed_by"))
+    every_partition = F.explode(F.sequence(F.lit(0), F.lit(partitions - 1)))
+    everywhere = in_use.select("grace_hours", "window_start").distinct().withColumn("partition", every_partition)
+    closings = _closed_by(in_use.unionByName(everywhere, allowMissingColumns=True))
+    across = Window.partitionBy("window_start")
+    is_ended = F.count("closed_by").over(across) == partitions
+    return closings.withColumn("ended_by", F.when(is_ended, F.max("closed_by").over(across)))
 
 
 def with_closing(windowed: DataFrame, closings: DataFrame) -> DataFrame:
-    """Add the columns of ``window_closings``, one row per window, to rows that have a ``window_start``."""
-    return windowed.join(F.broadcast(closings.drop("grace_hours")), "window_start", "left")
+    """Add the columns of cached or stored closings, for one grace, to rows that have a ``window_start``."""
+    keys = [column for column in ("partition", "window_start") if column in closings.columns]
+    return join_lookup(windowed, closings.drop("grace_hours"), keys, "left")
 
 
 def is_late(closed_by: str = "closed_by") -> Column:
@@ -60,7 +67,7 @@ def on_time(
 ) -> DataFrame:
     """Each incident once for every one of its windows that is still open when it arrives."""
     if closings is None:
-        closings = window_closings(incidents, windows, time)
+        closings = cut_lineage(window_closings(incidents, windows, time))
     return with_closing(in_windows(incidents, windows, time), closings).where(~is_late()).drop("closed_by")
 
 
@@ -68,7 +75,28 @@ def late(incidents: DataFrame, blocks: Blocks, windows: Windows = WEEKS) -> Data
     """The incidents whose window had closed, with its ``window_end`` and the ``stream_time`` they met."""
     if windows.overlap > 1:
         raise ValueError("an incident is late or on time as a whole only if windows tumble")
-    windowed = in_windows(incidents, windows).withColumn("stream_time", F.col("event_ts"))
+    windowed = blocks.prepare(in_windows(incidents, windows)).withColumn("stream_time", F.col("event_ts"))
     timed = running(windowed, [], {"stream_time": "max"}, blocks, include_own=False)
     too_late = timed.where(F.col("window_start") <= windows.last_closed("stream_time"))
     return too_late.withColumn("window_end", windows.end("window_start"))
+
+
+def _windows_in_use(incidents: DataFrame, windows: Windows, time: str, grace_hours: Iterable[int] = ()) -> DataFrame:
+    """The earliest incident of each kind, once for every window that it lies in and the last that it ``closes``."""
+    graces = set(grace_hours) or {windows.grace_hours}
+    closes = {f"closes_{hours}": replace(windows, grace_hours=hours).last_closed(time) for hours in graces}
+    earliest = (
+        incidents.where(f"{time} IS NOT NULL")
+        .withColumns({"own": windows.start(time), **closes})
+        .groupBy("partition", "own", *closes)
+        .agg(F.expr("min(msg_offset) AS msg_offset"))
+    )
+    pairs = ", ".join(f"{hours}, closes_{hours}" for hours in graces)
+    per_grace = earliest.selectExpr("*", f"stack({len(graces)}, {pairs}) AS (grace_hours, closes)")
+    return per_grace.withColumn("window_start", F.explode(F.concat(windows.starts("own"), F.array("closes"))))
+
+
+def _closed_by(in_use: DataFrame) -> DataFrame:
+    from_here_on = "PARTITION BY grace_hours, partition ORDER BY window_start DESC"
+    closed_by = f"min(if(window_start = closes, msg_offset, NULL)) OVER ({from_here_on}) AS closed_by"
+    return in_use.selectExpr("grace_hours", "partition", "window_start", closed_by).distinct()

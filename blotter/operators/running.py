@@ -39,12 +39,17 @@ class Blocks:
     cuts: tuple[float, ...] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, position: str = "msg_offset", at_least: int = 1) -> Blocks:
+    def of(cls, rows: DataFrame, position: str = "msg_offset", at_least: int = 1, count: int | None = None) -> Blocks:
         """Measure rows, or the cheaper table that they come from. The cuts affect balance, never results."""
-        count = rows.count()
+        count = rows.count() if count is None else count
         one_per_core = min(rows.sparkSession.sparkContext.defaultParallelism, count // MIN_BLOCK_ROWS)
-        blocks = min(max(one_per_core, math.ceil(count / MAX_BLOCK_ROWS), at_least), MAX_BLOCKS)
-        if blocks == 1:
+        return cls.even(rows, count, max(one_per_core, math.ceil(count / MAX_BLOCK_ROWS), at_least), position)
+
+    @classmethod
+    def even(cls, rows: DataFrame, count: int, blocks: int, position: str = "msg_offset") -> Blocks:
+        """Cut ``count`` rows into so many blocks."""
+        blocks = min(blocks, MAX_BLOCKS)
+        if blocks <= 1:
             return cls(position)
         probes = rows.select(position).sample(min(1.0, PROBES_PER_BLOCK * blocks / max(count, 1)), seed=0)
         cuts = probes.approxQuantile(position, [block / blocks for block in range(1, blocks)], 0.02 / blocks)

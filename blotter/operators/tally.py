@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.counters import sums
+from blotter.operators.files import SPLIT, with_line_no, with_lines_before
 from blotter.operators.incidents import accepted
-from blotter.operators.statistics import count_by
-from blotter.storage import cached
+from blotter.operators.statistics import with_counters
+from blotter.storage import cut_lineage
 
 FILE_PROBLEMS_SCHEMA = "file_name string, line_no bigint, problem string, line_text string"
 
-EVIDENCE = ("file_name", "line_no", "problem", "line_text")
+EVIDENCE = (*SPLIT, "place", "problem", "line_text")
 
 
 class Tally(NamedTuple):
@@ -24,17 +24,25 @@ class Tally(NamedTuple):
     problems: DataFrame
 
 
-@contextmanager
-def tally(checked: DataFrame, keys: Sequence[str]) -> Iterator[Tally]:
-    """The counters per group, and the faulty ones among checked and categorized lines.
+def tally(checked: DataFrame, keys: Sequence[str], header_lines: int) -> Tally:
+    """The counters per group, and the faulty ones among the checked and categorized lines of a folder's scan.
 
-    A faulty line makes a group of its own, so one aggregate holds both results. Only that aggregate
-    is kept for the length of the block: the lines are neither cached nor parsed a second time.
+    A faulty line makes a group of its own, and so does each split, so one aggregate holds the counters, the
+    faults and what it takes to number these. The lines are neither cached nor read a second time.
     """
-    evidence = [F.expr(f"if(problem IS NULL, NULL, {column}) AS faulty_{column}") for column in EVIDENCE]
-    with cached(count_by(checked, *keys, "rejection", *evidence), eager=True) as groups:
-        faulty = groups.where("faulty_problem IS NOT NULL")
-        yield Tally(
-            counts=accepted(groups).groupBy(*keys).agg(*sums()),
-            problems=faulty.selectExpr(*(f"faulty_{column} AS {column}" for column in EVIDENCE)),
-        )
+    evidence = {f"faulty_{column}": F.expr(f"if(problem IS NULL, NULL, {column})") for column in EVIDENCE}
+    by_group, by_split = [*keys, "rejection", "is_header", *evidence], ["split_file", "split_start"]
+    lines = with_counters(checked).withColumns({**evidence, "split_file": F.col("file")})
+    sets = lines.groupingSets([by_group, by_split], *by_group, *by_split)
+    both = cut_lineage(sets.agg(*sums(), F.max("place").alias("last_place")))
+
+    counted = both.where("split_file IS NOT NULL")
+    splits = with_lines_before(counted.selectExpr("split_file AS file", "split_start", "total AS lines", "last_place"))
+    if header_lines > 1 and not splits.where(f"lines_before BETWEEN 1 AND {header_lines - 1}").isEmpty():
+        raise ValueError("a header reaches beyond its file's first split; raise spark.sql.files.maxPartitionBytes")
+    groups = both.where("NOT is_header")
+    faulty = groups.where("faulty_problem IS NOT NULL").selectExpr(*(f"faulty_{own} AS {own}" for own in EVIDENCE))
+    return Tally(
+        counts=accepted(groups).groupBy(*keys).agg(*sums()),
+        problems=with_line_no(faulty, splits).select("file", "line_no", "problem", "line_text"),
+    )

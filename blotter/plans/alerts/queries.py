@@ -5,20 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.counters import COUNTERS, above
+from blotter.functions.counters import COUNTERS, above, sums
 from blotter.functions.messages import ALERT, CROSSING
 from blotter.functions.times import Windows
 from blotter.operators.lateness import late
 from blotter.operators.messages import readable
 from blotter.operators.running import Blocks
 from blotter.operators.statistics import ANOMALY_COLUMNS, WINDOW_KEYS, window_stats, with_bounds_as_text
-from blotter.plans.restart import InterruptedTopic
+from blotter.plans.restart import is_before, stop_offset
 from blotter.sources.capture import Capture
 from blotter.sources.inputs import Feed
+from blotter.sources.topics import create_topic
 from blotter.storage import new_work_folder
 from blotter.streaming.alerts import AlertRule, AlertStream, Clock, Notify, WindowAlerts
 from blotter.streaming.job import reset
 
+PARTITIONS = 8
+
 
 def district_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four counters and the share of index crimes per district and week, late incidents included."""
@@ -37,7 +40,7 @@ def late_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The district weeks that the alert stream finds above 40 percent index crimes in the end."""
-    alerts = _watch(spark, Capture(spark, data_dir).feed(), AlertRule(notify=Notify.BATCH), new_work_folder(spark))
+    alerts = _watch(spark, Capture(spark, data_dir).feed(), AlertRule(), new_work_folder(spark))
     return with_bounds_as_text(alerts.anomalies()).select(*ANOMALY_COLUMNS)
 
 
@@ -78,13 +81,11 @@ def alert_raise_clear_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def alerts_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each district week's counts after a stop and restart in mid-week, with the alerts of either run."""
     capture, work = Capture(spark, data_dir), new_work_folder(spark)
-    topic = InterruptedTopic(capture, f"{work}/lines")
-    feed = Feed(topic.address, capture.path("code_lines"))
-    _watch(spark, feed, AlertRule(), work)
-    topic.deliver_rest()
-    alerts = _watch(spark, feed, AlertRule(), work)
+    stop = stop_offset(capture)
+    _watch(spark, capture.feed(until=stop), AlertRule(), work)
+    alerts = _watch(spark, capture.feed(), AlertRule(), work)
 
-    runs = {"alerts_before": topic.is_before_stop, "alerts_after": ~topic.is_before_stop}
+    runs = {"alerts_before": is_before(stop), "alerts_after": ~is_before(stop)}
     published = readable(alerts.output.read(), ALERT).groupBy(*WINDOW_KEYS)
     sent = _with_typed_start(published.agg(*(F.count_if(in_run).alias(name) for name, in_run in runs.items())))
     weeks = alerts.all_windows().select(*WINDOW_KEYS, "total", "index_crimes")
@@ -100,6 +101,30 @@ def reset_and_reprocess_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.anomalies().select(*ANOMALY_COLUMNS)
 
 
+def partitioned_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each district week's kept and late incidents when the topic has eight partitions that deliver unevenly.
+
+    A message's partition goes by the last character of its key. Half of the partitions run far ahead before a stop.
+    """
+    capture, work = Capture(spark, data_dir), new_work_folder(spark)
+    feed = Feed(f"{work}/lines?partitions={PARTITIONS}", capture.path("code_lines"))
+    spread = capture.messages().withColumn("partition", F.expr(f"coalesce(ascii(right(msg_key, 1)), 0) % {PARTITIONS}"))
+    is_early = is_before(stop_offset(capture)) | (F.col("partition") % 2 == 0)
+    for delivery, arriving in {"first": is_early, "second": ~is_early}.items():
+        create_topic(spark, feed.topic).publish(spread.where(arriving), delivery)
+        alerts = AlertStream(spark, feed, f"{work}/alerts", f"{work}/state", late_output=f"{work}/late").run().alerts
+
+    figures = ("total", "index_crimes", "late")
+    parts = (
+        alerts.open.read()
+        .selectExpr(*WINDOW_KEYS, "total", "index_crimes", "0L AS late", "false AS closed")
+        .union(alerts.closed.read().selectExpr(*WINDOW_KEYS, "total", "index_crimes", "0L", "true"))
+        .union(alerts.late.read().select(*WINDOW_KEYS, *map(F.lit, (0, 0, 1)), alerts.has_ended()))
+    )
+    weeks = parts.groupBy(*WINDOW_KEYS, "closed").agg(*sums(figures))
+    return weeks.select(*WINDOW_KEYS, *figures, above(alerts.rule.threshold).alias("anomalous"), "closed")
+
+
 def _watch(spark: SparkSession, feed: Feed, rule: AlertRule, work: str) -> WindowAlerts:
     return AlertStream(spark, feed, f"{work}/alerts", f"{work}/state", rule).run().alerts
 

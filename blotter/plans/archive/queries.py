@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.jobs.archive import IncidentRegister
+from blotter.jobs.export import export_archive
+from blotter.operators.files import with_send_no
 from blotter.reports import anomalies, duplicates, places, summaries
 from blotter.sources.capture import Capture
-from blotter.storage import new_work_folder
+from blotter.storage import cut_lineage, new_work_folder
 
 
 def archive_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +21,15 @@ def archive_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return register.current()
 
 
+def archive_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that a replay would send from the archive's export as feed files, with their positions as numbers."""
+    folder = export_archive(Capture(spark, data_dir).archive(), new_work_folder(spark))
+    position = (f"try_cast(split_part(line_text, ',', {at}) AS double)" for at in (8, 9))
+    with folder.numbered(spark) as sent:
+        lines = with_send_no(*sent).selectExpr("send_no", "substring_index(line_text, ',', 7)", *position)
+        return cut_lineage(lines.toDF("send_no", "line_start", "latitude", "longitude"))
+
+
 def anomaly_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of consecutive anomalous weeks, which tell lasting trouble from single spikes."""
     return anomalies.streaks(_with_district(spark, data_dir))

@@ -7,6 +7,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib.resources import files
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,9 +29,12 @@ def all_queries() -> dict[str, Query]:
 
 
 def definition(query: Query) -> str | None:
-    """DuckDB SQL, over views named after the capture's tables, for a query's result; none for an estimate."""
-    own = files(query.__module__.rpartition(".")[0]) / f"{query.__name__}.sql"
-    return with_terms(own.read_text(encoding="utf-8")) if own.is_file() else None
+    """DuckDB SQL, over views named after the tables, for a query's result; none if there is no such file."""
+    own = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
+    if not own.is_file():
+        return None
+    sql = own.read_text(encoding="utf-8")
+    return with_terms(sql) if query.__module__.startswith(plans.__name__) else sql
 
 
 def with_terms(sql: str) -> str:

@@ -8,22 +8,25 @@ from pyspark.sql import functions as F
 from blotter.reports import codes
 from blotter.sources.capture import Capture
 from blotter.sources.codes import lines_left_out, load_codes
+from blotter.sources.restore import with_captured_numbers
 from blotter.sources.tables import write_table
 from blotter.storage import Location, new_work_folder
 
 
 def code_list_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The code list as the jobs load it from the text file, by cutting lines at every comma."""
-    return load_codes(spark, Capture(spark, data_dir).restore_code_file(Location(spark, new_work_folder(spark))))
+    capture = Capture(spark, data_dir)
+    return _as_captured(load_codes(spark, capture.restore_code_file(Location(spark, new_work_folder(spark)))), capture)
 
 
 def code_list_load_quoted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The code list read as proper CSV, marking the codes ``recovered`` that way; unusable lines are reported."""
-    work = new_work_folder(spark)
-    code_file = Capture(spark, data_dir).restore_code_file(Location(spark, work))
+    capture, work = Capture(spark, data_dir), new_work_folder(spark)
+    code_file = capture.restore_code_file(Location(spark, work))
     write_table(lines_left_out(spark, code_file, quoted=True), f"{work}/left_out")
     plain = load_codes(spark, code_file).select("offense_code", F.lit(False).alias("recovered"))
-    return load_codes(spark, code_file, quoted=True).join(plain, "offense_code", "left").fillna({"recovered": True})
+    quoted = _as_captured(load_codes(spark, code_file, quoted=True), capture)
+    return quoted.join(plain, "offense_code", "left").fillna({"recovered": True})
 
 
 def unlisted_code_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,3 +45,8 @@ def quoted_code_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly figures that would change if the code file were read as proper CSV."""
     capture = Capture(spark, data_dir)
     return codes.restatement(capture.topic_incidents(), capture.codes(), capture.codes(quoted=True))
+
+
+def _as_captured(code_list: DataFrame, capture: Capture) -> DataFrame:
+    entries, lines = (rows.withColumn("file_name", F.lit("codes")) for rows in (code_list, capture.table("code_lines")))
+    return with_captured_numbers(entries, lines).drop("file_name")

@@ -8,32 +8,47 @@ from blotter.functions.counters import COUNTERS
 from blotter.functions.evaluation import latest, named
 from blotter.functions.messages import ALERT, STATS
 from blotter.jobs.backfill import backfill_anomalies, backfill_stats
-from blotter.jobs.replay import replay_folder, with_origin
+from blotter.jobs.replay import FolderReplay, replay_folder, with_origin
 from blotter.operators.joins import broadcast_if_small
 from blotter.operators.messages import readable
 from blotter.operators.statistics import ANOMALY_COLUMNS, STATS_KEYS, WINDOW_KEYS
 from blotter.sources.capture import Capture
 from blotter.sources.inputs import Export, Feed
-from blotter.sources.restore import RestoredFolder
+from blotter.sources.restore import restore_files, with_captured_numbers
 from blotter.sources.topics import KAFKA_SCHEME, create_topic, open_topic
 from blotter.storage import Location, cut_lineage, new_work_folder, scratch_folder
 from blotter.streaming.alerts import AlertStream
 from blotter.streaming.application import Application
 from blotter.streaming.ingest import FolderIngest
 
-# The session settings for ``live_broker_job``: a Kafka broker as host:port, and the partitions of its new topics.
+# The session settings for ``live_broker_job``: a Kafka broker as host:port[?option=value],
+# and the partitions of its new topics, by default one for each core.
 BROKER_SETTING = "spark.blotter.broker"
 PARTITIONS_SETTING = "spark.blotter.broker.partitions"
 
 
 def folder_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that replaying the folder puts on the input topic, with their place in the send order."""
-    topic = f"{new_work_folder(spark)}/lines"
-    _replay(Capture(spark, data_dir), topic)
-    sent = with_origin(open_topic(spark, topic).read())
+    capture, topic = Capture(spark, data_dir), f"{new_work_folder(spark)}/lines"
+    _replay(capture, topic)
+    sent = _with_captured_origin(open_topic(spark, topic).read(), capture)
     return sent.selectExpr("file_name", "line_no", "msg_offset AS send_no", "msg_key", "msg_value")
 
 
+def paced_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file of any name, which run sent it and what arrived, when a replay stops halfway and is run twice more."""
+    capture, work = Capture(spark, data_dir), new_work_folder(spark)
+    topic = create_topic(spark, f"{work}/lines")
+    with scratch_folder(spark) as scratch:
+        folder = capture.restore_incident_files(scratch, pattern="*")
+        for max_files in ((folder.files(spark).count() + 1) // 2, None, None):
+            replay = FolderReplay(spark, folder, f"{work}/lines", f"{work}/state")
+            replay.run(max_files=max_files)
+    figures = named(sent="count(*)", key_sum="sum(bigint(msg_key))", first_send_no="min(msg_offset)")
+    arrived = with_origin(topic.read()).groupBy("file_name").agg(*figures)
+    return replay.taken().join(arrived, "file_name", "left").fillna({"sent": 0, "key_sum": 0})
+
+
 def folder_to_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly statistics table, backfilled from the whole folder."""
     with Capture(spark, data_dir).restored_export() as export:
@@ -56,7 +71,7 @@ def replay_to_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     last = ("total", "index_crimes")
     alerts = readable(job.alerts.output.read(), ALERT).groupBy(*WINDOW_KEYS)
     weeks = cut_lineage(alerts.agg(*named(alerts="count(*)", msg_offset="min(msg_offset)"), *latest(*last)))
-    first_lines = with_origin(open_topic(spark, feed.topic).read().join(broadcast_if_small(weeks), "msg_offset"))
+    first_lines = _with_captured_origin(job.topic.read().join(broadcast_if_small(weeks), "msg_offset"), capture)
     return first_lines.selectExpr(*WINDOW_KEYS, "alerts", "file_name AS first_file", "line_no AS first_line_no", *last)
 
 
@@ -65,10 +80,8 @@ def incremental_folder_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     capture, work = Capture(spark, data_dir), new_work_folder(spark)
     lines = capture.table("incident_files")
     with scratch_folder(spark) as scratch:
-        folder = RestoredFolder(scratch, lines)
-        export = Export(folder.path, capture.path("code_lines"))
         for arriving in ("xxhash64(file_name) < 0", "xxhash64(file_name) >= 0"):
-            folder.add(lines.where(arriving))
+            export = Export(restore_files(scratch, lines.where(arriving)), capture.path("code_lines"))
             job = FolderIngest(spark, export, f"{work}/stats", f"{work}/state").run()
     return job.current()
 
@@ -93,7 +106,9 @@ def live_broker_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def _new_topic(work: Location, name: str) -> str:
     settings = work.spark.conf
     if broker := settings.get(BROKER_SETTING, None):
-        return f"{KAFKA_SCHEME}{broker}/{work.name}-{name}?partitions={settings.get(PARTITIONS_SETTING, '1')}"
+        partitions = settings.get(PARTITIONS_SETTING, None) or work.spark.sparkContext.defaultParallelism
+        servers, _, options = broker.partition("?")
+        return f"{KAFKA_SCHEME}{servers}/{work.name}-{name}?partitions={partitions}&{options}"
     return (work / name).path
 
 
@@ -101,3 +116,7 @@ def _replay(capture: Capture, topic: str) -> None:
     create_topic(capture.spark, topic)
     with scratch_folder(capture.spark) as scratch:
         replay_folder(capture.spark, capture.restore_incident_files(scratch), topic)
+
+
+def _with_captured_origin(replayed: DataFrame, capture: Capture) -> DataFrame:
+    return with_captured_numbers(with_origin(replayed), capture.table("incident_files"))

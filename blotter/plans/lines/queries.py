@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from blotter.functions.messages import event_time_header
 from blotter.jobs.readback import quarantine_rejected
 from blotter.operators.incidents import parse_incidents
+from blotter.plans.restart import is_before, stop_offset
 from blotter.sources.capture import Capture
+from blotter.sources.topics import create_topic
 from blotter.storage import new_work_folder
+from blotter.streaming.follow import TopicLog
+from blotter.streaming.history import CorrectionHistory
 from blotter.streaming.incidents import EnrichStream
 from blotter.streaming.repeats import RepeatFilter
 
@@ -49,3 +53,22 @@ def repeated_line_filter_stream(spark: SparkSession, data_dir: str) -> DataFrame
     work = new_work_folder(spark)
     job = RepeatFilter(spark, Capture(spark, data_dir).path("incident_topic"), f"{work}/lines", f"{work}/state").run()
     return job.output.read().select("msg_offset", "msg_key", "msg_value", "broker_ts")
+
+
+def input_topic_follow_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored log of the input topic, of which a part is there at the start and the rest arrives while it runs."""
+    capture, work = Capture(spark, data_dir), new_work_folder(spark)
+    topic, is_backlog = create_topic(spark, f"{work}/lines"), is_before(stop_offset(capture))
+    topic.publish(capture.messages().where(is_backlog), "backlog")
+    job = TopicLog(spark, f"{work}/lines", f"{work}/log", f"{work}/state")
+    with job.following(interval_seconds=0.1) as query:
+        query.processAllAvailable()
+        topic.publish(capture.messages().where(~is_backlog), "live")
+        query.processAllAvailable()
+    return job.messages()
+
+
+def correction_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every incident in the input topic, so that corrections and downgrades can be audited."""
+    work = new_work_folder(spark)
+    return CorrectionHistory(spark, Capture(spark, data_dir).feed(), f"{work}/history", f"{work}/state").run().history()

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.functions.counters import COUNTERS
 from blotter.functions.evaluation import latest, named
 from blotter.functions.messages import ALERT, STATS
+from blotter.jobs.repair import RepairableStats
 from blotter.operators.messages import decode, readable
 from blotter.operators.statistics import STATS_KEYS
-from blotter.plans.restart import InterruptedTopic
+from blotter.plans.restart import stop_offset
 from blotter.sources.capture import Capture
-from blotter.sources.inputs import Feed
 from blotter.storage import new_work_folder
 from blotter.streaming.application import Application
 from blotter.streaming.corrections import CorrectedStatsStream
@@ -47,14 +47,11 @@ def stats_update_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stats_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics after a stop for installing the revised code file, beside each total at the stop."""
     capture, work = Capture(spark, data_dir), new_work_folder(spark)
-    topic = InterruptedTopic(capture, f"{work}/lines")
-
-    def run_with(code_file: str) -> StatsStream:
-        return StatsStream(spark, Feed(topic.address, capture.path(code_file)), f"{work}/stats", f"{work}/state").run()
-
-    at_stop = run_with("code_lines").current()
-    topic.deliver_rest()
-    return _beside_total(run_with("code_lines_revised").current(), at_stop, "total_before_stop")
+    at_stop, in_the_end = (
+        StatsStream(spark, feed, f"{work}/stats", f"{work}/state").run().current()
+        for feed in (capture.feed(until=stop_offset(capture)), capture.feed("code_lines_revised"))
+    )
+    return _beside_total(in_the_end, at_stop, "total_before_stop")
 
 
 def stats_restore_and_continue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +69,14 @@ def corrected_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.current()
 
 
+def quarantine_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statistics after the quarantined lines with wrong separators or date formats have been mended."""
+    capture, job = Capture(spark, data_dir), RepairableStats(spark, new_work_folder(spark))
+    job.count(capture.messages(), capture.codes())
+    job.repair(capture.codes())
+    return job.stats.read()
+
+
 def _beside_total(stats: DataFrame, earlier: DataFrame, name: str) -> DataFrame:
     totals = earlier.selectExpr(*STATS_KEYS, f"total AS {name}")
     return stats.join(totals, list(STATS_KEYS), "left").fillna({name: 0})

@@ -9,7 +9,7 @@ from blotter.functions.evaluation import named
 from blotter.functions.lines import line_key, matches_pattern
 from blotter.functions.times import HOUR_MS, WEEKS, Windows, utc_date
 from blotter.operators.files import EXPORT_PATTERN
-from blotter.operators.incidents import check_lines, dated, parse_incidents
+from blotter.operators.incidents import accepted, check_lines, dated
 from blotter.operators.lateness import is_late, window_closings, with_closing
 from blotter.storage import cut_lineage
 
@@ -48,11 +48,14 @@ def file_manifest(lines: DataFrame, pattern: str = EXPORT_PATTERN) -> DataFrame:
 def daily_quality(messages: DataFrame, codes: DataFrame, windows: Windows = WEEKS) -> DataFrame:
     """Per UTC day of arrival, how many messages were rejected, undated, unlisted, late or repeated.
 
-    A day's repeats are its incidents less the lines first seen on it, so no line is joined to its copies.
+    The topic is read and parsed once; of each line only a few columns and its SHA-256 are kept. A day's
+    repeats are its incidents less the lines first seen on it, so no line is joined to its copies.
     """
-    by_day = messages.withColumn("day", utc_date("broker_ts"))
-    checked = check_lines(by_day).withColumn("window_start", windows.start("event_ts"))
-    flagged = with_closing(checked, window_closings(checked, windows)).join(codes, "offense_code", "left")
+    checked = check_lines(messages).withColumns({"day": utc_date("broker_ts"), "line": F.unhex(F.sha2("msg_value", 256))})
+    kept = ("msg_offset", "day", "line", "rejection", "event_ts", "category")
+    checked = cut_lineage(checked.join(codes, "offense_code", "left").select(*kept))
+    closings = cut_lineage(window_closings(checked, windows))
+    flagged = with_closing(checked.withColumn("window_start", windows.start("event_ts")), closings)
     days = flagged.groupBy("day").agg(
         *named(
             messages="count(*)",
@@ -63,8 +66,8 @@ def daily_quality(messages: DataFrame, codes: DataFrame, windows: Windows = WEEK
         ),
         F.count_if(is_late()).alias("late"),
     )
-    first_seen = by_day.groupBy("msg_value").agg(*named(day="min_by(day, msg_offset)"))
-    new_lines = parse_incidents(first_seen).groupBy("day").agg(*named(new_lines="count(*)"))
+    first_seen = accepted(checked).groupBy("line").agg(*named(day="min_by(day, msg_offset)"))
+    new_lines = first_seen.groupBy("day").agg(*named(new_lines="count(*)"))
     repeated = named(repeated="incidents - coalesce(new_lines, 0)")
     return days.join(new_lines, "day", "left").select(*days.columns, *repeated)
 

@@ -14,6 +14,7 @@ from blotter.operators.alerts import counts_so_far
 from blotter.operators.lateness import is_late, on_time, window_closings, with_closing
 from blotter.operators.running import Blocks
 from blotter.operators.statistics import WINDOW_KEYS, count_by, in_windows
+from blotter.storage import cut_lineage
 
 
 def _each(values: Sequence[float]) -> Column:
@@ -92,7 +93,7 @@ def grace_sweep(
     graces = {f"closed_after_{hours}": hours for hours in grace_hours}
     side_by_side = {name: f"min(closed_by) FILTER (WHERE grace_hours = {hours})" for name, hours in graces.items()}
     closings = window_closings(incidents, windows, grace_hours=grace_hours).groupBy("window_start")
-    timed = with_closing(in_windows(incidents, windows), closings.agg(*named(**side_by_side)))
+    timed = with_closing(in_windows(incidents, windows), cut_lineage(closings.agg(*named(**side_by_side))))
     outcomes = (
         F.struct(
             F.lit(hours).alias("grace_hours"),

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -19,6 +21,11 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Per session, setting and value: how many blocks hold it just now, and what it was before the first of them.
+_holders: Counter[tuple] = Counter()
+_previous: dict[tuple, str | None] = {}
+_settings_lock = Lock()
+
 
 def build_session(name: str, master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session; without ``master`` the one given to ``spark-submit`` applies.
@@ -35,16 +42,37 @@ def is_local(spark: SparkSession) -> bool:
 
 
 @contextmanager
-def defaults(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """For the length of a block, give these values to the settings that the user has not set."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, str(settings[name]))
+def defaults(spark: SparkSession, settings: Mapping[str, object], insist: bool = False) -> Iterator[None]:
+    """For the length of a block, give these values to the settings that the user has not set, or ``insist`` on them.
+
+    Blocks may overlap in several threads: a setting goes back only when the last block that wants it ends.
+    """
+    with ExitStack() as stack:
+        for name, value in settings.items():
+            stack.enter_context(_held(spark, name, str(value), insist))
+        yield
+
+
+@contextmanager
+def _held(spark: SparkSession, name: str, value: str, insist: bool) -> Iterator[None]:
+    key = (spark._jsparkSession.hashCode(), name, value)
+    with _settings_lock:
+        if not _holders[key]:
+            _previous[key] = spark.conf.get(name, None)
+            if insist or _previous[key] is None:
+                spark.conf.set(name, value)
+        _holders[key] += 1
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _settings_lock:
+            _holders[key] -= 1
+            if not _holders[key]:
+                del _holders[key]
+                if (previous := _previous.pop(key)) is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, previous)
 
 
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:

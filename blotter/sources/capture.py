@@ -7,13 +7,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.operators.files import sent_lines
+from blotter.operators.files import EXPORT_PATTERN, sent_lines
 from blotter.operators.incidents import timed_incidents, with_category
 from blotter.session import together
 from blotter.sources.codes import load_codes
-from blotter.sources.files import LINES_SCHEMA
+from blotter.sources.files import LINES_SCHEMA, TextFolder
 from blotter.sources.inputs import Export, Feed
-from blotter.sources.restore import restore_files, restore_small_file
+from blotter.sources.restore import restore_file, restore_files
 from blotter.sources.topics import MESSAGE_SCHEMA
 from blotter.storage import Location, scratch_folder
 
@@ -77,17 +77,17 @@ class Capture:
         """Incidents with their category and index flag by the current code list."""
         return with_category(incidents, self.codes())
 
-    def feed(self, codes: str = "code_lines") -> Feed:
-        """The input topic with one edition of the code file, for a stream job."""
-        return Feed(self.path("incident_topic"), self.path(codes))
+    def feed(self, codes: str = "code_lines", until: int | None = None) -> Feed:
+        """The input topic, all of it or up to an offset, with one edition of the code file, for a stream job."""
+        return Feed(self.path("incident_topic"), self.path(codes), until=until)
 
-    def restore_incident_files(self, folder: Location) -> str:
-        """Write the exported files out again below a folder, and return the path to read them from."""
-        return restore_files(folder / "incidents", self.table("incident_files"))
+    def restore_incident_files(self, folder: Location, pattern: str = EXPORT_PATTERN) -> TextFolder:
+        """Write the exported files whose names match out again below a folder."""
+        return restore_files(folder / "incidents", self.table("incident_files"), pattern)
 
     def restore_code_file(self, folder: Location) -> str:
         """Write the code file out again below a folder, and return its path."""
-        return restore_small_file(folder / "codes", self.table("code_lines"), "codes.csv")
+        return restore_file(folder / "codes", self.table("code_lines"), "codes.csv")
 
     @contextmanager
     def restored_export(self) -> Iterator[Export]:

@@ -1,48 +1,66 @@
-"""Loading the offense code file."""
+"""Loading the offense code file: a text file, or a Parquet table of its numbered lines."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.codes import code_list, unusable_code_lines
-from blotter.sources.files import read_small_file
-from blotter.storage import Location
+from blotter.operators.incidents import LARGE_LIST
+from blotter.sources.files import TextFolder
+from blotter.storage import Location, cut_lineage
 
-# A code file up to this size is sent to every executor; a larger one is joined by shuffling.
+# A code file up to this size is read by one task and sent to every executor. A larger one is read in splits.
 SMALL_FILE_BYTES = 4 * 1024 * 1024
 
+LINE_BREAK = r"\r\n|\n|\r"
+
 
 def load_codes(spark: SparkSession, code_file: str, quoted: bool = False) -> DataFrame:
     """The code list in a file, ready to be joined to incidents. ``quoted`` reads the file as proper CSV."""
-    location = Location(spark, code_file).existing()
-    lines = read_small_file(spark, location.path)
-    if location.size() > SMALL_FILE_BYTES:
-        return code_list(lines, quoted)
-    return F.broadcast(code_list(lines.coalesce(1), quoted))
+    file = Location(spark, code_file).existing()
+    if file.size() > SMALL_FILE_BYTES:
+        return cut_lineage(code_list(_numbered_lines(file), quoted)).withMetadata("offense_code", LARGE_LIST)
+    return F.broadcast(code_list(_numbered_lines(file).coalesce(1), quoted))
 
 
 def lines_left_out(spark: SparkSession, code_file: str, quoted: bool = False) -> DataFrame:
     """The lines of a code file from which ``load_codes`` gets no entry."""
-    return unusable_code_lines(read_small_file(spark, Location(spark, code_file).existing().path), quoted)
+    return unusable_code_lines(_numbered_lines(Location(spark, code_file).existing()), quoted)
 
 
 class CodeEditions:
-    """Numbered copies of a code file, so that editing the original never affects a stream under way."""
+    """A copy of every edition of a code file, so that editing the original never affects a stream under way."""
 
     def __init__(self, folder: Location, code_file: str, quoted: bool = False):
         self.folder = folder
         self.original = Location(folder.spark, code_file)
         self.quoted = quoted
 
-    def install(self) -> None:
-        """Copy the file as it is now."""
-        name = f"{len(self.folder.names()):09d}-{'quoted' if self.quoted else 'plain'}"
-        with (self.folder / name).appearing_whole() as hidden:
-            self.original.existing().copy_to(hidden / self.original.name)
-
-    def installed(self) -> DataFrame:
-        """The code list in the latest copy."""
-        edition = self.folder / self.folder.names()[-1]
-        (file,) = edition.names()
-        return load_codes(self.folder.spark, (edition / file).path, quoted=edition.name.endswith("quoted"))
+    def install(self) -> str:
+        """Copy the file unless it is unchanged, and return the name of its edition."""
+        state = self.original.existing().uri(), self.original.size(), self.original.modified()
+        edition = f"{hashlib.sha256(repr(state).encode()).hexdigest()[:16]}-{'quoted' if self.quoted else 'plain'}"
+        if not (self.folder / edition).exists():
+            with (self.folder / edition).appearing_whole() as hidden:
+                self.original.copy_to(hidden / self.original.name)
+        return edition
+
+    def load(self, edition: str) -> DataFrame:
+        """The code list of an installed edition."""
+        (file,) = (self.folder / edition).names()
+        return load_codes(self.folder.spark, (self.folder / edition / file).path, quoted=edition.endswith("quoted"))
+
+
+def _numbered_lines(file: Location) -> DataFrame:
+    spark = file.spark
+    if file.name.endswith(".parquet"):
+        return spark.read.schema("line_no bigint, line_text string").parquet(file.path)
+    if file.size() > SMALL_FILE_BYTES:
+        with TextFolder(file.path, pattern="*", header_lines=0).numbered(spark) as sent:
+            return cut_lineage(sent.lines.drop("file_name"))
+    lines = F.split(F.regexp_replace("value", rf"(?:{LINE_BREAK})\z", ""), LINE_BREAK)
+    numbered = spark.read.text(file.path, wholetext=True).select(F.posexplode(lines).alias("before", "line_text"))
+    return numbered.selectExpr("before + 1L AS line_no", "line_text")

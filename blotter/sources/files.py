@@ -1,159 +1,113 @@
-"""Folders of exported files, read as numbered lines.
-
-Both kinds of source give ``LINES_SCHEMA``, with ``line_no`` counting from 1 in each file.
-"""
+"""Folders of exported files, read in parallel splits as lines that know their place."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager, nullcontext
-from typing import NamedTuple, Protocol
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from typing import NamedTuple
+from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.files import EXPORT_PATTERN, check_header_lines, file_sizes, sent_lines, without_headers
-from blotter.operators.joins import PER_FILE_ALLOWANCE, broadcast_if_small
+from blotter.functions.evaluation import named
+from blotter.operators.files import EXPORT_PATTERN, SPLIT, check_header_lines, with_line_no, with_lines_before
 from blotter.session import defaults
-from blotter.sources.tables import ANY_AGE, stream_parquet
-from blotter.storage import Location, cached
+from blotter.sources.tables import ANY_AGE
+from blotter.storage import Location, cut_lineage
 
 LINES_SCHEMA = "file_name string, line_no bigint, line_text string"
+LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-# A file ``NAME`` may go on in ``NAME.piece-000000001`` and so forth, which lets many tasks write it.
-# All its pieces must be read in the same batch.
-PIECE_MARK = ".piece-"
-PIECE_DIGITS = 9
-PIECE_SUFFIX = rf"{re.escape(PIECE_MARK)}[0-9]{{{PIECE_DIGITS}}}\z"
-
-LINE_BREAK = r"\r\n|\n|\r"
-
-SPLIT = ["path", "split_start"]
+# If opening a file is this costly, Spark gives every split a task of its own, and a task's row ids count its lines.
+ONE_SPLIT_PER_TASK = {"spark.sql.files.openCostInBytes": 1 << 36, "spark.sql.files.maxPartitionNum": (1 << 31) - 1}
+ROW_IN_TASK = f"monotonically_increasing_id() & {(1 << 33) - 1}"
 
 
 class SentLines(NamedTuple):
-    """The lines after the headers of the chosen files, and their ``file_sizes``."""
+    """The numbered lines after the headers of the chosen files, and their ``file_sizes``."""
 
     lines: DataFrame
     sizes: DataFrame
 
 
-class LineSource(Protocol):
-    def read(self) -> AbstractContextManager[SentLines]:
-        """The lines of all matching files, for use within the block."""
-
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """Whole files as they arrive, each once. Pass each micro-batch to ``read_batch``."""
-
-    def read_batch(self, batch: DataFrame) -> AbstractContextManager[SentLines]:
-        """The lines of one micro-batch of ``stream``, for use within the block."""
+def escape_name(name: str) -> str:
+    """A name that every file system takes and none hides: percent-encoded, and after a ``%`` if need be."""
+    return re.sub(r"^(?=[._]|$)", "%", quote(name, safe=""))
 
 
+@dataclass(frozen=True)
 class TextFolder:
-    """The text files in a folder whose names match a pattern.
+    """The text files in a folder whose whole names match a pattern, each beginning with ``header_lines``.
 
-    Files of any size are read in parallel splits, and their lines are numbered without a shuffle.
-    Spark's CSV reader would not do: it drops blank lines and can skip only a one-line header.
+    As everywhere in Hadoop, names that begin with a dot or an underscore are hidden. In an ``escaped`` folder
+    the files are stored under their ``escape_name``. Spark's CSV reader would not do: it drops blank lines.
     """
 
-    def __init__(self, spark: SparkSession, path: str, pattern: str = EXPORT_PATTERN, header_lines: int = 1):
-        self.spark = spark
-        self.location = Location(spark, path)
-        self.header_lines = header_lines
-        self._glob = re.sub(r"([\\?\[\]{}])", r"\\\1", pattern) + f"{{,{PIECE_MARK}{'[0-9]' * PIECE_DIGITS}}}"
+    path: str
+    pattern: str = EXPORT_PATTERN
+    header_lines: int = 1
+    escaped: bool = False
+
+    def __post_init__(self) -> None:
+        check_header_lines(self.header_lines)
+
+    def file_name(self, file: str = "file") -> Column:
+        """The name of a ``file``, which is how Spark spells it in a URI."""
+        stored = f"url_decode(replace({file}, '+', '%2B'))"
+        return F.expr(f"url_decode(regexp_replace({stored}, '^%(?=[._]|$)', ''))" if self.escaped else stored)
 
-    def read(self) -> AbstractContextManager[SentLines]:
-        text = self.spark.read.text(self.location.existing().path, pathGlobFilter=self._glob)
-        return self.read_batch(_with_split(text))
+    def files(self, spark: SparkSession) -> DataFrame:
+        """``file`` and ``file_name`` of the matching files that are not empty. No content is read."""
+        listed = spark.read.format("binaryFile").load(self._existing(spark), pathGlobFilter=self._glob())
+        return listed.selectExpr("_metadata.file_name AS file").withColumn("file_name", self.file_name())
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        reader = self.spark.readStream.option("maxFileAge", ANY_AGE)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return _with_split(reader.text(self.location.existing().path, pathGlobFilter=self._glob))
+    def arrivals(self, spark: SparkSession, files_per_batch: int) -> DataFrame:
+        """A stream with the ``file`` of each matching file, once, as it arrives."""
+        reader = spark.readStream.format("binaryFile").options(maxFileAge=ANY_AGE, maxFilesPerTrigger=files_per_batch)
+        listed = reader.schema(LISTING_SCHEMA).load(self._existing(spark), pathGlobFilter=self._glob())
+        return listed.selectExpr("_metadata.file_name AS file")
 
     @contextmanager
-    def read_batch(self, batch: DataFrame) -> Iterator[SentLines]:
-        """Number lines by counting each split and adding up the counts of the splits before it.
+    def scan(self, spark: SparkSession, files: Sequence[str] | None = None) -> Iterator[DataFrame]:
+        """All lines of the given or of all matching files, for use within the block.
 
-        Row ids are consecutive within a split, and the same in every scan of the same splits.
+        A ``line_text`` comes with its ``file``, ``split_start``, its ``place`` in that split, counted
+        from 1, and whether it ``is_header``. None of this takes a second reading or a shuffle.
         """
-        rows = batch.withColumn("row_id", F.monotonically_increasing_id())
-        counted = rows.groupBy(SPLIT).agg(F.expr("count(*) AS lines"), F.expr("max(row_id) AS last_row_id"))
-        up_to_here = Window.partitionBy("file_name").orderBy(SPLIT)
-        named = counted.withColumn("file_name", _file_name("path"))
-        has_start = ~F.first("path").over(up_to_here).rlike(PIECE_SUFFIX)
-        torn = F.raise_error(F.concat(F.lit("a piece came without the start of its file: "), "path"))
-        splits = named.withColumn("last_line_no", F.when(has_start, F.sum("lines").over(up_to_here)).otherwise(torn))
-        # Unless this is fixed, each scan cuts its splits by the number of executors that are alive just then.
-        same_splits = {"spark.sql.files.minPartitionNum": self.spark.sparkContext.defaultParallelism}
-        with defaults(self.spark, same_splits), cached(splits):
-            in_split = "last_row_id - row_id BETWEEN 0 AND lines - 1"
-            changed = "raise_error(concat('a file changed while it was being read: ', path))"
-            line_no = f"if({in_split}, last_line_no - (last_row_id - row_id), {changed}) AS line_no"
-            numbered = rows.join(broadcast_if_small(splits, PER_FILE_ALLOWANCE), SPLIT, "left")
-            lines = without_headers(numbered.selectExpr("file_name", line_no, "line_text"), self.header_lines)
-            yield SentLines(lines, self._sizes(splits))
+        with defaults(spark, ONE_SPLIT_PER_TASK, insist=True):
+            lines = spark.read.text(self._existing(spark), pathGlobFilter=self._glob()).selectExpr(
+                "value AS line_text", "_metadata.file_name AS file", "_metadata.file_block_start AS split_start"
+            )
+            if files is not None:
+                lines = lines.where(F.col("file").isin(list(files)))
+            placed = lines.withColumn("place", F.expr(ROW_IN_TASK) + 1)
+            yield placed.withColumn("is_header", F.expr(f"split_start = 0 AND place <= {self.header_lines}"))
+
+    @contextmanager
+    def numbered(self, spark: SparkSession, files: Sequence[str] | None = None) -> Iterator[SentLines]:
+        """The lines after the headers with their ``line_no``, for which the splits are counted first."""
+        with self.scan(spark, files) as lines:
+            counted = lines.groupBy(SPLIT).agg(*named(lines="count(*)", last_place="max(place)"))
+            splits = cut_lineage(with_lines_before(counted).withColumn("file_name", self.file_name()))
+            sent = with_line_no(lines, splits).where(f"line_no > {self.header_lines}")
+            yield SentLines(sent.select("file_name", "line_no", "line_text"), self._sizes(splits))
+
+    def _existing(self, spark: SparkSession) -> str:
+        return Location(spark, self.path).existing().path
+
+    def _glob(self) -> str:
+        if self.escaped:
+            return "{,%}" + quote(self.pattern, safe="*")
+        return re.sub(r"([\\?\[\]{}])", r"\\\1", self.pattern)
 
     def _sizes(self, splits: DataFrame) -> DataFrame:
-        files = splits.groupBy("file_name").agg(F.expr("max(last_line_no) AS last_line_no"))
+        files = splits.groupBy("file_name").agg(F.expr("sum(lines) AS last_line_no"))
         return files.where(f"last_line_no > {self.header_lines}").selectExpr(
             "file_name",
             f"last_line_no - {self.header_lines} AS line_count",
             f"{self.header_lines + 1}L AS first_line_no",
             "last_line_no",
         )
-
-
-class LineTable:
-    """Files that were captured in a Parquet table of ``LINES_SCHEMA``, one row per line."""
-
-    def __init__(self, spark: SparkSession, path: str, pattern: str = EXPORT_PATTERN, header_lines: int = 1):
-        self.spark = spark
-        self.location = Location(spark, path)
-        self.pattern = pattern
-        self.header_lines = header_lines
-
-    def read(self) -> AbstractContextManager[SentLines]:
-        return self.read_batch(self.spark.read.schema(LINES_SCHEMA).parquet(self.location.existing().path))
-
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        if files_per_batch:
-            raise ValueError("a line table cannot be cut into batches of whole files")
-        return stream_parquet(self.location, LINES_SCHEMA)
-
-    def read_batch(self, batch: DataFrame) -> AbstractContextManager[SentLines]:
-        lines = sent_lines(batch, self.pattern, self.header_lines)
-        return nullcontext(SentLines(lines, file_sizes(lines)))
-
-
-def open_lines(spark: SparkSession, path: str, pattern: str = EXPORT_PATTERN, header_lines: int = 1) -> LineSource:
-    """The line table at a path that ends in ``.parquet``, or else the folder of text files there."""
-    check_header_lines(header_lines)
-    return (LineTable if _is_line_table(path) else TextFolder)(spark, path, pattern, header_lines)
-
-
-def read_small_file(spark: SparkSession, path: str) -> DataFrame:
-    """``line_no`` and ``line_text`` of one short file such as the code file, which one task reads whole."""
-    if _is_line_table(path):
-        return spark.read.schema("line_no bigint, line_text string").parquet(path)
-    lines = F.split(F.regexp_replace("value", rf"(?:{LINE_BREAK})\z", ""), LINE_BREAK)
-    numbered = spark.read.text(path, wholetext=True).select(F.posexplode(lines).alias("before", "line_text"))
-    return numbered.selectExpr("before + 1L AS line_no", "line_text")
-
-
-def _is_line_table(path: str) -> bool:
-    return str(path).rstrip("/").endswith(".parquet")
-
-
-def _with_split(text: DataFrame) -> DataFrame:
-    return text.selectExpr(
-        "value AS line_text", "_metadata.file_name AS path", "_metadata.file_block_start AS split_start"
-    )
-
-
-def _file_name(path: str) -> Column:
-    """The name of the file that a URI-encoded name stands for, or is a piece of."""
-    whole = f"regexp_replace({path}, r'{PIECE_SUFFIX}', '')"
-    return F.expr(f"url_decode(replace({whole}, '+', '%2B'))")

@@ -7,30 +7,24 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
-
-from blotter.operators.files import EXPORT_PATTERN
-from blotter.sources.files import LineSource, open_lines
+from blotter.sources.files import TextFolder
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A topic of raw lines."""
+    """A topic of raw lines, read up to but not including the offset ``until``, about ``step_messages`` at a time."""
 
     topic: str
     code_file: str
     quoted: bool = False
+    until: int | None = None
+    step_messages: int | None = None
 
 
 @dataclass(frozen=True)
 class Export:
-    """The files in a folder whose names match a pattern, each without its first ``header_lines``."""
+    """A folder of exported files."""
 
-    folder: str
+    folder: TextFolder
     code_file: str
-    header_lines: int = 1
-    pattern: str = EXPORT_PATTERN
     quoted: bool = False
-
-    def open(self, spark: SparkSession) -> LineSource:
-        return open_lines(spark, self.folder, self.pattern, self.header_lines)

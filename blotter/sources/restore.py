@@ -1,91 +1,67 @@
-"""Laying captured lines out as files again, so that the folder jobs can run on a capture."""
+"""Laying captured lines out as text files again, so that the folder jobs can run on a capture."""
 
 from __future__ import annotations
 
 import uuid
-from pathlib import Path
+from itertools import groupby
+from urllib.parse import unquote, unquote_plus
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.files import file_sizes
-from blotter.session import defaults
-from blotter.sources.files import PIECE_DIGITS, PIECE_MARK
-from blotter.storage import Location
+from blotter.functions.lines import matches_pattern
+from blotter.operators.files import EXPORT_PATTERN, file_sizes, with_rank_in_file
+from blotter.sources.files import TextFolder, escape_name
+from blotter.storage import Location, cut_lineage
 
-# One task writes at most this many lines of a file; a longer file is written in pieces.
-PIECE_LINES = 50_000
+# One task writes at most this many lines of a file. The file system then joins the pieces of a longer one.
+PIECE_LINES = 1_000_000
 
-# Pieces under construction cannot spill, so a task holds only a few and sorts the lines of the others.
-FEW_OPEN_PIECES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 2}
 
-# Names that every file system takes as they are, and that lead nowhere outside the folder.
-PORTABLE_NAME = r"^(?!\.+\z)[A-Za-z0-9._-]{1,200}\z"
+def restore_files(folder: Location, lines: DataFrame, pattern: str = EXPORT_PATTERN) -> TextFolder:
+    """Let the matching files that these lines make up arrive in a folder, each of them whole.
 
-
-class RestoredFolder:
-    """A new folder at ``path`` in which the files of a table of lines arrive.
-
-    They arrive as text files if the executors have the folder mounted and text files can hold the
-    lines faithfully. Otherwise they arrive as a line table, which the jobs read alike.
+    A text file cannot skip a line number. So gaps close up, and a missing first line becomes an empty
+    header; ``with_captured_numbers`` gives lines that were read from the folder their numbers back.
     """
-
-    def __init__(self, parent: Location, all_lines: DataFrame, in_one_piece: bool = False):
-        self.as_text = parent.mounted_path() is not None and _fit_text_files(all_lines, in_one_piece)
-        self.location = parent / ("files" if self.as_text else "files.parquet")
-        self.location.make_folder()
-
-    @property
-    def path(self) -> str:
-        return self.location.path
-
-    def add(self, lines: DataFrame) -> None:
-        """Let the files arrive that these lines make up."""
-        if self.as_text:
-            _write_text_files(lines, self.location.mounted_path())
-        else:
-            lines.write.mode("append").parquet(self.path)
-
-
-def restore_files(parent: Location, lines: DataFrame) -> str:
-    """Lay out the files of a table of lines below a folder, and return the path to read them from."""
-    folder = RestoredFolder(parent, lines)
-    folder.add(lines)
-    return folder.path
-
-
-def restore_small_file(parent: Location, lines: DataFrame, name: str) -> str:
-    """Lay out the numbered lines of a single file below a folder, and return the path to read it from."""
-    named = lines.withColumn("file_name", F.lit(name))
-    folder = RestoredFolder(parent, named, in_one_piece=True)
-    folder.add(named)
-    file = folder.location / name
-    return file.path if file.exists() else folder.path
-
-
-def _fit_text_files(lines: DataFrame, in_one_piece: bool) -> bool:
-    """Whether all names are portable and every file's lines are numbered 1 to n."""
-    name, line_count = F.col("file_name"), F.col("line_count")
-    portable = name.rlike(PORTABLE_NAME) & ~name.contains(PIECE_MARK)
-    fits = portable & F.expr("first_line_no = 1 AND last_line_no = line_count")
-    if in_one_piece:
-        fits &= line_count <= PIECE_LINES
-    return file_sizes(lines).where(~fits).isEmpty()
-
-
-def _write_text_files(lines: DataFrame, folder: str) -> None:
-    # Nested, so that it is shipped by value and executors need not have this package installed.
-    def write(piece: Row) -> None:
-        """Write under a hidden name and rename, so that a repeated task changes nothing.
-
-        Readers drop one byte order mark per piece. Writing one keeps that of a line that begins with it.
-        """
-        suffix = f"{PIECE_MARK}{piece.number:0{PIECE_DIGITS}d}" if piece.number else ""
-        hidden = Path(folder, f"_writing-{uuid.uuid4().hex}")
-        hidden.write_text(piece.text + "\n", encoding="utf-8-sig")
-        hidden.replace(Path(folder, piece.file_name + suffix))
-
-    in_order = "sort_array(collect_list(struct(line_no, line_text))).line_text"
-    pieces = lines.withColumn("number", F.expr(f"(line_no - 1) DIV {PIECE_LINES}")).groupBy("file_name", "number")
-    with defaults(lines.sparkSession, FEW_OPEN_PIECES):
-        pieces.agg(F.array_join(F.expr(in_order), "\n").alias("text")).foreach(write)
+    lines = lines.where(matches_pattern("file_name", pattern) & (F.col("line_no") >= 1))
+    headers = file_sizes(lines).where("first_line_no > 1").selectExpr("file_name", "1L AS line_no", "'' AS line_text")
+    piece = F.expr(f"concat(url_encode(file_name), ',', (line_no - 1) DIV {PIECE_LINES})")
+    pieces = lines.unionByName(headers).withColumn("piece", piece).repartition("piece")
+
+    staging = folder / f"_writing-{uuid.uuid4().hex}"
+    try:
+        in_order = pieces.sortWithinPartitions("piece", "line_no").select("piece", "line_text")
+        in_order.write.option("maxRecordsPerFile", 0).partitionBy("piece").text(staging.path)
+        for name, own in groupby(sorted(staging.matching("piece=*/part-*"), key=_place), key=lambda at: _place(at)[0]):
+            (folder / escape_name(name)).assemble(list(own))
+    finally:
+        staging.discard()
+    return TextFolder(folder.path, pattern, escaped=True)
+
+
+def restore_file(folder: Location, lines: DataFrame, name: str) -> str:
+    """Lay out the numbered lines of a single file in a folder, and return its path."""
+    restore_files(folder, lines.withColumn("file_name", F.lit(name)), pattern="*")
+    file = folder / escape_name(name)
+    if not file.exists():
+        file.write_bytes(b"")
+    return file.path
+
+
+def with_captured_numbers(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """Turn the ``line_no`` of rows that were read from a restored ``file_name`` into that of the captured lines."""
+    below_header = lines.where("line_no > 1").select("file_name", "line_no")
+    with_gaps = file_sizes(below_header).where("last_line_no > line_count + 1")
+    if with_gaps.isEmpty():
+        return rows
+    ranked = with_rank_in_file(below_header, cut_lineage(with_gaps))
+    numbers = ranked.selectExpr("file_name", "line_no AS captured_no", "rank + 1 AS line_no")
+    renumbered = rows.join(numbers, ["file_name", "line_no"], "left")
+    return renumbered.withColumn("line_no", F.coalesce("captured_no", "line_no")).select(rows.columns)
+
+
+def _place(piece: Location) -> tuple[str, int]:
+    """The name of the file that a written piece belongs to, and its number there."""
+    name, _, number = unquote(piece.path.split("/")[-2]).removeprefix("piece=").rpartition(",")
+    return unquote_plus(name), int(number)

@@ -17,11 +17,18 @@ from pyspark.sql.types import StructType
 from blotter.operators.joins import broadcast_if_small, latest_per_key
 from blotter.storage import Location, cached, no_rows
 
-# An upsert rewrites the whole table only once this many sets of changes have piled up.
+# Once this many sets of changes have piled up they are folded into one. The rest of the table is rewritten
+# only when they have grown to this share of it, so the work of an upsert stays in proportion to its size.
 MAX_CHANGE_SETS = 16
+REWRITE_SHARE = 0.25
 
-# Superseded full versions stay for this many rewrites, for retries and for readers under way.
-KEPT_FULL_VERSIONS = 3
+# Superseded versions stay for this many foldings and rewrites, for retries and for readers under way.
+KEPT_REWRITES = 3
+
+# Up to so many values of a single key are looked up by a filter, which skips the row groups that lack them.
+FEW_KEYS = 200
+
+FULL, FOLDED, CHANGES = "full", "folded", "changes"
 
 DESCRIPTION_FILE = "_table.json"
 
@@ -41,12 +48,16 @@ class AppendLog:
         self.location = location
         self.schema = schema
 
-    def append(self, rows: DataFrame, segment: str) -> bool:
-        """Add a segment, and say whether it was new."""
+    def append(self, rows: DataFrame, segment: str, folder_by: str | None = None) -> bool:
+        """Add a segment, if need be with a subfolder for each value of a column, and say whether it was new."""
         target = self.location / segment
         if target.exists():
             return False
-        target.write_rows(_in_schema(rows, self.schema))
+        rows = _in_schema(rows, self.schema)
+        if folder_by:
+            target.write_rows(rows.withColumn(f"of_{folder_by}", F.col(folder_by)), f"of_{folder_by}")
+        else:
+            target.write_rows(rows)
         return True
 
     def read(self, segment: str | None = None) -> DataFrame:
@@ -71,19 +82,19 @@ def stream_parquet(location: Location, schema: str) -> DataFrame:
 
 
 class Version(NamedTuple):
-    """One write to a table: all of its rows, or only the changed ones."""
+    """One write to a table: all of its rows, all changes since they were last written, or only the newest changes."""
 
     number: int
-    full: bool
+    kind: str
 
     @property
     def name(self) -> str:
-        return f"{self.number:012d}-{'full' if self.full else 'changes'}"
+        return f"{self.number:012d}-{self.kind}"
 
     @classmethod
     def named(cls, name: str) -> Version:
         number, _, kind = name.partition("-")
-        return cls(int(number), kind == "full")
+        return cls(int(number), kind)
 
 
 class VersionedTable:
@@ -115,7 +126,7 @@ class VersionedTable:
         versions = self._current_versions(before)
         if len(versions) <= 1:
             return self._newest(versions).where(self.alive)
-        return self._overlaid(self._newest(versions[:1]), self._newest(versions[1:]))
+        return self._overlaid(self._newest(versions[:1]), self._newest(versions[1:])).where(self.alive)
 
     def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
         """The stored rows with the keys of ``wanted``, which should be cached and have one row per key.
@@ -123,24 +134,31 @@ class VersionedTable:
         Few keys are sent to the table's scan, so a small batch never shuffles a large table.
         """
         versions = self._current_versions(before)
-        keys = broadcast_if_small(wanted.select(self.keys)) if versions else None
-        return self._newest(versions, keys).where(self.alive)
+        if not versions:
+            return no_rows(self.spark, self.schema)
+        keys = wanted.select(self.keys)
+        if len(self.keys) == 1 and len(few := keys.take(FEW_KEYS + 1)) <= FEW_KEYS:
+            return self._newest(versions).where(F.col(*self.keys).isin([key for (key,) in few])).where(self.alive)
+        return self._newest(versions, broadcast_if_small(keys)).where(self.alive)
+
+    def next_version(self) -> int:
+        return max((known.number + 1 for known in self._versions()), default=0)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make these the table's only rows, as the given version or else as the next one."""
-        if version is None:
-            version = max((known.number + 1 for known in self._versions()), default=0)
-        self._write(rows, Version(version, full=True))
+        self._write(rows, Version(self.next_version() if version is None else version, FULL))
 
     def upsert(self, changes: DataFrame, version: int) -> None:
         """Insert rows, or overwrite those that have their keys."""
-        current = self._current_versions(version)
+        current, changes = self._current_versions(version), _in_schema(changes, self.schema)
         if not current:
             self.replace(changes, version)
         elif len(current) <= MAX_CHANGE_SETS:
-            self._write(changes, Version(version, full=False))
+            self._write(changes, Version(version, CHANGES))
+        elif self._size(current[1:]) < REWRITE_SHARE * self._size(current[:1]):
+            self._write(self._overlaid(self._newest(current[1:]), changes), Version(version, FOLDED))
         else:
-            self.replace(self._overlaid(self.read(before=version), _in_schema(changes, self.schema)), version)
+            self.replace(self._overlaid(self.read(before=version), changes).where(self.alive), version)
 
     def merge(self, changes: DataFrame, combine: Sequence[Column], version: int) -> None:
         """Upsert one row per key after combining it with the stored row by the given aggregates."""
@@ -157,8 +175,13 @@ class VersionedTable:
     def _current_versions(self, before: int | None) -> list[Version]:
         """The newest full version and the changes after it."""
         versions = [version for version in self._versions() if before is None or version.number < before]
-        newest_full = max((at for at, version in enumerate(versions) if version.full), default=0)
-        return versions[newest_full:]
+        current: list[Version] = []
+        for version in versions:
+            current = [*{FULL: [], FOLDED: current[:1], CHANGES: current}[version.kind], version]
+        return current
+
+    def _size(self, versions: list[Version]) -> int:
+        return sum((self.location / version.name).size() for version in versions)
 
     def _newest(self, versions: list[Version], keys: DataFrame | None = None) -> DataFrame:
         """The newest row of each key, or of each given key, in these versions."""
@@ -174,14 +197,15 @@ class VersionedTable:
 
     def _overlaid(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = rows.join(changes, self.keys, "left_anti")
-        return changes.unionByName(untouched).where(self.alive)
+        return changes.unionByName(untouched)
 
     def _write(self, rows: DataFrame, version: Version) -> None:
         self._claim()
         target = self.location / version.name
         if target.exists():
             return
-        target.write_rows(_in_schema(rows, self.schema).withColumn("_version", F.expr(f"{version.number}L")))
+        rows = _in_schema(rows, self.schema).withColumn("_version", F.expr(f"{version.number}L"))
+        target.write_rows(rows.sortWithinPartitions(self.keys) if len(self.keys) == 1 else rows)
         self._written.append(version)
         self._discard_superseded()
 
@@ -198,9 +222,12 @@ class VersionedTable:
 
     def _discard_superseded(self) -> None:
         """Delete old versions, but only ones that this very object wrote."""
-        full = [version.number for version in self._written if version.full]
-        while len(full) > KEPT_FULL_VERSIONS and self._written[0].number < full[-KEPT_FULL_VERSIONS]:
-            (self.location / self._written.pop(0).name).discard()
+        rewrites = [version.number for version in self._written if version.kind != CHANGES]
+        if len(rewrites) > KEPT_REWRITES:
+            needed = self._current_versions(before=rewrites[-KEPT_REWRITES] + 1)
+            for version in [old for old in self._written if old.number < needed[-1].number and old not in needed]:
+                (self.location / version.name).discard()
+                self._written.remove(version)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """Topics: ordered logs of keyed messages, on a Kafka broker or in a folder standing in for one.
 
-Either kind is read as ``MESSAGE_SCHEMA``. ``msg_offset`` gives the order of the messages within
-a batch, and a stream delivers its batches in that order too.
+Either kind is read as ``MESSAGE_SCHEMA``, and a topic of several partitions with each message's
+``partition`` too. ``msg_offset`` gives the order within a partition, and a stream delivers in that order.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
@@ -20,6 +21,7 @@ from blotter.storage import Location
 MESSAGE_SCHEMA = f"msg_offset bigint, msg_key string, msg_value string, broker_ts timestamp, msg_headers {HEADERS_TYPE}"
 
 KAFKA_SCHEME = "kafka://"
+FOLDER_PARTITIONS = re.compile(r"\?partitions=([1-9]\d*)\Z")
 
 # The name under which Spark knows its Kafka connector.
 CONNECTOR = "kafka"
@@ -38,6 +40,7 @@ class Topic(Protocol):
     def publish(self, messages: DataFrame, batch_name: str) -> bool:
         """Send ``msg_key``, ``msg_value`` and any ``msg_headers``, in the order of ``msg_offset``.
 
+        A message goes to the ``partition`` that it names, or else to the one that its key hashes to.
         Returns false, without evaluating the messages, if the topic knows that it has this batch.
         """
 
@@ -46,10 +49,12 @@ class Topic(Protocol):
 
 
 class FolderTopic:
-    """A topic kept as Parquet files. Publishing a batch name a second time adds nothing."""
+    """A topic kept as Parquet files, each of one partition. Publishing a batch name a second time adds nothing."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.log = AppendLog(Location(spark, path), MESSAGE_SCHEMA)
+    def __init__(self, spark: SparkSession, path: str, partitions: int = 1):
+        self.partitions = partitions
+        schema = f"{MESSAGE_SCHEMA}, partition int" if partitions > 1 else MESSAGE_SCHEMA
+        self.log = AppendLog(Location(spark, path), schema)
 
     def read(self) -> DataFrame:
         self.log.location.existing()
@@ -59,7 +64,8 @@ class FolderTopic:
         return self.log.stream()
 
     def publish(self, messages: DataFrame, batch_name: str) -> bool:
-        return self.log.append(_with_defaults(messages), batch_name)
+        folder_by = "partition" if self.partitions > 1 else None
+        return self.log.append(_with_defaults(messages, self.partitions), batch_name, folder_by)
 
     def next_offset(self) -> int:
         last = self.read().agg(F.max("msg_offset")).first()[0] if self.log.location.names() else None
@@ -70,8 +76,8 @@ class FolderTopic:
 class KafkaTopic:
     """A topic on a broker, through Spark's Kafka connector. Delivery is at least once.
 
-    One partition gives one total order. With more, a batch interleaves them by offset, and only
-    the messages of one key keep their order. ``options`` go to the connector as they are.
+    One partition gives one total order. With more, each is written by a task of its own, and only
+    the messages of one partition keep their order. ``options`` go to the connector as they are.
     """
 
     spark: SparkSession
@@ -89,8 +95,7 @@ class KafkaTopic:
     def publish(self, messages: DataFrame, batch_name: str) -> bool:
         # A broker partition keeps its order only when one producer fills it, so each gets one task.
         records = (
-            _with_defaults(messages)
-            .withColumn("partition", F.expr(f"pmod(hash(msg_key), {self.partitions})"))
+            _with_defaults(messages, self.partitions)
             .repartitionById(self.partitions, "partition")
             .sortWithinPartitions("msg_offset")
             .selectExpr(
@@ -122,11 +127,13 @@ class KafkaTopic:
             "string(value) AS msg_value",
             "timestamp AS broker_ts",
             f"CAST(headers AS {HEADERS_TYPE}) AS msg_headers",
+            *(["partition"] if self.partitions > 1 else []),
         )
 
 
-def _with_defaults(messages: DataFrame) -> DataFrame:
-    defaults = {"broker_ts": F.current_timestamp(), "msg_headers": headers({})}
+def _with_defaults(messages: DataFrame, partitions: int) -> DataFrame:
+    by_key = F.expr(f"pmod(hash(msg_key), {partitions})")
+    defaults = {"broker_ts": F.current_timestamp(), "msg_headers": headers({}), "partition": by_key}
     return messages.withColumns({name: value for name, value in defaults.items() if name not in messages.columns})
 
 
@@ -134,26 +141,39 @@ def is_broker_address(address: str) -> bool:
     return str(address).startswith(KAFKA_SCHEME)
 
 
+def folder_of(spark: SparkSession, address: str) -> Location:
+    """The folder of an address that is not on a broker."""
+    return Location(spark, FOLDER_PARTITIONS.sub("", str(address)))
+
+
 def place_of(spark: SparkSession, address: str) -> str:
     """What stays the same about an address from run to run: a broker's hosts and options may change."""
-    return f"{KAFKA_SCHEME}{urlsplit(address).path}" if is_broker_address(address) else Location(spark, address).uri()
+    return f"{KAFKA_SCHEME}{urlsplit(address).path}" if is_broker_address(address) else folder_of(spark, address).uri()
+
+
+def partitions_of(address: str) -> int:
+    """The partitions that an address names. A broker's must: a guess would cost either order or throughput."""
+    if not is_broker_address(address):
+        return int(named[1]) if (named := FOLDER_PARTITIONS.search(str(address))) else 1
+    parts = urlsplit(address)
+    partitions = int(dict(parse_qsl(parts.query)).get("partitions", 0))
+    if not parts.netloc or not parts.path.strip("/") or partitions < 1:
+        raise ValueError(f"{address!r} is not of the form {KAFKA_SCHEME}host:port/name?partitions=N")
+    return partitions
 
 
 def create_topic(spark: SparkSession, address: str) -> Topic:
     """The topic at an address, whose folder is made if need be. A broker's topics are its operator's to create."""
     if not is_broker_address(address):
-        Location(spark, address).make_folder()
+        folder_of(spark, address).make_folder()
     return open_topic(spark, address)
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name[?partitions=N&option=value]``, or in a folder."""
+    """The topic at ``kafka://host:port[,host:port]/name?partitions=N[&option=value]`` or ``folder[?partitions=N]``."""
+    partitions = partitions_of(address)
     if not is_broker_address(address):
-        return FolderTopic(spark, address)
+        return FolderTopic(spark, folder_of(spark, address).path, partitions)
     parts = urlsplit(address)
-    name = parts.path.strip("/")
-    options = dict(parse_qsl(parts.query))
-    partitions = int(options.pop("partitions", 1))
-    if not parts.netloc or not name or partitions < 1:
-        raise ValueError(f"{address!r} is not of the form {KAFKA_SCHEME}host:port/name[?partitions=N]")
-    return KafkaTopic(spark, parts.netloc, name, partitions, options)
+    options = {name: value for name, value in parse_qsl(parts.query) if name != "partitions"}
+    return KafkaTopic(spark, parts.netloc, parts.path.strip("/"), partitions, options)

@@ -5,8 +5,8 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,10 +63,9 @@ class Location:
         """The absolute path, with its file system."""
         return self._file_system.makeQualified(self._hadoop_path).toString()
 
-    def mounted_path(self) -> str | None:
-        """The path for the operating system, or none if only Hadoop can reach this file system."""
-        scheme, _, path = self.uri().partition(":")
-        return path if scheme == "file" else None
+    def modified(self) -> int:
+        """The time of the last change, in epoch milliseconds."""
+        return self._file_system.getFileStatus(self._hadoop_path).getModificationTime()
 
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
@@ -79,6 +78,11 @@ class Location:
         names = (status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def matching(self, glob: str) -> list[Location]:
+        """The paths below this folder that fit a pattern."""
+        found = self._file_system.globStatus((self / glob)._hadoop_path)
+        return [Location(self.spark, status.getPath().toString()) for status in found]
+
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 
@@ -93,6 +97,37 @@ class Location:
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
+    def assemble(self, pieces: Sequence[Location]) -> None:
+        """Make this file of others that the caller wrote, which are used up.
+
+        HDFS only links their blocks. A file system that cannot do so has the bytes streamed from file to file.
+        """
+        if len(pieces) == 1:
+            pieces[0].move_to(self)
+            return
+        folder = self.sibling(f"_joining-{uuid.uuid4().hex}")
+        folder.make_folder()
+        try:
+            sources = [folder / str(number) for number in range(len(pieces))]
+            for piece, source in zip(pieces, sources):
+                piece.move_to(source)
+            (folder / "whole")._concatenate([source._hadoop_path for source in sources])
+            (folder / "whole").move_to(self)
+        finally:
+            folder.discard()
+
+    def _concatenate(self, paths: list) -> None:
+        hadoop, system = self.spark._jvm.org.apache.hadoop, self._file_system
+        can_link = system.hasPathCapability(self._hadoop_path, "fs.capability.paths.concat")
+        with closing(system.create(self._hadoop_path, False)) as whole:
+            for path in [] if can_link else paths:
+                with closing(system.open(path)) as piece:
+                    piece.transferTo(whole)
+        if can_link:
+            sources = self.spark.sparkContext._gateway.new_array(hadoop.fs.Path, len(paths))
+            sources[:] = paths
+            system.concat(self._hadoop_path, sources)
+
     def discard(self) -> None:
         """Delete this path. Only for paths that the caller itself made in this run."""
         self._file_system.delete(self._hadoop_path, True)
@@ -108,28 +143,22 @@ class Location:
             hidden.discard()
             raise
 
-    def write_rows(self, rows: DataFrame) -> None:
-        """Write a new Parquet folder that readers see completely or not at all."""
+    def write_rows(self, rows: DataFrame, folder_by: str | None = None) -> None:
+        """Write a new Parquet folder that readers see completely or not at all, if need be with a subfolder per value."""
         with self.appearing_whole() as hidden:
-            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(hidden.path)
+            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+            writer.parquet(hidden.path, partitionBy=folder_by)
 
     def read_json(self) -> dict:
-        stream = self._file_system.open(self._hadoop_path)
-        try:
+        with closing(self._file_system.open(self._hadoop_path)) as stream:
             return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
 
     def write_json(self, content: dict) -> None:
         self.write_bytes(json.dumps(content, indent=2).encode())
 
     def write_bytes(self, content: bytes) -> None:
-        with self.appearing_whole() as hidden:
-            stream = self._file_system.create(hidden._hadoop_path, False)
-            try:
-                stream.write(bytearray(content))
-            finally:
-                stream.close()
+        with self.appearing_whole() as hidden, closing(self._file_system.create(hidden._hadoop_path, False)) as stream:
+            stream.write(bytearray(content))
 
 
 def shared_folder(spark: SparkSession) -> Location:

@@ -8,18 +8,19 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
 from blotter.functions.messages import STATS
 from blotter.operators.incidents import accepted, check_lines, with_category
 from blotter.operators.running import Blocks
+from blotter.operators.statistics import STATS_KEYS
 from blotter.session import together
 from blotter.sources.codes import CodeEditions
 from blotter.sources.inputs import Feed
-from blotter.sources.topics import open_topic
+from blotter.sources.tables import AppendLog
+from blotter.sources.topics import Topic
 from blotter.storage import Location, cached
-from blotter.streaming.job import StreamJob
+from blotter.streaming.steps import Step, SteppedJob
 
 ENRICHED_SCHEMA = (
     "msg_offset bigint, incident_id string, event_ts timestamp, offense_code string, arrest boolean, "
@@ -29,77 +30,71 @@ ENRICHED_SCHEMA = (
 
 @dataclass(frozen=True)
 class IncidentBatch:
-    """The cached incidents of one micro-batch."""
+    """The cached incidents of one step, which had so many ``lines``."""
 
     number: int
     name: str
     incidents: DataFrame
+    lines: int
+    shift: int
 
     @cached_property
     def blocks(self) -> Blocks:
-        return Blocks.of(self.incidents)
+        return Blocks.of(self.incidents, count=self.lines)
 
+    def publish(self, topic: Topic, messages: DataFrame) -> None:
+        """Send what the step's incidents caused, after all that earlier steps sent."""
+        topic.publish(messages.withColumn("msg_offset", F.col("msg_offset") + self.shift), self.name)
 
-class FeedJob(StreamJob):
-    """A job that reads a topic of raw lines from its earliest message, by the code file as it is at each start."""
 
-    def __init__(self, spark: SparkSession, feed: Feed, outputs: Sequence[str], state_dir: str, **settings: object):
-        super().__init__(spark, feed.topic, outputs, state_dir, **settings)
-        self.topic = open_topic(spark, feed.topic)
-        self.codes = CodeEditions(self.state / "codes", feed.code_file, feed.quoted)
-
-    def prepare(self) -> None:
-        self.codes.install()
-
-    def lines(self) -> DataFrame:
-        """A stream of every line, parsed, timed and categorized, with its ``problem`` if it has one."""
-        return with_category(check_lines(self.topic.stream()), self.codes.installed())
-
-    def problem_writer(self) -> DataStreamWriter:
-        """A query of its own that reports the faulty lines, for jobs whose main query never sees them singly."""
-        return check_lines(self.topic.stream()).writeStream.foreachBatch(self.report)
-
-
-class IncidentStream(FeedJob):
-    """A job whose results depend on the order of single incidents.
+class IncidentStream(SteppedJob):
+    """A job that parses each line of a feed once, by the code file as it is at each start, and logs the faulty ones.
 
     Spark's stateful operators would take each key's incidents through one task, and know nothing of
-    order across keys. So each micro-batch is worked as a DataFrame, against state kept in tables.
+    order across keys. So each step is worked as a DataFrame, against state kept in tables.
     """
 
+    message_columns = ("msg_value", "broker_ts")
+
     # The incident columns that ``process`` needs besides ``msg_offset``. Only these are cached.
     columns: tuple[str, ...]
 
+    # SQL for what is logged about a line, or null.
+    problem = "problem"
+
+    def __init__(self, spark: SparkSession, feed: Feed, outputs: Sequence[str], state_dir: str, **settings: object):
+        super().__init__(spark, feed.topic, outputs, state_dir, feed.until, feed.step_messages, **settings)
+        self.codes = CodeEditions(self.state / "codes", feed.code_file, feed.quoted)
+
     @abstractmethod
     def process(self, batch: IncidentBatch) -> None:
-        """Write one micro-batch's output and state. It may be called again for the same batch."""
+        """Write one step's output and state. It may be called again for the same step."""
 
-    def writers(self) -> dict[str, DataStreamWriter]:
-        faults = ("rejection", "problem", "if(problem IS NULL, NULL, msg_value) AS msg_value")
-        lines = self.lines().selectExpr("msg_offset", *self.columns, *faults)
-        return {"incidents": lines.writeStream.foreachBatch(self._take)}
+    def prepare(self) -> str:
+        return self.codes.install()
 
-    def _take(self, lines: DataFrame, number: int) -> None:
-        with cached(lines, eager=True):
-            batch = IncidentBatch(number, self.batch_name(number), accepted(lines).drop("problem", "msg_value"))
-            together(self.spark, lambda: self.process(batch), lambda: self.report(lines, number))
+    def take(self, step: Step) -> None:
+        checked = with_category(check_lines(step.messages), self.codes.load(step.plan.prepared))
+        faults = ("rejection", "problem", "if(problem IS NULL, NULL, msg_value) AS msg_value")
+        lines = checked.withColumn("problem", F.expr(self.problem)).selectExpr("msg_offset", *self.columns, *faults)
+        with cached(lines):
+            incidents = accepted(lines).drop("problem", "msg_value")
+            batch = IncidentBatch(step.number, step.name, incidents, lines.count(), step.plan.shift)
+            together(self.spark, lambda: self.process(batch), lambda: self.report(lines, step.number))
 
 
-class EnrichStream(FeedJob):
+class EnrichStream(IncidentStream):
     """Append every incident, typed and with its category, index flag and month, to a Parquet folder."""
 
+    columns = ("incident_id", "event_ts", "offense_code", "arrest", "domestic", "is_index", *STATS_KEYS)
+
     def __init__(self, spark: SparkSession, feed: Feed, output: str, state_dir: str):
         super().__init__(spark, feed, [output], state_dir)
-        self.output = Location(spark, output)
+        self.output = AppendLog(Location(spark, output), ENRICHED_SCHEMA)
 
-    def writers(self) -> dict[str, DataStreamWriter]:
-        incidents = accepted(self.lines()).withColumn("stats_key", STATS.key())
-        enriched = incidents.select(StructType.fromDDL(ENRICHED_SCHEMA).names)
-        return {
-            "enriched": enriched.writeStream.format("parquet").option("path", self.output.path),
-            "problems": self.problem_writer(),
-        }
+    def process(self, batch: IncidentBatch) -> None:
+        self.output.append(batch.incidents.withColumn("stats_key", STATS.key()), batch.name)
 
     def enriched(self) -> DataFrame:
         """The incidents written so far."""
-        return self.spark.read.schema(ENRICHED_SCHEMA).parquet(self.output.path)
+        return self.output.read()

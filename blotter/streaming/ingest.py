@@ -18,47 +18,50 @@ from blotter.streaming.job import StreamJob
 
 INGEST_SCHEMA = f"{STATS_SCHEMA}, files bigint, last_file string"
 
+FILES_PER_BATCH = 10_000
+
 
 class FolderIngest(StreamJob):
     """Merge each file of a folder into the statistics table exactly once, whenever it arrives.
 
     A file is known by its name, so it must appear whole, as by a rename. The table also says how
-    many ``files`` fed each group, and the greatest of their names. With ``files_per_batch`` a large
-    backlog is taken in steps, and a stop loses only the step under way.
+    many ``files`` fed each group, and the greatest of their names. A backlog is taken
+    ``files_per_batch`` at a time, and a stop loses only the batch under way.
     """
 
     problems_schema = FILE_PROBLEMS_SCHEMA
 
     def __init__(
-        self, spark: SparkSession, export: Export, table: str, state_dir: str, files_per_batch: int | None = None
+        self, spark: SparkSession, export: Export, table: str, state_dir: str, files_per_batch: int = FILES_PER_BATCH
     ):
-        if files_per_batch is not None and files_per_batch < 1:
+        if files_per_batch < 1:
             raise ValueError(f"a batch must take at least one file, not {files_per_batch}")
-        super().__init__(spark, export.folder, [table], state_dir)
+        super().__init__(spark, export.folder.path, [table], state_dir)
         self.codes = CodeEditions(self.state / "codes", export.code_file, export.quoted)
         self.files_per_batch = files_per_batch
-        self.files = export.open(spark)
+        self.folder = export.folder
         self.counters = self.table(Location(spark, table), INGEST_SCHEMA, STATS_KEYS)
 
-    def prepare(self) -> None:
-        self.codes.install()
+    def prepare(self) -> str:
+        return self.codes.install()
 
-    def writers(self) -> dict[str, DataStreamWriter]:
-        return {"files": self.files.stream(self.files_per_batch).writeStream.foreachBatch(self._merge)}
+    def writer(self) -> tuple[str, DataStreamWriter]:
+        return "files", self.folder.arrivals(self.spark, self.files_per_batch).writeStream.foreachBatch(self._merge)
 
     def current(self) -> DataFrame:
         """One row per month, category and district."""
         return self.counters.read()
 
-    def _merge(self, files: DataFrame, number: int) -> None:
+    def _merge(self, arrivals: DataFrame, number: int) -> None:
+        edition = self.journal.entry(f"{number:012d}", lambda: {"prepared": self.prepared}).plan["prepared"]
         combine = [*sums([*COUNTERS, "files"]), F.expr("max(last_file) AS last_file")]
-        with self.files.read_batch(files) as sent:
-            checked = with_category(check_lines(sent.lines, "line_text"), self.codes.installed())
-            with tally(checked, [*STATS_KEYS, "file_name"]) as found:
-                per_file = found.counts.withColumns({"files": F.expr("1L"), "last_file": F.col("file_name")})
-                added = per_file.groupBy(*STATS_KEYS).agg(*combine)
-                together(
-                    self.spark,
-                    lambda: self.counters.merge(added, combine, number),
-                    lambda: self.report(found.problems, number),
-                )
+        with self.folder.scan(self.spark, [file for (file,) in arrivals.collect()]) as lines:
+            checked = with_category(check_lines(lines, "line_text"), self.codes.load(edition))
+            found = tally(checked, [*STATS_KEYS, "file"], self.folder.header_lines)
+        per_file = found.counts.withColumns({"files": F.expr("1L"), "last_file": self.folder.file_name()})
+        together(
+            self.spark,
+            lambda: self.counters.merge(per_file.groupBy(*STATS_KEYS).agg(*combine), combine, number),
+            lambda: self.report(found.problems.withColumn("file_name", self.folder.file_name()), number),
+        )
+        self.journal.forget_earlier()

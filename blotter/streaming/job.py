@@ -6,7 +6,8 @@ import itertools
 import logging
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from blotter.session import defaults, is_local
 from blotter.sources.tables import AppendLog, VersionedTable
-from blotter.sources.topics import is_broker_address, place_of
+from blotter.sources.topics import folder_of, is_broker_address, place_of
 from blotter.storage import COMPACT_CACHES, Location
+from blotter.streaming.journal import Journal
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +38,7 @@ STREAM_DEFAULTS = {
 
 
 class StreamJob(ABC):
-    """Streaming queries from one source to some outputs, with read position and state below ``state_dir``.
+    """A streaming query from one source to some outputs, with read position and state below ``state_dir``.
 
     ``settings`` are those that give the state its meaning. A later run with other ones, or with
     another source or other outputs, is refused until the job is ``reset``.
@@ -49,39 +51,44 @@ class StreamJob(ABC):
         self.state = Location(spark, state_dir)
         self.checkpoints = self.state / "checkpoints"
         if not is_broker_address(source):
-            Location(spark, source).existing()
+            folder_of(spark, source).existing()
         source, *outputs = (place_of(spark, address) for address in (source, *outputs))
         _require_apart([source, *outputs, self.state.uri()])
         self.id = self._identify({"job": type(self).__name__, "source": source, "outputs": outputs, **settings})
         self.problem_log = AppendLog(self.state / PROBLEMS_FOLDER, self.problems_schema)
+        self.journal = Journal(self.state / "journal")
+        self.prepared: str | None = None
 
     @abstractmethod
-    def writers(self) -> dict[str, DataStreamWriter]:
-        """The job's queries by name, complete but for trigger and checkpoint."""
+    def writer(self) -> tuple[str, DataStreamWriter]:
+        """The name of the job's query, and the query, complete but for trigger and checkpoint."""
 
-    def prepare(self) -> None:
-        """Take in whatever may change from one run to the next, such as the code file."""
+    def prepare(self) -> str | None:
+        """Take in whatever may change from one run to the next, such as the code file, and give it a name.
 
-    def start(self, interval_seconds: float | None = None) -> list[StreamingQuery]:
-        """Take what has arrived and stop, or, given an interval, keep looking for more that often.
-
-        A batch that the last run left half written is finished first, with what that run had prepared.
+        A batch notes that name in the journal, so that one left half written is finished as it was begun.
         """
+
+    @contextmanager
+    def following(self, interval_seconds: float | None) -> Iterator[StreamingQuery]:
+        """The running query, which looks for input this often, or else takes what has arrived. It ends with the block."""
         if interval_seconds is not None and not interval_seconds >= 0:
             raise ValueError(f"the interval must be 0 or more seconds, not {interval_seconds!r}")
         follow = {"processingTime": f"{interval_seconds} seconds"}
         with defaults(self.spark, self._session_defaults()):
-            if interrupted := [name for name in self.checkpoints.names() if self._is_in_mid_batch(name)]:
-                writers = self.writers()
-                _await_all(self._start({name: writers[name] for name in interrupted}, {"once": True}))
-            self.prepare()
-            return self._start(self.writers(), {"availableNow": True} if interval_seconds is None else follow)
+            self.prepared = self.prepare()
+            name, writer = self.writer()
+            triggered = writer.trigger(**({"availableNow": True} if interval_seconds is None else follow))
+            query = triggered.start(queryName=f"{name}-{self.id}", checkpointLocation=(self.checkpoints / name).path)
+            try:
+                yield query
+            finally:
+                query.stop()
 
     def run(self, interval_seconds: float | None = None) -> Self:
-        """Start, and wait until all queries have ended. If one fails, stop the others and raise its error."""
-        # A query copies the session's settings when it starts, but its file source keeps reading the originals.
-        with defaults(self.spark, self._session_defaults()):
-            _await_all(self.start(interval_seconds))
+        """Take what has arrived and stop, or, given an interval, keep looking for more that often."""
+        with self.following(interval_seconds) as query:
+            query.awaitTermination()
         return self
 
     def problems(self) -> DataFrame:
@@ -104,26 +111,6 @@ class StreamJob(ABC):
             kinds = dict(self.problem_log.read(segment).groupBy("problem").count().collect())
             log.info("faulty input in batch %d of %s: %s", number, self.state.path, kinds or "none")
 
-    def _start(self, writers: dict[str, DataStreamWriter], trigger: dict) -> list[StreamingQuery]:
-        queries: list[StreamingQuery] = []
-        try:
-            for name, writer in writers.items():
-                named = writer.queryName(f"{name}-{self.id}").trigger(**trigger)
-                queries.append(named.start(checkpointLocation=(self.checkpoints / name).path))
-        except BaseException:
-            stop_all(queries)
-            raise
-        return queries
-
-    def _is_in_mid_batch(self, query_name: str) -> bool:
-        """Spark logs a batch's number under ``offsets`` when it begins, and under ``commits`` when it is done."""
-
-        def last_batch(kind: str) -> int:
-            names = (self.checkpoints / query_name / kind).names()
-            return max((int(name) for name in names if name.isdigit()), default=-1)
-
-        return last_batch("offsets") > last_batch("commits")
-
     def _identify(self, settings: dict) -> str:
         job_file = self.state / JOB_FILE
         if not job_file.exists():
@@ -143,11 +130,6 @@ class StreamJob(ABC):
         return STREAM_DEFAULTS | listing | stores
 
 
-def stop_all(queries: Iterable[StreamingQuery]) -> None:
-    for query in queries:
-        query.stop()
-
-
 def read_problems(spark: SparkSession, state_dir: str) -> DataFrame:
     """The ``problems`` of whichever job has run with this state folder."""
     problems = (Location(spark, state_dir) / PROBLEMS_FOLDER).existing()
@@ -175,15 +157,6 @@ def reset(spark: SparkSession, state_dir: str) -> list[str]:
     return [folder.path for folder in set_aside]
 
 
-def _await_all(queries: Sequence[StreamingQuery]) -> None:
-    running = queries
-    try:
-        while running:
-            running = [query for query in running if not query.awaitTermination(timeout=1)]
-    finally:
-        stop_all(queries)
-
-
 def _require_apart(places: Sequence[str]) -> None:
     """Refuse places that overlap: a job would read its own output, or a reset take the input along."""
     for outer, inner in itertools.permutations(places, 2):

@@ -21,8 +21,8 @@ class TopicMirror(StreamJob):
         self.summary = summary
         self.mirror = self.table(Location(spark, table), summary.schema, summary.keys)
 
-    def writers(self) -> dict[str, DataStreamWriter]:
-        return {"mirror": self.topic.stream().drop("msg_key", "msg_headers").writeStream.foreachBatch(self._upsert)}
+    def writer(self) -> tuple[str, DataStreamWriter]:
+        return "mirror", self.topic.stream().drop("msg_key", "msg_headers").writeStream.foreachBatch(self._upsert)
 
     def current(self) -> DataFrame:
         """One row per group of readable messages."""

@@ -23,7 +23,7 @@ class RepeatFilter(StreamJob):
         self.topic = open_topic(spark, topic)
         self.output = create_topic(spark, output)
 
-    def writers(self) -> dict[str, DataStreamWriter]:
+    def writer(self) -> tuple[str, DataStreamWriter]:
         # In a stream the current time is that of the micro-batch, and stays the same on a retry.
         lines = self.topic.stream().where("msg_value IS NOT NULL").withColumn("batch_ts", F.current_timestamp())
         seen = lines.groupBy(F.xxhash64("msg_value").alias("sort_prefix"), "msg_value").agg(
@@ -31,7 +31,7 @@ class RepeatFilter(StreamJob):
             F.expr("min(batch_ts) = max(batch_ts) AS is_new"),
         )
         passed = seen.where("is_new").select("msg_value", "earliest.*")
-        return {"first_copies": passed.writeStream.outputMode("update").foreachBatch(self._pass_on)}
+        return "first_copies", passed.writeStream.outputMode("update").foreachBatch(self._pass_on)
 
     def _pass_on(self, passed: DataFrame, number: int) -> None:
         if not self.output.publish(passed, self.batch_name(number)):

@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from blotter.functions.counters import COUNTERS, sums
 from blotter.functions.messages import STATS
-from blotter.operators.incidents import accepted
 from blotter.operators.messages import encode
 from blotter.operators.published import LATEST_STATS, summarize
 from blotter.operators.running import running_sums
@@ -18,18 +16,19 @@ from blotter.sources.inputs import Feed
 from blotter.sources.tables import AppendLog
 from blotter.sources.topics import create_topic, open_topic
 from blotter.storage import Location, cached
-from blotter.streaming.incidents import FeedJob, IncidentBatch, IncidentStream
+from blotter.streaming.incidents import IncidentBatch, IncidentStream
 from blotter.streaming.job import StreamJob
 
 
-class StatsStream(FeedJob):
-    """Keep the four counters of every group, and publish the groups that each micro-batch changed.
+class StatsStream(IncidentStream):
+    """Keep the four counters of every group, and publish the groups that each step changed.
 
-    This is a plain streaming aggregate: incidents are added up before they are shuffled, and the
-    counters live in Spark's state store. They never expire, since a report can be years late.
-    The current counters are also kept in ``table``, by default below the state folder.
+    Incidents are added up before they are shuffled. The counters live in ``table``, by default below
+    the state folder, and never expire, since a report can be years late.
     """
 
+    columns = (*STATS_KEYS, "arrest", "domestic", "is_index")
+
     def __init__(self, spark: SparkSession, feed: Feed, output: str, state_dir: str, table: str | None = None):
         super().__init__(spark, feed, [output, table] if table else [output], state_dir)
         self.output = create_topic(spark, output)
@@ -47,31 +46,22 @@ class StatsStream(FeedJob):
             raise ValueError(f"the job in {self.state.path} has counted already; reset it before restoring")
         with summarize(open_topic(self.spark, published).read(), LATEST_STATS) as topic:
             self.problem_log.append(topic.unreadable, "restore")
+            self.counters.replace(topic.summary, version=0)
             self.restored.append(topic.summary, "restore")
 
-    def writers(self) -> dict[str, DataStreamWriter]:
-        increments = with_counters(accepted(self.lines())).select(*STATS_KEYS, *COUNTERS, "msg_offset")
-        if self.restored.location.names():
-            # Restored counters enter the state like any other increment, but at no offset.
-            increments = increments.unionByName(self.restored.stream(), allowMissingColumns=True)
-        counters = increments.groupBy(*STATS_KEYS).agg(*sums(), F.expr("max(msg_offset) AS msg_offset"))
-        return {
-            "stats": counters.writeStream.outputMode("update").foreachBatch(self._store_and_publish),
-            "problems": self.problem_writer(),
-        }
-
     def current(self) -> DataFrame:
         """One row per group with its counters."""
         return self.counters.read()
 
-    def _store_and_publish(self, changed: DataFrame, number: int) -> None:
-        # Eager also because the state store commits only if the batch is evaluated, and a retry may write nothing.
-        with cached(changed, eager=True):
-            messages = encode(changed.where("msg_offset IS NOT NULL"), STATS)
+    def process(self, batch: IncidentBatch) -> None:
+        measures = *sums(), F.expr("max(msg_offset) AS msg_offset")
+        with cached(with_counters(batch.incidents).groupBy(*STATS_KEYS).agg(*measures), eager=True) as added:
+            before = self.counters.lookup(added, batch.number)
+            changed = added.unionByName(before, allowMissingColumns=True).groupBy(*STATS_KEYS).agg(*measures)
             together(
                 self.spark,
-                lambda: self.counters.upsert(changed, number),
-                lambda: self.output.publish(messages, self.batch_name(number)),
+                lambda: self.counters.upsert(changed, batch.number),
+                lambda: batch.publish(self.output, encode(changed, STATS)),
             )
 
 
@@ -92,7 +82,7 @@ class StatsUpdates:
             so_far = running_sums(increments, STATS_KEYS, COUNTERS, batch.blocks, start=before)
             together(
                 self.spark,
-                lambda: self.output.publish(encode(so_far, STATS), batch.name),
+                lambda: batch.publish(self.output, encode(so_far, STATS)),
                 lambda: self.counters.merge(added, sums(), batch.number),
             )
 

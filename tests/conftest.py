@@ -5,7 +5,8 @@ import pytest
 
 from blotter.operators import components, joins, running
 from blotter.session import build_session
-from blotter.sources import codes, restore
+from blotter.sources import codes, restore, tables
+from blotter.streaming import steps
 from tests.dirty_capture import dirty_tables
 from tests.support import CODE_LINES, write_capture
 
@@ -31,6 +32,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir():
     """The folder that holds the generated captures ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -55,3 +58,5 @@ def tiny_limits(monkeypatch):
     monkeypatch.setattr(codes, "SMALL_FILE_BYTES", 0)
     monkeypatch.setattr(components, "MAX_TASK_EDGES", 20)
     monkeypatch.setattr(restore, "PIECE_LINES", 30)
+    monkeypatch.setattr(steps, "MAX_STEP_MESSAGES", 250)
+    monkeypatch.setattr(tables, "FEW_KEYS", 5)

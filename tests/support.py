@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from blotter.plans.catalog import definition
+from blotter.session import defaults
 
 MOMENT = pa.timestamp("us", "UTC")
 TEXT, LONG = pa.string(), pa.int64()
@@ -93,6 +94,18 @@ def evaluate(spark, expression, texts):
     return dict(rows(frame_of(spark, text=pa.array(list(texts), TEXT)).select("text", expression)))
 
 
+def bytes_read(spark, action):
+    """How many bytes an action reads from files, by Hadoop's own count."""
+
+    def total():
+        return sum(counts.getBytesRead() for counts in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    before = total()
+    with defaults(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):  # Vectored reads are not counted.
+        action()
+    return total() - before
+
+
 def run_sql(capture, sql):
     """The result, as an Arrow table, of DuckDB SQL over a capture's tables."""
     with duckdb.connect() as database:

@@ -1,19 +1,27 @@
 """Topics on a broker, through a stand-in for the connector. No real broker takes part."""
 
 import json
+from collections import Counter
+from datetime import date, timedelta
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.errors import StreamingQueryException
 
 from blotter.functions.messages import ALERT, STATS, header_event_time
 from blotter.jobs.replay import replay_folder
 from blotter.operators.messages import decode
+from blotter.plans.folders.queries import BROKER_SETTING, PARTITIONS_SETTING, live_broker_job
+from blotter.session import defaults
 from blotter.sources import topics
+from blotter.sources.files import TextFolder
 from blotter.sources.inputs import Feed
 from blotter.sources.topics import open_topic
+from blotter.streaming.alerts import AlertStream
 from blotter.streaming.application import Application
+from blotter.streaming.journal import Entry
 from tests import fake_connector
-from tests.support import MINOR, line, rows, utc
+from tests.support import CODE_LINES, MINOR, line, rows, utc, write_capture
 
 
 @pytest.fixture
@@ -27,7 +35,7 @@ def address(spark, tmp_path, monkeypatch):
 def test_replay_and_application_over_three_topics(spark, tmp_path, code_file, address):
     lines = [line("2024-01-04"), line("2024-01-05", MINOR), line("2024-01-06"), line("never", MINOR, district="8")]
     (tmp_path / "part-1-a.csv").write_text("\n".join(["header", *lines]))
-    replay_folder(spark, str(tmp_path), address("lines"))
+    replay_folder(spark, TextFolder(str(tmp_path)), address("lines"))
     feed = Feed(address("lines"), code_file)
     job = Application(spark, feed, address("stats", 3), address("alerts"), f"{tmp_path}/state").run()
 
@@ -47,7 +55,43 @@ def test_replay_and_application_over_three_topics(spark, tmp_path, code_file, ad
     assert "folder=" not in (tmp_path / "state" / "_job.json").read_text()
 
 
-@pytest.mark.parametrize("faulty", ["kafka://host:9092", "kafka:///name", "kafka://host:9092/name?partitions=0"])
+def test_a_feed_in_time_order_loses_nothing_over_uneven_partitions(spark, tmp_path, code_file, address):
+    """Equal lines share a partition, so the copies of the first make one far longer than the others."""
+    days = [date(2024, 1, 4)] * 100 + [date(2024, 1, 4) + timedelta(day) for day in range(140)]
+    (tmp_path / "part-1-a.csv").write_text("\n".join(["header", *map(line, days)]))
+    feed = Feed(address("lines", 8), code_file, step_messages=100)
+    replay_folder(spark, TextFolder(str(tmp_path)), feed.topic)
+    job = AlertStream(spark, feed, f"{tmp_path}/alerts", f"{tmp_path}/state", late_output=f"{tmp_path}/late").run()
+
+    sizes = Counter(rows(job.topic.read(), "partition"))
+    assert len(sizes) == 8 and max(sizes.values()) > 5 * min(sizes.values())
+    assert [total for _, total in rows(job.alerts.all_windows(), "window_start", "total")] == [107] + [7] * 19
+    assert rows(job.alerts.late.read()) == [] and job.alerts.closed.read().count() > 10
+
+
+def test_a_crash_between_sending_and_committing_redelivers_and_keeps_the_counters(spark, tmp_path, address, monkeypatch):
+    lines = ["header", line("2024-01-04", arrest=True), line("2024-01-05"), line("never", MINOR, district="8")]
+    files = [("part-1-a.csv", *numbered) for numbered in enumerate(lines, 1)]
+    capture = write_capture(tmp_path / "capture", incident_files=files, code_lines=enumerate(CODE_LINES, 1))
+    run, jobs = Application.run, []
+
+    def crash_once(job):
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="mark_done"):
+            patch.delattr(Entry, "mark_done")
+            run(job)
+        jobs.append(job)
+        return run(job)
+
+    monkeypatch.setattr(Application, "run", crash_once)
+    with defaults(spark, {BROKER_SETTING: f"one:9092?folder={tmp_path}", PARTITIONS_SETTING: 2}):
+        delivered = rows(live_broker_job(spark, capture), "category", "total", "arrests", "redelivered")
+    assert delivered == [("FRAUD", 1, 0, 1), ("ROBBERY", 2, 1, 2)]
+    alerts = rows(decode(jobs[0].alerts.output.read(), ALERT), "msg_key", "total", header_event_time())
+    assert [alert[:2] for alert in alerts] == [("7", 1), ("7", 1), ("7", 2), ("7", 2)] and len(set(alerts)) == 2
+    assert {time for *_, time in alerts} == {utc("2024-01-04T12:00"), utc("2024-01-05T12:00")}
+
+
+@pytest.mark.parametrize("faulty", ["kafka://host:9092", "kafka:///name", "kafka://host/name?partitions=0", "kafka://host/name"])
 def test_an_incomplete_address_is_refused(spark, faulty):
     with pytest.raises(ValueError):
         open_topic(spark, faulty)

@@ -5,15 +5,16 @@ from pyspark.errors import PySparkException
 
 from blotter.operators.files import with_send_no
 from blotter.session import defaults
+from blotter.sources import codes
 from blotter.sources.codes import lines_left_out, load_codes
-from blotter.sources.files import LINES_SCHEMA, open_lines
-from blotter.sources.restore import restore_files
+from blotter.sources.files import LINES_SCHEMA, TextFolder
+from blotter.sources.restore import restore_file, restore_files, with_captured_numbers
 from blotter.storage import Location
 from tests.support import rows
 
 
 def read(spark, folder, **options):
-    with open_lines(spark, str(folder), **options).read() as sent:
+    with (folder if isinstance(folder, TextFolder) else TextFolder(str(folder), **options)).numbered(spark) as sent:
         return rows(sent.lines)
 
 
@@ -34,7 +35,7 @@ def test_blank_lines_quotes_and_any_line_ending_survive(spark, tmp_path):
 
 def test_only_matching_files_of_the_folder_itself_are_read(spark, tmp_path):
     (tmp_path / "older").mkdir()
-    for name in ("part-1-a.csv", "part-1-a.csv.tmp", "PART-1-a.csv", "notes.txt", "older/part-2-a.csv"):
+    for name in ("part-1-a.csv", "part-1-a.csv.2", "PART-1-a.csv", "notes.txt", "older/part-2-a.csv"):
         (tmp_path / name).write_text("line\n")
     (tmp_path / "part-3-empty.csv").touch()
     assert read(spark, tmp_path, header_lines=0) == [("part-1-a.csv", 1, "line")]
@@ -47,32 +48,45 @@ def test_a_missing_folder_and_a_negative_header_are_refused(spark, tmp_path):
         read(spark, tmp_path, header_lines=-1)
 
 
-def test_a_long_file_is_restored_in_pieces_and_read_back_whole(spark, tmp_path, tiny_limits):
-    lines = [("part-1-a.csv", at, f"\ufeff{at}" if at % 2 else "") for at in range(1, 71)]
-    folder = restore_files(Location(spark, tmp_path), spark.createDataFrame(lines[::-1], LINES_SCHEMA))
-    assert len(os.listdir(folder)) == 3
-    assert read(spark, folder, header_lines=0) == lines
+@pytest.mark.parametrize("scheme", ["file://", "viewfs://cluster/mounted"])
+def test_a_long_file_is_written_in_pieces_and_becomes_one_file(spark, tmp_path, tiny_limits, scheme):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.cluster.link./mounted", "file:///")
+    lines = [("part-1-a.csv", at, "" if at % 2 else f"\ufeff{at}") for at in range(1, 371)]
+    folder = restore_files(Location(spark, f"{scheme}{tmp_path}"), spark.createDataFrame(lines[::-1], LINES_SCHEMA))
+    assert [name for name in os.listdir(tmp_path) if not name.endswith(".crc")] == ["part-1-a.csv"]
+    assert (tmp_path / "part-1-a.csv").read_text(encoding="utf-8") == "".join(f"{text}\n" for *_, text in lines)
+    assert read(spark, folder) == lines[1:]
 
 
-def test_a_piece_without_the_start_of_its_file_is_refused(spark, tmp_path):
-    (tmp_path / "part-1-a.csv.piece-000000001").write_text("not a header\n")
-    with pytest.raises(PySparkException, match="without the start"):
-        read(spark, tmp_path)
+def test_files_of_any_name_are_restored_as_text(spark, tmp_path):
+    names = ["notes 1.txt", "zażółć.csv", "_SUCCESS", ".hidden", "..", "", "a/../b", "12:00,+%41*[1]", "%_"]
+    lines = [(name, at, f"{name} {at}") for name in names for at in (1, 2)]
+    folder = restore_files(Location(spark, tmp_path), spark.createDataFrame(lines, LINES_SCHEMA), pattern="*")
+    assert read(spark, folder) == sorted(lines[1::2])
+    assert (tmp_path / "notes%201.txt").read_text() == "notes 1.txt 1\nnotes 1.txt 2\n"
+
+
+@pytest.mark.parametrize("small_file_bytes", [0, 10**7])
+def test_a_long_code_file_is_restored_and_read_as_text(spark, tmp_path, monkeypatch, small_file_bytes):
+    monkeypatch.setattr(codes, "SMALL_FILE_BYTES", small_file_bytes)
+    lines = spark.range(1, 50_002).selectExpr("id AS line_no", "concat(id + 1000, ',THEFT,x,I') AS line_text")
+    code_list = load_codes(spark, restore_file(Location(spark, tmp_path), lines, "codes.csv"))
+    assert len((tmp_path / "codes.csv").read_text().splitlines()) == 50_001
+    assert code_list.where("offense_code = line_no + 1000").count() == 50_000
 
 
 def test_a_file_that_changes_between_the_two_scans_is_refused(spark, tmp_path):
     (tmp_path / "part-1-a.csv").write_text("abc\ndef\n")
-    with open_lines(spark, str(tmp_path)).read() as sent, pytest.raises(PySparkException, match="changed"):
+    with TextFolder(str(tmp_path)).numbered(spark) as sent, pytest.raises(PySparkException, match="changed"):
         (tmp_path / "part-1-a.csv").write_text("a\nb\nc\nd\n")
         sent.lines.collect()
 
 
 @pytest.mark.parametrize("name, numbers", [("part-1-a.csv", [2, 5, 2**62]), ("part-/../-.csv", [1, 2, 3, 4])])
-def test_lines_that_no_text_file_can_hold_are_restored_as_a_table(spark, tmp_path, name, numbers):
+def test_lines_get_their_captured_numbers_back_despite_gaps_and_missing_headers(spark, tmp_path, name, numbers):
     lines = spark.createDataFrame([(name, at, "text") for at in numbers] + [("part-9-z.csv", 2, "")], LINES_SCHEMA)
-    folder = restore_files(Location(spark, tmp_path), lines)
-    with open_lines(spark, folder).read() as sent:
-        sent_in_order = rows(with_send_no(sent.lines, sent.sizes), "send_no", "line_no")
+    with restore_files(Location(spark, tmp_path), lines).numbered(spark) as sent:
+        sent_in_order = rows(with_captured_numbers(with_send_no(*sent), lines), "send_no", "line_no")
     assert sent_in_order == list(enumerate([*numbers[-3:], 2], 1))
 
 

@@ -1,16 +1,26 @@
-from types import SimpleNamespace
+import os
+import re
+import time
+from collections import Counter
 
 import pytest
 
-from blotter.jobs import replay
 from blotter.jobs.archive import IncidentRegister
 from blotter.jobs.backfill import backfill_stats
-from blotter.jobs.replay import replay_folder
+from blotter.jobs.export import export_archive
+from blotter.jobs.repair import RepairableStats, mend
+from blotter.jobs.replay import FolderReplay, replay_folder
+from blotter.plans.catalog import definition
+from blotter.plans.statistics.queries import monthly_stats_stream_job, quarantine_repair_job
+from blotter.session import defaults
 from blotter.sources.capture import Capture
+from blotter.sources.codes import load_codes
+from blotter.sources.files import TextFolder
 from blotter.sources.inputs import Export
 from blotter.sources.tables import read_table
-from blotter.sources.topics import open_topic
-from tests.support import line, rows
+from blotter.sources.topics import FolderTopic, open_topic
+from blotter.streaming.journal import Entry
+from tests.support import bytes_read, line, rows, run_sql, send, utc, write_capture
 
 
 @pytest.fixture
@@ -20,27 +30,60 @@ def folder(tmp_path):
 
 
 def test_a_paced_replay_waits_between_files_and_a_second_one_follows_on(spark, tmp_path, folder, monkeypatch):
+    """The file that is first by name is the newer one."""
     (folder / "part-2-a.csv").write_text("header\nc\n")
     (folder / "part-10-a.csv").write_text("header\na\nb\n")
-    topic = open_topic(spark, f"{tmp_path}/lines")
-    pauses = []
-    monkeypatch.setattr(replay, "time", SimpleNamespace(sleep=lambda wait: pauses.append((wait, topic.read().count()))))
+    os.utime(folder / "part-2-a.csv", (1, 1))
+    publish, moments = FolderTopic.publish, []
 
-    replay_folder(spark, str(folder), f"{tmp_path}/lines", pause_seconds=15)
-    replay_folder(spark, str(folder), f"{tmp_path}/lines", header_lines=2)
+    def timed(*arguments):
+        moments.append(time.monotonic())
+        publish(*arguments)
+        moments.append(time.monotonic())
 
-    assert pauses == [(15, 2)]
-    sent = rows(topic.read(), "msg_offset", "msg_key", "msg_value")
+    monkeypatch.setattr(FolderTopic, "publish", timed)
+    replay_folder(spark, TextFolder(str(folder)), f"{tmp_path}/lines", pause_seconds=4)
+    replay_folder(spark, TextFolder(str(folder), header_lines=2), f"{tmp_path}/lines")
+
+    assert len(moments) == 6 and moments[2] - moments[1] >= 4
+    sent = rows(open_topic(spark, f"{tmp_path}/lines").read(), "msg_offset", "msg_key", "msg_value")
     assert sent == [(1, "97", "a"), (2, "98", "b"), (3, "99", "c"), (4, "98", "b")]
 
 
-def test_replaying_an_empty_folder_leaves_no_output(spark, tmp_path, folder):
-    replay_folder(spark, str(folder), f"{tmp_path}/lines")
-    assert not (tmp_path / "lines").exists()
+def test_a_replay_goes_on_after_a_crash_and_tells_what_it_took(spark, tmp_path, folder, caplog):
+    for name in ("part-1-a.csv", "part-2-a.csv", "part-3-a.csv", "data.csv"):
+        (folder / name).write_text(f"header\n{name}\n")
+    replay = FolderReplay(spark, TextFolder(str(folder)), f"{tmp_path}/lines", f"{tmp_path}/state")
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(Entry, "mark_done")
+        replay.run(max_files=1)
+
+    assert replay.run() == (2, 2, 1, 1) and "nothing was sent" not in caplog.text
+    assert replay.run() == (3, 0, 3, 1) and "nothing was sent" in caplog.text
+    assert rows(replay.topic.read(), "msg_offset", "msg_value") == [(at, f"part-{at}-a.csv") for at in (1, 2, 3)]
+
+
+def test_replaying_an_empty_folder_says_so_and_leaves_no_output(spark, tmp_path, folder, caplog):
+    replay_folder(spark, TextFolder(str(folder)), f"{tmp_path}/lines")
+    assert not (tmp_path / "lines").exists() and "which is empty" in caplog.text
+
+
+def test_a_backfill_reads_its_files_once_and_still_numbers_faulty_lines(spark, tmp_path, folder, code_file):
+    lines = ["header", "of two lines", *[line("2024-01-04") + "," * 900] * 8000, "cut,short"]
+    (folder / "part-1-a.csv").write_text("\n".join(lines))
+    export, output = Export(TextFolder(str(folder), header_lines=2), code_file), f"{tmp_path}/results"
+    with defaults(spark, {"spark.sql.files.maxPartitionBytes": 2_000_000}):
+        read = bytes_read(spark, lambda: backfill_stats(spark, export, output))
+        one_scan = bytes_read(spark, spark.read.text(str(folder)).count)
+        with pytest.raises(ValueError, match="first split"):
+            backfill_stats(spark, Export(TextFolder(str(folder), header_lines=5000), code_file), output)
+    assert 1 <= read / one_scan < 1.2
+    assert rows(read_table(spark, f"{output}/stats"), "total") == [(8000,)]
+    assert rows(read_table(spark, f"{output}/quarantine"), "line_no") == [(len(lines),)]
 
 
 def test_a_backfill_quarantines_faulty_lines_and_replaces_its_last_output(spark, tmp_path, folder, code_file):
-    export, output = Export(str(folder), code_file), f"{tmp_path}/results"
+    export, output = Export(TextFolder(str(folder)), code_file), f"{tmp_path}/results"
     (folder / "part-1-a.csv").write_text("\n".join(["header", line("2023-01-04"), "old,fault"]))
     backfill_stats(spark, export, output)
     (folder / "part-1-a.csv").write_text("\n".join(["header", line("2024-01-04", arrest=True), "", line("never")]))
@@ -64,3 +107,59 @@ def test_merging_messages_again_or_out_of_order_changes_nothing(spark, tmp_path,
     register.merge(capture.messages().where("msg_offset < 100"))
     assert rows(register.current().drop("event_ts")) == merged
     assert rows(register.quarantined_messages()) == quarantined
+
+
+def test_a_merge_writes_only_the_incidents_that_it_changes(spark, tmp_path, dirty_capture):
+    register = IncidentRegister(spark, f"{tmp_path}/register")
+    register.load(Capture(spark, dirty_capture).archive())
+    stored = set((tmp_path / "register" / "incidents").rglob("*.parquet"))
+    register.merge(open_topic(spark, send(tmp_path / "lines", line("2024-01-04", incident_id="hot"))).read())
+    now = set((tmp_path / "register" / "incidents").rglob("*.parquet"))
+    assert stored < now and rows(spark.read.parquet(*map(str, now - stored)), "incident_id") == [("hot",)]
+    assert rows(register.current().where("action <> 'kept'"), "incident_id", "action") == [("hot", "updated")]
+
+
+def test_mended_lines_replace_their_originals_once(spark, tmp_path, code_file):
+    """The lines are broken on purpose."""
+    dates = {
+        " 2024-01-04T10:00Z ": "2024-01-04T10:00Z",
+        "01/05/2024": "2024-01-05T00:00Z",
+        "01/06/2024 10:00:30": "2024-01-06T10:00:30Z",
+        "2024-01-07 10:00+01:00": "2024-01-07T10:00+01:00",
+    }
+    mended = {f"1,{date},0110,True,False,7,,": f"1,{valid},0110,True,False,7,," for date, valid in dates.items()}
+    mended["2;2024-01-08;0110;x;x;7"] = "2,2024-01-08T00:00Z,0110,x,x,7"
+    hopeless = [None, "3;02/30/2024;0110;x;x;7", "4,2024-01-08;0110;x;x;7", "5,01/06/2024 10:00 PM,0220,x,x,7"]
+    job, codes = RepairableStats(spark, f"{tmp_path}/results"), load_codes(spark, code_file)
+    job.count(open_topic(spark, send(tmp_path / "lines", line("2024-01-04"), *mended, *hopeless)).read(), codes)
+    for _ in range(2):
+        job.repair(codes)
+        stats = rows(job.stats.read(), "month", "category", "total", "arrests", "repaired")
+        assert stats == [("2024-01", "ROBBERY", 6, 4, 5), ("UNKNOWN", "FRAUD", 1, 0, 0)]
+    assert rows(job.repairs.read(), "original", "mended") == sorted(mended.items())
+    assert [value for _, value in rows(job.quarantine.read(), "msg_offset", "msg_value")] == hopeless
+
+
+def test_repaired_statistics_are_those_of_a_topic_that_was_right_at_once(spark, tmp_path, data_dir):
+    capture = Capture(spark, str(data_dir / "sf0.01"))
+    lines = dict(rows(capture.messages(), "msg_offset", "msg_value"))
+    mended = {offset: new for offset, old, new in rows(mend(capture.messages())) if new != old}
+    messages = [(offset, None, value, utc("2024-01-01")) for offset, value in (lines | mended).items()]
+    right = write_capture(tmp_path, incident_topic=messages, code_lines=rows(capture.table("code_lines")))
+    expected = run_sql(right, definition(monthly_stats_stream_job)).drop_columns("stats_key").to_pylist()
+    found = rows(quarantine_repair_job(spark, capture.data_dir))
+    assert Counter(row[:-1] for row in found) == Counter(tuple(row.values()) for row in expected)
+    assert sum(row[-1] for row in found) == len(mended) > 0
+
+
+def test_an_export_replaces_the_last_one_and_nothing_else(spark, tmp_path):
+    records = [(2, "", utc("0001-01-01T05:06:07.0019"), None, True, False, "7", 25, -0.0, 1e-7), (3, "a,b", utc("2021-01-01"))]
+    archive = Capture(spark, write_capture(tmp_path / "capture", incident_archive=[*records * 2, (4, "x")])).archive()
+    export_archive(archive.limit(0), f"{tmp_path}/export")
+    export_archive(archive, f"{tmp_path}/export")
+    [file] = (tmp_path / "export" / "files").glob("part-*-*.csv")
+    assert re.sub("^.*\n", "", file.read_text()) == ',0001-01-01T05:06:07.001Z,"",True,False,7,25.0,0.0,1.0E-7\n'
+    quarantine = spark.read.parquet(f"{tmp_path}/export/quarantine")
+    assert rows(quarantine, "record_no", "reason") == [(3, "separator_in_text"), (4, "no_time")]
+    with pytest.raises(ValueError, match="other than an export"):
+        export_archive(archive, f"{tmp_path}/capture")

@@ -1,9 +1,12 @@
 """Properties of the physical plans that decide how the core queries scale."""
 
+import random
+
 import pytest
 
 from blotter.plans.catalog import all_queries
 from blotter.session import defaults
+from tests.support import bytes_read, line, utc, write_capture
 
 
 @pytest.fixture
@@ -42,3 +45,12 @@ def test_several_views_of_a_table_come_from_one_scan(spark, plan, name, table):
         text = plan(name)
     assert text.count(f"{table}.parquet") == 1
     assert "CartesianProduct" not in text and "NestedLoop" not in text
+
+
+@pytest.mark.parametrize("name", ["feed_quality_daily", "late_incidents"])
+def test_reports_of_several_steps_read_the_topics_lines_once(spark, tmp_path, name):
+    notes = (random.Random(offset).randbytes(5000).hex() for offset in range(500))
+    messages = [(offset, None, f"{line('2024-01-04')},{note}", utc("2024-01-04")) for offset, note in enumerate(notes)]
+    capture = write_capture(tmp_path, incident_topic=messages)
+    read = bytes_read(spark, lambda: all_queries()[name](spark, capture).collect())
+    assert 0.9 < read / (tmp_path / "incident_topic.parquet").stat().st_size < 1.3

@@ -24,6 +24,11 @@ def test_on_dirty_data_by_the_paths_for_large_inputs(spark, dirty_capture, tiny_
     [
         ("replay_to_alerts_job", 0),
         ("incremental_folder_ingest", 0),
+        ("paced_replay_job", 0),
+        ("partitioned_alert_job", 0),
+        ("input_topic_follow_job", 0),
+        ("archive_export_job", 0),
+        ("code_list_load", 0),
         ("late_incidents", 0),
         ("hotspot_regions", 0),
         ("incident_centres", 0),

@@ -2,6 +2,7 @@
 
 import itertools
 from contextlib import contextmanager
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -24,6 +25,9 @@ CASES = [
     ("stats_restore_and_continue", "incident_topic", "/stats/"),
     ("corrected_stats_stream", "incident_topic", "/stats/"),
     ("anomaly_stream_job", "incident_topic", "/closed_windows/"),
+    ("anomaly_update_messages", "incident_topic", "/stream_times/"),
+    ("broker_window_stream", "incident_topic", "/alerts/"),
+    ("correction_history_job", "incident_topic", "/replaced/"),
     ("sliding_anomaly_stream", "incident_topic", "/open_windows/"),
     ("closed_window_stream", "incident_topic", "/open_windows/"),
     ("alert_raise_clear_stream", "incident_topic", "/alerts/"),
@@ -87,6 +91,22 @@ def test_a_half_written_batch_is_finished_by_its_own_edition_of_the_code_file(sp
     assert rows(job.run().current(), "category", "total") == [("MUGGING", 1), ("ROBBERY", 1)]
 
 
+def test_a_crash_in_a_backlog_loses_only_the_step_under_way(spark, tmp_path, code_file, monkeypatch):
+    feed = Feed(send(tmp_path / "lines", *[line("2024-01-04")] * 12), code_file, step_messages=3)
+    places = f"{tmp_path}/published", f"{tmp_path}/state"
+    job = StatsStream(spark, feed, *places)
+    with crashing("/published/000000000003"):
+        job.run()
+    assert job.output.read().count() == 2
+    with pytest.raises(ValueError, match="interrupted run"):
+        StatsStream(spark, replace(feed, until=5), *places).run()
+
+    take, taken = StatsStream.take, []
+    monkeypatch.setattr(StatsStream, "take", lambda job, step: (taken.append(step.number), take(job, step)))
+    job = StatsStream(spark, replace(feed, step_messages=100), *places).run()
+    assert taken == [3, 4] and job.output.read().count() == 4 and rows(job.current(), "total") == [(12,)]
+
+
 @pytest.mark.parametrize("name", ["incident_stream_job", "monthly_stats_stream_job", "incremental_folder_ingest"])
 def test_losing_every_cached_partition_changes_nothing(spark, dirty_capture, monkeypatch, name):
     monkeypatch.setattr(type(spark.range(0)), "persist", lambda rows: rows)

@@ -2,6 +2,8 @@
 
 import json
 import os
+from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -10,12 +12,17 @@ from blotter.functions.messages import ALERT, STATS
 from blotter.functions.times import Windows
 from blotter.jobs.replay import replay_folder
 from blotter.operators.messages import readable
+from blotter.plans.alerts import queries as alert_queries
+from blotter.sources.files import TextFolder
 from blotter.sources.inputs import Export, Feed
+from blotter.streaming import steps
 from blotter.streaming.alerts import AlertRule, AlertStream, Notify
+from blotter.streaming.follow import TopicLog
+from blotter.streaming.history import CorrectionHistory
 from blotter.streaming.ingest import FolderIngest
-from blotter.streaming.job import reset, stop_all
+from blotter.streaming.job import reset
 from blotter.streaming.statistics import StatsStream
-from tests.support import MINOR, SERIOUS, line, rows, send, utc
+from tests.support import CODE_LINES, MINOR, SERIOUS, line, rows, send, utc, write_capture
 
 
 @pytest.fixture
@@ -55,7 +62,7 @@ def test_replayed_files_alert_in_name_order(spark, tmp_path, feed, places):
     days = [line(f"2001-01-{day:02d}", "unlisted" if day in (8, 9, 13) else SERIOUS) for day in range(1, 16)]
     (tmp_path / "part-2-a.csv").write_text("\n".join(days[:10]))
     (tmp_path / "part-1-a.csv").write_text("\n".join(days))
-    replay_folder(spark, str(tmp_path), feed.topic, header_lines=0)
+    replay_folder(spark, TextFolder(str(tmp_path), header_lines=0), feed.topic)
     alerts = AlertStream(spark, feed, *places).run().alerts
 
     shares = [100] * 7 + [80, 66.66666666666666, 71.42857142857143, 100, 100, 66.66666666666666, 75, 80]
@@ -64,17 +71,13 @@ def test_replayed_files_alert_in_name_order(spark, tmp_path, feed, places):
 
 def test_a_following_stream_publishes_changes_and_keeps_its_code_list(spark, feed, places):
     job = StatsStream(spark, feed, *places)
-    queries = job.start(interval_seconds=0.1)
-    try:
+    with job.following(interval_seconds=0.1) as query:
         for arriving in ([line("2024-01-04"), line("never"), "cut,short"], [None, line("2024-01-05")]):
             send(feed.topic, *arriving)
-            for query in queries:
-                query.processAllAvailable()
+            query.processAllAvailable()
             Path(feed.code_file).write_text("no codes any more")
         with pytest.raises(ValueError, match="running"):
             reset(spark, job.state.path)
-    finally:
-        stop_all(queries)
 
     published = rows(readable(job.output.read(), STATS), "msg_offset", "month", "category", "total")
     assert published == [(1, "2024-01", "ROBBERY", 1), (2, "UNKNOWN", "ROBBERY", 1), (5, "2024-01", "ROBBERY", 2)]
@@ -124,7 +127,7 @@ def test_a_watched_folder_counts_each_file_once_however_old_it_is(spark, tmp_pat
     folder.mkdir()
 
     def ingest():
-        job = FolderIngest(spark, Export(str(folder), code_file), *places).run()
+        job = FolderIngest(spark, Export(TextFolder(str(folder)), code_file), *places).run()
         return rows(job.current(), "total", "files", "last_file")
 
     (folder / "part-2-a.csv").write_text(f"header\n{line('2024-01-04')}\n")
@@ -139,5 +142,52 @@ def test_a_backlog_of_files_can_be_taken_in_steps(spark, tmp_path, code_file, pl
     folder.mkdir()
     for number in range(3):
         (folder / f"part-{number}-a.csv").write_text(f"header\n{line('2024-01-04')}\n")
-    job = FolderIngest(spark, Export(str(folder), code_file), *places, files_per_batch=2).run()
+    job = FolderIngest(spark, Export(TextFolder(str(folder)), code_file), *places, files_per_batch=2).run()
     assert [rows(job.counters.read(before=step), "files") for step in (1, 2)] == [[(2,)], [(3,)]]
+
+
+@pytest.mark.parametrize("step_messages, segments", [(100, 1), (2, 3)])
+def test_the_anomaly_query_alerts_on_a_week_that_recovers_however_it_is_cut(
+    spark, tmp_path, monkeypatch, step_messages, segments
+):
+    lines = [line("2024-01-04", code) for code in (SERIOUS, MINOR, MINOR, SERIOUS, MINOR)] + [line("2024-01-11", MINOR)]
+    messages = [(offset, None, value, utc("2024-01-11")) for offset, value in enumerate(lines, 1)]
+    capture = write_capture(tmp_path / "capture", incident_topic=messages[::-1], code_lines=enumerate(CODE_LINES, 1))
+    monkeypatch.setattr(alert_queries, "new_work_folder", lambda spark: str(tmp_path))
+    monkeypatch.setattr(steps, "MAX_STEP_MESSAGES", step_messages)
+
+    assert rows(alert_queries.anomaly_stream_job(spark, capture)) == []
+    published = spark.read.parquet(f"{tmp_path}/alerts", recursiveFileLookup=True)
+    assert rows(readable(published, ALERT), "msg_offset", "percentage") == [(1, 100), (2, 50), (4, 50)]
+    assert len(os.listdir(tmp_path / "alerts")) == segments and not list(tmp_path.glob("state/journal/*/backlog"))
+
+
+def test_a_stream_stops_at_an_offset_goes_on_from_there_and_copies_an_unchanged_code_file_once(spark, feed, places):
+    send(feed.topic, *[line("2024-01-04")] * 3)
+
+    def total(until):
+        return rows(StatsStream(spark, replace(feed, until=until), *places).run().current(), "total")
+
+    assert (total(3), total(2), total(9)) == ([(2,)], [(2,)], [(3,)])
+    send(feed.topic, *[line("2024-01-04")] * 7)
+    assert total(None) == [(10,)] and len(os.listdir(f"{places[1]}/codes")) == 1
+
+
+def test_a_topics_log_numbers_on_after_a_restart_and_can_be_read_by_day(spark, feed, places):
+    send(feed.topic, "a", None)
+    TopicLog(spark, feed.topic, *places).run()
+    send(feed.topic, "a", "", at=utc("2024-01-05T23:59"))
+    job = TopicLog(spark, feed.topic, *places).run().run()
+    logged = [(1, "backlog", "a"), (2, "backlog", None), (3, "live", "a"), (4, "live", "")]
+    assert rows(job.messages(), "seq_no", "phase", "msg_value") == logged
+    assert rows(job.messages(date(2024, 1, 5)), "seq_no") == [(3,), (4,)]
+
+
+def test_a_return_to_older_facts_opens_a_version_but_a_respelt_date_does_not(spark, feed, places):
+    serious, minor = line("2024-01-04"), line("2024-01-04", MINOR)
+    for arriving in ([serious, serious.replace("12:00:00.000Z", "13:00+01:00"), minor], [minor, f",{serious}", serious]):
+        send(feed.topic, *arriving)
+        job = CorrectionHistory(spark, feed, *places).run()
+    history = rows(job.history(), "version_no", "from_offset", "to_offset", "messages", "downgraded")
+    assert history == [(1, 1, 3, 2, False), (2, 3, 6, 2, True), (3, 6, None, 1, False)]
+    assert rows(job.problems(), "msg_offset", "problem") == [(5, "no_id")]

@@ -1,10 +1,12 @@
 import os
+from contextlib import ExitStack
 
 import pytest
 from pyspark.errors import PySparkException
 
 from blotter import storage
 from blotter.functions.counters import sums
+from blotter.session import defaults
 from blotter.sources import tables
 from blotter.sources.tables import AppendLog, VersionedTable, read_table, write_table
 from blotter.storage import Location, cut_lineage, new_work_folder
@@ -40,7 +42,7 @@ def test_a_repeated_merge_counts_once_and_a_key_can_be_emptied(spark, tmp_path,
 
 def test_a_run_discards_its_own_old_versions_and_no_others(tmp_path, open_table, totals, monkeypatch):
     monkeypatch.setattr(tables, "MAX_CHANGE_SETS", 1)
-    monkeypatch.setattr(tables, "KEPT_FULL_VERSIONS", 2)
+    monkeypatch.setattr(tables, "KEPT_REWRITES", 2)
     open_table().upsert(totals(first=1), 0)
     later = open_table()
     for version in range(1, 7):
@@ -49,6 +51,18 @@ def test_a_run_discards_its_own_old_versions_and_no_others(tmp_path, open_table,
     assert rows(later.read()) == [("first", 1), ("last", 6)]
 
 
+def test_small_changes_are_folded_without_rewriting_a_large_table(spark, open_table, totals, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_CHANGE_SETS", 2)
+    monkeypatch.setattr(tables, "KEPT_REWRITES", 2)
+    table = open_table()
+    table.upsert(spark.range(1, 50_001).selectExpr("string(id) AS key", "id AS total"), 0)
+    for version in range(1, 8):
+        table.upsert(totals(**{str(version): 0, "last": version}), version)
+    kept = ["0-full", "5-folded", "6-changes", "7-folded"]
+    assert [name[11:] for name in table.location.names()] == kept and table.read().count() == 50_000 - 7 + 1
+    assert rows(table.lookup(totals(**{"1": 0, "8": 0, "last": 0}), before=8)) == [("8", 8), ("last", 7)]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, totals):
     write_table(totals(a=1), str(tmp_path))
     before = sorted(os.listdir(tmp_path))
@@ -70,6 +84,15 @@ def test_a_table_is_not_written_among_other_files(tmp_path, totals):
     assert os.listdir(tmp_path) == ["precious.txt"]
 
 
+def test_a_setting_is_held_until_the_last_of_overlapping_blocks_ends(spark):
+    with ExitStack() as long:
+        with defaults(spark, {"spark.some.setting": 1}):
+            long.enter_context(defaults(spark, {"spark.some.setting": 1}))
+        with defaults(spark, {"spark.some.setting": 2}):
+            assert spark.conf.get("spark.some.setting") == "1"
+    assert spark.conf.get("spark.some.setting", None) is None
+
+
 def test_work_and_checkpoints_go_to_the_configured_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir")
     assert rows(cut_lineage(spark.range(2))) == [(0,), (1,)]
