@@ -11,6 +11,9 @@ import pyarrow as pa
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+# A sparse product copies about this many values of the dense side at a time.
+GATHERED_VALUES = 1 << 17
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values, one to one, so that any of their bits can serve as a hash."""
@@ -107,9 +110,11 @@ class Sparse(NamedTuple):
         lengths = np.diff(self.offsets)
         product = np.zeros((len(lengths), dense.shape[1]), dense.dtype)
         for length in np.unique(lengths[lengths > 0]):
-            rows = np.flatnonzero(lengths == length)
-            cells = self.offsets[rows, None] + np.arange(length)
-            product[rows] = (self.values[cells][:, None, :] @ dense.take(self.columns[cells], axis=0))[:, 0]
+            alike = np.flatnonzero(lengths == length)
+            step = max(1, GATHERED_VALUES // (length * dense.shape[1] + 1))
+            for rows in (alike[first : first + step] for first in range(0, len(alike), step)):
+                cells = self.offsets[rows, None] + np.arange(length)
+                product[rows] = (self.values[cells][:, None, :] @ dense.take(self.columns[cells], axis=0))[:, 0]
         return product
 
     def transposed(self) -> tuple[np.ndarray, Sparse]:
