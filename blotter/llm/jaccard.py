@@ -7,12 +7,16 @@
    of blocks of one band or of neighbouring bands; ``tiles`` compares them. Nothing else can reach the similarity.
 4. The tiles' groups are merged into connected components.
 
+Counting the links within a group of near copies takes all its tiles, which are small but grow in number with
+the square of the group. Only finding the groups does not: texts known to be connected need not be compared.
+
 Texts and shingles are compared by their 64-bit hashes; apart from that the result is exact.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 
@@ -35,8 +39,10 @@ BLOCK_TEXTS = 400
 BLOCK_SHINGLES = 1_000_000
 
 
-def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` and ``n_links`` for every row.
+def near_duplicate_groups(
+    docs: DataFrame, width: int = SHINGLE_WORDS, similarity: float = SIMILARITY, count_links: bool = True
+) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``component_id`` and, if links are counted, ``n_links`` for every row.
 
     Two rows link if the Jaccard similarity of their whole texts' shingle sets is at least ``similarity``.
     ``n_links`` counts the other rows that a row links to, and ``component_id`` is the smallest id that it
@@ -57,9 +63,10 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, similarit
         texts = store(distinct.join(private, "key", "left"))
 
         suspects = texts.where(f"size IS NULL OR {_enough('size - private', least)}").select("doc_id", "key")
-        sets = with_shingles(rows.join(broadcast_if_small(suspects), ["doc_id", "key"], "left_semi").distinct(), width)
-        sets = store(sets)
-        links = store(_links(sets, texts, least, store))
+        suspect_rows = rows.join(broadcast_if_small(suspects), ["doc_id", "key"], "left_semi").distinct()
+        sets = store(with_shingles(suspect_rows, width))
+        tiling = _Tiling(sets, store(_anchors(sets, least, store).join(texts.select("key", "copies"), "key")), least, store)
+        links = tiling.all_links() if count_links else tiling.connecting_links()
 
         facts = texts.drop("private").join(sets.selectExpr("key", "size AS suspect_size"), "key", "left")
         facts = facts.join(links.groupBy("key").agg(F.sum("links").alias("links")), "key", "left")
@@ -72,7 +79,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, similarit
             ),
         )
         alone = named(component_id="if(n_shingles = 0, doc_id, component_id)", n_links="if(n_shingles = 0, 0, n_links)")
-        return cut_lineage(join_lookup(members, store(facts), ["key"]).select("doc_id", "n_shingles", *alone))
+        result = join_lookup(members, store(facts), ["key"]).select("doc_id", "n_shingles", *alone)
+        return cut_lineage(result if count_links else result.drop("n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
@@ -81,8 +89,8 @@ def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, similarity
     Of rows that repeat an id and a text, one stays. Rows without an id or without words all stay.
     An id with several texts goes if any of them belongs to the group of a smaller id.
     """
-    linked = near_duplicate_groups(docs, width, similarity).where("n_links > 0")
-    fates = linked.groupBy("doc_id").agg(*named(stays="min(component_id) = doc_id", repeated="count(*) > 1"))
+    groups = near_duplicate_groups(docs, width, similarity, count_links=False).where("n_shingles > 0")
+    fates = groups.groupBy("doc_id").agg(*named(stays="min(component_id) = doc_id", repeated="count(*) > 1"))
     fates = cut_lineage(fates.where("repeated OR NOT stays"))
 
     def among(ids: DataFrame, how: str) -> DataFrame:
@@ -113,37 +121,81 @@ def _anchors(sets: DataFrame, least: Fraction, store: Store) -> DataFrame:
     return prefixes.groupBy("key", "size").agg(F.collect_set("anchor").alias("anchors"))
 
 
-def _tile_places(anchored: DataFrame, least: Fraction, store: Store) -> DataFrame:
-    """A row for each tile that a text takes part in. A block's number holds its band in the upper half."""
-    band = F.floor(F.log("size") / (math.log(1 / least) + 0.001))
-    visits = anchored.select("key", "size", band.alias("band"), F.explode("anchors").alias("anchor"))
-    blocks = f"ceil(greatest(count(*) / {BLOCK_TEXTS}, sum(size) / {BLOCK_SHINGLES}))"
-    bands = visits.groupBy("anchor", "band").agg(*named(texts="count(*)", blocks=blocks))
-    nearby = Window.partitionBy("anchor").orderBy("band").rangeBetween(-1, 1)
-    bands = bands.withColumns(
-        {"nearby": F.collect_list(F.struct("band", "blocks")).over(nearby), "texts": F.sum("texts").over(nearby)}
-    )
-    placed = join_lookup(visits, store(bands.where("texts > 1")), ["anchor", "band"])
-    own_block = "shiftleft(band, 32) + pmod(xxhash64(key), blocks) AS block"
-    placed = placed.selectExpr("key", "anchor", own_block, "inline(nearby)")
-    others = "explode(sequence(shiftleft(band, 32), shiftleft(band, 32) + blocks - 1)) AS other"
-    return placed.selectExpr("key", "anchor", "block", others).select(
-        "key", "anchor", "block", *named(low_block="least(block, other)", high_block="greatest(block, other)")
-    )
-
-
-def _links(sets: DataFrame, texts: DataFrame, least: Fraction, store: Store) -> DataFrame:
-    anchored = store(_anchors(sets, least, store).join(texts.select("key", "copies"), "key"))
-    places = store(_tile_places(anchored, least, store).join(anchored.drop("size"), "key"))
-    members = sets.drop("size").join(broadcast_if_small(places), "key")
-    # A tile's work is far greater than its bytes suggest, so Spark must not merge these partitions.
-    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tiled = members.repartition(tasks, *TILE_KEY).sortWithinPartitions(*TILE_KEY, "block")
-    return map_batches(tiled, partial(link_tiles, similarity=least), LINKS_SCHEMA)
+@dataclass(frozen=True)
+class _Tiling:
+    """Compares the ``anchored`` texts. Its results have the columns of ``link_tiles``."""
+
+    sets: DataFrame
+    anchored: DataFrame
+    least: Fraction
+    store: Store
+
+    def all_links(self) -> DataFrame:
+        return self._compare(self._visits().withColumn("passive", F.lit(False)))
+
+    def connecting_links(self) -> DataFrame:
+        """Enough links to connect what all would, in about linear time for a group that is mostly alike.
+
+        A crowded band is first compared with one block's worth of its texts. Whatever that does not
+        connect to the largest group at an anchor is then compared with everything there.
+        """
+        visits = self._visits()
+        crowded = self.store(visits.groupBy("anchor", "band").agg(*named(blocks=_blocks("true"))).where("blocks > 1"))
+        if crowded.isEmpty():
+            return self.all_links()
+        is_passive = F.expr("pmod(xxhash64(key, 1), coalesce(blocks, 1)) > 0")
+        drawn = join_lookup(visits, crowded, ["anchor", "band"], "left").withColumn("passive", is_passive)
+        first = self._compare(drawn.drop("blocks"))
+
+        visits = join_lookup(visits, crowded.select("anchor").distinct(), ["anchor"])
+        visits = self.store(visits.join(_connected(first), "key", "left"))
+        sizes = visits.where("component IS NOT NULL").groupBy("anchor", "component").count()
+        largest = self.store(sizes.groupBy("anchor").agg(F.max_by("component", "count").alias("largest")))
+        is_settled = F.expr("coalesce(component = largest, false)")
+        return first.union(self._compare(join_lookup(visits, largest, ["anchor"], "left").withColumn("passive", is_settled)))
+
+    def _visits(self) -> DataFrame:
+        """A row for each text and anchor. Bands are a little wider than linked sizes can differ, against rounding."""
+        band = F.floor(F.log("size") / (math.log(1 / self.least) + 0.001))
+        return self.anchored.select("key", "size", band.alias("band"), F.explode("anchors").alias("anchor"))
+
+    def _compare(self, visits: DataFrame) -> DataFrame:
+        """Compare the visitors of each anchor, but no two that are both ``passive``."""
+        places = self.store(self._places(visits).join(self.anchored.drop("size"), "key"))
+        members = self.sets.drop("size").join(broadcast_if_small(places), "key")
+        # A tile's work is far greater than its bytes suggest, so Spark must not merge these partitions.
+        tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tiled = members.repartition(tasks, *TILE_KEY).sortWithinPartitions(*TILE_KEY, "block")
+        return self.store(map_batches(tiled, partial(link_tiles, similarity=self.least), LINKS_SCHEMA))
+
+    def _places(self, visits: DataFrame) -> DataFrame:
+        """A row for each tile that a text is in. A block's number has its band in the upper half; active ones go first."""
+        measures = named(texts="count(*)", active=_blocks("NOT passive"), others=_blocks("passive"))
+        nearby = Window.partitionBy("anchor").orderBy("band").rangeBetween(-1, 1)
+        around = {"nearby": F.collect_list(F.struct("band", "active", "others")), "texts": F.sum("texts")}
+        bands = visits.groupBy("anchor", "band").agg(*measures)
+        bands = bands.withColumns({name: aggregate.over(nearby) for name, aggregate in around.items()})
+        placed = join_lookup(visits, self.store(bands.where("texts > 1")), ["anchor", "band"])
+
+        own = "shiftleft(band, 32) + if(passive, active + pmod(xxhash64(key), others), pmod(xxhash64(key), active))"
+        placed = placed.selectExpr("key", "anchor", "passive", f"{own} AS block", "inline(nearby)")
+        placed = placed.withColumn("partners", F.expr("if(passive, active, active + others)")).where("partners > 0")
+        other = F.explode(F.expr("sequence(shiftleft(band, 32), shiftleft(band, 32) + partners - 1)"))
+        ends = named(low_block="least(block, other)", high_block="greatest(block, other)")
+        return placed.withColumn("other", other).select("key", "anchor", "block", *ends)
+
+
+def _blocks(among: str) -> str:
+    """SQL for the aggregate that gives the number of blocks for some of a band's texts."""
+    return f"ceil(greatest(count_if({among}) / {BLOCK_TEXTS}, sum(if({among}, size, 0)) / {BLOCK_SHINGLES}))"
+
+
+def _connected(links: DataFrame) -> DataFrame:
+    return connected_components(links.selectExpr("key AS a", "root AS b")).withColumnRenamed("node", "key")
 
 
 def _components(links: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
     """``key`` and ``component_id`` of the texts that link to another text."""
-    components = connected_components(links.selectExpr("key AS a", "root AS b")).withColumnRenamed("node", "key")
+    components = _connected(links)
     names = components.join(texts, "key").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return join_lookup(components, store(names), ["component"]).select("key", "component_id")

@@ -61,6 +61,22 @@ def test_groups_cut_into_many_tiles_lose_and_double_no_link(spark, texts, tiny_l
     assert rows(near_duplicate_groups(documents(spark, texts), width, float(least))) == all_pairs(texts, width, least)
 
 
+def test_finding_only_the_groups_compares_far_less_and_loses_none(spark, texts, monkeypatch):
+    hot = prose("crowd", 200)
+    texts = texts + [" ".join([*hot[:at], "changed", *hot[at:]]) for at in range(200)]
+    monkeypatch.setattr(jaccard, "BLOCK_TEXTS", 4)
+    places, shipped = jaccard._Tiling._places, []
+
+    def counted(tiling, visits):
+        shipped.append(places(tiling, visits).count())
+        return places(tiling, visits)
+
+    monkeypatch.setattr(jaccard._Tiling, "_places", counted)
+    found = rows(near_duplicate_groups(documents(spark, texts), count_links=False))
+    assert found == [row[:3] for row in all_pairs(texts)]
+    assert len(shipped) == 2 and sum(shipped) < 200 * 200 / 4
+
+
 def test_exactly_three_quarters_link_and_a_little_less_does_not(spark):
     words = [f"w{number}" for number in range(104)]
     texts = [" ".join(words[:79]), " ".join(words), " ".join(words[26:])]
