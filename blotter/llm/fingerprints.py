@@ -113,9 +113,9 @@ def _from_hex(fingerprints: pa.Array) -> list[np.ndarray]:
 def _compare_batches(batches: Batches, texts: list[str], size: int) -> Batches:
     for batch in batches:
         signed = signatures([text or "" for name in texts for text in batch[name].to_pylist()], size)
-        result, rows = batch.drop_columns(texts), len(batch)
+        result, rows = dict(zip(batch.column_names, batch.columns)), len(batch)
         for number, name in enumerate(texts):
             own = signed[number * rows : (number + 1) * rows]
             fields = _as_hex(own), _likenesses(signed[:rows], own, size)
-            result = result.append_column(name, pa.StructArray.from_arrays(fields, ["fingerprint", "similarity"]))
-        yield result
+            result[name] = pa.StructArray.from_arrays(fields, ["fingerprint", "similarity"])
+        yield pa.record_batch(result)

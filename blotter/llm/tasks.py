@@ -74,8 +74,8 @@ def map_texts(function: Callable[..., pa.Array], schema: str, text: Column | str
 
 
 def as_text(column: Column | str) -> Column:
-    """A column as a string, also if it has no type because it is all null."""
-    return (F.col(column) if isinstance(column, str) else column).cast("string")
+    """A column as a string, also if it has no type because it is all null. Broken UTF-8 becomes U+FFFD."""
+    return F.make_valid_utf8((F.col(column) if isinstance(column, str) else column).cast("string"))
 
 
 def text_chunks(batches: Batches) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:

@@ -64,7 +64,7 @@ class Encoder:
         hashes, firsts, which = np.unique(words.hashes[missing], return_index=True, return_inverse=True)
         new = missing[firsts]
         spans = zip(words.starts[new].tolist(), words.lengths[new].tolist())
-        learned = self._remember(hashes, [words.data[at : at + size].decode(errors="replace") for at, size in spans])
+        learned = self._remember(hashes, [words.data[at : at + size].decode() for at, size in spans])
         known[missing], self.slots[slots[new]] = learned[which], learned
         return self.ids.take(ranges(known["start"], known["length"])), offsets_of(known["length"])[words.offsets]
 

@@ -44,5 +44,10 @@ def test_versions_and_stored_fingerprints_agree_on_odd_and_repeated_rows(spark):
     assert len(found[-3][1]) == 8 * 128 and 0.3 < found[-3][2] < 0.8
 
 
+def test_broken_utf8_reads_as_the_replacement_character(spark):
+    broken = spark.sql("SELECT string(x'61ff62') AS text, 'a\ufffdb' AS other")
+    assert rows(compare_versions(broken, ["text", "other"], keep=[]), "other.similarity") == [(1.0,)]
+
+
 def test_no_rows_give_no_rows(spark):
     assert rows(compare_versions(documents(spark, []), ["text"]), "doc_id") == []
