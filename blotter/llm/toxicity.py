@@ -36,8 +36,10 @@ TOPIC_ODDS, MARKED_ODDS = 2.0, 40.0
 # The log-odds of being marked before any evidence: without a marked backoff, and with one.
 UNMARKED_PRIOR, MARKED_PRIOR = -7.0, 2.0
 
-# A text is judged as if it had this many words with its mean log-likelihood ratio.
-NOMINAL_WORDS = 100
+# The log-likelihoods are divided by a text's length, with so many neutral words added lest one word decide a short
+# text. The score is that of a text of the nominal length with this difference per word.
+NEUTRAL_WORDS = 200
+NOMINAL_WORDS = 300
 
 # The model keeps at most so many expressions, 16 to 24 bytes each. The mass of rarer ones goes to their backoff.
 MAX_ENTRIES = 2_000_000
@@ -100,7 +102,7 @@ class ToxicityModel:
         bigrams, offsets = word_bigrams(texts)
         toxic, ordinary = self.probabilities(bigrams).T
         ratios = reduce_lists(np.log(toxic / ordinary), offsets, dtype=np.float64)
-        return sigmoid(self.prior + NOMINAL_WORDS * ratios / np.maximum(np.diff(offsets), NOMINAL_WORDS))
+        return sigmoid(self.prior + NOMINAL_WORDS * ratios / (np.diff(offsets) + NEUTRAL_WORDS))
 
     def probabilities(self, bigrams: np.ndarray) -> np.ndarray:
         """The probability of each bigram's word after its context, under the toxic and the ordinary model."""
