@@ -65,7 +65,8 @@ def near_duplicate_groups(
         suspects = texts.where(f"size IS NULL OR {_enough('size - private', least)}").select("doc_id", "key")
         suspect_rows = rows.join(broadcast_if_small(suspects), ["doc_id", "key"], "left_semi").distinct()
         sets = store(with_shingles(suspect_rows, width))
-        tiling = _Tiling(sets, store(_anchors(sets, least, store).join(texts.select("key", "copies"), "key")), least, store)
+        anchored = store(_anchors(sets, least, store).join(texts.select("key", "copies"), "key"))
+        tiling = _Tiling(sets, anchored, least, store)
         links = tiling.all_links() if count_links else tiling.connecting_links()
 
         facts = texts.drop("private").join(sets.selectExpr("key", "size AS suspect_size"), "key", "left")
@@ -152,7 +153,8 @@ class _Tiling:
         sizes = visits.where("component IS NOT NULL").groupBy("anchor", "component").count()
         largest = self.store(sizes.groupBy("anchor").agg(F.max_by("component", "count").alias("largest")))
         is_settled = F.expr("coalesce(component = largest, false)")
-        return first.union(self._compare(join_lookup(visits, largest, ["anchor"], "left").withColumn("passive", is_settled)))
+        rest = join_lookup(visits, largest, ["anchor"], "left").withColumn("passive", is_settled)
+        return first.union(self._compare(rest))
 
     def _visits(self) -> DataFrame:
         """A row for each text and anchor. Bands are a little wider than linked sizes can differ, against rounding."""
@@ -169,7 +171,7 @@ class _Tiling:
         return self.store(map_batches(tiled, partial(link_tiles, similarity=self.least), LINKS_SCHEMA))
 
     def _places(self, visits: DataFrame) -> DataFrame:
-        """A row for each tile that a text is in. A block's number has its band in the upper half; active ones go first."""
+        """A row for each tile of each text. Blocks are numbered by band, and within it the active ones first."""
         measures = named(texts="count(*)", active=_blocks("NOT passive"), others=_blocks("passive"))
         nearby = Window.partitionBy("anchor").orderBy("band").rangeBetween(-1, 1)
         around = {"nearby": F.collect_list(F.struct("band", "active", "others")), "texts": F.sum("texts")}

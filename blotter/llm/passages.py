@@ -90,7 +90,8 @@ def weigh(passages: np.ndarray, idf: np.ndarray) -> Sparse:
     runs = np.flatnonzero(is_first)
     terms = terms.take(runs[:-1])
     damped = 1 + np.log(np.arange(1, width + 1, dtype=np.float32))
-    return Sparse(damped.take(np.diff(runs) - 1) * idf.take(terms), terms, runs.searchsorted(np.arange(count + 1) * width))
+    weights = damped.take(np.diff(runs) - 1) * idf.take(terms)
+    return Sparse(weights, terms, runs.searchsorted(np.arange(count + 1) * width))
 
 
 @dataclass(frozen=True)

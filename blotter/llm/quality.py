@@ -168,7 +168,8 @@ def _statistics(texts: pa.Array, words: Words, sorted_keys: np.ndarray) -> np.nd
     ]
     characters, borders = from_binary(texts, np.uint8)
     data = characters.tobytes()
-    kinds = [reduce_lists(np.frombuffer(data.translate(kind), bool), borders, dtype=np.int32) for kind in CHARACTER_KINDS]
+    members = (np.frombuffer(data.translate(kind), bool) for kind in CHARACTER_KINDS)
+    kinds = [reduce_lists(is_member, borders, dtype=np.int32) for is_member in members]
     shares = *(per_word / np.maximum(lengths, 1)), *np.sqrt(kinds / np.maximum(np.diff(borders), 1))
     return np.minimum(np.column_stack([np.log1p(lengths) / 12, *shares]), 1)
 

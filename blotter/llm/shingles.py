@@ -53,7 +53,8 @@ def with_shingles(texts: DataFrame, width: int) -> DataFrame:
     def shingle(batches: Batches) -> Batches:
         for batch, chunk in text_chunks(batches):
             hashes, offsets = shingle_sets(chunk, width)
-            yield pa.record_batch({"key": batch["key"], "size": np.diff(offsets), "shingles": to_lists(hashes, offsets)})
+            sets = {"size": np.diff(offsets), "shingles": to_lists(hashes, offsets)}
+            yield pa.record_batch({"key": batch["key"], **sets})
 
     return map_batches(texts.select("key", "text"), shingle, "key bigint, size bigint, shingles array<bigint>")
 

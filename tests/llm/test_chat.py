@@ -48,7 +48,8 @@ def test_no_legal_conversation_is_cheaper(costs):
     targets = list(filter(LEGAL.fullmatch, spelled))
 
     def cost(letters, target, places):
-        wrong = [costs.label_unknown if own == "?" else costs.relabel * (own != target[at]) for own, at in zip(letters, places)]
+        changed = [own for own, at in zip(letters, places) if own != target[at]]
+        wrong = [costs.label_unknown if own == "?" else costs.relabel for own in changed]
         used = len(set(places))
         return sum(wrong) + costs.merge * (len(letters) - used) + costs.insert * (len(target) - used)
 

@@ -20,7 +20,8 @@ LANGUAGES = {
 def examples(spark, seeds):
     """One language has only every twentieth text."""
     names = ["cyr" if seed % 20 == 0 else ("kal", "akl")[seed % 2] for seed in seeds]
-    return documents(spark, [text(seed, 4 + seed % 97, LANGUAGES[name]) for seed, name in zip(seeds, names)], lang=names)
+    texts = [text(seed, 4 + seed % 97, LANGUAGES[name]) for seed, name in zip(seeds, names)]
+    return documents(spark, texts, lang=names)
 
 
 def guesses(docs, model, *columns):

@@ -37,7 +37,8 @@ def corpus(tmp_path_factory):
 def test_only_the_clean_documents_are_packed_and_without_their_secrets(spark, corpus):
     kept = [*CLEAN, SECRET.replace("password=madeup123", "[REDACTED]")]
     encodings = Tokenizer.from_file(tokenizer_file(VOCABULARY)).encode_batch(kept, add_special_tokens=False)
-    packed = [(doc, np.frombuffer(ids, "<u4").tolist()) for doc, ids in rows(corpus_pipeline.run(spark, corpus), "doc_id", "ids")]
+    pieces = rows(corpus_pipeline.run(spark, corpus), "doc_id", "ids")
+    packed = [(doc, np.frombuffer(ids, "<u4").tolist()) for doc, ids in pieces]
     assert packed == [(doc, [*encoding.ids, END_OF_DOCUMENT]) for doc, encoding in enumerate(encodings)]
 
 
@@ -53,5 +54,6 @@ def test_each_stage_takes_odd_rows_and_none(spark, corpus, name, stage):
         assert rows(result.where("start = 0"), "doc_id") == rows(docs, "doc_id")
     else:
         assert result.dtypes == docs.dtypes
-        assert rows(result, "doc_id", "text") == rows(docs, "doc_id", "text")[: -1 if name == "near_duplicates" else None]
+        given = rows(docs, "doc_id", "text")
+        assert rows(result, "doc_id", "text") == (given[:-1] if name == "near_duplicates" else given)
     assert rows(stage(spark, docs.limit(0), corpus)) == []

@@ -14,9 +14,8 @@ SPOILERS = (" | ".join, lambda words: "!! ".join(words).upper(), lambda words: "
 
 
 def examples(spark, seeds):
-    good = [seed % 4 > 0 for seed in seeds]
-    texts = [(" ".join if fine else SPOILERS[seed % 3])(prose(seed, 20 + seed % 200)) for seed, fine in zip(seeds, good)]
-    return documents(spark, texts, quality=list(map(int, good)))
+    texts = [(" ".join if seed % 4 else SPOILERS[seed % 3])(prose(seed, 20 + seed % 200)) for seed in seeds]
+    return documents(spark, texts, quality=[int(seed % 4 > 0) for seed in seeds])
 
 
 @pytest.fixture(scope="module")
@@ -37,9 +36,8 @@ def test_the_gradient_is_the_slope_of_the_loss(machine):
     (parameters, sparse), good = machine, np.array([True, False, True])
     used, slope = gradient(parameters, sparse, good)
     nudge = np.random.default_rng(1).normal(0, 1e-6, parameters.shape)
-    before, after = (
-        np.logaddexp(0, np.where(good, -1, 1) * predict(parameters + side * nudge, sparse)[0]).mean() for side in (-1, 1)
-    )
+    logits = (predict(parameters + side * nudge, sparse)[0] for side in (-1, 1))
+    before, after = (np.logaddexp(0, np.where(good, -own, own)).mean() for own in logits)
     assert (after - before) / 2 == pytest.approx((slope * nudge[used]).sum(), rel=1e-3)
 
 

@@ -78,7 +78,8 @@ def test_every_class_is_recognised_among_held_out_documents(spark, data_dir, que
     truth, found = dict(select(corpus, truth)), rows(query(spark, corpus).drop("score"))
     assert all(held_out == (zlib.crc32(str(doc).encode()) % fold[1] == fold[0]) for doc, held_out, _ in found)
     for label in set(truth.values()):
-        assert np.mean([guess == label for doc, held_out, guess in found if held_out and truth.get(doc) == label]) >= least
+        guesses = [guess for doc, held_out, guess in found if held_out and truth.get(doc) == label]
+        assert guesses.count(label) >= least * len(guesses) > 0
 
 
 def test_every_turn_is_rendered_in_order(spark, corpus):

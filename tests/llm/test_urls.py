@@ -35,7 +35,8 @@ def rules(spark, listed):
 def plain_verdict(url):
     host, path = re.match(r"([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
     host = host.encode().lower().decode()
-    fitting = [(own + start, say) for own, start, say in RULES if f".{host}".endswith(f".{own}") and path.startswith(start)]
+    of_host = [rule for rule in RULES if f".{host}".endswith(f".{rule[0]}")]
+    fitting = [(own + start, verdict) for own, start, verdict in of_host if path.startswith(start)]
     return host, path, *max(fitting, key=lambda rule: (len(rule[0]), rule[1]), default=(None, "allow")), False
 
 

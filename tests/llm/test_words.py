@@ -30,7 +30,8 @@ def test_words_are_those_of_a_regular_expression_and_equal_only_if_their_hashes_
 
 
 def test_long_words_that_differ_in_one_place_or_in_order_have_other_hashes():
-    long = ["a" * at + "b" + "a" * (40 - at) for at in range(41)] + ["x" * 8 + "y" * 8 + "z" * 8, "x" * 8 + "z" * 8 + "y" * 8]
+    long = ["a" * at + "b" + "a" * (40 - at) for at in range(41)]
+    long += ["x" * 8 + "y" * 8 + "z" * 8, "x" * 8 + "z" * 8 + "y" * 8]
     assert len(set(words.spaced_words(pa.array(long)).hashes)) == len(long)
 
 
@@ -56,6 +57,6 @@ def test_sparse_products_equal_dense_ones():
 
 def test_the_arrays_of_all_partitions_are_added_up(spark):
     def count(batches):
-        return sum((np.bincount(batch["id"].to_numpy() % 50_000, minlength=50_000) for batch in batches), np.zeros(50_000))
+        return sum(np.bincount(batch["id"].to_numpy() % 50_000, minlength=50_000) for batch in batches)
 
     assert (sum_arrays(spark.range(150_000, numPartitions=5), count, (250, 200)) == 3).all()
