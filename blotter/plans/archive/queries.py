@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.jobs.archive import IncidentRegister
 from blotter.jobs.export import export_archive
 from blotter.operators.files import with_send_no
-from blotter.reports import anomalies, duplicates, places, summaries
+from blotter.reports import anomalies, duplicates, places, repeats, summaries
 from blotter.sources.capture import Capture
 from blotter.storage import cut_lineage, new_work_folder
 
@@ -75,6 +75,11 @@ def hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.dense_regions(_incidents(spark, data_dir).where("is_index"))
 
 
+def near_repeat_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each index crime, those of its category within 200 metres and two weeks before it: local series."""
+    return repeats.near_repeats(_incidents(spark, data_dir).where("is_index"))
+
+
 def linked_duplicate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records grouped into cases, through chains of corrections and of reports filed again."""
     return duplicates.linked_records(Capture(spark, data_dir).archive())

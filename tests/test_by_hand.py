@@ -100,20 +100,23 @@ def test_trends_go_by_the_calendar_and_not_by_neighbouring_rows(report):
 def test_an_areas_main_district_is_never_null_if_another_exists_and_ties_by_text(report):
     records = [record("2024-01-01", district=name, area=1) for name in ("9", "10", None, None)]
     records += [record("2023-12-31T23:59", district=None), record(None, area=1)]
-    found = report("community_area_stats", "year", "com_area", "total", "districts", "main_district", **archive(*records))
+    columns = ("year", "com_area", "total", "districts", "main_district")
+    found = report("community_area_stats", *columns, **archive(*records))
     assert found == [(2023, None, 1, 0, None), (2024, 1, 4, 2, "10")]
 
 
 def test_an_address_with_one_percent_is_frequent_and_one_below_a_half_is_not(report):
     places = [(1.0, 1.0)] * 296 + [(2.0, 2.0)] * 3 + [(3.0, 3.0)] + [(0.0, 0.0)] * 50
-    found = report("frequent_addresses", "latitude", "district_total", **archive(*(record(None, at=at) for at in places)))
+    records = [record(None, at=at) for at in places]
+    found = report("frequent_addresses", "latitude", "district_total", **archive(*records))
     assert found == [(1.0, 300), (2.0, 300)]
 
 
 def test_cells_of_one_and_a_half_times_the_mean_are_dense_and_touch_by_corners(report):
     cells = [(-1, 1), (0, 0), (0, 3)] * 3 + [(0, 2), (7, 7), (9, 9)]
     records = [record(None, at=((y + 0.5) / 500, (x + 0.5) / 500)) for y, x in cells]
-    found = report("hotspot_regions", "cell_y", "cell_x", "region_y", "region_x", "region_incidents", **archive(*records))
+    columns = ("cell_y", "cell_x", "region_y", "region_x", "region_incidents")
+    found = report("hotspot_regions", *columns, **archive(*records))
     assert found == [(-1, 1, -1, 1, 6), (0, 0, -1, 1, 6), (0, 3, 0, 3, 3)]
 
 
@@ -124,6 +127,14 @@ def test_records_link_through_ids_and_places_but_not_through_empty_ones(report):
     assert found == [(1, 1, 3, False), (2, 1, 3, False), (3, 1, 3, True), (4, 4, 1, True), (5, 5, 1, True)]
 
 
+def test_a_forerunner_is_another_incident_at_most_two_weeks_and_200_metres_away(report):
+    here, near, far = (10.0, 179.9995), (10.0, -179.9987), (10.0019, 179.9995)
+    records = [record("2024-01-01", at=at) for at in (here, near, far)]
+    records += [record(time, at=here, incident_id="a") for time in ("2024-01-02", "2024-01-15", "2024-01-15T00:01")]
+    found = report("near_repeat_incidents", **archive(*records, record("2024-01-03", THEFT, at=here)))
+    assert [row[2:] for row in found] == [(0, 0, None)] * 3 + [(2, 1, 2)] * 2 + [(0, 0, None)] * 2
+
+
 def test_an_alert_that_waits_for_five_incidents_is_raised_by_the_fifth(report):
     fades = [line("2024-01-04", code) for code in [SERIOUS] * 2 + [MINOR] * 3]
     lasts = [line("2024-01-11", code) for code in [MINOR] * 2 + [SERIOUS] * 3]
@@ -146,7 +157,8 @@ def test_an_incident_is_dropped_when_the_stream_reaches_the_end_of_the_grace(rep
 
 def test_the_two_clocks_disagree_about_late_and_undated_incidents(report):
     arrivals = [(line("2024-01-10"), "2024-01-11"), (line("2024-01-18"), "2024-01-18"), (line("never"), "2024-01-18")]
-    found = report("time_basis_comparison", "event_total", "broker_total", "verdict", **topic("incident_topic", *arrivals))
+    lines = topic("incident_topic", *arrivals)
+    found = report("time_basis_comparison", "event_total", "broker_total", "verdict", **lines)
     assert found == [(0, 1, "broker_only"), (1, 0, "event_only"), (1, 2, "both")]
 
 
@@ -185,7 +197,8 @@ def test_a_revision_counts_categories_and_flags_but_not_descriptions(report):
     records = archive(*map(record, ["2024-01-01", "2024-01-31", "2023-01-01", None]))
     columns = ("offense_code", "change", "incidents", "months")
     found = report("code_revision_impact", *columns, code_lines_revised=enumerate(revised, 1), **records)
-    assert found == [(SERIOUS, "changed", 4, 2), (ARSON, "changed", 0, 0), (THEFT, "removed", 0, 0), ("0770", "added", 0, 0)]
+    assert found[:2] == [(SERIOUS, "changed", 4, 2), (ARSON, "changed", 0, 0)]
+    assert found[2:] == [(THEFT, "removed", 0, 0), ("0770", "added", 0, 0)]
 
 
 def test_a_restatement_moves_only_the_incidents_of_quoted_codes(report):
