@@ -57,8 +57,8 @@ def export_archive(archive: DataFrame, output: str) -> TextFolder:
 def feed_line() -> Column:
     """An archive record as a line of the feed."""
     flags = (F.initcap(F.col(flag).cast("string")) for flag in ("arrest", "domestic"))
-    area = F.concat("com_area", F.lit(".0"))
-    fields = ("incident_id", instant_text("event_ts"), "offense_code", *flags, "district", area, "latitude", "longitude")
+    date, area = instant_text("event_ts"), F.concat("com_area", F.lit(".0"))
+    fields = ("incident_id", date, "offense_code", *flags, "district", area, "latitude", "longitude")
     return F.concat_ws(",", *(F.coalesce(F.concat(field, F.lit("")), F.lit(MISSING)) for field in fields))
 
 

@@ -48,7 +48,7 @@ class RepairableStats:
     def count(self, messages: DataFrame, codes: DataFrame) -> None:
         """Build both tables anew from a topic's messages, in one pass. Undated incidents are in both."""
         version = self.quarantine.next_version()
-        evidence = (F.expr(f"if(problem IS NULL, NULL, {column}) AS {column}") for column in ("msg_offset", "msg_value"))
+        evidence = (F.expr(f"if(problem IS NULL, NULL, {name}) AS {name}") for name in ("msg_offset", "msg_value"))
         checked = with_category(check_lines(messages), codes)
         with cached(count_by(checked, *STATS_KEYS, "rejection", "problem", *evidence)) as groups:
             counts = accepted(groups).groupBy(*STATS_KEYS).agg(*sums())

@@ -8,7 +8,7 @@ import time
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
-from itertools import batched, islice
+from itertools import batched
 from threading import Event
 from typing import NamedTuple
 
@@ -72,10 +72,11 @@ class FolderReplay:
         run_no = last.plan["run_no"] + 1 if last else 1
 
         # Spark keeps a folder's listing in this process anyway, so the names may be collected too.
-        matching = self.folder.files(self.spark).join(self._turns(), "file", "left").select("file_name", "file", "run_no")
-        listed, everything = together(self.spark, matching.collect, replace(self.folder, pattern="*").files(self.spark).count)
+        matching, present = (folder.files(self.spark) for folder in (self.folder, replace(self.folder, pattern="*")))
+        known = matching.join(self._turns(), "file", "left").select("file_name", "file", "run_no")
+        listed, everything = together(self.spark, known.collect, present.count)
         new = [file for _, file, taken_in in sorted(listed) if taken_in is None]
-        chosen, sent = list(islice(new, max_files)), []
+        chosen, sent = new[:max_files], []
 
         def take(files: Sequence[str]) -> None:
             sent.append(self._send(self._begin(files, run_no)))
@@ -99,8 +100,8 @@ class FolderReplay:
     def _turns(self) -> DataFrame:
         if not self.journal.location.names():
             return no_rows(self.spark, "file string, run_no int")
-        reader = self.spark.read.schema("run_no int, files array<string>")
-        turns = reader.json(self.journal.location.path, multiLine=True, recursiveFileLookup=True, pathGlobFilter=PLAN_FILE)
+        reader = self.spark.read.schema("run_no int, files array<string>").option("multiLine", True)
+        turns = reader.json(self.journal.location.path, recursiveFileLookup=True, pathGlobFilter=PLAN_FILE)
         return turns.selectExpr("explode(files) AS file", "run_no")
 
     def _begin(self, files: Sequence[str], run_no: int) -> Entry:

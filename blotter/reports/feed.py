@@ -51,7 +51,8 @@ def daily_quality(messages: DataFrame, codes: DataFrame, windows: Windows = WEEK
     The topic is read and parsed once; of each line only a few columns and its SHA-256 are kept. A day's
     repeats are its incidents less the lines first seen on it, so no line is joined to its copies.
     """
-    checked = check_lines(messages).withColumns({"day": utc_date("broker_ts"), "line": F.unhex(F.sha2("msg_value", 256))})
+    digest = F.unhex(F.sha2("msg_value", 256))
+    checked = check_lines(messages).withColumns({"day": utc_date("broker_ts"), "line": digest})
     kept = ("msg_offset", "day", "line", "rejection", "event_ts", "category")
     checked = cut_lineage(checked.join(codes, "offense_code", "left").select(*kept))
     closings = cut_lineage(window_closings(checked, windows))

@@ -144,7 +144,7 @@ class Location:
             raise
 
     def write_rows(self, rows: DataFrame, folder_by: str | None = None) -> None:
-        """Write a new Parquet folder that readers see completely or not at all, if need be with a subfolder per value."""
+        """Write a new Parquet folder that appears whole or not at all, if need be with a subfolder per value."""
         with self.appearing_whole() as hidden:
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
             writer.parquet(hidden.path, partitionBy=folder_by)

@@ -42,7 +42,8 @@ class CorrectionHistory(IncidentStream):
 
     def process(self, batch: IncidentBatch) -> None:
         reports = batch.incidents.where("incident_id <> ''")
-        with cached(reports.select("incident_id").distinct()) as ids, cached(self.current.lookup(ids, batch.number)) as old:
+        ids = reports.select("incident_id").distinct()
+        with cached(ids), cached(self.current.lookup(ids, batch.number)) as old:
             numbered = _with_version_no(reports, old, batch)
             # A message that opens a version also closes the one before it.
             closing = numbered.where("opens AND version_no > 1")
@@ -62,8 +63,8 @@ class CorrectionHistory(IncidentStream):
 def _with_version_no(reports: DataFrame, stored: DataFrame, batch: IncidentBatch) -> DataFrame:
     """Compare each report with the one before it, block by block, so that no id's reports meet in one task."""
     previous = F.struct("facts", "is_index").alias("previous")
-    rows = reports.select("incident_id", "msg_offset", "is_index", F.struct(*FACTS).alias("facts")).select("*", previous)
-    start = stored.select("incident_id", previous)
+    rows = reports.select("incident_id", "msg_offset", "is_index", F.struct(*FACTS).alias("facts"))
+    rows, start = rows.select("*", previous), stored.select("incident_id", previous)
     compared = running(rows, ["incident_id"], {"previous": "last"}, batch.blocks, start, include_own=False)
     opens = ~F.col("facts").eqNullSafe(F.col("previous.facts"))
     downgraded = opens & F.expr("coalesce(previous.is_index, false) AND NOT is_index")

@@ -71,7 +71,7 @@ class StreamJob(ABC):
 
     @contextmanager
     def following(self, interval_seconds: float | None) -> Iterator[StreamingQuery]:
-        """The running query, which looks for input this often, or else takes what has arrived. It ends with the block."""
+        """Run the query for the length of a block. It looks for input this often, or else takes what has arrived."""
         if interval_seconds is not None and not interval_seconds >= 0:
             raise ValueError(f"the interval must be 0 or more seconds, not {interval_seconds!r}")
         follow = {"processingTime": f"{interval_seconds} seconds"}

@@ -69,7 +69,7 @@ def test_a_feed_in_time_order_loses_nothing_over_uneven_partitions(spark, tmp_pa
     assert rows(job.alerts.late.read()) == [] and job.alerts.closed.read().count() > 10
 
 
-def test_a_crash_between_sending_and_committing_redelivers_and_keeps_the_counters(spark, tmp_path, address, monkeypatch):
+def test_a_crash_before_the_commit_redelivers_and_keeps_the_counters(spark, tmp_path, address, monkeypatch):
     lines = ["header", line("2024-01-04", arrest=True), line("2024-01-05"), line("never", MINOR, district="8")]
     files = [("part-1-a.csv", *numbered) for numbered in enumerate(lines, 1)]
     capture = write_capture(tmp_path / "capture", incident_files=files, code_lines=enumerate(CODE_LINES, 1))
@@ -91,7 +91,7 @@ def test_a_crash_between_sending_and_committing_redelivers_and_keeps_the_counter
     assert {time for *_, time in alerts} == {utc("2024-01-04T12:00"), utc("2024-01-05T12:00")}
 
 
-@pytest.mark.parametrize("faulty", ["kafka://host:9092", "kafka:///name", "kafka://host/name?partitions=0", "kafka://host/name"])
+@pytest.mark.parametrize("faulty", ["host:9092?partitions=1", "/name?partitions=1", "host/a?partitions=0", "host/a"])
 def test_an_incomplete_address_is_refused(spark, faulty):
     with pytest.raises(ValueError):
-        open_topic(spark, faulty)
+        open_topic(spark, f"kafka://{faulty}")

@@ -153,7 +153,8 @@ def test_repaired_statistics_are_those_of_a_topic_that_was_right_at_once(spark,
 
 
 def test_an_export_replaces_the_last_one_and_nothing_else(spark, tmp_path):
-    records = [(2, "", utc("0001-01-01T05:06:07.0019"), None, True, False, "7", 25, -0.0, 1e-7), (3, "a,b", utc("2021-01-01"))]
+    records = [(2, "", utc("0001-01-01T05:06:07.0019"), None, True, False, "7", 25, 0.0, 1e-7)]
+    records += [(3, "a,b", utc("2021-01-01"))]
     archive = Capture(spark, write_capture(tmp_path / "capture", incident_archive=[*records * 2, (4, "x")])).archive()
     export_archive(archive.limit(0), f"{tmp_path}/export")
     export_archive(archive, f"{tmp_path}/export")

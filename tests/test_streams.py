@@ -185,7 +185,8 @@ def test_a_topics_log_numbers_on_after_a_restart_and_can_be_read_by_day(spark, f
 
 def test_a_return_to_older_facts_opens_a_version_but_a_respelt_date_does_not(spark, feed, places):
     serious, minor = line("2024-01-04"), line("2024-01-04", MINOR)
-    for arriving in ([serious, serious.replace("12:00:00.000Z", "13:00+01:00"), minor], [minor, f",{serious}", serious]):
+    respelt = serious.replace("12:00:00.000Z", "13:00+01:00")
+    for arriving in ([serious, respelt, minor], [minor, f",{serious}", serious]):
         send(feed.topic, *arriving)
         job = CorrectionHistory(spark, feed, *places).run()
     history = rows(job.history(), "version_no", "from_offset", "to_offset", "messages", "downgraded")
