@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.arrays import from_binary, owners, reduce_lists, to_binary
+from blotter.llm.arrays import from_binary, to_binary
 from blotter.llm.passages import (
     FILLER,
     TERMS,
@@ -28,7 +28,6 @@ from blotter.llm.passages import (
     inverse_frequencies,
     latent_basis,
     text_terms,
-    weigh,
 )
 from blotter.llm.tasks import Batches, as_text, map_batches, scratch_tables, sum_arrays, text_chunks, type_of
 from blotter.operators.joins import broadcast_if_small
@@ -41,8 +40,8 @@ CORPUS_WORDS = 2 * ITEM_WORDS
 # Fewer words in order cannot be told from chance.
 MIN_MATCHED_WORDS = 6
 
-# A term gets a column if its squared weight in some benchmark passage is at least this share of the mean there.
-KEY_TERM_SHARE = 0.25
+# A benchmark passage is sought by its key terms: those whose squared IDF is at least this share of the mean there.
+KEY_TERM_SHARE = 0.5
 
 # The corpus is read once for so many benchmark passages, about 1 KB each when broadcast.
 BLOCK_PASSAGES = 16_384
@@ -84,11 +83,10 @@ class Index:
 
     @classmethod
     def of(cls, space: TermSpace, basis: np.ndarray, passages: pa.Table) -> Index:
-        terms, answers = (from_binary(passages[name], np.int32)[0] for name in ("terms", "answer"))
-        terms, answers = terms.reshape(-1, ITEM_WORDS), answers.reshape(-1, ITEM_WORDS)
+        terms, answers = _term_rows(passages["terms"]), _term_rows(passages["answer"])
         vectors, norms = space.vectors(terms)
-        latent = vectors.times(basis)
-        directions = latent / np.maximum((latent**2).sum(axis=1, keepdims=True), 1e-12)
+        sought = space.vectors(_key_terms(terms, space.idf))[0].times(basis)
+        directions = sought / np.maximum((sought * vectors.times(basis)).sum(axis=1, keepdims=True), 1e-12)
         return cls(space, basis, passages["item_id"].combine_chunks(), terms, answers, directions.T.copy(), norms)
 
     def candidates(self, passages: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -149,9 +147,9 @@ def lcs_lengths(patterns: np.ndarray, texts: np.ndarray) -> np.ndarray:
 
     One bit stands for each term of a pattern (Hyyrö, "Bit-parallel LCS-length computation revisited", 2004).
     """
-    equal = texts.T[:, :, None] == np.where(patterns == FILLER, -1, patterns)
+    equal = texts[:, :, None] == np.where(patterns == FILLER, -1, patterns)[:, None, :]
     unmatched = np.full(len(patterns), 0xFFFFFFFF, np.uint32)
-    for matches in np.packbits(equal, axis=2, bitorder="little").copy(order="C").view("<u4")[:, :, 0]:
+    for matches in np.packbits(equal, bitorder="little").view("<u4").reshape(texts.shape).T:
         taken = unmatched & matches
         unmatched = (unmatched + taken) | (unmatched - taken)
     return np.bitwise_count(~unmatched).astype(np.int64)
@@ -172,15 +170,24 @@ def _item_passages(batches: Batches) -> Batches:
         yield pa.record_batch({"item_id": batch["item_id"].take(passages.text), **packed})
 
 
+def _term_rows(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return from_binary(packed, np.int32)[0].reshape(-1, ITEM_WORDS)
+
+
+def _key_terms(passages: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """Rows of terms with the common ones blanked. These add little to a cosine but the noise of chance meetings."""
+    squares = idf[passages] ** 2
+    means = squares.sum(axis=1, keepdims=True) / np.count_nonzero(passages, axis=1, keepdims=True)
+    return np.where(squares >= KEY_TERM_SHARE * means, passages, FILLER)
+
+
 def _term_space(passages: DataFrame, idf: np.ndarray) -> TermSpace:
-    """Give columns to the terms that matter in some benchmark passage: no others add much to a cosine with it."""
+    """Give a column to every key term of the benchmark."""
 
     def mark(batches: Batches) -> np.ndarray:
         is_key = np.zeros(TERMS, bool)
         for batch in batches:
-            squares, terms, offsets = weigh(from_binary(batch["terms"], np.int32)[0].reshape(-1, ITEM_WORDS), idf).squared()
-            means = reduce_lists(squares, offsets) / np.diff(offsets)
-            is_key[terms[squares >= KEY_TERM_SHARE * means[owners(offsets)]]] = True
+            is_key[_key_terms(_term_rows(batch["terms"]), idf)] = True
         return is_key
 
     return TermSpace.of(idf, np.flatnonzero(sum_arrays(passages.select("terms"), mark, (TERMS,))))
