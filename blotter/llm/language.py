@@ -121,16 +121,16 @@ def spectrum(texts: pa.Array, longest_gram: int) -> tuple[Sparse, np.ndarray]:
     points = np.frombuffer("".join(chain(padded, margin)).encode("utf-32-le"), np.uint32)
     points = np.where(in_categories(points, "LM"), points, np.uint32(SPACE))
     borders = offsets_of(np.fromiter(map(len, padded), np.int64))
-    size, rows = borders[-1], owners(borders).astype(np.uint32) << GRAM_BITS
+    firsts = np.arange(len(texts) + 1, dtype=np.uint32) << GRAM_BITS
+    size, rows = borders[-1], np.repeat(firsts[:-1], np.diff(borders))
 
-    keys, hashes = np.empty((longest_gram, size), np.uint32), np.zeros(size, np.uint32)
+    present, hashes = np.zeros(firsts[-1], bool), np.zeros(size, np.uint32)
     for step in range(longest_gram):
         hashes = (hashes ^ hashes >> 15 ^ points[step : step + size]) * GRAM_MULTIPLIER
-        keys[step] = rows | hashes >> (32 - GRAM_BITS)
-    keys = np.sort(keys.ravel())
-    keys = keys[run_offsets(keys)[:-1]]
+        present[rows | hashes >> (32 - GRAM_BITS)] = True
 
-    offsets = np.searchsorted(keys, np.arange(len(texts) + 1, dtype=np.uint32) << GRAM_BITS)
+    keys = np.flatnonzero(present)
+    offsets = np.searchsorted(keys, firsts)
     counts = np.diff(offsets)
     grams = Sparse(np.repeat(counts.astype(np.float32) ** -0.5, counts), keys & ((1 << GRAM_BITS) - 1), offsets)
     return grams, reduce_lists(in_categories(points[:size], "L"), borders, np.logical_or)
