@@ -20,6 +20,8 @@ IDENTIFIER, SECRET, ENDPOINT, BORDER = "identifier", "secret", "endpoint", "bord
 # Two parts belong together if at most so many characters lie between them.
 REACH = 200
 
+PLACEHOLDER = "[REDACTED]"
+
 
 class Kind(NamedTuple):
     """A pattern. A match is reported alone if it also fits ``alone``, and otherwise only beside a complement."""
@@ -73,7 +75,7 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     return _with_spans(docs.select("doc_id", "text"), reach).select("row.doc_id", "spans")
 
 
-def redact_secrets(docs: DataFrame, placeholder: str = "[REDACTED]", reach: int = REACH) -> DataFrame:
+def redact_secrets(docs: DataFrame, placeholder: str = PLACEHOLDER, reach: int = REACH) -> DataFrame:
     """The rows, with every span of ``find_secrets`` in ``text`` replaced; spans that overlap are replaced as one.
 
     All other columns and texts stay as they are, null included.
