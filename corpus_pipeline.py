@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.corpus import corpus_table, labelled_documents
-from blotter.llm.credentials import redact_secrets
+from blotter.llm.credentials import PLACEHOLDER, redact_secrets
 from blotter.llm.decontamination import drop_leaks, find_leaks
 from blotter.llm.jaccard import drop_near_duplicates
 from blotter.llm.packing import pack_documents
@@ -37,8 +37,9 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its secrets blanked out and ``n_chars`` set to match."""
-    return redact_secrets(docs).withColumn("n_chars", F.coalesce(F.length("text").cast("bigint"), "n_chars"))
+    """Keep every document, but blank out its secrets, if it has any, and set ``n_chars`` to match."""
+    length = F.when(F.col("text").contains(PLACEHOLDER), F.length("text")).otherwise(F.col("n_chars"))
+    return redact_secrets(docs).withColumn("n_chars", length)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
