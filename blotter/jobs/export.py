@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.times import instant_text
 from blotter.session import together
-from blotter.sources.files import ROW_IN_TASK, TextFolder
+from blotter.sources.files import ROW_IN_PARTITION, TextFolder
 from blotter.storage import Location, cached
 
 HEADER = "id,date,code,arrest,domestic,district,area,latitude,longitude"
@@ -65,7 +65,7 @@ def feed_line() -> Column:
 def _write_files(records: DataFrame, folder: Location) -> None:
     """Each task writes one stretch of time, and the files are then named in that order."""
     ordered = records.select("event_ts", "record_no", feed_line().alias("line")).orderBy("event_ts", "record_no")
-    headed = ordered.selectExpr(f"if({ROW_IN_TASK} = 0, concat('{HEADER}\\n', line), line)")
+    headed = ordered.selectExpr(f"if({ROW_IN_PARTITION} = 0, concat('{HEADER}\\n', line), line)")
     headed.write.option("maxRecordsPerFile", 0).text(folder.path)
     for name in folder.names():
         (folder / name).move_to(folder / f"part-{int(name.split('-')[1]):09d}-archive.csv")

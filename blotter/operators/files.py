@@ -37,7 +37,7 @@ def sent_lines(lines: DataFrame, pattern: str = EXPORT_PATTERN, header_lines: in
 def with_lines_before(splits: DataFrame) -> DataFrame:
     """Add to splits, which have their number of ``lines`` and ``last_place``, their file's ``lines_before`` them."""
     before = F.sum("lines").over(Window.partitionBy("file").orderBy("split_start")) - F.col("lines")
-    crowded = F.raise_error("a task read several splits; unset spark.sql.files.maxPartitionNum")
+    crowded = F.raise_error("several splits were read as one partition, so their lines have wrong places")
     counted = splits.withColumn("lines_before", F.when(F.expr("last_place = lines"), before).otherwise(crowded))
     return counted.drop("last_place")
 

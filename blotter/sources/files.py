@@ -21,9 +21,12 @@ from blotter.storage import Location, cut_lineage
 LINES_SCHEMA = "file_name string, line_no bigint, line_text string"
 LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-# If opening a file is this costly, Spark gives every split a task of its own, and a task's row ids count its lines.
-ONE_SPLIT_PER_TASK = {"spark.sql.files.openCostInBytes": 1 << 36, "spark.sql.files.maxPartitionNum": (1 << 31) - 1}
-ROW_IN_TASK = f"monotonically_increasing_id() & {(1 << 33) - 1}"
+# If opening a file is this costly, Spark makes every split a partition, whose row ids then count its lines.
+SPLITS_APART = {"spark.sql.files.openCostInBytes": 1 << 36, "spark.sql.files.maxPartitionNum": (1 << 31) - 1}
+ROW_IN_PARTITION = f"monotonically_increasing_id() & {(1 << 33) - 1}"
+
+# Once their lines have places, small splits are read one after the other, about this much to a task.
+TASK_BYTES = 128 * 1024 * 1024
 
 
 class SentLines(NamedTuple):
@@ -77,13 +80,14 @@ class TextFolder:
         A ``line_text`` comes with its ``file``, ``split_start``, its ``place`` in that split, counted
         from 1, and whether it ``is_header``. None of this takes a second reading or a shuffle.
         """
-        with defaults(spark, ONE_SPLIT_PER_TASK, insist=True):
+        with defaults(spark, SPLITS_APART, insist=True):
             lines = spark.read.text(self._existing(spark), pathGlobFilter=self._glob()).selectExpr(
                 "value AS line_text", "_metadata.file_name AS file", "_metadata.file_block_start AS split_start"
             )
             if files is not None:
                 lines = lines.where(F.col("file").isin(list(files)))
-            placed = lines.withColumn("place", F.expr(ROW_IN_TASK) + 1)
+            tasks = max(spark.sparkContext.defaultParallelism, Location(spark, self.path).size() // TASK_BYTES)
+            placed = lines.withColumn("place", F.expr(ROW_IN_PARTITION) + 1).coalesce(tasks)
             yield placed.withColumn("is_header", F.expr(f"split_start = 0 AND place <= {self.header_lines}"))
 
     @contextmanager
