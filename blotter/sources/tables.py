@@ -55,7 +55,7 @@ class AppendLog:
             return False
         rows = _in_schema(rows, self.schema)
         if folder_by:
-            target.write_rows(rows.withColumn(f"of_{folder_by}", F.col(folder_by)), f"of_{folder_by}")
+            target.write_rows(rows.withColumn(f"of_{folder_by}", F.col(folder_by)), folder_by=f"of_{folder_by}")
         else:
             target.write_rows(rows)
         return True

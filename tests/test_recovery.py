@@ -45,10 +45,10 @@ def crashing(failing):
     """Expect a stream to die because writes to paths with this part fail, while its other writes succeed."""
     write = Location.write_rows
 
-    def write_or_fail(location, frame):
+    def write_or_fail(location, frame, **layout):
         if failing in location.path:
             raise OSError("the disk is gone")
-        write(location, frame)
+        write(location, frame, **layout)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="the disk is gone"):
         patch.setattr(Location, "write_rows", write_or_fail)
