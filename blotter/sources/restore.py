@@ -25,16 +25,21 @@ def restore_files(folder: Location, lines: DataFrame, pattern: str = EXPORT_PATT
     header; ``with_captured_numbers`` gives lines that were read from the folder their numbers back.
     """
     lines = lines.where(matches_pattern("file_name", pattern) & (F.col("line_no") >= 1))
-    headers = file_sizes(lines).where("first_line_no > 1").selectExpr("file_name", "1L AS line_no", "'' AS line_text")
-    piece = F.expr(f"concat(url_encode(file_name), ',', (line_no - 1) DIV {PIECE_LINES})")
-    pieces = lines.unionByName(headers).withColumn("piece", piece).repartition("piece")
+    number = f"(line_no - 1) DIV {PIECE_LINES}"
+    pieces = lines.withColumn("piece", F.expr(f"concat(url_encode(file_name), ',', {number})"))
+    lacks_header = f"row_number() OVER (PARTITION BY piece ORDER BY line_no) = 1 AND line_no > 1 AND {number} = 0"
+    headed = pieces.withColumn("line_text", F.expr(f"if({lacks_header}, concat('\\n', line_text), line_text)"))
 
     staging = folder / f"_writing-{uuid.uuid4().hex}"
     try:
-        in_order = pieces.sortWithinPartitions("piece", "line_no").select("piece", "line_text")
+        in_order = headed.sortWithinPartitions("piece", "line_no").select("piece", "line_text")
         in_order.write.option("maxRecordsPerFile", 0).partitionBy("piece").text(staging.path)
-        for name, own in groupby(sorted(staging.matching("piece=*/part-*"), key=_place), key=lambda at: _place(at)[0]):
-            (folder / escape_name(name)).assemble(list(own))
+        written = {_place(piece): piece for piece in staging.matching("piece=*/part-*")}
+        for name in {name for name, _ in written if (name, 0) not in written}:
+            written[name, 0] = staging / uuid.uuid4().hex
+            written[name, 0].write_bytes(b"\n")
+        for name, places in groupby(sorted(written), key=lambda place: place[0]):
+            (folder / escape_name(name)).assemble([written[place] for place in places])
     finally:
         staging.discard()
     return TextFolder(folder.path, pattern, escaped=True)

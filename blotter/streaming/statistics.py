@@ -77,15 +77,17 @@ class StatsUpdates:
 
     def process(self, batch: IncidentBatch) -> None:
         with cached(monthly_stats(batch.incidents)) as added:
-            before = self.counters.lookup(added, batch.number)
-            increments = with_counters(batch.incidents).select("msg_offset", "event_ts", *STATS_KEYS, *COUNTERS)
-            so_far = running_sums(increments, STATS_KEYS, COUNTERS, batch.blocks, start=before)
             together(
                 self.spark,
-                lambda: batch.publish(self.output, encode(so_far, STATS)),
+                lambda: self._publish(batch, self.counters.lookup(added, batch.number)),
                 lambda: self.counters.merge(added, sums(), batch.number),
             )
 
+    def _publish(self, batch: IncidentBatch, before: DataFrame) -> None:
+        increments = with_counters(batch.incidents).select("msg_offset", "event_ts", *STATS_KEYS, *COUNTERS)
+        so_far = running_sums(increments, STATS_KEYS, COUNTERS, batch.blocks, start=before)
+        batch.publish(self.output, encode(so_far, STATS))
+
 
 class StatsUpdateStream(IncidentStream):
     """The statistics with one message per incident, for consumers that must see every value."""
