@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.joins import broadcast_if_small
+from blotter.storage import Location
 
 TABLE_SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -15,10 +16,17 @@ TABLE_SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
+# A file of documents that may be a single row group would keep a single core busy, so it is dealt out in shares.
+SHARE_BYTES = 2 * 1024 * 1024
+ROW_GROUP_SHARES = 64
+
 
 def corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of the tables of ``TABLE_SCHEMAS``, at ``<data_dir>/<table>.parquet``."""
-    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(f"{str(data_dir).rstrip('/')}/{table}.parquet")
+    location, cores = Location(spark, data_dir) / f"{table}.parquet", spark.sparkContext.defaultParallelism
+    rows = spark.read.schema(TABLE_SCHEMAS[table]).parquet(location.path)
+    shares = location.size() // SHARE_BYTES if table == "documents" and location.is_file() else 0
+    return rows.repartition(min(shares, cores), "doc_id") if 1 < shares < ROW_GROUP_SHARES else rows
 
 
 def labelled_documents(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
