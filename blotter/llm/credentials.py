@@ -58,8 +58,9 @@ KINDS = (
     Kind("border", BORDER, r"\n[ \t\r]*(?:\n|\[[\w .-]{1,80}\])"),
 )
 
-# Every part holds one of these, so other texts are passed over after a single cheap search.
-ANY_PART = f"[:=]|{_OPAQUE}{{20}}"
+# Every part holds one of these, so other texts are passed over after a cheap search. One range is far quicker
+# to test than the exact characters of a key.
+MAY_HAVE_PARTS = "contains(text, ':') OR contains(text, '=') OR text RLIKE '(?<![+-z])[+-z]{20}'"
 
 SPANS_TYPE = "array<struct<kind: string, start: bigint, end: bigint, linked: boolean>>"
 
@@ -127,7 +128,7 @@ def _matches(kind: Kind) -> Column:
 def _parts(texts: DataFrame) -> DataFrame:
     """A row per match with its position, role and scope. No text is shuffled."""
     by_kind = F.posexplode(F.array(*map(_matches, KINDS))).alias("rank", "matches")
-    matches = texts.where(F.col("text").rlike(ANY_PART)).select("doc", by_kind)
+    matches = texts.where(MAY_HAVE_PARTS).select("doc", by_kind)
     matches = matches.select("doc", "rank", F.posexplode("matches").alias("number", "match"))
     matches = matches.select("doc", "rank", "number", "match.*").where("length IS NOT NULL").distinct()
 
