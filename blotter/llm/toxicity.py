@@ -72,7 +72,7 @@ class Lookup:
 
     @classmethod
     def of(cls, keys: np.ndarray, pairs: np.ndarray, unknown: float) -> Lookup:
-        return cls(keys, np.vstack([pairs, [unknown, unknown]]).astype(np.float32))
+        return cls(keys, np.vstack([pairs, [unknown, unknown]], dtype=np.float32))
 
     @cached_property
     def _index(self) -> pd.Index:
@@ -129,8 +129,8 @@ def fit_toxicity(examples: DataFrame, label: str = "toxic", max_entries: int = M
         totals = np.array([total or 0 for total in words.agg(*_sums()).first()], np.float64)
         stems = words.groupBy(F.lit(STEM).alias("level"), F.shiftright("key", ENDING_BITS).alias("key")).agg(*_sums())
         entries = entries.unionByName(store(stems))
-        kept = entries.where(F.col("count") >= _least_count(entries, max_entries)).toArrow()
-    return _build(*(_level(kept, level) for level in (STEM, WORD, BIGRAM)), *totals[1:])
+        kept = entries.where(F.col("count") >= _least_count(entries, max_entries))
+        return _build(*(_collect_level(kept, level) for level in (STEM, WORD, BIGRAM)), *totals[1:])
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -207,10 +207,13 @@ def _least_count(entries: DataFrame, max_entries: int) -> int:
     return MIN_COUNT
 
 
-def _level(entries: pa.Table, level: int) -> Counts:
-    rows = np.flatnonzero(entries["level"].to_numpy() == level)
-    rows = rows[np.argsort(entries["key"].to_numpy()[rows])]
-    return Counts(*(entries[name].to_numpy()[rows] for name in Counts._fields))
+def _collect_level(entries: DataFrame, level: int) -> Counts:
+    """Only the occurrences need to be exact, so the other tallies come in single precision."""
+    rough = (F.col(name).cast("float") for name in TALLIES[1:])
+    table = entries.where(F.col("level") == level).select("key", "count", *rough).toArrow()
+    columns = [np.concatenate([np.empty(0, own.type.to_pandas_dtype()), *own.chunks]) for own in table.columns]
+    order = np.argsort(columns[0])
+    return Counts(*(column[order] for column in columns))
 
 
 def _leaning(counts: Counts, backoff_marked: np.ndarray | float, share: float) -> tuple[np.ndarray, np.ndarray]:
@@ -218,33 +221,37 @@ def _leaning(counts: Counts, backoff_marked: np.ndarray | float, share: float) -
     topical, marked = (odds * share / (odds * share + 1 - share) for odds in (TOPIC_ODDS, MARKED_ODDS))
     evidence = counts.toxic * np.log(marked / topical) + counts.ordinary * np.log((1 - marked) / (1 - topical))
     is_marked = sigmoid(UNMARKED_PRIOR + (MARKED_PRIOR - UNMARKED_PRIOR) * backoff_marked + evidence)
-    own_share = (counts.toxic + marked) / (counts.toxic + counts.ordinary + 1)
-    toxic_share = is_marked * own_share + (1 - is_marked) * share
-    return is_marked, np.column_stack([toxic_share / share, (1 - toxic_share) / (1 - share)])
+    own = np.column_stack([(counts.toxic + marked) / share, (counts.ordinary + (1 - marked)) / (1 - share)])
+    own *= (is_marked / (counts.toxic + counts.ordinary + 1))[:, None]
+    return is_marked, own + (1 - is_marked)[:, None]
 
 
-def _build(stems: Counts, words: Counts, bigrams: Counts, contexts: float, toxic: float, ordinary: float):
-    """Discount the shared counts, scale them by class, and normalise every distribution."""
-    share = (toxic + 0.1) / (toxic + ordinary + 1)
-    bigrams = Counts(*np.array(bigrams)[:, np.isin(_context_of(bigrams.key), words.key)])
+def _build(
+    stems: Counts, words: Counts, bigrams: Counts, contexts: float, toxic: float, ordinary: float
+) -> ToxicityModel:
+    """Discount the shared counts, scale them by class, and normalise every distribution.
+
+    No expression is more frequent than its parts, so with a bigram its words and their stems have been kept.
+    """
+    share = np.float32(np.clip((toxic + 0.1) / (toxic + ordinary + 1), 1e-6, 0.999))
     stem_marked, stem_factors = _leaning(stems, 0.0, share)
     word_marked, word_factors = _leaning(words, stem_marked[stems.key.searchsorted(words.key >> ENDING_BITS)], share)
     _, bigram_factors = _leaning(bigrams, word_marked[words.key.searchsorted(_word_of(bigrams.key))], share)
 
     # Lower order: continuation counts. What is discounted or not kept is spread over all possible word ids.
     word_mass = (words.contexts - DISCOUNT)[:, None] * word_factors
-    spare_mass = max(contexts - (words.contexts - DISCOUNT).sum(), DISCOUNT)
-    word_total = word_mass.sum(axis=0) + spare_mass
-    all_ids = (1 << 32) + (stem_factors - 1).sum(axis=0) * (1 << ENDING_BITS)
+    spare_mass = max(contexts - (words.contexts - DISCOUNT).sum(dtype=float), DISCOUNT)
+    word_total = word_mass.sum(axis=0, dtype=float) + spare_mass
+    all_ids = (1 << 32) + (stem_factors - 1).sum(axis=0, dtype=float) * (1 << ENDING_BITS)
 
     # Higher order. Texts end with an edge, so a word is a context as often as it occurs.
     context = words.key.searchsorted(_context_of(bigrams.key))
     per_context = partial(np.bincount, context, minlength=len(words.key))
-    bigram_mass = (bigrams.count - DISCOUNT)[:, None] * bigram_factors
+    bigram_mass = (bigrams.count.astype(np.float32) - DISCOUNT)[:, None] * bigram_factors
     backoff_mass = (words.count - per_context(bigrams.count - DISCOUNT))[:, None]
     context_total = backoff_mass + np.column_stack([per_context(mass) for mass in bigram_mass.T])
     return ToxicityModel(
-        bigrams=Lookup.of(bigrams.key, bigram_mass / context_total[context], unknown=0),
+        bigrams=Lookup.of(bigrams.key, bigram_mass / context_total.astype(np.float32)[context], unknown=0),
         backoff=Lookup.of(words.key, backoff_mass / context_total, unknown=1),
         words=Lookup.of(words.key, word_mass / word_total, unknown=0),
         spare=(spare_mass / word_total / all_ids).astype(np.float32),
