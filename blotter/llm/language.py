@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.arrays import Sparse, offsets_of, owners, reduce_lists, run_offsets
+from blotter.llm.arrays import Sparse, offsets_of, owners, reduce_lists
 from blotter.llm.tasks import (
     Batches,
     as_text,
