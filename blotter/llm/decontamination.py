@@ -43,8 +43,10 @@ MIN_MATCHED_WORDS = 6
 # A benchmark passage is sought by its key terms: those whose squared IDF is at least this share of the mean there.
 KEY_TERM_SHARE = 0.5
 
-# The corpus is read once for so many benchmark passages, about 1 KB each when broadcast.
+# The corpus is read once for so many benchmark passages, of about this size when broadcast. A passage with a
+# longer answer counts as several.
 BLOCK_PASSAGES = 16_384
+PASSAGE_BYTES = 1024
 
 # So many cosines are computed, and so many candidates checked, at a time.
 COSINES_AT_ONCE = 1 << 20
@@ -77,13 +79,14 @@ class Index:
     basis: np.ndarray
     item_ids: pa.Array
     terms: np.ndarray
-    answers: np.ndarray
+    answers: list[np.ndarray]
     directions: np.ndarray
     norms: np.ndarray
 
     @classmethod
     def of(cls, space: TermSpace, basis: np.ndarray, passages: pa.Table) -> Index:
-        terms, answers = _term_rows(passages["terms"]), _term_rows(passages["answer"])
+        terms = _term_rows(passages["terms"])
+        answers = [np.frombuffer(packed, np.int32) for packed in passages["answer"].to_pylist()]
         vectors, norms = space.vectors(terms)
         sought = space.vectors(_key_terms(terms, space.idf))[0].times(basis)
         directions = sought / np.maximum((sought * vectors.times(basis)).sum(axis=1, keepdims=True), 1e-12)
@@ -119,7 +122,8 @@ def find_leaks(
 
     with scratch_tables(spark) as store:
         passages = store(map_batches(items, _item_passages, f"{item_id}, terms binary, answer binary").distinct())
-        blocks, found = math.ceil(passages.count() / BLOCK_PASSAGES), [no_rows(spark, schema)]
+        load = passages.selectExpr(f"sum(1 + octet_length(answer) DIV {PASSAGE_BYTES})").first()[0] or 0
+        blocks, found = math.ceil(load / BLOCK_PASSAGES), [no_rows(spark, schema)]
         if blocks:
             space = _term_space(passages, inverse_frequencies(texts))
             basis, _ = latent_basis([(items, ITEM_WORDS), (texts, CORPUS_WORDS)], space, rank)
@@ -159,14 +163,10 @@ def _item_passages(batches: Batches) -> Batches:
     for batch, texts in text_chunks(batches):
         passages = cut_passages(texts, ITEM_WORDS)
         answer_terms, offsets = text_terms(batch["answer"].fill_null(""))
-        answers = np.zeros_like(passages.terms)
-        for row, item in enumerate(passages.text):
-            given = answer_terms[offsets[item] : offsets[item + 1]]
-            # Terms are hashes, so the lowest ones are a fair draw from an answer that has more.
-            distinct = np.unique(given if len(given) else passages.terms[row])[:ITEM_WORDS]
-            answers[row, : len(distinct)] = distinct
+        given = (answer_terms[offsets[item] : offsets[item + 1]] for item in passages.text)
+        answers = [np.unique(terms if len(terms) else own).tobytes() for terms, own in zip(given, passages.terms)]
         borders = np.arange(len(answers) + 1) * ITEM_WORDS
-        packed = {"terms": to_binary(passages.terms, borders), "answer": to_binary(answers, borders)}
+        packed = {"terms": to_binary(passages.terms, borders), "answer": pa.array(answers, pa.binary())}
         yield pa.record_batch({"item_id": batch["item_id"].take(passages.text), **packed})
 
 

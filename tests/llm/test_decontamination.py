@@ -85,6 +85,15 @@ def test_a_paraphrase_counts_only_with_its_answer_but_a_copy_without(spark):
     assert rows(leaks, "doc_id", "kind", "answer_share") == [(0, "paraphrase", 1.0), (2, "copy", 0.0)]
 
 
+def test_every_word_of_a_long_answer_counts(spark):
+    """All words of the answer occur in the same number of texts, so they weigh the same."""
+    question, answer = ITEMS[12], [f"step{number}" for number in range(100)]
+    texts = [" ".join([*question, *answer[first::4]]) for first in range(4)]
+    items = benchmark(spark, [" ".join(question)], solution=[" ".join(answer)])
+    shares = rows(find_leaks(documents(spark, texts), items, answer="solution"), "answer_share")
+    assert np.ravel(shares) == pytest.approx([0.25] * 4)
+
+
 def test_an_item_in_most_documents_is_found_among_odd_and_repeated_rows(spark):
     item = " ".join(ITEMS[20])
     docs = documents(spark, [item] * 30 + ["too short to count", None, ""], ids=[None, 1, *range(1, 32)])
