@@ -60,7 +60,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How toxic each document is, by models that have not seen the labels of a held-out fifth."""
     held_out = _in_fold(0, of=5)
     model = fit_toxicity(labelled_documents(spark, data_dir, "toxic").where(~held_out))
-    return _scored(corpus_table(spark, data_dir, "documents"), held_out, model.score(), TOXIC_FROM)
+    return _scored(model.score(corpus_table(spark, data_dir, "documents")), held_out, F.col("score"), TOXIC_FROM)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

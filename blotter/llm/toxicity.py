@@ -1,260 +1,153 @@
-"""Toxicity by two interpolated Kneser-Ney bigram models, one of toxic and one of ordinary text.
+"""Toxicity as the difference between a text's log-likelihoods per word under two Kneser-Ney models.
 
-Two models counted apart would differ in every rare expression and in the mix of languages and topics,
-and that noise drowns the few words that matter. So both start from shared counts. An expression takes
-its classes' own counts only as far as these show it to be many times likelier in toxic text, and a rare
-one leans as its backoff does: a bigram as its last word, a word as its stem. The evidence is the number
-of different contexts, as everywhere in Kneser-Ney, so copies of one document add nothing to it.
+The models grow with the labelled text and are never cut to fit a machine. Their most frequent terms, which
+are the hot keys of any lookup, are broadcast. The others stay a table, and a text's rare expressions are
+joined to it. Where that line is drawn changes the plan but no score, and no text is shuffled for a score.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import cached_property, partial
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.arrays import from_binary, mix, reduce_lists, run_offsets, sigmoid
-from blotter.llm.tasks import Batches, as_text, map_batches, map_groups, map_texts, parcels, parts_for, scratch_tables
-from blotter.llm.words import chunks, hash_spans, plain_words
-
-DISCOUNT = 0.75
-
-# A word's 32-bit id begins with the hash of its stem, its first bytes. Id 0 stands between two texts.
-STEM_BYTES = 5
-ENDING_BITS = 10
-EDGE = 0
-
-# The odds of toxic text that a mere difference of topic may give an expression, and those of a marked one.
-TOPIC_ODDS, MARKED_ODDS = 2.0, 40.0
-
-# The log-odds of being marked before any evidence: without a marked backoff, and with one.
-UNMARKED_PRIOR, MARKED_PRIOR = -7.0, 2.0
+from blotter.llm.arrays import reduce_lists, to_lists
+from blotter.llm.bigrams import count_expressions, word_bigrams
+from blotter.llm.kneser_ney import CLASSES, estimate, logistic, term_keys
+from blotter.llm.tasks import Batches, as_text, map_batches, scratch_tables, text_chunks, type_of
+from blotter.operators.joins import join_lookup
+from blotter.storage import cut_lineage
 
 # The log-likelihoods are divided by a text's length, with so many neutral words added lest one word decide a short
 # text. The score is that of a text of the nominal length with this difference per word.
 NEUTRAL_WORDS = 200
 NOMINAL_WORDS = 300
 
-# The model keeps at most so many expressions, 16 to 24 bytes each. The mass of rarer ones goes to their backoff.
-MAX_ENTRIES = 2_000_000
-MIN_COUNT = 2
-
-# The bigrams of so much labelled text are added up by one task.
-BUCKET_BYTES = 8 * 1024 * 1024
+# At most so many terms are broadcast, 16 bytes each.
+BROADCAST_TERMS = 2_000_000
 
-STEM, WORD, BIGRAM = range(3)
-TALLIES = ("count", "contexts", "toxic", "ordinary")
-ENTRY_SCHEMA = "level int, key bigint, " + ", ".join(f"{name} bigint" for name in TALLIES)
+# A bitmap of the other terms' keys, 16 MB at most, keeps most unknown expressions out of the join.
+BITS_PER_RARE_TERM = 128
+MAX_BITMAP_BITS = 1 << 27
 
 
-class Counts(NamedTuple):
-    """Expressions of one level in key order: occurrences, different words before them, and those by class."""
-
-    key: np.ndarray
-    count: np.ndarray
-    contexts: np.ndarray
-    toxic: np.ndarray
-    ordinary: np.ndarray
-
-
-@dataclass
-class Lookup:
-    """A pair of values, toxic and ordinary, per key. The last pair is for unknown keys."""
+@dataclass(frozen=True)
+class FrequentTerms:
+    """What every task holds: a row of ``values`` per key, then one of zeros; and the bitmap of the rare keys."""
 
     keys: np.ndarray
-    pairs: np.ndarray
+    values: np.ndarray
+    bitmap: np.ndarray
 
     @classmethod
-    def of(cls, keys: np.ndarray, pairs: np.ndarray, unknown: float) -> Lookup:
-        return cls(keys, np.vstack([pairs, [unknown, unknown]], dtype=np.float32))
+    def of(cls, frequent: DataFrame, rare: DataFrame) -> FrequentTerms:
+        keys, *values = _arrays(frequent.select("key", *CLASSES))
+        bitmap = np.zeros(min(MAX_BITMAP_BITS, BITS_PER_RARE_TERM * (rare.count() + 1)) // 64, np.int64)
+        bits = rare.select(F.pmod("key", F.lit(64 * len(bitmap) - 1)).alias("bit"))
+        places, words = _arrays(bits.groupBy(F.expr("bit DIV 64")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))")))
+        bitmap[places] = words
+        return cls(keys, np.pad(np.column_stack(values), [(0, 1), (0, 0)]), bitmap)
 
     @cached_property
     def _index(self) -> pd.Index:
         return pd.Index(self.keys)
 
-    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
-        return self.pairs.take(self._index.get_indexer(keys), axis=0)
+    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The values of the keys, and the places of those keys that may be rare terms instead."""
+        rows = self._index.get_indexer(keys)
+        missing = np.flatnonzero(rows < 0)
+        bits = keys[missing] % (64 * len(self.bitmap) - 1)
+        return self.values.take(rows, axis=0), missing[self.bitmap[bits >> 6] >> (bits & 63) & 1 == 1]
 
 
-@dataclass
+@dataclass(frozen=True)
 class ToxicityModel:
-    """Both models: ``P(word | context) = bigrams + backoff * (words + spare * stems)``."""
+    """Both models, as the terms and the floor of ``kneser_ney``, and the log-odds of toxic text."""
 
-    bigrams: Lookup
-    backoff: Lookup
-    words: Lookup
-    spare: np.ndarray
-    stems: Lookup
+    frequent: FrequentTerms
+    rare: DataFrame
+    floor: dict[str, float]
     prior: float
 
-    def score(self, text: Column | str = "text") -> Column:
-        """From 0 to 1, how likely a whole text is toxic. A null or wordless text gets about the share of toxic text."""
-        shared = SparkSession.active().sparkContext.broadcast(self)
-        return map_texts(lambda texts: pa.array(shared.value.score_texts(texts)), "double", text)
-
-    def score_texts(self, texts: pa.Array) -> np.ndarray:
-        bigrams, offsets = word_bigrams(texts)
-        toxic, ordinary = self.probabilities(bigrams).T
-        ratios = reduce_lists(np.log(toxic / ordinary), offsets, dtype=np.float64)
-        return sigmoid(self.prior + NOMINAL_WORDS * ratios / (np.diff(offsets) + NEUTRAL_WORDS))
-
-    def probabilities(self, bigrams: np.ndarray) -> np.ndarray:
-        """The probability of each bigram's word after its context, under the toxic and the ordinary model."""
-        contexts, words = _context_of(bigrams), _word_of(bigrams)
-        alone = self.words[words] + self.spare * self.stems[words >> ENDING_BITS]
-        return self.bigrams[bigrams] + self.backoff[contexts] * alone
-
-
-def fit_toxicity(examples: DataFrame, label: str = "toxic", max_entries: int = MAX_ENTRIES) -> ToxicityModel:
+    def score(self, docs: DataFrame) -> DataFrame:
+        """``doc_id`` and ``score`` for every row: from 0 to 1, how likely its whole ``text`` is toxic.
+
+        ``toxic_per_word`` and ``ordinary_per_word`` are the mean log-likelihoods, the text's end counting as a
+        word. A null or wordless text gets about the share of toxic text. Every input row gets one result row,
+        also a repeated one or one without an id. Other columns are ignored, and no rows give no rows.
+        """
+        texts = docs.select("doc_id", as_text("text").alias("text"))
+        frequent = docs.sparkSession.sparkContext.broadcast(self.frequent)
+        schema = f"doc_id {type_of(texts, 'doc_id')}, words bigint, toxic double, ordinary double, rare array<bigint>"
+        with scratch_tables(docs.sparkSession) as store:
+            rows = map_batches(texts, partial(_add_frequent_terms, frequent=frequent), schema)
+            rows = store(rows.withColumn("row", F.monotonically_increasing_id()))
+            frequent.destroy()
+            found = join_lookup(rows.select("row", F.explode("rare").alias("key")), self.rare, ["key"])
+            rest = found.groupBy("row").agg(*(F.sum(name).alias(f"rare_{name}") for name in CLASSES))
+
+            words = F.col("words")
+            toxic, ordinary = (words * self.floor[name] + F.expr(f"{name} + nvl(rare_{name}, 0)") for name in CLASSES)
+            score = logistic(self.prior + NOMINAL_WORDS * (toxic - ordinary) / (words + NEUTRAL_WORDS))
+            per_word = (toxic / words).alias("toxic_per_word"), (ordinary / words).alias("ordinary_per_word")
+            return cut_lineage(rows.join(rest, "row", "left").select("doc_id", score.alias("score"), *per_word))
+
+
+def fit_toxicity(examples: DataFrame, label: str = "toxic", broadcast_terms: int = BROADCAST_TERMS) -> ToxicityModel:
     """Count the whole ``text`` of every labelled row, and build the two models. Label 0 is ordinary.
 
     Rows with a null label are left out, a null text is empty, and other columns are ignored. Repeated rows
     count each time but add no evidence. If a class has no rows, every text gets the other class's score;
-    without any rows, every text is ordinary. The counting is distributed; only the model is collected.
+    without any rows, every text is ordinary. No more than ``broadcast_terms`` terms are ever collected.
     """
     texts = examples.select(as_text("text").alias("text"), F.col(label).cast("boolean").alias("toxic"))
-    texts = texts.where("toxic IS NOT NULL")
-    send = partial(_send_bigrams, buckets=parts_for(texts, BUCKET_BYTES))
-    sent = map_batches(texts, send, "bucket bigint, key binary, toxic binary, ordinary binary, before binary")
-    partial_entries = map_groups(sent, "bucket", _count_bucket, ENTRY_SCHEMA)
     with scratch_tables(examples.sparkSession) as store:
-        entries = store(partial_entries.groupBy("level", "key").agg(*_sums()))
-        words = entries.where(F.col("level") == WORD)
-        totals = np.array([total or 0 for total in words.agg(*_sums()).first()], np.float64)
-        stems = words.groupBy(F.lit(STEM).alias("level"), F.shiftright("key", ENDING_BITS).alias("key")).agg(*_sums())
-        entries = entries.unionByName(store(stems))
-        kept = entries.where(F.col("count") >= _least_count(entries, max_entries))
-        return _build(*(_collect_level(kept, level) for level in (STEM, WORD, BIGRAM)), *totals[1:])
+        terms, floor, share = estimate(store(count_expressions(texts.where("toxic IS NOT NULL"))), store)
+        is_frequent = F.col("count") >= _least_frequent_count(terms, broadcast_terms)
+        rare = cut_lineage(terms.where(~is_frequent).drop("count"))
+        frequent = FrequentTerms.of(terms.where(is_frequent), rare)
+    return ToxicityModel(frequent, rare, floor, math.log(share / (1 - share)))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows, unchanged, whose ``text`` scores below the threshold. Nothing is shuffled."""
-    return docs.where(model.score("text") < threshold)
-
-
-def word_bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Context and word, as one number, for every word and the end of each text; and the offsets between texts."""
-    words = plain_words(texts)
-    stems = hash_spans(words.data, words.starts, np.minimum(words.lengths, STEM_BYTES)) >> (32 + ENDING_BITS)
-    ids = (stems << ENDING_BITS | words.hashes & ((1 << ENDING_BITS) - 1)).view(np.int64)
-    ids = np.insert(np.maximum(ids, EDGE + 1), words.offsets, EDGE)
-    return ids[:-1] << 32 | ids[1:], words.offsets + np.arange(len(words.offsets))
-
-
-def _context_of(bigrams: np.ndarray) -> np.ndarray:
-    return _word_of(bigrams >> 32)
+    """The rows, unchanged, whose ``text`` scores below the threshold. Rows go by their text's hash, not by an id."""
+    keyed = docs.select(F.xxhash64(as_text("text")).alias("doc_id"), F.struct("*").alias("row"))
+    rejected = model.score(keyed.select("doc_id", "row.text")).where(F.col("score") >= threshold)
+    return join_lookup(keyed, cut_lineage(rejected.select("doc_id").distinct()), ["doc_id"], "anti").select("row.*")
 
 
-def _word_of(bigrams: np.ndarray) -> np.ndarray:
-    return bigrams & 0xFFFFFFFF
-
-
-def _sums() -> list[Column]:
-    return [F.sum(name).alias(name) for name in TALLIES]
-
-
-def _combine(key: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray, before: np.ndarray, dtype) -> dict:
-    """Per bigram: its occurrences in each class, and a bit for each word that stood before it in toxic text."""
-    order = np.argsort(key)
-    runs = run_offsets(key[order])
-    return {
-        "key": key[order[runs[:-1]]],
-        "toxic": reduce_lists(toxic[order], runs, dtype=dtype),
-        "ordinary": reduce_lists(ordinary[order], runs, dtype=dtype),
-        "before": reduce_lists(before[order], runs, np.bitwise_or),
-    }
-
-
-def _send_bigrams(batches: Batches, buckets: int) -> Batches:
-    for batch in batches:
-        pieces = [word_bigrams(texts) for _, texts in chunks(batch["text"])]
-        bigrams = np.concatenate([keys for keys, _ in pieces])
-        lengths = np.concatenate([np.diff(offsets) for _, offsets in pieces])
-        toxic = np.repeat(batch["toxic"].to_numpy(zero_copy_only=False), lengths)
-        before = np.where(_context_of(bigrams) == EDGE, EDGE, np.roll(_context_of(bigrams), 1))
-        counted = _combine(bigrams, toxic, ~toxic, (toxic << before % 32).astype(np.uint32), np.uint32)
-        yield parcels(mix(counted["key"].view(np.uint64)) % buckets, **counted)
-
-
-def _count_bucket(received: pa.Table) -> pa.Table:
-    """The bucket's repeated bigrams, and what all its bigrams add to the tallies of their last words."""
-    tallies = (from_binary(received[name], np.uint32)[0] for name in ("toxic", "ordinary", "before"))
-    key, toxic, ordinary, before = _combine(from_binary(received["key"], np.int64)[0], *tallies, np.int64).values()
-    count = toxic + ordinary
-    evidence = np.bitwise_count(before).astype(np.int64)
-    bigrams = [values[count > MIN_COUNT] for values in (key, count, np.zeros_like(count), evidence, ordinary)]
-    distinct, which = np.unique(_word_of(key), return_inverse=True)
-    words = [np.bincount(which, values).astype(np.int64) for values in (count, None, toxic > 0, ordinary > 0)]
-    levels = np.repeat(np.int32([BIGRAM, WORD]), [len(bigrams[0]), len(distinct)])
-    return pa.table([levels, *map(np.concatenate, zip(bigrams, [distinct, *words]))], ["level", "key", *TALLIES])
-
-
-def _least_count(entries: DataFrame, max_entries: int) -> int:
-    """The lowest count from which on the entries fit the model. Counts are told apart by their four leading bits."""
+def _least_frequent_count(terms: DataFrame, room: int) -> int:
+    """The lowest count from which on the terms fit the room. Counts are told apart by their four leading bits."""
     shift = "greatest(length(bin(count)) - 4, 0)"
-    histogram = entries.groupBy(F.expr(f"shiftleft(shiftright(count, {shift}) + 1, {shift})")).count().collect()
-    room = max_entries
-    for count_above, entries_here in sorted(histogram, reverse=True):
-        room -= entries_here
+    histogram = terms.groupBy(F.expr(f"shiftleft(shiftright(count, {shift}) + 1, {shift})")).count().collect()
+    for count_above, terms_here in sorted(histogram, reverse=True):
+        room -= terms_here
         if room < 0:
-            return max(count_above, MIN_COUNT)
-    return MIN_COUNT
-
-
-def _collect_level(entries: DataFrame, level: int) -> Counts:
-    """Only the occurrences need to be exact, so the other tallies come in single precision."""
-    rough = (F.col(name).cast("float") for name in TALLIES[1:])
-    table = entries.where(F.col("level") == level).select("key", "count", *rough).toArrow()
-    columns = [np.concatenate([np.empty(0, own.type.to_pandas_dtype()), *own.chunks]) for own in table.columns]
-    order = np.argsort(columns[0])
-    return Counts(*(column[order] for column in columns))
-
+            return count_above
+    return 0
 
-def _leaning(counts: Counts, backoff_marked: np.ndarray | float, share: float) -> tuple[np.ndarray, np.ndarray]:
-    """How likely each expression is marked, and by what factors the two classes scale its shared count."""
-    topical, marked = (odds * share / (odds * share + 1 - share) for odds in (TOPIC_ODDS, MARKED_ODDS))
-    evidence = counts.toxic * np.log(marked / topical) + counts.ordinary * np.log((1 - marked) / (1 - topical))
-    is_marked = sigmoid(UNMARKED_PRIOR + (MARKED_PRIOR - UNMARKED_PRIOR) * backoff_marked + evidence)
-    own = np.column_stack([(counts.toxic + marked) / share, (counts.ordinary + (1 - marked)) / (1 - share)])
-    own *= (is_marked / (counts.toxic + counts.ordinary + 1))[:, None]
-    return is_marked, own + (1 - is_marked)[:, None]
 
+def _arrays(rows: DataFrame) -> list[np.ndarray]:
+    return [np.concatenate([np.empty(0, own.type.to_pandas_dtype()), *own.chunks]) for own in rows.toArrow().columns]
 
-def _build(
-    stems: Counts, words: Counts, bigrams: Counts, contexts: float, toxic: float, ordinary: float
-) -> ToxicityModel:
-    """Discount the shared counts, scale them by class, and normalise every distribution.
 
-    No expression is more frequent than its parts, so with a bigram its words and their stems have been kept.
-    """
-    share = np.float32(np.clip((toxic + 0.1) / (toxic + ordinary + 1), 1e-6, 0.999))
-    stem_marked, stem_factors = _leaning(stems, 0.0, share)
-    word_marked, word_factors = _leaning(words, stem_marked[stems.key.searchsorted(words.key >> ENDING_BITS)], share)
-    _, bigram_factors = _leaning(bigrams, word_marked[words.key.searchsorted(_word_of(bigrams.key))], share)
-
-    # Lower order: continuation counts. What is discounted or not kept is spread over all possible word ids.
-    word_mass = (words.contexts - DISCOUNT)[:, None] * word_factors
-    spare_mass = max(contexts - (words.contexts - DISCOUNT).sum(dtype=float), DISCOUNT)
-    word_total = word_mass.sum(axis=0, dtype=float) + spare_mass
-    all_ids = (1 << 32) + (stem_factors - 1).sum(axis=0, dtype=float) * (1 << ENDING_BITS)
-
-    # Higher order. Texts end with an edge, so a word is a context as often as it occurs.
-    context = words.key.searchsorted(_context_of(bigrams.key))
-    per_context = partial(np.bincount, context, minlength=len(words.key))
-    bigram_mass = (bigrams.count.astype(np.float32) - DISCOUNT)[:, None] * bigram_factors
-    backoff_mass = (words.count - per_context(bigrams.count - DISCOUNT))[:, None]
-    context_total = backoff_mass + np.column_stack([per_context(mass) for mass in bigram_mass.T])
-    return ToxicityModel(
-        bigrams=Lookup.of(bigrams.key, bigram_mass / context_total.astype(np.float32)[context], unknown=0),
-        backoff=Lookup.of(words.key, backoff_mass / context_total, unknown=1),
-        words=Lookup.of(words.key, word_mass / word_total, unknown=0),
-        spare=(spare_mass / word_total / all_ids).astype(np.float32),
-        stems=Lookup.of(stems.key, stem_factors, unknown=1),
-        prior=float(np.log(share / (1 - share))),
-    )
+def _add_frequent_terms(batches: Batches, frequent: Broadcast) -> Batches:
+    """Per text: its length, the sums of its frequent terms, and the keys that are still to be looked up."""
+    for batch, texts in text_chunks(batches):
+        bigrams, offsets = word_bigrams(texts)
+        keys, sums = term_keys(bigrams), 0
+        is_rare = np.zeros(keys.shape, bool)
+        for own_keys, own_rare in zip(keys, is_rare):
+            values, places = frequent.value.look_up(own_keys)
+            sums, own_rare[places] = sums + reduce_lists(values, offsets, dtype=np.float64), True
+        places, kinds = np.nonzero(is_rare.T)
+        rare = to_lists(keys[kinds, places], places.searchsorted(offsets))
+        columns = [batch["doc_id"], np.diff(offsets), *sums.T.copy(), rare]
+        yield pa.record_batch(columns, ["doc_id", "words", *CLASSES, "rare"])

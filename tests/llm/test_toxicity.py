@@ -6,7 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from blotter.llm.toxicity import ENDING_BITS, drop_toxic, fit_toxicity
+from blotter.llm import toxicity
+from blotter.llm.bigrams import ANY_ENDING, ANY_WORD, ENDING_BITS, WORD_MASK, word_bigrams
+from blotter.llm.kneser_ney import CLASSES, term_keys
+from blotter.llm.toxicity import drop_toxic, fit_toxicity
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import rows
 
@@ -28,31 +31,68 @@ def examples(spark, seeds, more=()):
     return documents(spark, texts, toxic=labels)
 
 
+def scored(spark, model, texts, *columns):
+    """The score, or other columns, of each text in the order given."""
+    found = model.score(documents(spark, texts)).orderBy("doc_id").select(*(columns or ["score"]))
+    return np.squeeze(found.collect())
+
+
+def all_terms(model):
+    rare = {key: values for key, *values in rows(model.rare)}
+    return dict(zip(model.frequent.keys.tolist(), model.frequent.values.tolist())) | rare
+
+
+def added_up(model, terms, keys):
+    """For each column of keys, the floor plus their terms, per class."""
+    found = [[terms.get(key, (0, 0)) for key in kind] for kind in np.asarray(keys).tolist()]
+    return np.sum(found, axis=0) + [model.floor[name] for name in CLASSES]
+
+
 @pytest.fixture(scope="module")
-def model(spark):
+def training(spark):
     odd = [(text, label) for text in ODD_TEXTS for label in (0, None)]
-    return fit_toxicity(with_clashes(examples(spark, range(600), odd), "bucket", "key", "count").repartition(3))
+    return with_clashes(examples(spark, range(600), odd), "bucket", "key", "count").repartition(3)
+
+
+@pytest.fixture(scope="module")
+def model(training):
+    return fit_toxicity(training)
 
 
 def test_held_out_texts_are_told_apart_in_both_languages(spark, model):
-    scored = rows(examples(spark, range(600, 900)), "toxic", model.score())
-    assert np.mean([(score >= 0.5) == toxic for toxic, score in scored]) >= 0.99
+    toxic = {seed: seed % 6 == 0 for seed in range(600, 900)}
+    scores = scored(spark, model, [written(*example) for example in toxic.items()])
+    assert np.mean((scores >= 0.5) == list(toxic.values())) >= 0.99
 
 
-def test_an_unseen_form_of_an_insult_backs_off_to_its_stem(model):
-    assert (model.score_texts(pa.array([written(seed, True, ["GRUMBELISH!"]) for seed in range(900, 910)])) > 0.5).all()
+def test_an_unseen_form_of_an_insult_backs_off_to_its_stem(spark, model):
+    assert (scored(spark, model, [written(seed, True, ["GRUMBELISH!"]) for seed in range(900, 910)]) > 0.5).all()
 
 
-@pytest.mark.parametrize("max_entries", [300, 10**6])
-def test_both_models_are_proper_distributions_however_much_is_pruned(spark, max_entries):
-    model = fit_toxicity(examples(spark, range(300)), max_entries=max_entries)
-    known, stems = model.words.keys, model.stems.keys
-    assert 0 < len(model.bigrams.keys) + len(known) + len(stems) <= max_entries
-    all_ids = ((1 << 32 - ENDING_BITS) - len(stems) + model.stems[stems].sum(axis=0, dtype=float)) * (1 << ENDING_BITS)
-    unknown = model.spare * (all_ids - model.stems[known >> ENDING_BITS].sum(axis=0))
+def test_both_models_are_proper_distributions(model):
+    """The words without a term are summed by stem, as all the endings of a stem are equally likely."""
+    terms = all_terms(model)
+    keys = np.sort(list(terms))
+    known, stems = keys[keys >> 32 == ANY_WORD] & WORD_MASK, keys[keys >> 32 == ANY_ENDING]
+    floor = np.exp([model.floor[name] for name in CLASSES])
+    all_stems = np.exp(added_up(model, terms, [stems])).sum(axis=0) + ((1 << 32 - ENDING_BITS) - len(stems)) * floor
+    unknown = all_stems * (1 << ENDING_BITS) - np.exp(added_up(model, terms, term_keys(known)[:1])).sum(axis=0)
     for context in np.append(known[::25], 12345):
-        total = model.probabilities(context << 32 | known).sum(axis=0) + model.backoff[[context]][0] * unknown
-        assert total == pytest.approx([1, 1], abs=1e-3)
+        total = np.exp(added_up(model, terms, term_keys(context << 32 | known))).sum(axis=0)
+        total += np.exp(terms.get(context << 32 | ANY_WORD, (0, 0))) * unknown
+        assert total == pytest.approx([1, 1], abs=1e-4)
+
+
+@pytest.mark.parametrize("broadcast_terms", [0, 300])
+def test_terms_beyond_the_broadcast_count_in_full(spark, training, model, tiny_limits, monkeypatch, broadcast_terms):
+    """Every join shuffles here, with hot keys, and the bitmap is so full that it lets unknown keys pass."""
+    monkeypatch.setattr(toxicity, "MAX_BITMAP_BITS", 1 << 14)
+    split, terms = fit_toxicity(training, broadcast_terms=broadcast_terms), all_terms(model)
+    assert len(split.frequent.keys) <= broadcast_terms and all_terms(split).keys() == terms.keys()
+
+    texts = ["", *[written(5, True)] * 20, *(written(seed, seed % 2) for seed in range(590, 610))]
+    expected = [added_up(model, terms, term_keys(word_bigrams(pa.array([text]))[0])).mean(axis=0) for text in texts]
+    assert scored(spark, split, texts, "toxic_per_word", "ordinary_per_word") == pytest.approx(np.array(expected))
 
 
 def test_a_phrase_of_harmless_words_is_learned_but_copies_of_one_text_teach_nothing(spark):
@@ -60,19 +100,23 @@ def test_a_phrase_of_harmless_words_is_learned_but_copies_of_one_text_teach_noth
     harmless = [(written(seed, True, ["drop", "dead"]), 0) for seed in range(1040, 1400)]
     model = fit_toxicity(examples(spark, range(300), phrases + harmless + [("lovely weather today grumbek", 1)] * 400))
     texts = [written(2000, True, [inserted]) for inserted in ("drop dead", "dead drop", "lovely weather today")]
-    assert (model.score_texts(pa.array(texts)) >= 0.5).tolist() == [True, False, False]
+    assert (scored(spark, model, texts) >= 0.5).tolist() == [True, False, False]
 
 
 def test_odd_and_repeated_rows_stay_and_the_end_of_a_long_text_counts(spark, model):
     long = " ".join([written(1, False)] * 300)
     texts = [*ODD_TEXTS, long, "twice", "twice", written(6, True), long + " snarvit" * 1500]
-    docs = with_clashes(documents(spark, texts, [None] * len(texts)), "score", "toxic")
+    docs = with_clashes(documents(spark, texts, [None] * len(texts)), "score", "toxic", "row", "key")
     kept = drop_toxic(docs, model)
     assert kept.columns == docs.columns and rows(kept, "text") == rows(documents(spark, texts[:-2]), "text")
 
 
+def test_no_rows_give_no_scores(spark, model):
+    assert rows(model.score(documents(spark, []))) == rows(drop_toxic(documents(spark, []), model)) == []
+
+
 @pytest.mark.parametrize("labels, toxic", [([], False), ([None], False), ([0, 0], False), ([1, 1], True)])
 def test_without_both_classes_every_text_gets_the_same_verdict(spark, labels, toxic):
     model = fit_toxicity(documents(spark, [written(0, True)] * len(labels), toxic=pa.array(labels, pa.int32())))
-    scores = model.score_texts(pa.array(["", written(0, True), written(1, False)]))
+    scores = scored(spark, model, ["", written(0, True), written(1, False)])
     assert ((0 <= scores) & (scores <= 1) & ((scores >= 0.5) == toxic)).all()
