@@ -22,7 +22,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.bigrams import ANY_ENDING, ANY_WORD, ENDING_BITS, WORD_MASK, summed_tallies
+from blotter.llm.bigrams import ANY_ENDING, ANY_WORD, ENDING_BITS, MIN_BIGRAM_COUNT, WORD_MASK, summed_tallies
 from blotter.llm.tasks import Store
 from blotter.operators.joins import broadcast_if_small, join_lookup
 
@@ -100,7 +100,9 @@ def _higher_order(bigrams: DataFrame, words: DataFrame, share: float, store: Sto
 
     bigrams = join_lookup(bigrams, contexts, ["context"]).select("key", "count", *CLASSES, "spare")
     bigrams = store(bigrams).withColumn("word", F.col("key").bitwiseAND(WORD_MASK))
-    bigrams = _leaning(join_lookup(bigrams, _as_backoff(words, "word"), ["word"]), F.col("backoff_marked"), share, mass)
+    # Most words have a new context nearly every time, so no repeated bigram can end in them.
+    last_words = _as_backoff(words.where(f"count - contexts >= {MIN_BIGRAM_COUNT - 1}"), "word")
+    bigrams = _leaning(join_lookup(bigrams, last_words, ["word"]), F.col("backoff_marked"), share, mass)
     gains = (F.expr(f"float(log1p({name} / (spare * backoff_{name}))) AS gain_{name}") for name in CLASSES)
     bigrams = store(bigrams.select("key", "count", "spare", *CLASSES, *gains))
 

@@ -30,8 +30,9 @@ from blotter.storage import cut_lineage
 NEUTRAL_WORDS = 200
 NOMINAL_WORDS = 300
 
-# At most so many terms are broadcast, 16 bytes each.
+# At most so many terms are broadcast, 16 bytes each. Equally frequent ones are taken in so many lots.
 BROADCAST_TERMS = 2_000_000
+LOTS = 64
 
 # A bitmap of the other terms' keys, 16 MB at most, keeps most unknown expressions out of the join.
 BITS_PER_RARE_TERM = 128
@@ -110,7 +111,7 @@ def fit_toxicity(examples: DataFrame, label: str = "toxic", broadcast_terms: int
     texts = examples.select(as_text("text").alias("text"), F.col(label).cast("boolean").alias("toxic"))
     with scratch_tables(examples.sparkSession) as store:
         terms, floor, share = estimate(store(count_expressions(texts.where("toxic IS NOT NULL"))), store)
-        is_frequent = F.col("count") >= _least_frequent_count(terms, broadcast_terms)
+        is_frequent = _most_frequent(terms, broadcast_terms)
         rare = cut_lineage(terms.where(~is_frequent).drop("count"))
         frequent = FrequentTerms.of(terms.where(is_frequent), rare)
     return ToxicityModel(frequent, rare, floor, math.log(share / (1 - share)))
@@ -123,15 +124,18 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return join_lookup(keyed, cut_lineage(rejected.select("doc_id").distinct()), ["doc_id"], "anti").select("row.*")
 
 
-def _least_frequent_count(terms: DataFrame, room: int) -> int:
-    """The lowest count from which on the terms fit the room. Counts are told apart by their four leading bits."""
+def _most_frequent(terms: DataFrame, room: int) -> Column:
+    """Whether a term is among the most frequent ones that fit the room, found by a histogram instead of a sort.
+
+    Counts are told apart by their four leading bits, and equal ones by lot, so there are at most 32,768 bins.
+    """
     shift = "greatest(length(bin(count)) - 4, 0)"
-    histogram = terms.groupBy(F.expr(f"shiftleft(shiftright(count, {shift}) + 1, {shift})")).count().collect()
-    for count_above, terms_here in sorted(histogram, reverse=True):
+    rank = F.expr(f"shiftleft(shiftright(count, {shift}), {shift}) * {LOTS} + pmod(xxhash64(key), {LOTS})")
+    for own_rank, terms_here in sorted(terms.groupBy(rank).count().collect(), reverse=True):
         room -= terms_here
         if room < 0:
-            return count_above
-    return 0
+            return rank > own_rank
+    return F.lit(True)
 
 
 def _arrays(rows: DataFrame) -> list[np.ndarray]:
