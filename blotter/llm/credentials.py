@@ -79,18 +79,34 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
 def redact_secrets(docs: DataFrame, placeholder: str = PLACEHOLDER, reach: int = REACH) -> DataFrame:
     """The rows, with every span of ``find_secrets`` in ``text`` replaced; spans that overlap are replaced as one.
 
-    All other columns and texts stay as they are, null included.
+    All other columns and texts stay as they are, null included. In a text with spans, broken UTF-8 becomes U+FFFD.
     """
-    text, spans = F.col("row.text").cast("string"), F.col("spans")
+    text = F.col("row.text").cast("string")
+    redacted = F.when(F.size("spans") > 0, _redacted(text, placeholder)).otherwise(text)
+    return _with_spans(docs, reach).select(F.col("row").withField("text", redacted).alias("row")).select("row.*")
 
-    def before(span: Column, number: Column) -> Column:
-        done = F.coalesce(F.get(F.col("covered"), number - 1), F.lit(0))
-        kept = F.concat(F.substring(text, done + 1, span.start - done), F.lit(placeholder))
-        return F.when(span.start >= done, kept)
 
-    rest = F.substr(text, F.try_element_at("covered", F.lit(-1)) + 1)
-    redacted = F.when(F.size(spans) > 0, F.concat_ws("", F.transform(spans, before), rest)).otherwise(text)
-    return _with_spans(docs, reach).select(F.col("row").withField("text", redacted).alias("row")).select("row.*")
+def _redacted(text: Column, placeholder: str) -> Column:
+    """A text without its ``spans``, in time linear in its length.
+
+    A substring of UTF-8 is found by counting from the start, which would never end on a dump of credentials.
+    So the text is widened to four bytes a character, once, and cut by byte positions.
+    """
+
+    def joined(wide: Column) -> Column:
+        def stretch(start: Column, end: Column) -> Column:
+            # Without a character before it, a leading U+FEFF would be read as a byte order mark.
+            piece = F.concat(F.lit(" ".encode("utf-32-be")), F.substring(wide, 4 * start + 1, 4 * (end - start)))
+            return F.substr(F.decode(piece, "UTF-32"), F.lit(2))
+
+        def up_to(span: Column, number: Column) -> Column:
+            done = F.coalesce(F.get("covered", number - 1), F.lit(0))
+            return F.when(span.start >= done, F.concat(stretch(done, span.start), F.lit(placeholder)))
+
+        rest = stretch(F.try_element_at("covered", F.lit(-1)), F.shiftright(F.length(wide), 2))
+        return F.concat_ws("", F.transform("spans", up_to), rest)
+
+    return F.get(F.transform(F.array(F.encode(F.make_valid_utf8(text), "UTF-32")), joined), 0)
 
 
 def _with_spans(docs: DataFrame, reach: int) -> DataFrame:

@@ -79,3 +79,9 @@ def test_no_documents_give_no_rows_and_no_reach_is_refused(spark):
     assert rows(find_secrets(documents(spark, []))) == []
     with pytest.raises(ValueError):
         find_secrets(documents(spark, []), reach=0)
+
+
+def test_a_dump_of_credentials_is_redacted_and_all_between_them_stays(spark):
+    line = "\ufeff😀 é\x00 {}\ufeff\ufffe 東\n"
+    dump = documents(spark, [line.format(f"token={HEX}") * 60_000, HEX])
+    assert rows(redact_secrets(dump, "█")) == [(0, line.format("█") * 60_000), (1, "█")]
