@@ -20,10 +20,15 @@ from pyspark.sql import functions as F
 from blotter.llm.arrays import from_binary, offsets_of, owners, ranges, to_binary
 from blotter.llm.tasks import Batches, as_text, map_batches, map_groups, parts_for, text_chunks, type_of
 from blotter.llm.tokens import Encoder, worker_encoder
+from blotter.operators.joins import join_lookup
+from blotter.storage import cut_lineage
 
 # A group holds about this much text. A document counts as some bytes more, which bounds groups of tiny ones.
 GROUP_BYTES = 8 * 1024 * 1024
 
+# Rows that repeat an id and a text draw the same group. Beyond so many they are numbered and draw singly.
+MAX_REPEATS = 100
+
 
 class CapacityTree:
     """A tournament tree over bins: every node holds the most room that any bin below it has left."""
@@ -83,9 +88,9 @@ def pack_documents(
 
     columns = f"doc_id {type_of(texts, 'doc_id')}, start bigint, length bigint, doc_tokens bigint"
     cut = partial(_cut_pieces, definition=shared, end_id=dtype.type(end_id), limit=sequence_length)
-    pieces = map_batches(texts, cut, f"{columns}, ids binary")
-    draw = F.xxhash64("doc_id", "start", F.crc32("ids"), F.lit(seed))
-    grouped = pieces.withColumn("group", F.pmod(draw, F.lit(parts_for(texts, group_bytes))))
+    pieces = map_batches(_with_repeat_no(texts), cut, f"{columns}, ids binary, repeat_no bigint")
+    draw = F.xxhash64("doc_id", "repeat_no", "start", F.crc32("ids"), F.lit(seed))
+    grouped = pieces.withColumn("group", F.pmod(draw, F.lit(parts_for(texts, group_bytes)))).drop("repeat_no")
     pack = partial(_pack_group, dtype=dtype, capacity=sequence_length)
     return map_groups(grouped, "group", pack, f"{columns}, sequence_id bigint, offset bigint, ids binary")
 
@@ -99,6 +104,21 @@ def padded_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 2048
     return sequences.select("sequence_id", padded.alias("ids"), F.col("pieces.length").alias("lengths"))
 
 
+def _with_repeat_no(texts: DataFrame) -> DataFrame:
+    """Number the equal rows of much repeated ids. They are counted and made anew, which a retry does alike."""
+    keyed = texts.withColumn("key", F.xxhash64("doc_id"))
+    crowded = cut_lineage(keyed.groupBy("key").count().where(F.col("count") > MAX_REPEATS).select("key"))
+    unnumbered = "doc_id", "text", "0L AS repeat_no"
+    if crowded.isEmpty():
+        return texts.selectExpr(*unnumbered)
+    counted = join_lookup(keyed, crowded, ["key"], "semi").groupBy("doc_id", "text").count()
+    lots = counted.withColumn("lot", F.expr(f"explode(sequence(0, count - 1, {MAX_REPEATS}))"))
+    # A lot grows a hundredfold after the shuffle, so Spark must not merge these partitions.
+    lots = lots.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "doc_id", "text", "lot")
+    numbered = lots.selectExpr("doc_id", "text", f"explode(sequence(lot, least(lot + {MAX_REPEATS}, count) - 1))")
+    return join_lookup(keyed, crowded, ["key"], "anti").selectExpr(*unnumbered).union(numbered)
+
+
 def _cut_pieces(batches: Batches, definition: Broadcast, end_id: np.unsignedinteger, limit: int) -> Batches:
     encoder = worker_encoder(definition.value)
     for rows, texts in text_chunks(batches):
@@ -108,7 +128,8 @@ def _cut_pieces(batches: Batches, definition: Broadcast, end_id: np.unsignedinte
         docs, starts = owners(offsets_of(counts)), ranges(0, counts) * limit
         lengths = np.minimum(totals[docs] - starts, limit)
         piece = {"doc_id": rows["doc_id"].take(docs), "start": starts, "length": lengths, "doc_tokens": totals[docs]}
-        yield pa.record_batch({**piece, "ids": to_binary(ids, offsets_of(lengths))})
+        packed = to_binary(ids, offsets_of(lengths))
+        yield pa.record_batch({**piece, "ids": packed, "repeat_no": rows["repeat_no"].take(docs)})
 
 
 def _pack_group(pieces: pa.Table, dtype: np.dtype, capacity: int) -> pa.Table:

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from blotter.llm import tokens
+from blotter.llm import packing, tokens
 from blotter.llm.packing import first_fit_decreasing, pack_documents, padded_sequences
 from blotter.llm.tokens import Encoder, tokenizer_file
 from tests.llm.support import ODD_TEXTS, documents, text, with_clashes
@@ -84,3 +84,15 @@ def test_no_documents_give_no_pieces_and_no_room_is_refused(spark, vocabulary):
     assert rows(pack_documents(documents(spark, []), vocabulary, END)) == []
     with pytest.raises(ValueError):
         pack_documents(documents(spark, []), vocabulary, END, sequence_length=0)
+
+
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_a_row_that_is_half_of_the_corpus_is_spread_over_the_groups(spark, vocabulary, hot_id):
+    repeats = 10 * packing.MAX_REPEATS + 1
+    texts = [text("hot", 20)] * repeats + [None, *(text(seed, 20) for seed in range(1000))]
+    ids = [hot_id] * (repeats + 1) + list(range(1000, 2000))
+    pieces = pack_documents(documents(spark, texts, ids), vocabulary, END, group_bytes=20_000).collect()
+    packed = Counter((piece.doc_id, *np.frombuffer(piece.ids, "<u4").tolist()) for piece in pieces)
+    assert packed == Counter((doc, *own, END) for doc, own in zip(ids, plain_ids(vocabulary, texts)))
+    groups = Counter(piece.sequence_id >> 32 for piece in pieces)
+    assert len(groups) > 10 and max(groups.values()) < 1.5 * len(pieces) / len(groups)
