@@ -2,7 +2,8 @@
 
 Rules and listed pages become canonical keys in one blocked Bloom filter. A URL probes it with its
 canonical form and its parent domains, and for the domains that pass with the beginnings of its
-path. Only the possible hits go on to an exact hash join, which removes the false positives.
+path. Only the possible hits go on to an exact hash join, which removes the false positives. A URL is
+decided once, and the decision is sent to its pages if there are many of them.
 """
 
 from __future__ import annotations
@@ -62,24 +63,24 @@ def judge_urls(
     stems = entries.selectExpr("explode(array_compact(array(key, domain))) AS key")
     bloom = BloomFilter.of(stems, "key", bits_per_key)
 
-    url = F.col("url").cast("string")
-    located = pages.select(F.struct("page_id", url.alias("url")).alias("page"), *_host_and_path(url))
+    located = pages.select("page_id", F.col("url").cast("string")).select("*", *_host_and_path(F.col("url")))
     domains = F.array(*(F.substring_index("host", ".", -labels) for labels in range(1, depth + 1)))
     by_domain = bloom.possible_hits(located.withColumn("domain", F.explode(F.array_distinct(domains))), "domain")
     by_length = by_domain.withColumn("length", F.explode(F.lit(lengths))).where("length <= length(path)")
-    probes = by_length.select("page", _rule_key(F.col("domain"), F.left("path", "length")).alias("key"))
+    probes = by_length.select("url", _rule_key(F.col("domain"), F.left("path", "length")).alias("key"))
     if blocked is not None:
-        probes = probes.union(located.select("page", _page_key(F.col("page.url"))))
+        probes = probes.union(located.select("url", _page_key(F.col("url"))))
 
     hits = join_lookup(bloom.possible_hits(probes, "key"), entries, ["key"], strategy="shuffle_hash")
     precedence = F.struct(F.length("rule"), "verdict", F.length("domain"), "rule")
-    decisions = hits.groupBy("page").agg(
+    decisions = hits.groupBy("url").agg(
         F.max(F.when(F.isnotnull("rule"), precedence)).alias("best"), F.bool_or(F.isnull("rule")).alias("listed")
     )
+    decisions = cut_lineage(decisions.select("url", "best.rule", "best.verdict", "listed"))
     listed = F.coalesce("listed", F.lit(False))
-    verdict = F.coalesce("best.verdict", F.when(listed, "block").otherwise("allow"))
-    return located.join(decisions, "page", "left").select(
-        "page.page_id", "host", "path", "best.rule", verdict.alias("verdict"), listed.alias("listed")
+    verdict = F.coalesce("verdict", F.when(listed, "block").otherwise("allow"))
+    return join_lookup(located, decisions, ["url"], "left").select(
+        "page_id", "host", "path", "rule", verdict.alias("verdict"), listed.alias("listed")
     )
 
 

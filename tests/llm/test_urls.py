@@ -40,7 +40,9 @@ def plain_verdict(url):
     return host, path, *max(fitting, key=lambda rule: (len(rule[0]), rule[1]), default=(None, "allow")), False
 
 
-def test_the_longest_rule_wins_and_block_wins_a_tie(spark):
+def test_the_longest_rule_wins_and_block_wins_a_tie(spark, monkeypatch):
+    """Nothing is stored on the way, so that the plan shows every step."""
+    monkeypatch.setattr("blotter.llm.urls.cut_lineage", lambda frame: frame)
     judged = judge_urls(with_clashes(pages(spark, URLS), "host", "rule", "key", "page"), rules(spark, RULES * 2))
     assert rows(judged) == [(number, *plain_verdict(url)) for number, url in enumerate(URLS)]
     assert plain_verdict("http://a.shop.test/es/")[2:4] == ("shop.test/es/", "block")
@@ -55,6 +57,13 @@ def test_the_exact_join_removes_the_false_positives_of_a_full_filter(spark, tiny
     assert [row[1:] for row in judged[400:]] == list(map(plain_verdict, URLS))
 
 
+def test_the_pages_of_a_hot_url_get_its_decision_without_a_shuffle(spark, tiny_limits):
+    urls = ["http://shop.test/es/hot", None] * 50 + URLS
+    judged = judge_urls(pages(spark, urls), rules(spark, RULES))
+    assert rows(judged) == [(number, *plain_verdict(url)) for number, url in enumerate(urls)]
+    assert "BroadcastHashJoin" in plan(judged) and "SortMergeJoin" in plan(judged)
+
+
 def test_the_filter_passes_all_its_keys_and_few_others(spark):
     bloom = BloomFilter.of(spark.range(20_000), "id")
     passed = bloom.possible_hits(spark.range(220_000), "id").agg(F.count_if(F.col("id") < 20_000), F.count("*")).first()
