@@ -26,8 +26,8 @@ AS_WRITTEN = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 ASCII_LOWERED = AS_WRITTEN.lower()
 ALPHANUMERIC = bytes(c if c > 127 or chr(c) in string.ascii_letters + string.digits else SPACE for c in range(256))
 
-# Code points from here on are rare ideographs, and count as letters.
-LAST_CLASSIFIED = 0x20000
+# The planes from here on hold no letters, only tags and private characters.
+LAST_CLASSIFIED = 0x40000
 
 
 class Words(NamedTuple):

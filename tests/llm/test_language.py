@@ -52,7 +52,7 @@ def test_held_out_texts_get_their_language_even_if_it_is_rare(spark, model):
 
 
 def test_texts_without_letters_are_undetermined_and_the_end_of_a_long_text_counts(spark, model):
-    texts = ["1 + 1 😀 ́", "0123456789 " * 50_000 + text(0, 40, LANGUAGES["cyr"]), *ODD_TEXTS]
+    texts = ["1 + 1 \U000e0067\U000f0000😀 ́", "0123456789 " * 50_000 + text(0, 40, LANGUAGES["cyr"]), *ODD_TEXTS]
     found = guesses(documents(spark, texts), model, "doc_id")
     assert model.languages == ("akl", "cyr", "kal") and found[1][1] == "cyr"
     assert [(at, score) for at, guess, score in found if guess == "und"] == [(0, 0), (2, 0), (3, 0), (4, 0)]
