@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm.arrays import from_binary, offsets_of, owners, ranges, to_binary
 from blotter.llm.tasks import Batches, as_text, map_batches, map_groups, parts_for, text_chunks, type_of
-from blotter.llm.tokens import Encoder, worker_encoder
+from blotter.llm.tokens import Encoder, release_worker_encoder, worker_encoder
 from blotter.operators.joins import join_lookup
 from blotter.storage import cut_lineage
 
@@ -133,6 +133,8 @@ def _cut_pieces(batches: Batches, definition: Broadcast, end_id: np.unsignedinte
 
 
 def _pack_group(pieces: pa.Table, dtype: np.dtype, capacity: int) -> pa.Table:
+    """Groups are packed after the shuffle, when all texts have been tokenised."""
+    release_worker_encoder()
     pieces = pieces.sort_by([(column, "ascending") for column in ("doc_id", "start", "doc_tokens", "ids")])
     bins, offsets = np.array(first_fit_decreasing(pieces["length"].to_pylist(), capacity)).T
     ids, borders = from_binary(pieces["ids"], dtype)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
 import math
+import sys
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -50,10 +52,23 @@ def prepare_executors(spark: SparkSession) -> None:
     _supplied_contexts.add(spark.sparkContext)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Spark reuses a worker, which would otherwise stay at its greatest size."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(allocator := ctypes.CDLL(None), "malloc_trim"):
+        allocator.malloc_trim(0)
+
+
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow`` with a function of this package."""
+    """``mapInArrow`` with a function of this package. A task neither inherits nor leaves unused memory."""
+
+    def run(batches: Batches) -> Batches:
+        release_memory()
+        yield from function(batches)
+        release_memory()
+
     prepare_executors(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def map_groups(rows: DataFrame, key: str, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:

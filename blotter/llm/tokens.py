@@ -11,6 +11,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from blotter.llm.arrays import offsets_of, ranges
+from blotter.llm.tasks import release_memory
 from blotter.llm.words import spaced_words
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -101,3 +102,10 @@ def worker_encoder(definition: str) -> Encoder:
     """The encoder that the tasks of one Python worker share. It keeps to the one core that a task has."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition)
+
+
+def release_worker_encoder() -> None:
+    """Free the worker's encoder and its word cache, over 100 MB, for whatever the worker does next."""
+    if worker_encoder.cache_info().currsize:
+        worker_encoder.cache_clear()
+        release_memory()
