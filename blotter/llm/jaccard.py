@@ -7,8 +7,9 @@
    of blocks of one band or of neighbouring bands; ``tiles`` compares them. Nothing else can reach the similarity.
 4. The tiles' groups are merged into connected components.
 
-Counting the links within a group of near copies takes all its tiles, which are small but grow in number with
-the square of the group. Only finding the groups does not: texts known to be connected need not be compared.
+The tiles of a crowd of near copies would grow in number with its square. So the links within its core are counted
+without them (``crowds``), and only its fringe is compared with the rest. If only the groups are wanted, no texts
+that are known to be connected are compared.
 
 Texts and shingles are compared by their 64-bit hashes; apart from that the result is exact.
 """
@@ -18,12 +19,13 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.evaluation import named
+from blotter.llm.crowds import core_links, find_cores
 from blotter.llm.shingles import private_shingles, with_shingles
 from blotter.llm.tasks import Store, as_text, map_batches, scratch_tables
 from blotter.llm.tiles import LINKS_SCHEMA, TILE_KEY, link_tiles
@@ -132,7 +134,17 @@ class _Tiling:
     store: Store
 
     def all_links(self) -> DataFrame:
-        return self._compare(self._visits().withColumn("passive", F.lit(False)))
+        """Every link, once. A text may belong to the core of the largest crowd that it visits."""
+        visits = self._visits()
+        if self._crowded.isEmpty():
+            return self._compare(visits.withColumn("passive", F.lit(False)))
+        sizes = self.store(self._crowded.groupBy("anchor").agg(*named(blocks="sum(blocks)")))
+        largest = named(crowd="max(struct(blocks, anchor)).anchor")
+        crowds = self.store(join_lookup(visits, sizes, ["anchor"]).groupBy("key").agg(*largest))
+        cores = self.store(find_cores(self.sets, crowds, self.least, self.store))
+        within = core_links(cores.join(self.anchored.select("key", "copies"), "key"), self.store)
+        visits = visits.drop("core").join(cores, "key", "left")
+        return self._compare(self._largest_passive(visits, "core")).union(within)
 
     def connecting_links(self) -> DataFrame:
         """Enough links to connect what all would, in about linear time for a group that is mostly alike.
@@ -140,30 +152,43 @@ class _Tiling:
         A crowded band is first compared with one block's worth of its texts. Whatever that does not
         connect to the largest group at an anchor is then compared with everything there.
         """
-        visits = self._visits()
-        crowded = self.store(visits.groupBy("anchor", "band").agg(*named(blocks=_blocks("true"))).where("blocks > 1"))
-        if crowded.isEmpty():
+        if self._crowded.isEmpty():
             return self.all_links()
-        is_passive = F.expr("pmod(xxhash64(key, 1), coalesce(blocks, 1)) > 0")
-        drawn = join_lookup(visits, crowded, ["anchor", "band"], "left").withColumn("passive", is_passive)
+        visits, is_passive = self._visits(), F.expr("pmod(xxhash64(key, 1), coalesce(blocks, 1)) > 0")
+        drawn = join_lookup(visits, self._crowded, ["anchor", "band"], "left").withColumn("passive", is_passive)
         first = self._compare(drawn.drop("blocks"))
 
-        visits = join_lookup(visits, crowded.select("anchor").distinct(), ["anchor"])
-        visits = self.store(visits.join(_connected(first), "key", "left"))
-        sizes = visits.where("component IS NOT NULL").groupBy("anchor", "component").count()
-        largest = self.store(sizes.groupBy("anchor").agg(F.max_by("component", "count").alias("largest")))
-        is_settled = F.expr("coalesce(component = largest, false)")
-        rest = join_lookup(visits, largest, ["anchor"], "left").withColumn("passive", is_settled)
-        return first.union(self._compare(rest))
+        visits = join_lookup(visits, self._crowded.select("anchor").distinct(), ["anchor"])
+        visits = visits.join(_connected(first), "key", "left")
+        return first.union(self._compare(self._largest_passive(visits, "component")))
+
+    @cached_property
+    def _crowded(self) -> DataFrame:
+        """``anchor``, ``band`` and ``blocks`` of the bands that fill more than one block."""
+        bands = self._visits().groupBy("anchor", "band").agg(*named(blocks=_blocks("true")))
+        return self.store(bands.where("blocks > 1"))
 
     def _visits(self) -> DataFrame:
         """A row for each text and anchor. Bands are a little wider than linked sizes can differ, against rounding."""
-        band = F.floor(F.log("size") / (math.log(1 / self.least) + 0.001))
-        return self.anchored.select("key", "size", band.alias("band"), F.explode("anchors").alias("anchor"))
+        band = F.floor(F.log("size") / (math.log(1 / self.least) + 0.001)).alias("band")
+        return self.anchored.select("key", "size", band, *named(anchor="explode(anchors)", core="bigint(NULL)"))
+
+    def _largest_passive(self, visits: DataFrame, group: str) -> DataFrame:
+        """At each anchor, make ``passive`` the visitors that have the most common value of a column, null aside."""
+        visits = self.store(visits)
+        sizes = visits.where(F.isnotnull(group)).groupBy("anchor", group).count()
+        largest = self.store(sizes.groupBy("anchor").agg(F.max_by(group, "count").alias("largest")))
+        is_settled = F.expr(f"coalesce({group} = largest, false)")
+        return join_lookup(visits, largest, ["anchor"], "left").withColumn("passive", is_settled)
 
     def _compare(self, visits: DataFrame) -> DataFrame:
-        """Compare the visitors of each anchor, but no two that are both ``passive``."""
-        places = self.store(self._places(visits).join(self.anchored.drop("size"), "key"))
+        """Compare the visitors of each anchor, but no two that are both ``passive``.
+
+        A pair that shares a ``core`` or a lower anchor is judged there, so that it counts once.
+        """
+        places = self._places(visits).join(self.anchored.drop("size"), "key")
+        elsewhere = F.expr("filter(anchors, other -> other < anchor OR other <=> core)")
+        places = self.store(places.withColumn("elsewhere", elsewhere).drop("anchors", "core"))
         members = self.sets.drop("size").join(broadcast_if_small(places), "key")
         # A tile's work is far greater than its bytes suggest, so Spark must not merge these partitions.
         tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -180,11 +205,11 @@ class _Tiling:
         placed = join_lookup(visits, self.store(bands.where("texts > 1")), ["anchor", "band"])
 
         own = "shiftleft(band, 32) + if(passive, active + pmod(xxhash64(key), others), pmod(xxhash64(key), active))"
-        placed = placed.selectExpr("key", "anchor", "passive", f"{own} AS block", "inline(nearby)")
+        placed = placed.selectExpr("key", "anchor", "core", "passive", f"{own} AS block", "inline(nearby)")
         placed = placed.withColumn("partners", F.expr("if(passive, active, active + others)")).where("partners > 0")
         other = F.explode(F.expr("sequence(shiftleft(band, 32), shiftleft(band, 32) + partners - 1)"))
         ends = named(low_block="least(block, other)", high_block="greatest(block, other)")
-        return placed.withColumn("other", other).select("key", "anchor", "block", *ends)
+        return placed.withColumn("other", other).select("key", "anchor", "core", "block", *ends)
 
 
 def _blocks(among: str) -> str:

@@ -27,14 +27,14 @@ OUTPUT_ROWS = 10_000
 
 
 class Member(NamedTuple):
-    """A distinct text in a tile: the block it comes from, how many rows have it, and all its anchors."""
+    """A distinct text in a tile: its block, how many rows have it, and the anchors that judge its pairs first."""
 
     tile: tuple[int, int, int]
     block: int
     key: int
     copies: int
     shingles: np.ndarray
-    anchors: np.ndarray
+    elsewhere: np.ndarray
 
 
 def bitmaps(positions: np.ndarray, offsets: np.ndarray, bits: int) -> np.ndarray:
@@ -53,17 +53,16 @@ def overlap_bounds(signature: np.ndarray, size: int, signatures: np.ndarray, siz
 def similar_rows(members: Sequence[Member], similarity: Fraction) -> Iterator[tuple[int, np.ndarray]]:
     """For rows of the tile's low block, which come first, the later rows of its high block that they link to.
 
-    A pair that also shares a lower anchor is left to that anchor's tile, so each pair is judged once.
+    A pair that meets ``elsewhere`` is left out, so each pair is judged once.
     """
-    anchor, low_block, high_block = members[0].tile
+    _, low_block, high_block = members[0].tile
     low_rows = sum(member.block == low_block for member in members)
     sizes = np.array([len(member.shingles) for member in members])
     shingles, offsets = np.concatenate([member.shingles for member in members]), offsets_of(sizes)
     bits = 1 << int(BITS_PER_ELEMENT * sizes.max() - 1).bit_length()
     signatures = bitmaps(shingles & (bits - 1), offsets, bits)
-    lower = [member.anchors[member.anchors < anchor] for member in members]
-    distinct, positions = np.unique(np.concatenate(lower), return_inverse=True)
-    met = bitmaps(positions, offsets_of([len(anchors) for anchors in lower]), len(distinct) + 1)
+    distinct, positions = np.unique(np.concatenate([member.elsewhere for member in members]), return_inverse=True)
+    met = bitmaps(positions, offsets_of([len(member.elsewhere) for member in members]), len(distinct) + 1)
 
     for row in range(low_rows - (low_block == high_block)):
         first = row + 1 if low_block == high_block else low_rows
@@ -106,7 +105,7 @@ def _members(batches: Batches) -> Iterator[Member]:
     for batch in batches:
         tiles = zip(*(batch[name].to_pylist() for name in TILE_KEY))
         scalars = (batch[name].to_pylist() for name in ("block", "key", "copies"))
-        yield from map(Member, tiles, *scalars, lists(batch["shingles"]), lists(batch["anchors"]))
+        yield from map(Member, tiles, *scalars, lists(batch["shingles"]), lists(batch["elsewhere"]))
 
 
 def _as_batch(rows: list[list[int]]) -> pa.RecordBatch:

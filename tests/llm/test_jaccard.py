@@ -50,6 +50,26 @@ def texts():
     return made
 
 
+@pytest.fixture
+def shipped(monkeypatch):
+    """With blocks of four texts, how many texts each round of comparisons sends to tiles."""
+    places, counts = jaccard._Tiling._places, []
+
+    def counted(tiling, visits):
+        counts.append(places(tiling, visits).count())
+        return places(tiling, visits)
+
+    monkeypatch.setattr(jaccard, "BLOCK_TEXTS", 4)
+    monkeypatch.setattr(jaccard._Tiling, "_places", counted)
+    return counts
+
+
+def crowd(seed):
+    """200 different texts, each one word away from the same text."""
+    words = prose(seed, 200)
+    return [" ".join([*words[:at], "changed", *words[at:]]) for at in range(200)]
+
+
 def test_groups_and_links_are_those_of_all_pairs(spark, texts):
     docs = with_clashes(documents(spark, texts), "key", "size", "shingles", "component_id").repartition(3)
     assert rows(near_duplicate_groups(docs)) == all_pairs(texts)
@@ -61,22 +81,29 @@ def test_groups_cut_into_many_tiles_lose_and_double_no_link(spark, texts, tiny_l
     assert rows(near_duplicate_groups(documents(spark, texts), width, float(least))) == all_pairs(texts, width, least)
 
 
-def test_finding_only_the_groups_compares_far_less_and_loses_none(spark, texts, monkeypatch):
-    hot = prose("crowd", 200)
-    texts = texts + [" ".join([*hot[:at], "changed", *hot[at:]]) for at in range(200)]
-    monkeypatch.setattr(jaccard, "BLOCK_TEXTS", 4)
-    places, shipped = jaccard._Tiling._places, []
-
-    def counted(tiling, visits):
-        shipped.append(places(tiling, visits).count())
-        return places(tiling, visits)
-
-    monkeypatch.setattr(jaccard._Tiling, "_places", counted)
+def test_finding_only_the_groups_compares_far_less_and_loses_none(spark, texts, shipped):
+    texts = texts + crowd("crowd")
     found = rows(near_duplicate_groups(documents(spark, texts), count_links=False))
     assert found == [row[:3] for row in all_pairs(texts)]
     assert len(shipped) == 2 and sum(shipped) < 200 * 200 / 4
 
 
+def test_the_links_of_tight_crowds_are_counted_without_any_tile(spark, shipped):
+    texts = crowd("one") + crowd("other") + crowd("one")[:30]
+    assert rows(near_duplicate_groups(documents(spark, texts))) == all_pairs(texts)
+    assert shipped == [0]
+
+
+def test_texts_just_outside_a_core_are_compared(spark, shipped):
+    """Two texts that lack ten different words of eighty just link; one more word lacking or added parts them."""
+    words = [f"w{number}" for number in range(80)]
+    texts = [" ".join([*words, f"own{number}"]) for number in range(30)]
+    for lacking, added in [(10, ""), (11, ""), (10, "new")]:
+        texts += [" ".join([*words[:at], *words[at + lacking :], added]) for at in range(0, 66, 11)]
+    assert rows(near_duplicate_groups(documents(spark, texts), width=1)) == all_pairs(texts, width=1)
+    assert shipped[0] > 0
+
+
 def test_exactly_three_quarters_link_and_a_little_less_does_not(spark):
     words = [f"w{number}" for number in range(104)]
     texts = [" ".join(words[:79]), " ".join(words), " ".join(words[26:])]
