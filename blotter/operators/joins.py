@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 # Rows of up to this measured size are sent to every executor rather than joined by shuffling.
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -13,7 +14,7 @@ MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 # A table with a row per file or split may be this many times larger: it spares shuffling all their lines.
 PER_FILE_ALLOWANCE = 4
 
-# What a field, or an element of an array, is taken to occupy besides its text.
+# What a field, or an element of an array, is taken to occupy besides its text or its own parts.
 FIELD_BYTES = 24
 
 # A key is hot from about this many rows on. Random probes find it, and decide only which way rows are joined.
@@ -26,10 +27,7 @@ MAX_HOT_KEYS = 1000
 
 def is_small(rows: DataFrame, allowance: int = 1) -> bool:
     """Measure whether rows may be broadcast. This reads them, so they should be cached or stored."""
-    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
-    arrays = [f"coalesce(size({name}), 0) * {FIELD_BYTES}" for name, kind in rows.dtypes if kind.startswith("array")]
-    row_bytes = " + ".join([f"{FIELD_BYTES * len(rows.columns)}L", *texts, *arrays])
-    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= MAX_BROADCAST_BYTES * allowance
+    return rows.selectExpr(f"coalesce(sum({_row_bytes(rows.schema)}), 0)").first()[0] <= MAX_BROADCAST_BYTES * allowance
 
 
 def broadcast_if_small(rows: DataFrame, allowance: int = 1) -> DataFrame:
@@ -69,6 +67,30 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFram
     return latest.select(*keys, "latest.*")
 
 
+def _row_bytes(schema: StructType, prefix: str = "") -> str:
+    """SQL for the size of a row, or of the struct whose fields are reached through ``prefix``."""
+    paths = (f"{prefix}`{name.replace('`', '``')}`" for name in schema.names)
+    contents = (_content_bytes(path, field.dataType) for path, field in zip(paths, schema))
+    return " + ".join([f"{FIELD_BYTES * len(schema)}L", *filter(None, contents)])
+
+
+def _content_bytes(value: str, kind: DataType) -> str | None:
+    """SQL for what a value occupies beyond its field; none for a type of fixed size."""
+    match kind:
+        case StringType() | BinaryType():
+            return f"coalesce(octet_length({value}), 0)"
+        case StructType():
+            return _row_bytes(kind, f"{value}.")
+        case MapType():
+            entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+            return _content_bytes(f"map_entries({value})", ArrayType(entry))
+        case ArrayType():
+            fields, each = f"array_size({value}) * {FIELD_BYTES}L", _content_bytes("item", kind.elementType)
+            whole = f"aggregate({value}, {fields}, (total, item) -> total + {each})" if each else fields
+            return f"coalesce({whole}, 0)"
+    return None
+
+
 def _hot_values(rows: DataFrame, expression: str) -> list[int]:
     probes = rows.selectExpr(f"{expression} AS value").sample(min(1.0, PROBES_PER_HOT_KEY / HOT_ROWS), seed=0)
     frequent = probes.groupBy("value").count().where(F.col("count") >= min(PROBES_PER_HOT_KEY, HOT_ROWS))

@@ -88,3 +88,13 @@ def test_components_join_up_long_chains_and_stars(spark, tiny_limits):
     for node, component in rows(connected_components(spark.createDataFrame(edges, "a bigint, b bigint"))):
         members.setdefault(component, []).append(node)
     assert list(members.values()) == [sorted(chain), list(star), [2000, 2001]]
+
+
+@pytest.mark.parametrize(
+    "shape",
+    ["text", "binary(text)", "struct(1, struct(text))", "array(array(NULL, text), NULL)", "map(1, struct(text))"],
+)
+def test_text_counts_towards_a_broadcast_wherever_it_is_nested(spark, monkeypatch, shape):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+    lookups = (frame_of(spark, text=["x" * size, None]).selectExpr(f"{shape} AS `odd.``name`") for size in (100, 1000))
+    assert list(map(is_small, lookups)) == [True, False]
