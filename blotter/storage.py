@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import json
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -168,10 +170,17 @@ def shared_folder(spark: SparkSession) -> Location:
     if context.getCheckpointDir() is None:
         if not configured and not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="blotter-"))
+        context.setCheckpointDir(configured or _folder_until_exit())
     return Location(spark, configured or context.getCheckpointDir())
 
 
+def _folder_until_exit() -> str:
+    """A new folder on this machine, which is deleted when the program ends."""
+    folder = tempfile.mkdtemp(prefix="blotter-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def new_work_folder(spark: SparkSession) -> str:
     """A path below the shared folder that no other run uses."""
     return (shared_folder(spark) / f"blotter-{uuid.uuid4().hex}").path

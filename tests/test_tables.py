@@ -1,4 +1,6 @@
 import os
+import subprocess
+import sys
 from contextlib import ExitStack
 
 import pytest
@@ -100,6 +102,12 @@ def test_work_and_checkpoints_go_to_the_configured_folder(spark):
     assert new_work_folder(spark).startswith(configured)
 
 
+def test_a_local_sessions_own_folder_goes_when_the_program_ends(pytestconfig):
+    script = "from blotter import storage; folder = storage._folder_until_exit(); print(open(folder + '/x', 'w').name)"
+    written = subprocess.check_output([sys.executable, "-c", script], cwd=pytestconfig.rootpath, text=True)
+    assert not os.path.exists(os.path.dirname(written))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(storage, "SHARED_FOLDER_SETTING", "spark.some.unset.setting")
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
