@@ -8,6 +8,8 @@ that batch. Together these turn Structured Streaming's at-least-once batches int
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +30,12 @@ KEPT_REWRITES = 3
 # Up to so many values of a single key are looked up by a filter, which skips the row groups that lack them.
 FEW_KEYS = 200
 
+# More values of a text key are covered by about so many ranges, if the table is large enough for skipping to pay.
+# Keys fall into one range if they begin alike, by at most so many characters.
+KEY_RANGES = 64
+SKIPPING_BYTES = 64 * 1024 * 1024
+LONGEST_BEGINNING = 16
+
 FULL, FOLDED, CHANGES = "full", "folded", "changes"
 
 DESCRIPTION_FILE = "_table.json"
@@ -131,7 +139,8 @@ class VersionedTable:
     def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
         """The stored rows with the keys of ``wanted``, which should be cached and have one row per key.
 
-        Few keys are sent to the table's scan, so a small batch never shuffles a large table.
+        Few keys are sent to the table's scan, so a small batch never shuffles a large table. A table with a
+        single key is stored in its order, and the scan skips the stretches that lie away from all wanted keys.
         """
         versions = self._current_versions(before)
         if not versions:
@@ -139,7 +148,10 @@ class VersionedTable:
         keys = wanted.select(self.keys)
         if len(self.keys) == 1 and len(few := keys.take(FEW_KEYS + 1)) <= FEW_KEYS:
             return self._newest(versions).where(F.col(*self.keys).isin([key for (key,) in few])).where(self.alive)
-        return self._newest(versions, broadcast_if_small(keys)).where(self.alive)
+        found = self._newest(versions, broadcast_if_small(keys)).where(self.alive)
+        if [kind for _, kind in keys.dtypes] == ["string"] and self._size(versions) > SKIPPING_BYTES:
+            return found.where(_covering_ranges(keys))
+        return found
 
     def next_version(self) -> int:
         return max((known.number + 1 for known in self._versions()), default=0)
@@ -230,6 +242,18 @@ class VersionedTable:
                 self._written.remove(version)
 
 
+def _covering_ranges(keys: DataFrame) -> Column:
+    """A filter that every value of a single text column passes, and that Parquet can hold against its statistics."""
+    key = F.col(*keys.columns)
+    beginnings = [F.left(key, F.lit(length)) for length in range(LONGEST_BEGINNING + 1)]
+    counts = keys.agg(*map(F.approx_count_distinct, beginnings)).first()
+    length = max(length for length, count in enumerate(counts) if count <= KEY_RANGES)
+    ranges = keys.groupBy(beginnings[length]).agg(F.min(key), F.max(key)).take(2 * KEY_RANGES + 1)
+    if len(ranges) > 2 * KEY_RANGES:  # The estimate was far too low, so these may not be all.
+        return F.lit(True)
+    return reduce(or_, (key.between(least, greatest) for _, least, greatest in ranges))
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Store rows as the table at a path, in place of any that an earlier run left, and return it as stored."""
     schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)

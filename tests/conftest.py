@@ -60,3 +60,4 @@ def tiny_limits(monkeypatch):
     monkeypatch.setattr(restore, "PIECE_LINES", 30)
     monkeypatch.setattr(steps, "MAX_STEP_MESSAGES", 250)
     monkeypatch.setattr(tables, "FEW_KEYS", 5)
+    monkeypatch.setattr(tables, "SKIPPING_BYTES", 0)

@@ -65,6 +65,20 @@ def test_small_changes_are_folded_without_rewriting_a_large_table(spark, open_ta
     assert rows(table.lookup(totals(**{"1": 0, "8": 0, "last": 0}), before=8)) == [("8", 8), ("last", 7)]
 
 
+def test_a_lookup_of_many_keys_reads_only_the_stretches_around_them(spark, open_table, totals, monkeypatch):
+    monkeypatch.setattr(tables, "SKIPPING_BYTES", 0)
+    table = open_table()
+    table.upsert(spark.range(1_000_000, 1_500_000, numPartitions=1).selectExpr("string(id) AS key", "1L AS total"), 0)
+    table.upsert(totals(**{"1000001": 7, "1000002": 0, "": 3, "é" * 40: 4}), 1)
+    ids = [str(number) for number in (*range(1_000_000, 1_000_500), *range(1_499_500, 1_500_000))]
+    with defaults(spark, {"spark.sql.adaptive.enabled": "false"}, insist=True):
+        found = table.lookup(frame_of(spark, key=[*ids, "", "é" * 40, "absent", None]), before=2)
+        result = dict(found.collect())
+    assert result == dict.fromkeys(set(ids) - {"1000002"}, 1) | {"1000001": 7, "": 3, "é" * 40: 4}
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert "parquet" in scan.nodeName() and scan.metrics().apply("numOutputRows").value() < 50_000
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, totals):
     write_table(totals(a=1), str(tmp_path))
     before = sorted(os.listdir(tmp_path))
