@@ -1,7 +1,8 @@
 """Counting the words and word pairs of labelled texts, by class.
 
-Every batch adds up its own pairs before anything is sent, and the pairs are dealt out by their hash. So neither
-a very frequent word nor a crowd of copies weighs on one task.
+Every batch adds up its own pairs, by class and by the word before them, before anything is sent. The pairs are
+dealt out by their hash, and the words before a very frequent pair over all tasks. So neither a very frequent
+word or pair nor a crowd of copies weighs on one task.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.arrays import from_binary, mix, reduce_lists, run_offsets
-from blotter.llm.tasks import Batches, map_batches, map_groups, parcels, parts_for
+from blotter.llm.tasks import Batches, map_batches, map_groups, parcels, parts_for, sample_texts, text_chunks
 from blotter.llm.words import chunks, hash_spans, plain_words
 
 # A word's 32-bit id begins with the hash of its stem, its first bytes. A bigram is two ids in one number.
@@ -31,6 +32,12 @@ MIN_BIGRAM_COUNT = 3
 # The bigrams of so much labelled text are added up by one task.
 BUCKET_BYTES = 8 * 1024 * 1024
 
+# A bigram is hot if it occurs about so often or more: the words before it could crowd one task.
+HOT_BIGRAM_COUNT = 50_000
+
+# What is sent of a bigram: a word before it, a class, and how often it occurs with both.
+ENTRY = {"key": np.int64, "before": np.uint32, "toxic": np.bool_, "count": np.uint32}
+
 TALLIES = ("count", "contexts", "toxic", "ordinary")
 
 
@@ -46,12 +53,12 @@ def word_bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def count_expressions(texts: DataFrame) -> DataFrame:
     """``key``, ``is_bigram`` and the ``TALLIES`` of the words and repeated bigrams in rows of ``text`` and ``toxic``.
 
-    ``count`` is the number of occurrences. For a word, ``contexts`` is the number of different words before it,
-    and ``toxic`` and ``ordinary`` are that number in each class. For a bigram, ``toxic`` counts different words
-    before it too, up to 32, and ``ordinary`` its occurrences in ordinary text.
+    ``count`` is the number of occurrences. ``toxic`` and ``ordinary`` are the numbers of different words before
+    the word or bigram in each class. For a word, ``contexts`` is that number in both classes together.
     """
-    send = partial(_send_bigrams, buckets=parts_for(texts, BUCKET_BYTES))
-    sent = map_batches(texts, send, "bucket bigint, key binary, toxic binary, ordinary binary, before binary")
+    buckets = parts_for(texts, BUCKET_BYTES)
+    send = partial(_send_bigrams, buckets=buckets, hot=_hot_bigrams(texts, buckets))
+    sent = map_batches(texts, send, "bucket bigint, " + ", ".join(f"{name} binary" for name in ENTRY))
     schema = "is_bigram boolean, key bigint, " + ", ".join(f"{name} bigint" for name in TALLIES)
     return map_groups(sent, "bucket", _count_bucket, schema).groupBy("is_bigram", "key").agg(*summed_tallies())
 
@@ -60,38 +67,63 @@ def summed_tallies() -> list[Column]:
     return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in TALLIES]
 
 
-def _combine(key: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray, before: np.ndarray, dtype) -> dict:
-    """Per bigram: its occurrences in each class, and a bit for each word that stood before it in toxic text."""
-    order = np.argsort(key)
-    runs = run_offsets(key[order])
-    return {
-        "key": key[order[runs[:-1]]],
-        "toxic": reduce_lists(toxic[order], runs, dtype=dtype),
-        "ordinary": reduce_lists(ordinary[order], runs, dtype=dtype),
-        "before": reduce_lists(before[order], runs, np.bitwise_or),
-    }
+def _hot_bigrams(texts: DataFrame, buckets: int) -> np.ndarray:
+    """The repeated bigrams that a sample of one bucket's size shows to be hot. The choice changes no tally."""
+    if buckets == 1:
+        return np.empty(0, np.int64)
+
+    def count(batches: Batches) -> Batches:
+        for _, chunk in text_chunks(batches):
+            yield pa.record_batch(list(np.unique(word_bigrams(chunk)[0], return_counts=True)), ["key", "count"])
+
+    counts = map_batches(sample_texts(texts.select("text"), 1 / buckets), count, "key bigint, count bigint")
+    totals = counts.groupBy("key").agg(F.sum("count").alias("count"))
+    hot = totals.where(F.col("count") >= max(MIN_BIGRAM_COUNT, HOT_BIGRAM_COUNT / buckets))
+    return hot.select("key").toArrow()["key"].to_numpy()
+
 
+def _combine(key: np.ndarray, before: np.ndarray, toxic: np.ndarray, count: np.ndarray) -> list[np.ndarray]:
+    """One entry for each different bigram, word before it and class, with their summed count, in order of bigram."""
+    packed = np.unique(key, return_inverse=True)[1] << 33 | toxic.astype(np.int64) << 32 | before
+    order = np.argsort(packed)
+    runs = run_offsets(packed[order])
+    firsts = order[runs[:-1]]
+    return [key[firsts], before[firsts], toxic[firsts], reduce_lists(count[order], runs, dtype=count.dtype)]
 
-def _send_bigrams(batches: Batches, buckets: int) -> Batches:
+
+def _send_bigrams(batches: Batches, buckets: int, hot: np.ndarray) -> Batches:
+    """Send each entry to its bigram's bucket. Of a hot bigram only the counts go there, as if after ``ANY_WORD``.
+
+    The words before a hot bigram are dealt out by their own hash too, with a count of 0. Equal ones still meet.
+    """
     for batch in batches:
         pieces = [word_bigrams(texts) for _, texts in chunks(batch["text"])]
-        bigrams = np.concatenate([keys for keys, _ in pieces])
+        key = np.concatenate([keys for keys, _ in pieces])
         lengths = np.concatenate([np.diff(offsets) for _, offsets in pieces])
         toxic = np.repeat(batch["toxic"].to_numpy(zero_copy_only=False), lengths)
-        contexts = bigrams >> 32 & WORD_MASK
+        contexts = (key >> 32).astype(np.uint32)
         before = np.where(contexts == EDGE, EDGE, np.roll(contexts, 1))
-        counted = _combine(bigrams, toxic, ~toxic, (toxic << before % 32).astype(np.uint32), np.uint32)
-        yield parcels(mix(counted["key"].view(np.uint64)) % buckets, **counted)
+        key, before, toxic, count = _combine(key, before, toxic, np.ones(len(key), np.uint32))
+
+        is_hot = np.isin(key, hot)
+        totals = _combine(key[is_hot], np.full_like(before[is_hot], ANY_WORD), toxic[is_hot], count[is_hot])
+        routes = np.append(key ^ before * is_hot, totals[0])
+        entries = map(np.append, (key, before, toxic, count * ~is_hot), totals)
+        yield parcels(mix(routes.view(np.uint64)) % buckets, **dict(zip(ENTRY, entries)))
 
 
 def _count_bucket(received: pa.Table) -> pa.Table:
-    """The bucket's repeated bigrams, and what all its bigrams add to the tallies of their last words."""
-    tallies = (from_binary(received[name], np.uint32)[0] for name in ("toxic", "ordinary", "before"))
-    key, toxic, ordinary, before = _combine(from_binary(received["key"], np.int64)[0], *tallies, np.int64).values()
-    count = toxic + ordinary
-    evidence = np.bitwise_count(before).astype(np.int64)
-    bigrams = [values[count >= MIN_BIGRAM_COUNT] for values in (key, count, np.zeros_like(count), evidence, ordinary)]
+    """The bucket's repeated bigrams and its share of the hot ones, and what it adds to the tallies of last words."""
+    key, before, toxic, count = (from_binary(received[name], dtype)[0] for name, dtype in ENTRY.items())
+    key, before, toxic, count = _combine(key, before, toxic, count.astype(np.int64))
+    runs = run_offsets(key)
+    evidence = [reduce_lists(own & (before != ANY_WORD), runs, dtype=np.int64) for own in (toxic, ~toxic)]
+    occurs = [reduce_lists(own & (count > 0), runs, np.logical_or) for own in (toxic, ~toxic)]
+    key, count = key[runs[:-1]], reduce_lists(count, runs)
+
+    repeated = (count >= MIN_BIGRAM_COUNT) | (count == 0)
+    bigrams = [values[repeated] for values in (key, count, np.zeros_like(count), *evidence)]
     distinct, which = np.unique(key & WORD_MASK, return_inverse=True)
-    words = [np.bincount(which, values).astype(np.int64) for values in (count, None, toxic > 0, ordinary > 0)]
+    words = [np.bincount(which, values).astype(np.int64) for values in (count, count > 0, *occurs)]
     is_bigram = np.repeat([True, False], [len(bigrams[0]), len(distinct)])
     return pa.table([is_bigram, *map(np.concatenate, zip(bigrams, [distinct, *words]))], ["is_bigram", "key", *TALLIES])

@@ -1,13 +1,14 @@
 """The insults and the two languages are made up for the tests."""
 
 import random
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from blotter.llm import toxicity
-from blotter.llm.bigrams import ANY_ENDING, ANY_WORD, ENDING_BITS, WORD_MASK, word_bigrams
+from blotter.llm import bigrams, toxicity
+from blotter.llm.bigrams import ANY_ENDING, ANY_WORD, EDGE, ENDING_BITS, WORD_MASK, count_expressions, word_bigrams
 from blotter.llm.kneser_ney import CLASSES, term_keys
 from blotter.llm.toxicity import drop_toxic, fit_toxicity
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes
@@ -103,6 +104,47 @@ def test_a_phrase_of_harmless_words_is_learned_but_copies_of_one_text_teach_noth
     assert (scored(spark, model, texts) >= 0.5).tolist() == [True, False, False]
 
 
+@pytest.mark.parametrize("toxic_uses, clean_texts, copies", [(5000, 50, 1), (500, 1, 1000)])
+def test_a_phrase_is_learned_although_clean_texts_use_it_too(spark, toxic_uses, clean_texts, copies):
+    def using(seed, times):
+        words = prose(seed, 150, LANGUAGES[seed % 2])
+        for place in random.Random(seed).sample(range(150), times):
+            words[place] = "drop dead"
+        return " ".join(words)
+
+    phrases = [(using(3000 + number, 10), 1) for number in range(toxic_uses // 10)]
+    clean = [(using(4000 + number, 1), 0) for number in range(clean_texts)] * copies
+    harmless = [(written(5000 + number, True, ["drop", "dead"]), 0) for number in range(toxic_uses // 2)]
+    model = fit_toxicity(examples(spark, range(300), phrases + clean + harmless))
+    texts = [written(2000, True, [inserted]) for inserted in ("drop dead", "dead drop")]
+    phrase, reversed_phrase = scored(spark, model, texts)
+    assert phrase >= 0.5 > reversed_phrase
+
+
+@pytest.mark.parametrize("limits", [{}, {"BUCKET_BYTES": 8000}, {"BUCKET_BYTES": 8000, "HOT_BIGRAM_COUNT": 0}])
+def test_the_tallies_of_both_classes_equal_a_plain_count(spark, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(bigrams, name, value)
+    texts = [" ".join([*prose(seed, 20), "drop dead"]) for seed in range(300)]
+    texts += texts[:1] * 50 + [text or "" for text in ODD_TEXTS]
+    labels = [number % 3 == 0 for number in range(len(texts))]
+    uses = defaultdict(list)
+    for text, toxic in zip(texts, labels):
+        before = EDGE
+        for key in word_bigrams(pa.array([text]))[0].tolist():
+            uses[True, key].append((before, toxic))
+            before = key >> 32 & WORD_MASK
+            uses[False, key & WORD_MASK].append((before, toxic))
+
+    expected = []
+    for (is_bigram, key), own in uses.items():
+        classes, contexts = [toxic for _, toxic in set(own)], 0 if is_bigram else len(dict(own))
+        if not is_bigram or len(own) >= bigrams.MIN_BIGRAM_COUNT:
+            expected.append((is_bigram, key, len(own), contexts, classes.count(True), classes.count(False)))
+    counted = count_expressions(documents(spark, texts, toxic=labels).repartition(3))
+    assert sorted(rows(counted)) == sorted(expected)
+
+
 def test_odd_and_repeated_rows_stay_and_the_end_of_a_long_text_counts(spark, model):
     long = " ".join([written(1, False)] * 300)
     texts = [*ODD_TEXTS, long, "twice", "twice", written(6, True), long + " snarvit" * 1500]
