@@ -3,22 +3,24 @@
 Benchmark and corpus are cut into passages, weighted by the corpus's TF-IDF and projected onto their
 leading singular vectors. Every corpus passage is scored against the benchmark's by cosine. A candidate
 counts as a copy if nearly all words of the benchmark passage occur in order, and as a paraphrase if
-about half of them do and the item's answer is there too. The corpus is only ever read, never shuffled.
+about half of them do and the item's answer is there too. A quote, an unbroken run of an item's words, is
+looked up by its hash and counts whatever its cosine. The corpus is only ever read, never shuffled.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.arrays import from_binary, to_binary
+from blotter.llm.arrays import GOLDEN, from_binary, mix, ranges, run_offsets, to_binary
 from blotter.llm.passages import (
     FILLER,
     TERMS,
@@ -40,6 +42,9 @@ CORPUS_WORDS = 2 * ITEM_WORDS
 # Fewer words in order cannot be told from chance.
 MIN_MATCHED_WORDS = 6
 
+# So many words in a row are a quote. Benchmark passages overlap by more, so it always lies inside one of them.
+QUOTE_WORDS = 13
+
 # A benchmark passage is sought by its key terms: those whose squared IDF is at least this share of the mean there.
 KEY_TERM_SHARE = 0.5
 
@@ -52,7 +57,7 @@ PASSAGE_BYTES = 1024
 COSINES_AT_ONCE = 1 << 20
 CANDIDATES_AT_ONCE = 4096
 
-EVIDENCE = "lcs_share double, answer_share double, cosine double, first_word bigint"
+EVIDENCE = "lcs_share double, answer_share double, cosine double, first_word bigint, quoted boolean"
 
 
 @dataclass(frozen=True)
@@ -71,6 +76,45 @@ class Thresholds:
     answer_reach: int = 128
 
 
+@dataclass(frozen=True)
+class Quotes:
+    """The different ``hashes`` of all runs of ``QUOTE_WORDS``, and for each a list of the ``passages`` with it."""
+
+    hashes: np.ndarray
+    passages: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, terms: np.ndarray) -> Quotes:
+        passages, places = np.nonzero(terms[:, QUOTE_WORDS - 1 :] != FILLER)
+        hashes = _run_hashes(terms.ravel())[passages * ITEM_WORDS + places]
+        order = np.argsort(hashes)
+        offsets = run_offsets(hashes[order])
+        return cls(hashes[order[offsets[:-1]]], passages[order], offsets)
+
+    @cached_property
+    def _index(self) -> pd.Index:
+        return pd.Index(self.hashes)
+
+    def find(self, corpus: Passages) -> tuple[np.ndarray, np.ndarray]:
+        """For each quote in the texts, in their order: a passage that holds all of it, and its place in ``hashes``."""
+        runs = self._index.get_indexer(_run_hashes(corpus.words))
+        starts = np.flatnonzero(runs >= 0)
+        rows = corpus.start.searchsorted(starts, "right") - 1
+        in_one_text = starts + QUOTE_WORDS <= corpus.offsets[corpus.text[rows] + 1]
+        return rows[in_one_text], runs[starts[in_one_text]]
+
+    def pairs(self, rows: np.ndarray, runs: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+        """Results of ``find`` as a matrix: whether a corpus passage quotes a benchmark passage."""
+        quoted = np.zeros(shape, bool)
+        for at in range(0, len(rows), len(quoted)):
+            some = slice(at, at + len(quoted))
+            firsts = self.offsets[runs[some]]
+            lengths = self.offsets[runs[some] + 1] - firsts
+            quoted[np.repeat(rows[some], lengths), self.passages[ranges(firsts, lengths)]] = True
+        return quoted
+
+
 @dataclass(frozen=True)
 class Index:
     """A block of benchmark passages. A column of ``directions`` has cosine 1 with its own passage."""
@@ -82,6 +126,7 @@ class Index:
     answers: list[np.ndarray]
     directions: np.ndarray
     norms: np.ndarray
+    quotes: Quotes
 
     @classmethod
     def of(cls, space: TermSpace, basis: np.ndarray, passages: pa.Table) -> Index:
@@ -90,14 +135,17 @@ class Index:
         vectors, norms = space.vectors(terms)
         sought = space.vectors(_key_terms(terms, space.idf))[0].times(basis)
         directions = sought / np.maximum((sought * vectors.times(basis)).sum(axis=1, keepdims=True), 1e-12)
-        return cls(space, basis, passages["item_id"].combine_chunks(), terms, answers, directions.T.copy(), norms)
+        item_ids = passages["item_id"].combine_chunks()
+        return cls(space, basis, item_ids, terms, answers, directions.T.copy(), norms, Quotes.of(terms))
 
-    def candidates(self, passages: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The pairs of a given passage and a benchmark passage whose cosine is high enough, and that cosine."""
+    def candidates(self, passages: np.ndarray, least: float, quoted: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The pairs of a given and a benchmark passage that are ``quoted`` or alike enough, and their cosine."""
         vectors, norms = self.space.vectors(passages)
         cosines = vectors.times(self.basis) @ self.directions
-        hopeful = np.flatnonzero(cosines.max(axis=1) >= least * np.minimum(self.norms.min() / norms, 1))
-        rows, items = np.nonzero(cosines[hopeful] >= least * np.minimum(self.norms / norms[hopeful, None], 1))
+        may_be_alike = cosines.max(axis=1) >= least * np.minimum(self.norms.min() / norms, 1)
+        hopeful = np.flatnonzero(may_be_alike | quoted.any(axis=1))
+        alike = cosines[hopeful] >= least * np.minimum(self.norms / norms[hopeful, None], 1)
+        rows, items = np.nonzero(alike | quoted[hopeful])
         return hopeful[rows], items, np.minimum(cosines[hopeful[rows], items], 1)
 
 
@@ -106,9 +154,10 @@ def find_leaks(
 ) -> DataFrame:
     """A row for each ``doc_id`` and ``item_id`` where the document's whole ``text`` holds a passage of the item's.
 
-    ``kind`` is ``copy`` or ``paraphrase``. ``lcs_share``, ``answer_share``, ``cosine`` and ``first_word`` (of the
-    document's passage) describe the best match, ties going to the last. ``answer`` may name a column of the
-    benchmark; for an item without one, the words of its passage stand in, weighted by their rarity.
+    ``kind`` is ``copy``, or else ``quote`` if the two share 13 words in a row, or else ``paraphrase``. A shorter
+    quote counts only if it passes as one of the others. ``lcs_share``, ``answer_share``, ``cosine`` and
+    ``first_word`` (of the document's passage) describe the best match, ties going to the last. ``answer`` may name
+    a column of the benchmark; for an item without one, the words of its passage stand in, weighted by their rarity.
 
     Case and punctuation do not matter. Null and empty texts, and items of fewer than six words, match nothing.
     Repeated rows give one result row, and null is an id like any other. Other columns are ignored, and either
@@ -135,9 +184,9 @@ def find_leaks(
                 index.destroy()
 
         best = F.max(F.struct("lcs_share", "answer_share", "cosine", "first_word")).alias("best")
-        kind = F.when(F.col("best.lcs_share") >= need.copy, "copy").otherwise("paraphrase").alias("kind")
-        leaks = reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(best)
-        return cut_lineage(leaks.select("doc_id", "item_id", kind, "best.*"))
+        kind = F.when(F.col("best.lcs_share") >= need.copy, "copy").when(F.col("quoted"), "quote")
+        leaks = reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(best, F.max("quoted").alias("quoted"))
+        return cut_lineage(leaks.select("doc_id", "item_id", kind.otherwise("paraphrase").alias("kind"), "best.*"))
 
 
 def drop_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
@@ -174,6 +223,16 @@ def _term_rows(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return from_binary(packed, np.int32)[0].reshape(-1, ITEM_WORDS)
 
 
+def _run_hashes(terms: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the ``QUOTE_WORDS`` terms from each place on, as far as there are so many."""
+    scrambled = mix(terms.astype(np.uint64))
+    hashes = np.zeros(max(len(terms) - QUOTE_WORDS + 1, 0), np.uint64)
+    for place in range(QUOTE_WORDS):
+        hashes *= GOLDEN
+        hashes += scrambled[place : place + len(hashes)]
+    return hashes.view(np.int64)
+
+
 def _key_terms(passages: np.ndarray, idf: np.ndarray) -> np.ndarray:
     """Rows of terms with the common ones blanked. These add little to a cosine but the noise of chance meetings."""
     squares = idf[passages] ** 2
@@ -198,11 +257,15 @@ def _search(batches: Batches, index: Broadcast, need: Thresholds) -> Batches:
     step = max(1, COSINES_AT_ONCE // len(block.terms))
     for batch, texts in text_chunks(batches):
         passages = cut_passages(texts, CORPUS_WORDS)
+        quoting, runs = block.quotes.find(passages)
         for first in range(0, len(passages.terms), step):
-            rows, items, cosines = block.candidates(passages.terms[first : first + step], need.cosine)
+            terms, own = passages.terms[first : first + step], slice(*quoting.searchsorted([first, first + step]))
+            quoted = block.quotes.pairs(quoting[own] - first, runs[own], (len(terms), len(block.terms)))
+            rows, items, cosines = block.candidates(terms, need.cosine, quoted)
+            pairs = first + rows, items, cosines, quoted[rows, items]
             for at in range(0, len(rows), CANDIDATES_AT_ONCE):
-                some = slice(at, at + CANDIDATES_AT_ONCE)
-                yield _confirm(batch["doc_id"], passages, first + rows[some], items[some], cosines[some], block, need)
+                some = (values[at : at + CANDIDATES_AT_ONCE] for values in pairs)
+                yield _confirm(batch["doc_id"], passages, *some, block, need)
 
 
 def _confirm(
@@ -211,10 +274,11 @@ def _confirm(
     rows: np.ndarray,
     items: np.ndarray,
     cosines: np.ndarray,
+    quoted: np.ndarray,
     index: Index,
     need: Thresholds,
 ) -> pa.RecordBatch:
-    """The candidates that pass the subsequence and answer checks."""
+    """The candidates that are ``quoted`` or pass the subsequence and answer checks."""
     matched = lcs_lengths(index.terms[items], passages.terms[rows])
     shares = np.where(matched >= MIN_MATCHED_WORDS, matched / np.count_nonzero(index.terms[items], axis=1), 0)
     texts, starts, answered = passages.text[rows], passages.start[rows], np.zeros(len(rows))
@@ -231,6 +295,7 @@ def _confirm(
         "answer_share": answered,
         "cosine": cosines.astype(np.float64).round(3),
         "first_word": starts - passages.offsets[texts],
+        "quoted": quoted,
     }
-    confirmed = (shares >= need.copy) | (shares >= need.paraphrase) & (answered >= need.answer)
+    confirmed = quoted | (shares >= need.copy) | (shares >= need.paraphrase) & (answered >= need.answer)
     return pa.record_batch(evidence).filter(confirmed)

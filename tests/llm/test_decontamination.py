@@ -77,6 +77,18 @@ def test_retrieval_finds_what_comparing_all_pairs_finds_and_nothing_in_clean_tex
     assert set(found[:-1]) <= set(planted) and len(found[60:-1]) >= 0.95 * 60
 
 
+@pytest.mark.parametrize("need", [decontamination.Thresholds(), decontamination.Thresholds(cosine=np.inf)])
+def test_thirteen_words_from_anywhere_in_a_long_item_are_a_quote_whatever_the_cosine(spark, need):
+    """The second item ends as the first does. Twelve words are no quote, nor is a run across two documents."""
+    item = prose("long item", 75)
+    quotes = [hidden(first, item[first : first + 13]) for first in range(63)] + [" ".join(item[:13])]
+    texts = [*quotes, " ".join(item[:12]), " ".join(item[12:24]), *(text(seed) for seed in range(50))]
+    items = benchmark(spark, [" ".join(item), " ".join(prose("other item", 40) + item[-13:])])
+    leaks = find_leaks(documents(spark, texts).coalesce(1), items, need=need)
+    expected = [(number, 0, "quote") for number in range(len(quotes))] + [(62, 1, "quote")]
+    assert rows(leaks, "doc_id", "item_id", "kind") == sorted(expected)
+
+
 def test_a_paraphrase_counts_only_with_its_answer_but_a_copy_without(spark):
     question = ITEMS[12]
     texts = [hidden(1, [*reworded(question), "It is Lake Vostok."]), hidden(2, reworded(question)), hidden(3, question)]
