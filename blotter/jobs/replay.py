@@ -6,7 +6,7 @@ import logging
 import math
 import time
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from itertools import batched
 from threading import Event
@@ -20,6 +20,7 @@ from blotter.functions.messages import header_value, headers
 from blotter.operators.files import with_send_no
 from blotter.session import together
 from blotter.sources.files import TextFolder
+from blotter.sources.tables import ANY_AGE
 from blotter.sources.topics import open_topic
 from blotter.storage import Location, no_rows, scratch_folder
 from blotter.streaming.journal import PLAN_FILE, Entry, Journal
@@ -33,9 +34,6 @@ LINE_HEADER = "source-line"
 # Without a pause, up to so many files go out in one parallel write.
 FILES_PER_TURN = 10_000
 
-# A paced replay looks this often per pause whether the next file is due.
-TICKS_PER_PAUSE = 10
-
 
 class ReplayReport(NamedTuple):
     """How many files a run took, skipped as taken before, and left alone for their names."""
@@ -82,7 +80,7 @@ class FolderReplay:
             sent.append(self._send(self._begin(files, run_no)))
 
         if pause_seconds:
-            _at_intervals(self.spark, batched(chosen, 1), take, pause_seconds)
+            _at_intervals(self.spark, chosen, take, pause_seconds)
         else:
             for files in batched(chosen, FILES_PER_TURN):
                 take(files)
@@ -138,22 +136,36 @@ def with_origin(replayed: DataFrame) -> DataFrame:
     return replayed.withColumns(origin)
 
 
-def _at_intervals(spark: SparkSession, turns: Iterator[tuple], take: Callable[[tuple], None], pause: float) -> None:
-    """Take each turn at least a pause after the end of the one before, on the trigger of a stream."""
-    upcoming, due, finished = next(turns, None), -math.inf, Event()
+def _at_intervals(spark: SparkSession, files: Sequence[str], take: Callable[[list[str]], None], pause: float) -> None:
+    """Stream a manifest of each file, one per trigger and in the given order, and take the file that it names.
 
-    def tick(_: DataFrame, __: int) -> None:
-        nonlocal upcoming, due
-        if upcoming and time.monotonic() >= due:
-            take(upcoming)
-            upcoming, due = next(turns, None), time.monotonic() + pause
-        if not upcoming:
+    A trigger only spaces the starts of batches, and fires at once after a slow one. So a batch first waits
+    for what is left of the pause since the end of the one before.
+    """
+    if not files:
+        return
+    due, finished = -math.inf, Event()
+
+    def release(manifest: DataFrame, _: int) -> None:
+        nonlocal due
+        named = [file for (file,) in manifest.collect()]
+        time.sleep(max(due - time.monotonic(), 0))
+        take(named)
+        due = time.monotonic() + pause
+        if files[-1] in named:
             finished.set()
 
-    clock = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load().writeStream
     with scratch_folder(spark) as scratch:
-        ticking = clock.foreachBatch(tick).trigger(processingTime=f"{pause / TICKS_PER_PAUSE:.3f} seconds")
-        query = ticking.start(checkpointLocation=scratch.path)
+        manifests = scratch / "manifests"
+        for number, file in enumerate(files, 1):
+            manifest = manifests / f"{number:012d}.json"
+            manifest.write_json({"file": file})
+            # A file stream goes by age, which some file systems keep only to the second.
+            manifest.set_modified(1000 * number)
+        reader = spark.readStream.schema("file string").options(maxFilesPerTrigger=1, maxFileAge=ANY_AGE)
+        writer = reader.json(manifests.path, multiLine=True).writeStream.foreachBatch(release)
+        paced = writer.trigger(processingTime=f"{pause:.3f} seconds")
+        query = paced.start(checkpointLocation=(scratch / "checkpoint").path)
         try:
             while not finished.is_set() and not query.awaitTermination(timeout=1):
                 continue

@@ -69,6 +69,10 @@ class Location:
         """The time of the last change, in epoch milliseconds."""
         return self._file_system.getFileStatus(self._hadoop_path).getModificationTime()
 
+    def set_modified(self, milliseconds: int) -> None:
+        """Set the time of the last change, and leave that of the last access."""
+        self._file_system.setTimes(self._hadoop_path, milliseconds, -1)
+
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
         return self._file_system.getContentSummary(self._hadoop_path).getLength()

@@ -4,6 +4,7 @@ import time
 from collections import Counter
 
 import pytest
+from pyspark.sql.streaming import DataStreamWriter
 
 from blotter.jobs.archive import IncidentRegister
 from blotter.jobs.backfill import backfill_stats
@@ -50,6 +51,26 @@ def test_a_paced_replay_waits_between_files_and_a_second_one_follows_on(spark, t
     assert sent == [(1, "97", "a"), (2, "98", "b"), (3, "99", "c"), (4, "98", "b")]
 
 
+def test_each_batch_of_a_paced_replay_carries_one_file_in_name_order(spark, tmp_path, folder, monkeypatch):
+    names = ["part-1-a.csv", "part-10-a.csv", "part-2-a.csv"]
+    for name in reversed(names):
+        (folder / name).write_text(f"header\n{name}\n")
+    for_each_batch, batches = DataStreamWriter.foreachBatch, []
+
+    def watched(writer, function):
+        def record(batch, number):
+            batches.append(rows(batch))
+            function(batch, number)
+
+        return for_each_batch(writer, record)
+
+    monkeypatch.setattr(DataStreamWriter, "foreachBatch", watched)
+    replay = FolderReplay(spark, TextFolder(str(folder)), f"{tmp_path}/lines", f"{tmp_path}/state")
+    assert [replay.run(pause_seconds=0.1).taken for _ in range(2)] == [3, 0]
+    assert batches == [[(name,)] for name in names]
+    assert rows(replay.topic.read(), "msg_offset", "msg_value") == list(enumerate(names, 1))
+
+
 def test_a_replay_goes_on_after_a_crash_and_tells_what_it_took(spark, tmp_path, folder, caplog):
     for name in ("part-1-a.csv", "part-2-a.csv", "part-3-a.csv", "data.csv"):
         (folder / name).write_text(f"header\n{name}\n")
