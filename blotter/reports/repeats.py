@@ -1,12 +1,14 @@
 """Near repeats: incidents that follow others of their category closely in space and time.
 
-Incidents are never paired. Only addresses are, with their neighbours; what happened at a neighbour within
-the time span is then the difference of two running counts, however many incidents the address has.
+A *spell* is a stretch of time, after ``since`` and up to ``until``, in which an address adds a fixed ``count`` of
+forerunners to whatever happens nearby. Records meet the spells in tiles of space and time and add them up on the
+spot, so pairs are never shuffled or stored. A report is a spell of its own, unless its address is busy: there,
+running counts merge the reports into spells that do not overlap, and a record meets few however many there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -21,15 +23,24 @@ from blotter.storage import cut_lineage
 
 EARTH_METRES = 6_371_000
 
+# An address is busy in a period, which is as long as the time span, if it then has more reports than this.
+BUSY_REPORTS = 32
+
+# The edge of a grid cell, in search distances. Larger cells mean fewer copies of a spell, but more comparisons.
+CELL_REACHES = 4
+
+# Time is cut into slots of several widths, each so many times the next. A spell goes by the least that is as long.
+SLOT_RATIO = 32
+
 ADDRESS = ("category", "latitude", "longitude")
-OWN = ("category", "own_latitude", "own_longitude", "incident", "time")
+REPORT = "struct(serial, time, record_no, incident)"
 
 # A position as a point in space, where a grid has no trouble at the poles or the date line.
-AXES = (
-    "cos(radians(latitude)) * cos(radians(longitude))",
-    "cos(radians(latitude)) * sin(radians(longitude))",
-    "sin(radians(latitude))",
-)
+AXES = {
+    "x": "cos(radians(latitude)) * cos(radians(longitude))",
+    "y": "cos(radians(latitude)) * sin(radians(longitude))",
+    "z": "sin(radians(latitude))",
+}
 DISTANCE = f"""2 * {EARTH_METRES} * asin(sqrt(pow(sin(radians(latitude - own_latitude) / 2), 2)
     + cos(radians(latitude)) * cos(radians(own_latitude)) * pow(sin(radians(longitude - own_longitude) / 2), 2)))"""
 
@@ -40,69 +51,105 @@ def near_repeats(records: DataFrame, metres: float = 200, days: int = 14) -> Dat
     A forerunner has the same category, is earlier by at most ``days`` and lies within ``metres``. Versions of
     one incident id are not forerunners of each other. Among equally late ones the greatest number is the latest.
     """
-    span = days * DAY_MS * 1000
+    span = round(days * DAY_MS * 1000)
     incident = "if(incident_id <> '', concat('id ', incident_id), string(record_no)) AS incident"
     columns = ("record_no", *ADDRESS, incident, "unix_micros(event_ts) AS time")
-    located = cut_lineage(dated(records).where(HAS_POSITION).selectExpr(*columns).distinct())
-    reports = located.groupBy(*ADDRESS, "incident", "time").agg(*named(count="count(*)", record_no="max(record_no)"))
-    reports = cut_lineage(reports)
-
-    own = _as_own(reports).select(*OWN, F.floor(F.col("time") / span).alias("period"))
-    asked = cut_lineage(own.join(cut_lineage(_neighbours(reports, metres, span)), [*OWN[:3], "period"]))
-    # What came before a report's time, less what came before the start of its span.
-    ends = asked.selectExpr("*", f"stack(2, time, 1, time - {span}, -1) AS (moment, sign)")
-    blocks = Blocks.of(ends, "moment")
-    answers = join_lookup(ends, _at_address(reports, ends, blocks), [*ADDRESS, "moment"])
-    keys = [*ADDRESS, "incident"]
-    versions = _with_asked(reports.selectExpr(*keys, "time AS moment", "count AS versions"), ends, keys)
-    versions = cut_lineage(running(versions, keys, {"versions": "sum"}, blocks, include_own=False))
-    answers = join_lookup(answers, versions, [*keys, "moment"])
-
-    others = "sign * (coalesce(count, 0) - coalesce(versions, 0))"
-    answers = answers.withColumn("other", F.expr("if(latest.incident = incident, runner_up, latest)"))
-    found = answers.groupBy(*OWN).agg(
-        *named(
-            forerunners=f"sum({others})",
-            same_address=f"sum(if(latitude = own_latitude AND longitude = own_longitude, {others}, 0))",
-            latest_forerunner=f"max(if(other.time >= time - {span}, other, NULL)).record_no",
+    located = dated(records).where(HAS_POSITION).selectExpr(*columns).distinct()
+    # One number for the order lets the latest forerunner be found without sorting the pairs.
+    reports = cut_lineage(located.orderBy("time", "record_no").withColumn("serial", F.monotonically_increasing_id()))
+
+    same_incident = "latest.incident = incident"
+    others = f"if(single AND {same_incident}, 0, coalesce(count, 0))"
+    met = _with_spells(reports, metres, span).withColumn("other", F.expr(f"if({same_incident}, runner_up, latest)"))
+    figures = named(
+        forerunners=f"sum({others})",
+        same_address=f"sum(if(latitude = own_latitude AND longitude = own_longitude, {others}, 0))",
+        latest_forerunner=f"max_by(other.record_no, if(other.time >= time - {span}, other.serial, NULL))",
+    )
+    return met.groupBy("serial", "record_no", F.col("own_category").alias("category")).agg(*figures).drop("serial")
+
+
+def _with_spells(reports: DataFrame, metres: float, span: int) -> DataFrame:
+    """Each report with every spell nearby that holds its time, or with nulls if there is none.
+
+    Spells lie in layers, by the ``width`` of their slots and by whether they are ``private`` to an ``owner``
+    incident. A report looks into the layer of single reports, and into any other that occurs in its cell.
+    """
+    single_layer = f"array(named_struct('width', {span}L, 'private', false))"
+    own = _in_cells(reports, metres)
+    sited = reports.withColumn("site", F.xxhash64(*ADDRESS, F.expr(f"time DIV {span}")))
+    busy = cut_lineage(sited.groupBy("site").count().where(f"count > {BUSY_REPORTS}").select("site"))
+    if busy.isEmpty():
+        spells = _in_layers(_single_spells(reports, span), metres, span)
+        own = own.selectExpr("*", f"inline({single_layer})")
+    else:
+        singles = _single_spells(join_lookup(sited, busy, ["site"], "anti"), span)
+        merged = _in_layers(_merged_spells(cut_lineage(join_lookup(sited, busy, ["site"])), span), metres, span)
+        spells = _in_layers(singles, metres, span).unionByName(merged)
+        layers = cut_lineage(merged.groupBy("cell").agg(*named(layers="collect_set(struct(width, private))")))
+        own = join_lookup(own, layers, ["cell"], "left").selectExpr(
+            *own.columns, f"inline(array_union({single_layer}, coalesce(layers, array())))"
         )
+
+    tile = "xxhash64(cell, width, time DIV width, if(private, incident, NULL))"
+    keys = ("tile", "category", "width", "private")
+    own = own.withColumn("tile", F.expr(tile)).drop("cell")
+    own = own.withColumnsRenamed({column: f"own_{column}" for column in (*keys, *ADDRESS)})
+    slotted = spells.selectExpr("*", "explode(sequence((since + 1) DIV width, until DIV width)) AS slot")
+    tiled = slotted.withColumn("tile", F.xxhash64("cell", "width", "slot", "owner")).drop("cell", "slot")
+    conditions = (
+        *(f"own_{key} = {key}" for key in keys),
+        "time > since AND time <= until AND (NOT private OR owner = incident)",
+        # The difference in latitude rules out most pairs before their distance is computed.
+        f"abs(latitude - own_latitude) <= {math.degrees(1.001 * metres / EARTH_METRES)} AND {DISTANCE} <= {metres}",
     )
-    return join_lookup(_as_own(located), cut_lineage(found), OWN).select("record_no", "category", *found.columns[-3:])
+    return own.join(tiled.hint("merge"), F.expr(" AND ".join(conditions)), "left")
+
 
+def _in_cells(rows: DataFrame, metres: float, reach: bool = False) -> DataFrame:
+    """Add the ``cell`` of a row's category and position, or with ``reach`` every cell within ``metres`` of it."""
+    scale = EARTH_METRES / (CELL_REACHES * metres)
+    points = rows.withColumns({axis: F.expr(coordinate) * scale for axis, coordinate in AXES.items()})
+    shifts = (-1 / CELL_REACHES, 1 / CELL_REACHES) if reach else (0,)
+    corners = product(*([f"floor({axis} + {shift})" for shift in shifts] for axis in AXES))
+    cells = ", ".join(f"xxhash64(category, {', '.join(corner)})" for corner in corners)
+    return points.selectExpr(*rows.columns, f"explode(array_distinct(array({cells}))) AS cell")
 
-def _as_own(rows: DataFrame) -> DataFrame:
-    return rows.withColumnsRenamed({"latitude": "own_latitude", "longitude": "own_longitude"})
 
+def _in_layers(spells: DataFrame, metres: float, span: int) -> DataFrame:
+    """Spells with their layer, once for each cell that they reach."""
+    width = f"ceil({span} / pow({SLOT_RATIO}, floor(log({SLOT_RATIO}, {span} / (until - since)))))"
+    return _in_cells(spells.select("*", *named(width=width, private="owner IS NOT NULL")), metres, reach=True)
 
-def _neighbours(reports: DataFrame, metres: float, span: int) -> DataFrame:
-    """For each address and ``period``, itself and the addresses nearby with a report then or just before."""
 
-    def cell(*shifts: int) -> str:
-        places = (f"floor(({axis} * {EARTH_METRES / metres} + {shift}) / 2)" for axis, shift in zip(AXES, shifts))
-        return f"array({', '.join(places)})"
+def _single_spells(reports: DataFrame, span: int) -> DataFrame:
+    """For each report, the time in which it is a forerunner."""
+    lasting = named(since="time", until=f"time + {span}", count="1L", single="true", owner="string(NULL)")
+    return reports.select(*ADDRESS, *lasting, *named(latest=REPORT, runner_up="NULL"))
 
-    sites = reports.select(*ADDRESS, F.floor(F.col("time") / span).alias("period")).distinct()
-    reached = ", ".join(cell(*shifts) for shifts in product((-1, 1), repeat=3))
-    own = _as_own(sites.selectExpr("*", f"explode(array({reached})) AS cell"))
-    near = sites.selectExpr(*ADDRESS, f"{cell(0, 0, 0)} AS cell", "explode(array(period, period + 1)) AS period")
-    return own.join(near, ["category", "period", "cell"]).where(f"{DISTANCE} <= {metres}").drop("cell").distinct()
 
+def _merged_spells(reports: DataFrame, span: int) -> DataFrame:
+    """Spells that count all the reports of an address, and others that take an incident's own off again."""
+    begin_and_end = f"stack(2, time, 1L, {REPORT}, time + {span}, -1L, NULL) AS (until, count, report)"
+    changes = reports.selectExpr(*ADDRESS, "incident AS owner", begin_and_end)
+    blocks = Blocks.of(changes, "until")
 
-def _with_asked(moments: DataFrame, ends: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``moments``, and an empty one for every other moment that is asked about."""
-    return moments.join(ends.select(*keys, "moment").distinct(), [*keys, "moment"], "full")
+    keys = [*ADDRESS, "owner"]
+    versions = changes.where("owner IS NOT NULL").groupBy(*keys, "until")
+    versions = blocks.prepare(versions.agg(*named(count="-sum(count)", since="until")))
+    versions = running(versions, keys, {"count": "sum", "since": "max"}, blocks, include_own=False)
+    spells = _at_address(changes, blocks).unionByName(versions, allowMissingColumns=True)
+    return cut_lineage(spells.where("count <> 0").withColumn("single", F.lit(False)))
 
 
-def _at_address(reports: DataFrame, ends: DataFrame, blocks: Blocks) -> DataFrame:
-    """Before each moment at an address: the ``count``, the ``latest`` report, and the last of any other incident."""
-    keys = [*ADDRESS, "moment"]
-    reports = reports.selectExpr(*ADDRESS, "time AS moment", "count", "struct(time, record_no, incident) AS report")
-    tops = cut_lineage(reports.groupBy(keys).agg(*named(top="max(report)")))
+def _at_address(changes: DataFrame, blocks: Blocks) -> DataFrame:
+    """Up to each change at an address: the ``count``, the ``latest`` report, and the last of any other incident."""
+    keys = [*ADDRESS, "until"]
+    tops = cut_lineage(changes.groupBy(keys).agg(*named(top="max(report)")))
     second = "max(if(report.incident <> top.incident, report, NULL))"
-    moments = join_lookup(reports, tops, keys).groupBy(*keys, "top").agg(*named(count="sum(count)", second=second))
-    marks = _with_asked(moments, ends, ADDRESS).withColumn("latest", F.col("top"))
-    so_far = running(marks, ADDRESS, {"count": "sum", "latest": "max"}, blocks, include_own=False)
+    moments = join_lookup(changes, tops, keys).groupBy(*keys, "top")
+    marks = moments.agg(*named(count="sum(count)", second=second, latest="top", since="until"))
+    so_far = running(marks, ADDRESS, {"count": "sum", "latest": "max", "since": "max"}, blocks, include_own=False)
     runner_up = F.expr("coalesce(second, if(latest.incident <> top.incident, latest, NULL))")
-    overtaken = so_far.withColumn("runner_up", runner_up)
-    complete = running(blocks.prepare(overtaken), ADDRESS, {"runner_up": "max"}, blocks, include_own=False)
-    return cut_lineage(complete.select(*keys, "count", "latest", "runner_up"))
+    overtaken = so_far.withColumn("runner_up", runner_up).drop("top", "second")
+    return running(blocks.prepare(overtaken), ADDRESS, {"runner_up": "max"}, blocks, include_own=False)
