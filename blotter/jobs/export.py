@@ -44,8 +44,8 @@ def export_archive(archive: DataFrame, output: str) -> TextFolder:
             lambda: _write_files(records.where("reason IS NULL"), new / "files"),
             lambda: (new / "quarantine").write_rows(refused),
         )
-        with TextFolder((new / "files").path).scan(spark) as lines:
-            sent, quarantined = lines.where("NOT is_header").count(), refused.count()
+        with TextFolder((new / "files").path).numbered(spark) as written:
+            sent, quarantined = written.sizes.agg(F.sum("line_count")).first()[0] or 0, refused.count()
         if sent + quarantined != count:
             raise RuntimeError(f"of {count} records, {sent} were written and {quarantined} quarantined")
         (new / MANIFEST_FILE).write_json({"records": count, "sent": sent, "quarantined": quarantined})

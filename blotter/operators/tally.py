@@ -8,7 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.counters import sums
+from blotter.functions.counters import COUNTERS, sums
+from blotter.functions.evaluation import named
 from blotter.operators.files import SPLIT, with_line_no, with_lines_before
 from blotter.operators.incidents import accepted
 from blotter.operators.statistics import with_counters
@@ -29,20 +30,37 @@ def tally(checked: DataFrame, keys: Sequence[str], header_lines: int) -> Tally:
 
     A faulty line makes a group of its own, and so does each split, so one aggregate holds the counters, the
     faults and what it takes to number these. The lines are neither cached nor read a second time.
+
+    Only that aggregate tells where a file begins, so headers are counted and then taken off again. The lines of
+    a first split are dealt in turn to one ``lane`` per header line, which makes the headers the first of each.
     """
     evidence = {f"faulty_{column}": F.expr(f"if(problem IS NULL, NULL, {column})") for column in EVIDENCE}
-    by_group, by_split = [*keys, "rejection", "is_header", *evidence], ["split_file", "split_start"]
-    lines = with_counters(checked).withColumns({**evidence, "split_file": F.col("file")})
+    by_group, by_split = [*keys, "rejection", *evidence], ["split_file", "split_start", "lane"]
+    digest = f"xxhash64({', '.join(f'{key}, isnull({key})' for key in keys)})"
+    lane = f"if(split_start = 0, try_mod(place, {header_lines}), NULL)"
+    marks = named(split_file="file", lane=lane, digest=f"if(rejection IS NULL, {digest}, NULL)")
+    lines = with_counters(checked).withColumns(evidence).select("*", *marks)
     sets = lines.groupingSets([by_group, by_split], *by_group, *by_split)
-    both = cut_lineage(sets.agg(*sums(), F.max("place").alias("last_place")))
+    firsts = {f"first_{column}": f"min_by({column}, place)" for column in ("digest", *COUNTERS)}
+    both = cut_lineage(sets.agg(*sums(), *named(first_place="min(place)", **firsts)))
 
-    counted = both.where("split_file IS NOT NULL")
-    splits = with_lines_before(counted.selectExpr("split_file AS file", "split_start", "total AS lines", "last_place"))
+    lanes = both.where("split_file IS NOT NULL").withColumn("file", F.col("split_file"))
+    splits = with_lines_before(lanes.groupBy(SPLIT).agg(*named(lines="sum(total)", first_place="min(first_place)")))
     if header_lines > 1 and not splits.where(f"lines_before BETWEEN 1 AND {header_lines - 1}").isEmpty():
         raise ValueError("a header reaches beyond its file's first split; raise spark.sql.files.maxPartitionBytes")
-    groups = both.where("NOT is_header")
+    groups = both.where("split_file IS NULL")
+    counts = accepted(groups).groupBy(*keys).agg(*sums()).withColumn("digest", F.expr(digest))
     faulty = groups.where("faulty_problem IS NOT NULL").selectExpr(*(f"faulty_{own} AS {own}" for own in EVIDENCE))
+    problems = with_line_no(faulty, splits).where(f"line_no > {header_lines}")
     return Tally(
-        counts=accepted(groups).groupBy(*keys).agg(*sums()),
-        problems=with_line_no(faulty, splits).select("file", "line_no", "problem", "line_text"),
+        counts=_less_headers(counts, lanes.where("lane IS NOT NULL")).select(*keys, *COUNTERS),
+        problems=problems.select("file", "line_no", "problem", "line_text"),
     )
+
+
+def _less_headers(counts: DataFrame, lanes: DataFrame) -> DataFrame:
+    """Take the first line of each lane off the counters of its group, and drop the groups that had no other."""
+    added = named(**{f"header_{counter}": f"sum(first_{counter})" for counter in COUNTERS})
+    headers = lanes.groupBy(F.col("first_digest").alias("digest")).agg(*added)
+    rest = {counter: F.expr(f"{counter} - coalesce(header_{counter}, 0)") for counter in COUNTERS}
+    return counts.join(headers, "digest", "left").withColumns(rest).where("total > 0")
