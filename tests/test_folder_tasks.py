@@ -19,6 +19,7 @@ JOBS = [
     "folder_replay_job",
     "folder_to_stats_job",
     "folder_to_anomalies_job",
+    "live_broker_job",
     "replay_to_alerts_job",
 ]
 
