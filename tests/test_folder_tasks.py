@@ -1,5 +1,6 @@
 """Folders of made-up files in which a task reads several small ones, and several tasks a large one."""
 
+from collections import Counter
 from contextlib import contextmanager
 
 import pytest
@@ -8,12 +9,15 @@ from pyspark.sql import functions as F
 from blotter.jobs.backfill import backfill_stats
 from blotter.plans.catalog import all_queries, definition
 from blotter.session import defaults
+from blotter.sources import restore
 from blotter.sources.files import TextFolder
 from blotter.sources.inputs import Export
 from blotter.sources.tables import read_table
+from blotter.storage import Location
 from tests.support import CODE_LINES, assert_matches_definition, line, rows, write_capture
 
 TASK_BYTES = 10_000
+PIECE_LINES = 20
 
 JOBS = [
     "folder_replay_job",
@@ -46,6 +50,33 @@ def test_the_splits_of_a_large_file_do_not_gather_in_one_task(spark, tmp_path, m
         assert_matches_definition(result, query, capture)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "folder_to_anomalies_job",
+    ],
+)
+def test_a_larger_capture_is_restored_by_more_tasks(spark, tmp_path, monkeypatch, name):
+    text, lengths = line("2024-01-04"), [50] + [4] * 150
+    files = [(f"part-{file}-a.csv", at + 1, text) for file, length in enumerate(lengths) for at in range(length)]
+    capture = write_capture(tmp_path, incident_files=files, code_lines=enumerate(CODE_LINES, 1))
+    assemble, written = Location.assemble, Counter()
+
+    def watched(file, pieces):
+        if file.name.startswith("part-"):
+            for piece in pieces:
+                task = piece.name.split("-")[1]
+                written[task] += piece.size() // len(f"{text}\n")
+        assemble(file, pieces)
+
+    monkeypatch.setattr(Location, "assemble", watched)
+    monkeypatch.setattr(restore, "PIECE_LINES", PIECE_LINES)
+    query = all_queries()[name]
+    result = query(spark, capture)
+    assert written.total() == len(files) and max(written.values()) <= 3 * PIECE_LINES
+    assert_matches_definition(result, query, capture)
+
+
 @pytest.mark.parametrize("header_lines", [0, 1, 3])
 def test_headers_of_any_kind_are_left_out_when_files_share_a_task(spark, tmp_path, code_file, header_lines):
     plain, arrest, february = line("2024-01-04"), line("2024-01-04", arrest=True), line("2024-02-04")
