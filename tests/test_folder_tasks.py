@@ -56,6 +56,7 @@ def test_the_splits_of_a_large_file_do_not_gather_in_one_task(spark, tmp_path, m
         "folder_to_anomalies_job",
         "folder_to_stats_job",
         "replay_to_alerts_job",
+        "live_broker_job",
     ],
 )
 def test_a_larger_capture_is_restored_by_more_tasks(spark, tmp_path, monkeypatch, name):
