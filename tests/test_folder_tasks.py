@@ -6,7 +6,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.jobs.backfill import backfill_stats
+from blotter.jobs.backfill import backfill_anomalies, backfill_stats
 from blotter.plans.catalog import all_queries, definition
 from blotter.session import defaults
 from blotter.sources import restore
@@ -50,6 +50,21 @@ def test_the_splits_of_a_large_file_do_not_gather_in_one_task(spark, tmp_path, m
         assert_matches_definition(result, query, capture)
 
 
+def test_a_long_file_among_many_short_ones_is_shared_without_any_setting(spark, tmp_path, code_file):
+    text = f"{line('2024-01-04')},{'x' * 1000}\n"
+    lengths = [60_000] + [2] * 32 * spark.sparkContext.defaultParallelism
+    (tmp_path / "export").mkdir()
+    for number, length in enumerate(lengths):
+        (tmp_path / "export" / f"part-{number}-a.csv").write_text(text * length)
+    folder = TextFolder(f"{tmp_path}/export")
+    with folder.scan(spark) as lines:
+        read = [count for _, count in rows(lines.groupBy(F.spark_partition_id()).count())]
+    assert sum(read) == sum(lengths) and (max(read) - 1) * len(text) <= 32 * 1024 * 1024
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+    found = backfill_anomalies(spark, Export(folder, code_file), f"{tmp_path}/results")
+    assert rows(found, "total") == [(sum(lengths) - len(lengths),)]
+
+
 @pytest.mark.parametrize(
     "name",
     [
