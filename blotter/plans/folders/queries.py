@@ -81,7 +81,7 @@ def incremental_folder_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = capture.table("incident_files")
     with scratch_folder(spark) as scratch:
         for arriving in ("xxhash64(file_name) < 0", "xxhash64(file_name) >= 0"):
-            export = Export(restore_files(scratch, lines.where(arriving)), capture.path("code_lines"))
+            export = Export(restore_files(scratch, lines.where(arriving), joined=False), capture.path("code_lines"))
             job = FolderIngest(spark, export, f"{work}/stats", f"{work}/state").run()
     return job.current()
 

@@ -58,6 +58,21 @@ def test_a_long_file_is_written_in_pieces_and_becomes_one_file(spark, tmp_path,
     assert read(spark, folder) == lines[1:]
 
 
+@pytest.mark.parametrize("scheme", ["file://", "viewfs://cluster/mounted"])
+def test_pieces_that_are_not_joined_are_read_as_one_file(spark, tmp_path, tiny_limits, scheme):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.cluster.link./mounted", "file:///")
+    files = {"a": range(1, 100), "a@30": range(1, 40), "_b c": range(31, 70)}
+    lines = [(name, at, ("", "\ufeff", f"\ufeff{at}", "x")[at // 7 % 4]) for name, own in files.items() for at in own]
+    captured = spark.createDataFrame(lines[::-1], LINES_SCHEMA)
+    folder = restore_files(Location(spark, f"{scheme}{tmp_path}"), captured, pattern="*", joined=False)
+    assert rows(folder.files(spark), "file_name") == [("_b c",), ("a",), ("a@30",)]
+    sent = sorted((name, at - 29 * (name == "_b c"), text) for name, at, text in lines if at > 1)
+    with defaults(spark, {"spark.sql.files.maxPartitionBytes": 40, "spark.sql.files.openCostInBytes": 1}):
+        assert read(spark, folder) == sent
+    with folder.numbered(spark, ["a"]) as chosen:
+        assert rows(chosen.lines) == lines[1:99]
+
+
 def test_files_of_any_name_are_restored_as_text(spark, tmp_path):
     names = ["notes 1.txt", "zażółć.csv", "_SUCCESS", ".hidden", "..", "", "a/../b", "12:00,+%41*[1]", "%_"]
     lines = [(name, at, f"{name} {at}") for name in names for at in (1, 2)]

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.jobs.backfill import backfill_anomalies, backfill_stats
+from blotter.operators import joins
 from blotter.plans.catalog import all_queries, definition
 from blotter.session import defaults
 from blotter.sources import restore
-from blotter.sources.files import TextFolder
+from blotter.sources.files import LINES_SCHEMA, TextFolder, escape_name
 from blotter.sources.inputs import Export
 from blotter.sources.tables import read_table
 from blotter.storage import Location
@@ -95,6 +96,42 @@ def test_a_larger_capture_is_restored_by_more_tasks(spark, tmp_path, monkeypatch
     assert_matches_definition(result, query, capture)
 
 
+@pytest.mark.parametrize("name", ["folder_to_stats_job", "replay_to_alerts_job"])
+def test_few_but_long_lines_are_restored_by_many_tasks(spark, tmp_path, monkeypatch, name):
+    texts = [[f"{line('2024-01-04')},{'é' * 500}"] * 300] + [[line("2024-01-05")] * 4] * 10
+    files = [(f"part-{file}-a.csv", at, text) for file, own in enumerate(texts) for at, text in enumerate(own, 1)]
+    capture = write_capture(tmp_path, incident_files=files, code_lines=enumerate(CODE_LINES, 1))
+    assemble, written = Location.assemble, Counter()
+
+    def watched(file, pieces):
+        if file.name.startswith("part-"):
+            assert len(pieces) == 1, "joining pieces takes the whole file through one process"
+            written[pieces[0].name.split("-")[1]] += pieces[0].size()
+        assemble(file, pieces)
+
+    monkeypatch.setattr(Location, "assemble", watched)
+    monkeypatch.setattr(restore, "PIECE_BYTES", TASK_BYTES)
+    query = all_queries()[name]
+    result = query(spark, capture)
+    assert written.total() == sum(len(text.encode()) + 1 for *_, text in files)
+    assert max(written.values()) <= 4 * TASK_BYTES
+    assert_matches_definition(result, query, capture)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**7])
+def test_files_cut_by_bytes_are_whole_despite_gaps_and_missing_headers(spark, tmp_path, monkeypatch, broadcast_bytes):
+    for limit, value in {"PIECE_LINES": 50, "PIECE_BYTES": 300, "STRETCH_LINES": 16}.items():
+        monkeypatch.setattr(restore, limit, value)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    files = {"whole": range(1, 120), "gaps,0": [*range(3, 90, 2), 2**63 - 1], "late": [70, 71], "twice": [1, 7, 7, 8]}
+    texts = {at: f"{at}{'x' * (700 if at % 40 == 7 else at % 9)}" for numbers in files.values() for at in numbers}
+    lines = [(name, at, texts[at]) for name, numbers in files.items() for at in reversed(numbers)]
+    restore.restore_files(Location(spark, tmp_path), spark.createDataFrame(lines, LINES_SCHEMA), pattern="*")
+    for name, numbers in files.items():
+        header = [] if 1 in numbers else [""]
+        assert (tmp_path / escape_name(name)).read_text().splitlines() == header + [texts[at] for at in numbers]
+
+
 @pytest.mark.parametrize("header_lines", [0, 1, 3])
 def test_headers_of_any_kind_are_left_out_when_files_share_a_task(spark, tmp_path, code_file, header_lines):
     plain, arrest, february = line("2024-01-04"), line("2024-01-04", arrest=True), line("2024-02-04")
