@@ -1,5 +1,6 @@
 """Folders of made-up files in which a task reads several small ones, and several tasks a large one."""
 
+import random
 from collections import Counter
 from contextlib import contextmanager
 
@@ -12,10 +13,11 @@ from blotter.plans.catalog import all_queries, definition
 from blotter.session import defaults
 from blotter.sources import restore
 from blotter.sources.files import LINES_SCHEMA, TextFolder, escape_name
-from blotter.sources.inputs import Export
+from blotter.sources.inputs import Export, Feed
 from blotter.sources.tables import read_table
 from blotter.storage import Location
-from tests.support import CODE_LINES, assert_matches_definition, line, rows, write_capture
+from blotter.streaming.alerts import AlertStream
+from tests.support import CODE_LINES, assert_matches_definition, line, rows, send, write_capture
 
 TASK_BYTES = 10_000
 PIECE_LINES = 20
@@ -132,6 +134,24 @@ def test_files_cut_by_bytes_are_whole_despite_gaps_and_missing_headers(spark, tm
         assert (tmp_path / escape_name(name)).read_text().splitlines() == header + [texts[at] for at in numbers]
 
 
+def test_a_stream_shares_a_large_topic_among_tasks_however_few_the_cores(spark, tmp_path, code_file, monkeypatch):
+    noise = random.Random(0)
+    for _ in range(6):
+        topic = send(tmp_path / "lines", *(f"{line('2024-01-04')},{noise.randbytes(5000).hex()}" for _ in range(1000)))
+    take, read = AlertStream.take, []
+
+    def watched(job, step):
+        sizes = step.messages.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length("msg_value")))
+        read.extend(size for _, size in rows(sizes))
+        take(job, step)
+
+    monkeypatch.setattr(AlertStream, "take", watched)
+    with defaults(spark, {"spark.sql.files.minPartitionNum": 1}):
+        job = AlertStream(spark, Feed(topic, code_file), f"{tmp_path}/alerts", f"{tmp_path}/state").run()
+    assert max(read) <= 32 * 1024 * 1024 < sum(read)
+    assert job.alerts.output.read().count() == 6000
+
+
 @pytest.mark.parametrize("header_lines", [0, 1, 3])
 def test_headers_of_any_kind_are_left_out_when_files_share_a_task(spark, tmp_path, code_file, header_lines):
     plain, arrest, february = line("2024-01-04"), line("2024-01-04", arrest=True), line("2024-02-04")
