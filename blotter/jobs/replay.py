@@ -21,7 +21,7 @@ from blotter.operators.files import with_send_no
 from blotter.session import together
 from blotter.sources.files import TextFolder
 from blotter.sources.tables import ANY_AGE
-from blotter.sources.topics import open_topic
+from blotter.sources.topics import is_broker_address, open_topic, partitions_of
 from blotter.storage import Location, no_rows, scratch_folder
 from blotter.streaming.journal import PLAN_FILE, Entry, Journal
 
@@ -34,6 +34,9 @@ LINE_HEADER = "source-line"
 # Without a pause, up to so many files go out in one parallel write.
 FILES_PER_TURN = 10_000
 
+# One task fills a broker's partition, to keep its order. It is given about so many lines at a time.
+PORTION_LINES_PER_PARTITION = 1_000_000
+
 
 class ReplayReport(NamedTuple):
     """How many files a run took, skipped as taken before, and left alone for their names."""
@@ -55,6 +58,7 @@ class FolderReplay:
         self.spark = spark
         self.folder = folder
         self.topic = open_topic(spark, target)
+        self.portion = PORTION_LINES_PER_PARTITION * partitions_of(target) if is_broker_address(target) else math.inf
         self.journal = Journal(Location(spark, state_dir) / "turns")
 
     def run(self, pause_seconds: float = 0, max_files: int | None = None) -> ReplayReport:
@@ -111,17 +115,29 @@ class FolderReplay:
     def _send(self, turn: Entry) -> bool:
         """Publish a turn's files, and say whether they had any line to send."""
         with self.folder.numbered(self.spark, turn.plan["files"]) as sent:
-            has_lines = not sent.sizes.isEmpty()
-            if has_lines:
+            (count,) = sent.sizes.selectExpr("coalesce(sum(line_count), 0)").first()
+            if count:
                 messages = with_send_no(sent.lines, sent.sizes).select(
                     (F.col("send_no") + (turn.plan["first_offset"] - 1)).alias("msg_offset"),
                     line_key("line_text").alias("msg_key"),
                     F.col("line_text").alias("msg_value"),
                     headers({FILE_HEADER: "file_name", LINE_HEADER: "line_no"}).alias("msg_headers"),
                 )
-                self.topic.publish(messages, turn.plan["name"])
+                self._publish(messages, count, turn)
         turn.mark_done()
-        return has_lines
+        return count > 0
+
+    def _publish(self, messages: DataFrame, count: int, turn: Entry) -> None:
+        """Send a turn's messages. More than a portion are written out once, cut by offset, and sent in that order."""
+        if count <= self.portion:
+            self.topic.publish(messages, turn.plan["name"])
+            return
+        portion = F.expr(f"(msg_offset - {turn.plan['first_offset']}) DIV {self.portion}")
+        with scratch_folder(self.spark) as scratch:
+            (scratch / "turn").write_rows(messages.withColumn("portion", portion), folder_by="portion")
+            for number in range(math.ceil(count / self.portion)):
+                own = self.spark.read.schema(messages.schema).parquet(f"{scratch.path}/turn/portion={number}")
+                self.topic.publish(own, f"{turn.plan['name']}-{number}")
 
 
 def replay_folder(spark: SparkSession, folder: TextFolder, target: str, pause_seconds: float = 0) -> ReplayReport:

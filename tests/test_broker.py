@@ -9,7 +9,8 @@ from pyspark import cloudpickle
 from pyspark.errors import StreamingQueryException
 
 from blotter.functions.messages import ALERT, STATS, header_event_time
-from blotter.jobs.replay import replay_folder
+from blotter.jobs import replay
+from blotter.jobs.replay import replay_folder, with_origin
 from blotter.operators.messages import decode
 from blotter.plans.folders.queries import BROKER_SETTING, PARTITIONS_SETTING, live_broker_job
 from blotter.session import defaults
@@ -91,6 +92,27 @@ def test_a_crash_before_the_commit_redelivers_and_keeps_the_counters(spark, tmp_
     assert {time for *_, time in alerts} == {utc("2024-01-04T12:00"), utc("2024-01-05T12:00")}
 
 
+def test_a_long_replay_reaches_the_broker_in_bounded_portions_and_in_order(spark, tmp_path, address, monkeypatch):
+    places = [(f"part-{file}-a.csv", at) for file, length in enumerate([60, 1, 11]) for at in range(1, length + 1)]
+    files = [(name, at, line("2024-01-04", incident_id=at)) for name, at in places]
+    capture = write_capture(tmp_path / "capture", incident_files=files, code_lines=enumerate(CODE_LINES, 1))
+    publish, portions = topics.KafkaTopic.publish, []
+
+    def watched(topic, messages, batch_name):
+        if topic.name.endswith("lines"):
+            portions.append((topic, messages.count()))
+        return publish(topic, messages, batch_name)
+
+    monkeypatch.setattr(topics.KafkaTopic, "publish", watched)
+    monkeypatch.setattr(replay, "PORTION_LINES_PER_PARTITION", 10)
+    with defaults(spark, {BROKER_SETTING: f"one:9092?folder={tmp_path}", PARTITIONS_SETTING: 2}):
+        assert rows(live_broker_job(spark, capture), "total", "redelivered") == [(69, 0)]
+    assert [count for _, count in portions] == [20, 20, 20, 9]
+    received = rows(with_origin(portions[0][0].read()), "partition", "msg_offset", "file_name", "line_no", "msg_value")
+    assert sorted(message[2:] for message in received) == [sent for sent in files if sent[1] > 1]
+    assert received == sorted(received, key=lambda message: (message[0], message[2:]))
+
+
 @pytest.mark.parametrize("faulty", ["host:9092?partitions=1", "/name?partitions=1", "host/a?partitions=0", "host/a"])
 def test_an_incomplete_address_is_refused(spark, faulty):
     with pytest.raises(ValueError):
