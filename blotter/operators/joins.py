correction_history_job: shuffle most reports once

Symptom: A step of the history shuffled 577 MB for a topic of 36 MB and scanned its parsed lines 11 times.
Evidence: The stage log shows the compare-and-number chain four times: once to count and once to close versions, each evaluated twice by the block-wise sum. Folding blocks also shrinks nothing for ids with few reports.
Fix: Work out a step's versions in one pass. Only hot ids still go block by block; all others are dealt out by id once, and a message counts and closes in the same plan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1017 -> 406 s, shuffle 6.04 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 7.19 -> 5.05 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 436 -> 285 MB; at 6 GB of input CPU 5913 -> 2414 s, shuffle 44.26 -> 8.86 GB, spill 0.00 -> 0.00 GB, read 52.22 -> 39.30 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 805 -> 839 MB; with hot keys, at 1 GB of input CPU 901 -> 392 s, shuffle 6.04 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 7.19 -> 5.05 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 436 -> 285 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
@@ -60,6 +60,11 @@ def join_lookup(
     return hot.union(rows.where(~is_hot).join(lookup.hint(strategy), keys, how))
 
 
+def has_hot_key(rows: DataFrame, key: str) -> Column:
+    """Whether a ``key`` is hot among these rows. This reads them, so they should be cached or stored."""
+    return F.coalesce(F.col(key).isin(_hot_values(rows, key)), F.lit(False))
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """For each key its row with the greatest ``order``; a partial aggregate thins out hot keys first."""
     others = ", ".join(column for column in rows.columns if column not in keys)
@@ -91,7 +96,7 @@ def _content_bytes(value: str, kind: DataType) -> str | None:
     return None
 
 
-def _hot_values(rows: DataFrame, expression: str) -> list[int]:
+def _hot_values(rows: DataFrame, expression: str) -> list:
     probes = rows.selectExpr(f"{expression} AS value").sample(min(1.0, PROBES_PER_HOT_KEY / HOT_ROWS), seed=0)
     frequent = probes.groupBy("value").count().where(F.col("count") >= min(PROBES_PER_HOT_KEY, HOT_ROWS))
     return [row.value for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from blotter.functions.evaluation import named
 from blotter.operators.incidents import FACTS, FACTS_SCHEMA, NO_ID
-from blotter.operators.running import running, running_sums
+from blotter.operators.joins import has_hot_key
+from blotter.operators.running import Blocks, running, running_sums
 from blotter.session import together
 from blotter.sources.inputs import Feed
 from blotter.sources.tables import AppendLog
@@ -19,6 +20,9 @@ VERSION_SCHEMA = (
     f"facts struct<{FACTS_SCHEMA}>, is_index boolean, messages bigint, downgraded boolean"
 )
 
+# A task that works whole ids sorts its reports three times, so it is given only a part of a block's worth.
+TASKS_PER_BLOCK = 2
+
 
 class CorrectionHistory(IncidentStream):
     """Open a new version of an incident whenever a message changes one of its facts.
@@ -44,15 +48,7 @@ class CorrectionHistory(IncidentStream):
         reports = batch.incidents.where("incident_id <> ''")
         ids = reports.select("incident_id").distinct()
         with cached(ids), cached(self.current.lookup(ids, batch.number)) as old:
-            numbered = _with_version_no(reports, old, batch)
-            # A message that opens a version also closes the one before it.
-            closing = numbered.where("opens AND version_no > 1")
-            closing = closing.selectExpr("incident_id", "version_no - 1 AS version_no", "msg_offset AS to_offset")
-            counting = numbered.withColumns({"from_offset": F.col("msg_offset"), "messages": F.expr("1L")})
-            parts = counting.unionByName(closing, allowMissingColumns=True).unionByName(old, allowMissingColumns=True)
-            greatest = {column: f"max({column})" for column in ("to_offset", "facts", "is_index", "downgraded")}
-            measures = named(from_offset="min(from_offset)", messages="sum(messages)", **greatest)
-            with cached(parts.groupBy("incident_id", "version_no").agg(*measures), eager=True) as versions:
+            with cached(_touched_versions(reports, old, batch.blocks), eager=True) as versions:
                 together(
                     self.spark,
                     lambda: self.current.upsert(versions.where("to_offset IS NULL"), batch.number),
@@ -60,13 +56,45 @@ class CorrectionHistory(IncidentStream):
                 )
 
 
-def _with_version_no(reports: DataFrame, stored: DataFrame, batch: IncidentBatch) -> DataFrame:
-    """Compare each report with the one before it, block by block, so that no id's reports meet in one task."""
+def _touched_versions(reports: DataFrame, stored: DataFrame, blocks: Blocks) -> DataFrame:
+    """The versions that reports open, prolong or close.
+
+    Only hot ids are worked block by block, so that their reports do not meet in one task. All others are dealt
+    out by id, and that one shuffle serves for comparing, numbering and adding up their reports.
+    """
+    if not blocks.cuts:
+        return _versions(reports, stored, blocks)
+    is_hot, tasks = has_hot_key(reports, "incident_id"), TASKS_PER_BLOCK * (len(blocks.cuts) + 1)
+    hot = _versions(reports.where(is_hot), stored.where(is_hot), blocks)
+    reports, stored = (rows.where(~is_hot).repartition(tasks, "incident_id") for rows in (reports, stored))
+    return hot.unionByName(_versions(reports, stored, Blocks(blocks.position)))
+
+
+def _versions(reports: DataFrame, stored: DataFrame, blocks: Blocks) -> DataFrame:
+    """Add up the reports of each version, and what is stored of it."""
+    # A message that opens a version also closes the one before it. A union of both roles would number it twice.
+    roles = F.explode(F.expr("if(opens AND version_no > 1, array(false, true), array(false))"))
+    numbered = _with_version_no(reports, stored, blocks).withColumn("closes", roles)
+    counting = numbered.withColumns({"from_offset": F.col("msg_offset"), "messages": F.expr("1L")})
+    own = ("from_offset", "messages", "facts", "is_index", "downgraded")
+    parts = counting.selectExpr(
+        "incident_id",
+        "if(closes, version_no - 1, version_no) AS version_no",
+        "if(closes, msg_offset, NULL) AS to_offset",
+        *(f"if(closes, NULL, {column}) AS {column}" for column in own),
+    )
+    greatest = {column: f"max({column})" for column in ("to_offset", "facts", "is_index", "downgraded")}
+    measures = named(from_offset="min(from_offset)", messages="sum(messages)", **greatest)
+    return parts.unionByName(stored).groupBy("incident_id", "version_no").agg(*measures)
+
+
+def _with_version_no(reports: DataFrame, stored: DataFrame, blocks: Blocks) -> DataFrame:
+    """Compare each report with the one before it, and count those that differ."""
     previous = F.struct("facts", "is_index").alias("previous")
     rows = reports.select("incident_id", "msg_offset", "is_index", F.struct(*FACTS).alias("facts"))
     rows, start = rows.select("*", previous), stored.select("incident_id", previous)
-    compared = running(rows, ["incident_id"], {"previous": "last"}, batch.blocks, start, include_own=False)
+    compared = running(rows, ["incident_id"], {"previous": "last"}, blocks, start, include_own=False)
     opens = ~F.col("facts").eqNullSafe(F.col("previous.facts"))
     downgraded = opens & F.expr("coalesce(previous.is_index, false) AND NOT is_index")
     marked = compared.withColumns({"opens": opens, "version_no": opens.cast("bigint"), "downgraded": downgraded})
-    return running_sums(marked.drop("previous"), ["incident_id"], ["version_no"], batch.blocks, stored)
+    return running_sums(marked.drop("previous"), ["incident_id"], ["version_no"], blocks, stored)

@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -106,6 +107,41 @@ def bytes_read(spark, action):
     return total() - before
 
 
+class Stage(NamedTuple):
+    """A stage's tasks, and the rows that they scanned and shuffled."""
+
+    tasks: int
+    scanned: int
+    shuffled_out: int
+    most_shuffled_in: int
+
+
+def stages_run(spark, action):
+    """The stages that an action runs, in order, by Spark's own counts."""
+    context = spark.sparkContext._jsc.sc()
+    store = context.statusStore()
+
+    def completed():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        status = spark._jvm.org.apache.spark.status.api.v1.StageStatus.COMPLETE
+        return store.stageList([status], False, False, no_quantiles, []).iterator()
+
+    def described(stage):
+        tasks, most = store.taskList(stage.stageId(), stage.attemptId(), stage.numTasks()).iterator(), 0
+        while tasks.hasNext():
+            most = max(most, tasks.next().taskMetrics().get().shuffleReadMetrics().recordsRead())
+        return Stage(stage.numTasks(), stage.inputRecords(), stage.shuffleWriteRecords(), most)
+
+    newest_first = completed()
+    last_before = newest_first.next().stageId() if newest_first.hasNext() else -1
+    action()
+    newest_first, stages = completed(), []
+    while newest_first.hasNext() and (stage := newest_first.next()).stageId() > last_before:
+        stages.append(described(stage))
+    return stages[::-1]
+
+
 def run_sql(capture, sql):
     """The result, as an Arrow table, of DuckDB SQL over a capture's tables."""
     with duckdb.connect() as database:
