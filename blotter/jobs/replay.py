@@ -15,10 +15,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.lines import line_key
+from blotter.functions.lines import line_key, matches_pattern
 from blotter.functions.messages import header_value, headers
 from blotter.operators.files import with_send_no
-from blotter.session import together
 from blotter.sources.files import TextFolder
 from blotter.sources.tables import ANY_AGE
 from blotter.sources.topics import is_broker_address, open_topic, partitions_of
@@ -74,10 +73,11 @@ class FolderReplay:
         run_no = last.plan["run_no"] + 1 if last else 1
 
         # Spark keeps a folder's listing in this process anyway, so the names may be collected too.
-        matching, present = (folder.files(self.spark) for folder in (self.folder, replace(self.folder, pattern="*")))
-        known = matching.join(self._turns(), "file", "left").select("file_name", "file", "run_no")
-        listed, everything = together(self.spark, known.collect, present.count)
-        new = [file for _, file, taken_in in sorted(listed) if taken_in is None]
+        known = replace(self.folder, pattern="*").files(self.spark).join(self._turns(), "file", "left")
+        matches = matches_pattern("file_name", self.folder.pattern).alias("matches")
+        present = known.select("file_name", "file", "run_no", matches).collect()
+        listed = sorted(row for row in present if row.matches)
+        new = [row.file for row in listed if row.run_no is None]
         chosen, sent = new[:max_files], []
 
         def take(files: Sequence[str]) -> None:
@@ -89,10 +89,10 @@ class FolderReplay:
             for files in batched(chosen, FILES_PER_TURN):
                 take(files)
 
-        report = ReplayReport(run_no, len(chosen), len(listed) - len(new), everything - len(listed))
+        report = ReplayReport(run_no, len(chosen), len(listed) - len(new), len(present) - len(listed))
         log.info("run %d took %d files, skipped %d as taken before and %d for their names", *report)
         if not any(sent):
-            log.warning("nothing was sent from %s%s", self.folder.path, "" if everything else ", which is empty")
+            log.warning("nothing was sent from %s%s", self.folder.path, "" if present else ", which is empty")
         return report
 
     def taken(self) -> DataFrame:
@@ -115,9 +115,11 @@ class FolderReplay:
     def _send(self, turn: Entry) -> bool:
         """Publish a turn's files, and say whether they had any line to send."""
         with self.folder.numbered(self.spark, turn.plan["files"]) as sent:
-            (count,) = sent.sizes.selectExpr("coalesce(sum(line_count), 0)").first()
+            # A turn has so few files that one task adds up and orders their sizes, without a shuffle.
+            sizes = sent.sizes.coalesce(1)
+            file_count, count = sizes.selectExpr("count(*)", "coalesce(sum(line_count), 0)").first()
             if count:
-                messages = with_send_no(sent.lines, sent.sizes).select(
+                messages = with_send_no(sent.lines, sizes, file_count).select(
                     (F.col("send_no") + (turn.plan["first_offset"] - 1)).alias("msg_offset"),
                     line_key("line_text").alias("msg_key"),
                     F.col("line_text").alias("msg_value"),

@@ -10,7 +10,7 @@ from blotter.jobs.archive import IncidentRegister
 from blotter.jobs.backfill import backfill_stats
 from blotter.jobs.export import export_archive
 from blotter.jobs.repair import RepairableStats, mend
-from blotter.jobs.replay import FolderReplay, replay_folder
+from blotter.jobs.replay import FolderReplay, replay_folder, with_origin
 from blotter.plans.catalog import definition
 from blotter.plans.statistics.queries import monthly_stats_stream_job, quarantine_repair_job
 from blotter.session import defaults
@@ -21,7 +21,7 @@ from blotter.sources.inputs import Export
 from blotter.sources.tables import read_table
 from blotter.sources.topics import FolderTopic, open_topic
 from blotter.streaming.journal import Entry
-from tests.support import bytes_read, line, rows, run_sql, send, utc, write_capture
+from tests.support import bytes_read, line, rows, run_sql, send, stages_run, utc, write_capture
 
 
 @pytest.fixture
@@ -89,6 +89,32 @@ def test_replaying_an_empty_folder_says_so_and_leaves_no_output(spark, tmp_path,
     assert not (tmp_path / "lines").exists() and "which is empty" in caplog.text
 
 
+def test_a_replay_lists_its_folder_and_adds_up_its_files_once(spark, tmp_path, folder):
+    files = 37
+    for number in range(files):
+        (folder / f"part-{number}-a.csv").write_text("header\nfirst\nsecond\n")
+    with defaults(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        stages = stages_run(spark, lambda: replay_folder(spark, TextFolder(str(folder)), f"{tmp_path}/lines"))
+    (listing,) = [stage for stage in stages if stage.scanned == files]
+    assert listing.tasks <= spark.sparkContext.defaultParallelism
+    assert sum(stage.shuffled_out == files for stage in stages) <= 3
+
+
+def test_a_replay_chooses_and_numbers_odd_files_across_splits(spark, tmp_path, folder):
+    sent = {"part-1-a b+%41.csv": ["", "twice", "twice"], "part-10-é.csv": ["long"] * 50, "part-2-[a].csv": ["last"]}
+    unmatched = ("PART-3-a.csv", "part-3-a.csv.2", "100%.txt")
+    for name, lines in {**sent, **dict.fromkeys(unmatched, ["other"]), "part-11-bare.csv": []}.items():
+        (folder / name).write_text("\n".join(["header", *lines]))
+    for name in ("part-0-empty.csv", "empty.txt"):
+        (folder / name).touch()
+    with defaults(spark, {"spark.sql.files.maxPartitionBytes": 60, "spark.sql.files.openCostInBytes": 1}):
+        assert replay_folder(spark, TextFolder(str(folder)), f"{tmp_path}/lines") == (1, 4, 0, 3)
+    in_order = [(name, at, text) for name, lines in sent.items() for at, text in enumerate(lines, 2)]
+    arrived = with_origin(open_topic(spark, f"{tmp_path}/lines").read())
+    found = rows(arrived, "msg_offset", "file_name", "line_no", "msg_value")
+    assert found == [(offset, *origin) for offset, origin in enumerate(in_order, 1)]
+
+
 def test_a_backfill_reads_its_files_once_and_still_numbers_faulty_lines(spark, tmp_path, folder, code_file):
     lines = ["header", "of two lines", *[line("2024-01-04") + "," * 900] * 8000, "cut,short"]
     (folder / "part-1-a.csv").write_text("\n".join(lines))
