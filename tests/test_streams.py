@@ -13,6 +13,7 @@ from blotter.functions.times import Windows
 from blotter.jobs.replay import replay_folder
 from blotter.operators.messages import readable
 from blotter.plans.alerts import queries as alert_queries
+from blotter.session import defaults
 from blotter.sources.files import TextFolder
 from blotter.sources.inputs import Export, Feed
 from blotter.streaming import steps
@@ -22,7 +23,7 @@ from blotter.streaming.history import CorrectionHistory
 from blotter.streaming.ingest import FolderIngest
 from blotter.streaming.job import reset
 from blotter.streaming.statistics import StatsStream
-from tests.support import CODE_LINES, MINOR, SERIOUS, line, rows, send, utc, write_capture
+from tests.support import CODE_LINES, MINOR, SERIOUS, line, rows, send, stages_run, utc, write_capture
 
 
 @pytest.fixture
@@ -57,6 +58,28 @@ def test_when_alerts_go_out(spark, feed, places, notify, expected):
     assert rows(alerts.closed.read(), "window_start", "total") == [(utc("2024-01-04"), 6)]
 
 
+def test_the_stream_time_takes_no_pass_of_its_own_over_a_step(spark, feed, places):
+    """A step's lines are counted, searched for faults and for closings, added up per window, and put in order."""
+    parts = 7
+    for _ in range(parts):
+        send(feed.topic, line("2024-01-04"), line("2024-01-05"))
+    job = AlertStream(spark, feed, *places)
+    with defaults(spark, {"spark.sql.files.minPartitionNum": parts}):
+        stages = stages_run(spark, job.run)
+    # A scan of a cache counts its batches, of which each part makes one.
+    assert sum(stage.scanned == parts for stage in stages) == 5
+    assert rows(job.alerts.clocks.read()) == [(0, utc("2024-01-05T12:00"))]
+
+
+def test_the_stream_time_outlasts_steps_without_a_dated_incident(spark, feed, places):
+    faulty, early, later = [None, "", line("undated")], line("2024-01-04"), line("2024-01-20")
+    for arriving in (faulty, [early, later], faulty, [early, later]):
+        send(feed.topic, *arriving)
+        alerts = AlertStream(spark, feed, *places).run().alerts
+    assert rows(readable(alerts.output.read(), ALERT), "msg_offset", "total") == [(4, 1), (5, 1), (10, 2)]
+    assert rows(alerts.clocks.read()) == [(0, utc("2024-01-20T12:00"))]
+
+
 def test_replayed_files_alert_in_name_order(spark, tmp_path, feed, places):
     """One incident a day over three weeks, in a file without a header. The next file comes too late."""
     days = [line(f"2001-01-{day:02d}", "unlisted" if day in (8, 9, 13) else SERIOUS) for day in range(1, 16)]
